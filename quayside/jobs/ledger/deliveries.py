@@ -8,7 +8,7 @@ from quayside.operators.audit import RAW, stamp
 from quayside.operators.conform import fit_to_schema
 from quayside.plans.load import run_load
 from quayside.sinks.csv_files import CsvSink
-from quayside.sources.csv_folders import read_csv
+from quayside.sources.csv_folders import read_csv, with_file_numbers
 from quayside.storage import scratch_folder
 
 
@@ -30,10 +30,7 @@ def write_bounded_files(
     """Split the ledger into CSV files of bounded size, and tell for each row its file's number and size."""
     lines = read_spread(spark, data_dir, "ledger_lines")
     report = run_load(lines, CsvSink(folder or scratch_folder(spark, "ledger-parts"), max_file_bytes=max_file_bytes))
-    texts = read_csv(spark, report.result, report.columns).withColumns({
-        "file_no": F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1),
-        "file_bytes": F.col("_metadata.file_size"),
-    })
+    texts = with_file_numbers(read_csv(spark, report.result, report.columns))
     return fit_to_schema(
         texts, "line_id bigint, revision int, debit decimal(28,8), description string, file_no int, file_bytes bigint"
     )

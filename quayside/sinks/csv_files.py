@@ -5,7 +5,7 @@ import io
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import named
@@ -13,11 +13,13 @@ from quayside.functions.csv_text import CsvDialect, join_fields
 from quayside.operators.conform import conform
 from quayside.operators.mappers import text_mapper
 from quayside.sinks.base import Delivery, Sink
-from quayside.storage import fill_empty_first_file
+from quayside.storage import fill_empty_first_file, materialize
 
 MAX_FILE_BYTES = 4 * 1024**3
 
 _FILL = 0.8
+_BLOCK_BITS = 12
+# The part of a monotonically increasing id that counts the rows within a task.
 _ROW_INDEX_MASK = (1 << 33) - 1
 
 
@@ -42,40 +44,71 @@ def write_csv(rows: DataFrame, folder: str, dialect: CsvDialect = CsvDialect())
 
     Values are spelled by `as_text` and never trimmed. Null and empty text are both written as nothing.
     """
-    texts = conform(rows, text_mapper)
-    # Spark's CSV writer would also turn the line feeds inside fields into CRLF, and skip a lone empty field.
-    if dialect.line_ending == "\n" and len(texts.columns) > 1:
-        _write_as_csv(texts, folder, dialect)
-    else:
-        _write_as_lines(texts, folder, dialect)
+    _write(conform(rows, text_mapper), folder, dialect)
 
 
 def write_bounded_csv(
     rows: DataFrame, folder: str, max_file_bytes: int = MAX_FILE_BYTES, dialect: CsvDialect = CsvDialect()
 ) -> None:
-    """`write_csv` into files of even size under a soft limit. No file lacks records unless all do.
+    """`write_csv` into well-filled files under a soft size limit. No file lacks records unless there are none.
 
-    A first pass measures the records, and they are then dealt out in turn over enough files to fill each to
-    about four fifths, however the wide ones cluster in the source. Where single records are a sizeable part
-    of the limit they go last, so that only its final records can take a file past it.
+    Spark closes a file after a number of records, so a first pass measures how many fit. If they are about
+    as wide throughout the source, that is all it takes. If the wide ones cluster, the records are dealt out in
+    turn to mix them, the widest last, so that only its final records can take a file past the limit.
     """
     if max_file_bytes <= 0:
         raise ValueError("The file size limit must be positive")
     texts = conform(rows, text_mapper)
     width = F.octet_length(join_fields([*map(named, texts.columns)], dialect)) + len(dialect.line_ending)
-    n_records, n_bytes, widest = texts.select(width.alias("width")).agg(
-        F.count("*"), F.sum("width"), F.max("width")
+    found = _measure(texts, width)
+    if not found.n_records:
+        return _write(texts.limit(0), folder, dialect)
+    room = max(max_file_bytes - len(_header(texts.columns, dialect).encode()), 1)
+    mean_width = found.n_bytes / found.n_records
+    if found.first_task_has_rows and found.densest <= 2 * mean_width and _suits_csv_writer(texts, dialect):
+        tasks = texts.coalesce(min(max(found.n_bytes // room, 1), found.n_tasks))
+        return _write(tasks, folder, dialect, max(int(room / max(found.densest, mean_width)), 1))
+    n_files = min(math.ceil(found.n_bytes / (_FILL * room)), found.n_records)
+    if n_files > found.n_records // found.n_tasks:
+        # Dealing only reaches every file if some task has a record for each.
+        texts = materialize(texts.coalesce(found.n_records // n_files), "csv-records")
+    _write(texts.repartition(n_files).sortWithinPartitions(width), folder, dialect)
+
+
+def _measure(texts: DataFrame, width: Column) -> Row:
+    """Totals, and the greatest mean width in any block of consecutive records."""
+    block = F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS).alias("block")
+    blocks = texts.select(block, width.alias("width")).groupBy("block").agg(
+        F.count("*").alias("n_records"), F.sum("width").alias("n_bytes")
+    )
+    starts_task = F.col("block").bitwiseAND(_ROW_INDEX_MASK >> _BLOCK_BITS) == 0
+    # A task's last block may be a single wide record, which says nothing about a whole file.
+    density = F.col("n_bytes") / F.when(starts_task, F.col("n_records")).otherwise(2**_BLOCK_BITS)
+    return blocks.agg(
+        F.sum("n_records").alias("n_records"),
+        F.sum("n_bytes").alias("n_bytes"),
+        F.max(density).alias("densest"),
+        F.count_if(starts_task).alias("n_tasks"),
+        (F.min("block") == 0).alias("first_task_has_rows"),
     ).first()
-    room = max(max_file_bytes * _FILL - len(_header(texts.columns, dialect).encode()), 1)
-    n_files = max(min(n_records, math.ceil((n_bytes or 0) / room)), 1)
-    # With so few tasks, one of them has a record for every file, and no file stays empty.
-    dealt = texts.coalesce(min(max(n_records // n_files, 1), 2**31 - 1)).repartition(n_files)
-    if n_records and widest * 1000 > max_file_bytes and n_records > 1000 * n_files:
-        dealt = dealt.sortWithinPartitions(width)
-    write_csv(dealt, folder, dialect)
 
 
-def _write_as_csv(texts: DataFrame, folder: str, dialect: CsvDialect) -> None:
+def _suits_csv_writer(texts: DataFrame, dialect: CsvDialect) -> bool:
+    """Whether Spark's CSV writer, which can start a new file with the header, is fit for the job.
+
+    With CRLF it would also rewrite the line feeds inside fields, and it skips a record of one empty field.
+    """
+    return dialect.line_ending == "\n" and len(texts.columns) > 1
+
+
+def _write(texts: DataFrame, folder: str, dialect: CsvDialect, records_per_file: int = 0) -> None:
+    if _suits_csv_writer(texts, dialect):
+        _write_as_csv(texts, folder, dialect, records_per_file)
+    else:
+        _write_as_lines(texts, folder, dialect)
+
+
+def _write_as_csv(texts: DataFrame, folder: str, dialect: CsvDialect, records_per_file: int) -> None:
     texts.write.options(
         header=True,
         sep=dialect.delimiter,
@@ -86,7 +119,7 @@ def _write_as_csv(texts: DataFrame, folder: str, dialect: CsvDialect) -> None:
         emptyValue="",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
-        maxRecordsPerFile=0,
+        maxRecordsPerFile=records_per_file,
     ).csv(folder)
 
 
@@ -94,7 +127,9 @@ def _write_as_lines(texts: DataFrame, folder: str, dialect: CsvDialect) -> None:
     header = _header(texts.columns, dialect)
     starts_file = F.monotonically_increasing_id().bitwiseAND(_ROW_INDEX_MASK) == 0
     line = F.concat(F.when(starts_file, header).otherwise(""), join_fields([*map(named, texts.columns)], dialect))
-    texts.select(line).write.options(lineSep=dialect.line_ending, maxRecordsPerFile=0).text(folder)
+    # The coalesce merges nothing. It keeps Spark from numbering constant rows before it has split them over tasks.
+    lines = texts.coalesce(2**31 - 1).select(line)
+    lines.write.options(lineSep=dialect.line_ending, maxRecordsPerFile=0).text(folder)
     fill_empty_first_file(texts.sparkSession, folder, header.encode())
 
 

@@ -1,7 +1,9 @@
 """Reading folders of CSV files of any size. Files are streamed, never held whole."""
 
+from dataclasses import replace
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -25,9 +27,9 @@ def read_csv(
         sep=dialect.delimiter,
         quote=dialect.quote,
         escape=dialect.quote,
+        charToEscapeQuoteEscaping=dialect.quote,
+        lineSep=dialect.line_ending,
     )
-    if dialect.line_ending == "\n":
-        reader = reader.option("lineSep", "\n")
     if names:
         reader = reader.schema(StructType([StructField(name, StringType()) for name in names]))
     return reader.csv(path)
@@ -38,12 +40,12 @@ def read_csv_by_name(
 ) -> DataFrame:
     """The rows of all files under a folder in the shape of `schema`, whatever the order and case of each header.
 
-    Files are grouped by their header line and each layout is read as one scan. A value that does not fit
-    its column fails the read.
+    Files are grouped by their header line, whose ending also tells LF from CRLF, and each layout is read as
+    one scan. A value that does not fit its column fails the read.
     """
     schema = as_schema(schema)
     layouts = (
-        spark.read.text(folder, recursiveFileLookup=True)
+        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
         .where(F.col("_metadata.file_block_start") == 0)
         .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line_no"))
         .groupBy("file_path")
@@ -51,8 +53,19 @@ def read_csv_by_name(
         .groupBy("header")
         .agg(F.collect_list(F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))).alias("paths"))
     )
-    scans = [fit_to_schema(read_csv(spark, layout.paths, None, dialect), schema) for layout in layouts.collect()]
-    return reduce(DataFrame.union, scans, fit_to_schema(spark.range(0).select(), schema))
+    scans = [fit_to_schema(spark.range(0).select(), schema)]
+    for header, paths in layouts.collect():
+        layout = replace(dialect, line_ending="\r\n" if header.endswith("\r") else "\n")
+        scans.append(fit_to_schema(read_csv(spark, paths, None, layout), schema))
+    return reduce(DataFrame.union, scans)
+
+
+def with_file_numbers(rows: DataFrame) -> DataFrame:
+    """Add to the rows of one folder their file's number from 0, in file_no, and its size, in file_bytes."""
+    names = sorted(path.rpartition("/")[2] for path in rows.inputFiles())
+    files = pa.table({"_file": pa.array(names, pa.string()), "file_no": pa.array(range(len(names)), pa.int32())})
+    located = rows.withColumns({"_file": F.col("_metadata.file_name"), "file_bytes": F.col("_metadata.file_size")})
+    return located.join(rows.sparkSession.createDataFrame(files), "_file").drop("_file")
 
 
 def read_csv_records(spark: SparkSession, folder: str, dialect: CsvDialect = CsvDialect()) -> DataFrame:
