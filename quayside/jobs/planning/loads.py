@@ -1,6 +1,7 @@
 """Reading, checking and loading the planning service's exports."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from quayside.sources.csv_folders import read_csv
 from quayside.sources.export_files import check_exports, export_field
 from quayside.sources.export_service import RecordedExportService, fetch_exports
 from quayside.storage import scratch_folder
+from quayside.streaming.assembly import assembled_files, stream_assemble_files
+from quayside.streaming.replay import replay
 
 
 def scan_chunked_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +71,10 @@ def plan_export_to_csv(spark: SparkSession, data_dir: str, folder: str | None =
     report = run_load(records.select("task_id", *map(export_field, STAFFING_COLUMNS)), sink)
     texts = (F.coalesce(named(name), F.lit("")).alias(alias) for name, alias in STAFFING_COLUMNS.items())
     return read_csv(spark, report.result, report.columns).select(F.col("task_id").cast("bigint"), *texts)
+
+
+def stream_export_assembly(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Assemble the export files from a stream of their chunks, and return each file's size and digest."""
+    tasks, target = read_source(spark, data_dir, "export_tasks"), target_in(spark, database, "export_files")
+    replay(partial(stream_assemble_files, tasks=tasks, target=target), read_source(spark, data_dir, "export_chunks"))
+    return assembled_files(target)

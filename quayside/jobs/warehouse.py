@@ -1,9 +1,6 @@
 """What the jobs share: the declared source tables, their targets and their audit stamp."""
 
-import inspect
-from collections.abc import Callable
 from datetime import datetime
-from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,9 +84,3 @@ def target_in(spark: SparkSession, database: str | None, table: str, postfix: st
 def prod_run(job_name: str, run_id: str = "r1", load_time: datetime = LOAD_DAY, version: str = "1") -> Audit:
     """The audit stamp of a run against the production systems."""
     return Audit("prod", run_id, job_name, version, load_time)
-
-
-def expected_sql(job: Callable[..., DataFrame]) -> str | None:
-    """The DuckDB query that states a job's result over the source tables, if one lies beside its code."""
-    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    return path.read_text(encoding="utf-8") if path.exists() else None
