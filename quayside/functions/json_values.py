@@ -3,6 +3,8 @@
 Call `quayside.session.keep_json_exact` on the session that parses or stores the values.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -13,26 +15,24 @@ _END_MARKER = "end of document 6f1d0c52b7e94a38"
 _JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?\d[-+.\deE]*+|[^"\d-]++'
 
 
-def parse_document(text: Column) -> Column:
-    """`text` as a JSON value; null unless the whole text is exactly one.
+def parse_members(text: Column, *keys: str) -> Column:
+    """`members` of the JSON object in a text; null unless the whole text is exactly one object."""
+    return _from_document(text, "", _struct_of(keys))
 
-    Spark's parser ignores whatever follows the first value. Parsing the text as the first element of an
-    array that must go on with a marker makes trailing text an error.
-    """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
-    is_whole = F.try_variant_get(wrapped, "$[1]", "string") == _END_MARKER
-    # Indexing rather than branching lets Spark share one parse between the check and the value.
-    return F.get(F.array(F.try_variant_get(wrapped, "$[0]", "variant")), F.when(is_whole, 0))
+
+def parse_elements(text: Column, key: str) -> Column:
+    """The elements of the array under `key` in a text that is exactly one JSON object; else null."""
+    return _from_document(text, _step_to(key), "array<variant>")
 
 
 def members(value: Column, *keys: str) -> Column:
     """A struct of the named members of a JSON object, matched exactly; null if `value` is no object."""
-    return F.try_variant_get(value, "$", f"struct<{', '.join(f'{quoted(key)}: variant' for key in keys)}>")
+    return F.try_variant_get(value, "$", _struct_of(keys))
 
 
 def member(value: Column, key: str) -> Column:
     """One member of a JSON object; null if it is absent or `value` is no object."""
-    return members(value, key).getField(key)
+    return F.try_variant_get(value, "$" + _step_to(key), "variant")
 
 
 def all_members(value: Column) -> Column:
@@ -81,6 +81,27 @@ def same_json(left: Column, right: Column) -> Column:
     return F.when(left.eqNullSafe(right), True).otherwise(_tokens(left).eqNullSafe(_tokens(right)))
 
 
+def _from_document(text: Column, steps: str, type_name: str) -> Column:
+    """Spark's parser ignores whatever follows the first value in a text.
+
+    Parsing the text as the first element of an array that must go on with a marker makes that an error.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
+    is_whole = F.try_variant_get(wrapped, "$[1]", "string") == _END_MARKER
+    # Indexing rather than branching lets Spark share one parse between the check and the value.
+    return F.get(F.array(F.try_variant_get(wrapped, "$[0]" + steps, type_name)), F.when(is_whole, 0))
+
+
+def _step_to(key: str) -> str:
+    if not key.isidentifier():
+        raise ValueError(f"{key!r} cannot be a step of a path; read it with `members`")
+    return f".{key}"
+
+
+def _struct_of(keys: Sequence[str]) -> str:
+    return f"struct<{', '.join(f'{quoted(key)}: variant' for key in keys)}>"
+
+
 def _if_of_type(value: Column, type_name: str) -> Column:
     return F.when(F.schema_of_variant(value) == type_name, F.try_variant_get(value, "$", type_name))
 

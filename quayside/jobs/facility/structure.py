@@ -82,10 +82,11 @@ def facility_auto_tables(spark: SparkSession, data_dir: str, database: str | Non
     if not are_few:
         raise ValueError("There are too many views to give each a table")
     database = database or scratch_database(spark)
+    all_records = materialize(explode_records(envelopes(spark, data_dir)), "records")
     described = [fit_to_schema(spark.range(0), INFERRED_COLUMNS)]
     for view_name in sorted(views["view_name"].to_pylist()):
         target = target_in(spark, database, table_name("view_", view_name))
-        records, is_early = explode_records(envelopes(spark, data_dir, view_name)), before("fetched_at", JULY)
+        records, is_early = all_records.where(F.col("view_name") == view_name), before("fetched_at", JULY)
         append_typed(records.where(is_early), target)
         if append_typed(records.where(~is_early), target):
             described.append(_describe(target, view_name))

@@ -45,7 +45,7 @@ def history_raw_replay(spark: SparkSession, data_dir: str, database: str | None
     """Rebuild the history with columns that only its raw copies have, without going back to the source."""
     keep_json_exact(spark)
     history = read_spread(spark, data_dir, "invoice_history")
-    copy = J.members(J.parse_document(F.col(RAW)), "cost_centre", "is_credit_note", "terms_days", "amount")
+    copy = J.parse_members(F.col(RAW), "cost_centre", "is_credit_note", "terms_days", "amount")
     replayed = {
         "raw_state": F.when(F.isnull(RAW), "missing").when(F.isnull("copy"), "invalid").otherwise("ok"),
         "cost_centre": J.as_string(F.col("copy.cost_centre")),

@@ -53,7 +53,9 @@ SOURCE_TABLES = {
 APRIL, JULY, OCTOBER = (datetime(2024, month, 1) for month in (4, 7, 10))
 LOAD_DAY = datetime(2025, 3, 1)
 
-_BYTES_WORTH_A_CORE = 32 * 1024**2
+# The stored bytes per core below which a scan leaves cores idle. Tables of whole documents have few row groups.
+_SMALL_BYTES = 2 * 1024**2
+_SMALL_BYTES_OF = {"view_responses": 32 * 1024**2, "payment_files": 32 * 1024**2}
 
 
 def source_path(data_dir: str, name: str) -> str:
@@ -68,7 +70,7 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`read_source` for rows that are costly to process. A table too small to split is dealt over the cores."""
     rows, cores = read_source(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    is_small = stored_bytes(spark, source_path(data_dir, name)) < cores * _BYTES_WORTH_A_CORE
+    is_small = stored_bytes(spark, source_path(data_dir, name)) < cores * _SMALL_BYTES_OF.get(name, _SMALL_BYTES)
     return rows.repartition(cores) if is_small else rows
 
 

@@ -61,10 +61,11 @@ def stamp(rows: DataFrame, audit: Audit, **from_columns: str) -> DataFrame:
     return _with_new_columns(rows, columns).drop(*from_columns.values())
 
 
-def with_raw_copy(rows: DataFrame, prefix: str = PREFIX) -> DataFrame:
+def with_raw_copy(rows: DataFrame, prefix: str = PREFIX, *, as_variant: bool = True) -> DataFrame:
     """Append each row as a JSON object, so that columns can be rebuilt without going back to the source.
 
-    Nulls are kept. Decimals, dates and times become strings, which no JSON reader can round.
+    Nulls are kept. Decimals, dates and times become strings, which no JSON reader can round. The column is a
+    VARIANT, or JSON text without `as_variant`.
     """
     keep_json_exact(rows.sparkSession)
 
@@ -73,7 +74,8 @@ def with_raw_copy(rows: DataFrame, prefix: str = PREFIX) -> DataFrame:
         return value if isinstance(column.dataType, _KEPT_AS_JSON) else as_text(value, column.dataType)
 
     row = F.struct(*(raw_value(column).alias(column.name) for column in rows.schema))
-    return _with_new_columns(rows, {prefix + "raw": F.to_variant_object(row)})
+    copy = F.to_variant_object(row) if as_variant else as_text(row, T.StructType())
+    return _with_new_columns(rows, {prefix + "raw": copy})
 
 
 def _with_new_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.audit import RUN_ID
@@ -68,16 +68,20 @@ def against_previous_snapshot(
     identity = [*series, *order]
     listed = snapshots.select(*identity)
     numbered = GroupOrder.measure(listed, series, order).number(listed.distinct())
-    own = F.struct(F.struct(*order).alias("_to"), F.lit(True).alias("_is_new"), F.isnull("previous").alias("is_first"))
-    later = F.struct(F.col("following").alias("_to"), F.lit(False).alias("_is_new"), F.lit(False).alias("is_first"))
-    routes = numbered.select(*identity, F.inline(F.array(own, later))).where(F.col("_to").isNotNull())
     values = F.struct(*(name for name in items.columns if name not in (*identity, key, precedence)))
 
-    def side(is_new: bool):
-        return F.max_by(values, F.when(F.col("_is_new") == is_new, F.col(precedence)))
+    def message(to: Column, is_new: bool, is_first: Column) -> Column:
+        fields = {"_to": to, "_is_new": F.lit(is_new), "is_first": is_first, "_values": values}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
+    def side(is_new: bool) -> Column:
+        return F.max_by("_values", F.when(F.col("_is_new") == is_new, F.col(precedence)))
+
+    to_own, to_next = message(F.struct(*order), True, F.isnull("previous")), message(F.col("following"), False, F.lit(False))
     return (
-        attach(items, routes, identity, "inner")
-        .groupBy(*series, *(F.col("_to")[name].alias(name) for name in order), "is_first", key)
+        attach(items, numbered.select(*identity, "previous", "following"), identity)
+        .select(*series, key, precedence, F.inline(F.array(to_own, to_next)))
+        .where(F.col("_to").isNotNull())
+        .groupBy(key, *series, *(F.col("_to")[name].alias(name) for name in order), "is_first")
         .agg(side(False).alias("old"), side(True).alias("new"))
     )

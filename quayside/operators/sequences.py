@@ -14,7 +14,8 @@ HOT_GROUP_ROWS = 200_000
 # At most this many groups are split, into this many blocks each, which bounds both broadcasts below. A group
 # that is left out holds under 1/256 of the rows and goes through the ordinary window.
 _MAX_HOT_GROUPS = 256
-_BLOCKS = 256
+_BLOCK_BITS = 8
+_BLOCKS = 2**_BLOCK_BITS
 
 
 @dataclass(frozen=True)
@@ -55,11 +56,9 @@ class GroupOrder:
         if self.cuts is None:
             return rows.withColumns(_along(self.keys, self.order, weight, carried, carried))
 
-        block = F.array_size(F.filter("_cuts", lambda cut: cut < F.col(self.order[0])))
-        blocked = attach(rows, F.broadcast(self.cuts), self.keys).withColumn("_block", block).drop("_cuts")
         block_keys, place = [*self.keys, "_block"], F.struct(*self.order)
         edges = (
-            blocked.where(F.col("_block").isNotNull())
+            self._with_blocks(rows, "inner")
             .groupBy(*block_keys)
             .agg(
                 F.sum(weight).alias("_weight"),
@@ -69,7 +68,7 @@ class GroupOrder:
         )
         across = _along(self.keys, ["_block"], F.col("_weight"), F.col("_first"), F.col("_last"))
         edges = edges.select(*block_keys, "_weight", *(value.alias(f"_{name}") for name, value in across.items()))
-        within = blocked.withColumns(_along(block_keys, self.order, weight, carried, carried))
+        within = self._with_blocks(rows, "left").withColumns(_along(block_keys, self.order, weight, carried, carried))
         return attach(within, F.broadcast(edges), block_keys).select(
             *rows.columns,
             (F.col("position") + or_zero(F.col("_position") - F.col("_weight"))).alias("position"),
@@ -78,6 +77,14 @@ class GroupOrder:
             F.coalesce("following", "_following").alias("following"),
         )
 
+    def _with_blocks(self, rows: DataFrame, how: str) -> DataFrame:
+        """Add `_block`: how many of its group's cuts a row lies above, by bisection; null in other groups."""
+        blocked = attach(rows, F.broadcast(self.cuts), self.keys, how).withColumn("_block", F.lit(0))
+        for step in reversed([2**bit for bit in range(_BLOCK_BITS)]):
+            is_above = F.col(self.order[0]) > F.get("_cuts", F.col("_block") + step - 1)
+            blocked = blocked.withColumn("_block", F.col("_block") + step * is_above.cast("int"))
+        return blocked.drop("_cuts")
+
 
 def exact_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Per group the `median` of a number and its `n_values`.

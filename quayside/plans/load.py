@@ -37,7 +37,12 @@ class _FunctionSink(Sink):
 
 
 def shape_rows(
-    rows: DataFrame, *, mapper: Mapper | None = None, audit: Audit | None = None, raw: bool = False
+    rows: DataFrame,
+    *,
+    mapper: Mapper | None = None,
+    audit: Audit | None = None,
+    raw: bool = False,
+    raw_as_variant: bool = True,
 ) -> DataFrame:
     """Turn extracted rows into loaded rows: data columns, then the raw copy, then the audit columns.
 
@@ -48,7 +53,7 @@ def shape_rows(
     if mapped:
         rows = rows.toDF(*mapped.names)
     if raw:
-        rows = with_raw_copy(rows, audit.prefix if audit else PREFIX)
+        rows = with_raw_copy(rows, audit.prefix if audit else PREFIX, as_variant=raw_as_variant)
     if mapped:
         rows = fit_to_schema(rows, StructType([*mapped, *rows.schema[len(mapped) :]]))
     return stamp(rows, audit) if audit else rows
@@ -75,7 +80,8 @@ def run_load(
     writer = sink if isinstance(sink, Sink) else _FunctionSink(sink)
     delivery = writer.resume(run_id)
     if delivery is None:
-        rows = shape_rows(_extract(source, marks), mapper=mapper, audit=audit, raw=raw)
+        extract = _extract(source, marks)
+        rows = shape_rows(extract, mapper=mapper, audit=audit, raw=raw, raw_as_variant=writer.stores_variants)
         delivery = writer.write(rows, run_id)
     return LoadReport(_name(source), _name(sink), start, datetime.now(), delivery.columns, delivery.result)
 

@@ -18,6 +18,9 @@ class Delivery:
 class Sink(ABC):
     """A sink that needs the run's name or can resume. Any function of a DataFrame serves as a plain one."""
 
+    # A sink that only holds text gets the raw copy as JSON text, which saves converting it twice.
+    stores_variants = True
+
     def resume(self, run_id: str | None) -> Delivery | None:
         """Called before marks and source are read. A delivery says that this run has nothing left to do."""
         return None

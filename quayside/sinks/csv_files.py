@@ -31,6 +31,8 @@ class CsvSink(Sink):
     dialect: CsvDialect = CsvDialect()
     max_file_bytes: int | None = None
 
+    stores_variants = False
+
     def write(self, rows: DataFrame, run_id: str | None) -> Delivery:
         if self.max_file_bytes is None:
             write_csv(rows, self.folder, self.dialect)

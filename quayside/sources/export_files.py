@@ -3,10 +3,10 @@
 `tasks` has a row per export: task_id, task_state, header_names, data_types, chunk_ids and any columns of the
 caller's. `chunks` has task_id, chunk_id and content.
 
-A line feed ends a record only outside quotes, and whether a chunk starts inside quotes follows from the
-number of quotes before it. So one pass reduces each chunk to a few numbers, a running sum over those finds
-each chunk's first and last record boundary, and only the stubs outside these are shuffled to be rejoined.
-The result is *segments* of whole records, which are checked and parsed side by side, however large the file.
+A line feed ends a record only outside quotes, and whether a chunk starts inside quotes follows from the number
+of quotes before it. So one pass reduces each chunk to a few numbers, and a running sum over those finds the
+first record boundary in each. Moving the bytes before that boundary to the previous chunk gives *segments* of
+whole records, about a chunk in size, which are checked and parsed side by side however large the file is.
 """
 
 from dataclasses import dataclass
@@ -24,14 +24,16 @@ OK = "ok"
 # The chunk to ask for when the service lists none.
 DEFAULT_CHUNK = "0"
 
-_CHUNK_KEY = ["task_id", "chunk_id"]
-_LINE = r'(?:[^"\n]++|"[^"]*+")*+\n'
+CHUNK_KEY = ["task_id", "chunk_id"]
+
+_FIRST_RECORD = r'(?:[^"\n]++|"[^"]*+")*+\n'
 _REST_OF_QUOTED = r'[^"]*+"'
+_FIRST_LEAD_BYTE = r"[\x80-\xBF]*+[^\x80-\xBF]"
 
 
 @dataclass(frozen=True)
 class Exports:
-    """Parsed exports. `verdicts` has the tasks with their `outcome`, `n_bytes` and `n_records`."""
+    """Checked exports. `verdicts` has the tasks with their `outcome`, `n_bytes` and `n_records`."""
 
     verdicts: DataFrame
     segments: DataFrame
@@ -51,16 +53,17 @@ class Exports:
         """
         earlier = Window.partitionBy("task_id").orderBy("segment_no").rowsBetween(Window.unboundedPreceding, -1)
         tasks = self.sound().drop("chunk_ids", "outcome", "n_bytes", "n_records")
-        numbered = self.segments.select(
+        wanted = self.segments.select(
             "task_id", "segment_no", or_zero(F.sum("n_records").over(earlier)).alias("_records_before")
-        )
+        ).join(tasks, "task_id")
+        # The hint keeps Spark from broadcasting text that compresses well, and then parsing all of it in one task.
         return (
-            self.segments.select("task_id", "segment_no", "records")
-            .join(numbered.join(tasks, "task_id"), ["task_id", "segment_no"])
-            .select(*tasks.columns, "_records_before", F.posexplode("records").alias("_position", "fields"))
+            self.segments.select("task_id", "segment_no", "text")
+            .join(wanted.hint("shuffle_hash"), ["task_id", "segment_no"])
+            .select("*", F.posexplode(split_records(F.col("text"))).alias("_position", "_record"))
             .withColumn("record_no", F.col("_records_before") + F.col("_position"))
             .where(F.col("record_no") > 0)
-            .drop("_records_before", "_position")
+            .select(*tasks.columns, "record_no", split_fields(F.col("_record")).alias("fields"))
         )
 
 
@@ -85,119 +88,113 @@ def check_exports(tasks: DataFrame, chunks: DataFrame) -> DataFrame:
     `outcome` is the first that applies of not_complete, no_metadata, missing_chunk, bad_encoding, bad_csv,
     wrong_width and ok. `n_bytes` is given for whole files and `n_records` for sound ones.
     """
-    return _verdicts(tasks, _parse(_segments(tasks, chunks)))
+    return _verdicts(tasks, _checked(_segments(tasks, chunks)))
 
 
 def read_exports(tasks: DataFrame, chunks: DataFrame) -> Exports:
-    """Parse the exports once, for both their verdicts and their records."""
-    parsed = materialize(_parse(_segments(tasks, chunks)), "export-segments")
-    return Exports(_verdicts(tasks, parsed), parsed)
+    """Realign and check the exports once, for both their verdicts and their records."""
+    segments = materialize(_checked(_segments(tasks, chunks)), "export-segments")
+    return Exports(_verdicts(tasks, segments), segments)
 
 
 def _has_metadata() -> Column:
     return F.col("header_names").isNotNull() & F.col("data_types").isNotNull()
 
 
-def _chunk_summaries(chunks: DataFrame) -> DataFrame:
-    """Per chunk its quotes, and where it could be cut if it starts outside or inside quotes."""
-    # In Latin-1 every byte is one character, so positions are byte offsets and half a character is harmless.
-    text = F.col("_text")
+def _chunk_summaries(tasks: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Per listed chunk its quotes, and where it could be cut if it starts outside or inside quotes."""
+    listed, text = listed_chunks(tasks.where(_has_metadata())), F.col("_text")
 
     def end_of(pattern: str) -> Column:
         return F.length(F.regexp_extract(text, rf"\A{pattern}", 0))
 
+    # In Latin-1 every byte is one character, so positions are byte offsets and half a character is harmless.
     return (
-        chunks.select(*_CHUNK_KEY, F.decode("content", "ISO-8859-1").alias("_text"))
+        chunks.join(listed, CHUNK_KEY)
+        .withColumn("_text", F.decode("content", "ISO-8859-1"))
         .select(
-            *_CHUNK_KEY,
+            *listed.columns,
             (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))).alias("n_quotes"),
-            end_of(_LINE).alias("first_outside"),
-            end_of(f"(?:{_LINE})++").alias("last_outside"),
-            end_of(f"{_REST_OF_QUOTED}{_LINE}").alias("first_inside"),
-            end_of(f"{_REST_OF_QUOTED}(?:{_LINE})++").alias("last_inside"),
-            end_of(r"[\x80-\xBF]*+[^\x80-\xBF]").alias("first_character"),
+            end_of(_FIRST_RECORD).alias("end_if_outside"),
+            end_of(_REST_OF_QUOTED + _FIRST_RECORD).alias("end_if_inside"),
+            end_of(_FIRST_LEAD_BYTE).alias("first_character"),
         )
         .distinct()
     )
 
 
 def _cuts(tasks: DataFrame, chunks: DataFrame) -> DataFrame:
-    """For each chunk of a whole file: its first and last cut, null if none, and the cut chunks before it.
+    """For each chunk of a whole file its `cut`, null if it has none, and the segment that its first byte is in.
 
     The windows run over one short row per entry of a task's chunk list, so they are no larger than that list.
     """
     whole_file = Window.partitionBy("task_id")
     earlier = whole_file.orderBy("chunk_no").rowsBetween(Window.unboundedPreceding, -1)
-    states = (
-        listed_chunks(tasks.where(_has_metadata()))
-        .join(_chunk_summaries(chunks), _CHUNK_KEY)
-        .withColumns({
-            "n_present": F.count("*").over(whole_file),
-            "never_closed": F.sum("n_quotes").over(whole_file).bitwiseAND(1) == 1,
-            "starts_inside": or_zero(F.sum("n_quotes").over(earlier)).bitwiseAND(1) == 1,
-        })
+    never_closed = F.sum("n_quotes").over(whole_file).bitwiseAND(1) == 1
+    starts_inside = F.sum("n_quotes").over(earlier).bitwiseAND(1) == 1
+    # After a quote that never closes no record ends. Such a file is bad anyway and is cut between characters
+    # instead, so that its encoding is still checked in parallel.
+    cut = (
+        F.when(never_closed, F.nullifzero("first_character") - 1)
+        .when(starts_inside, F.nullifzero("end_if_inside"))
+        .otherwise(F.nullifzero("end_if_outside"))
+    )
+    return (
+        _chunk_summaries(tasks, chunks)
+        .withColumns({"cut": cut, "n_present": F.count("*").over(whole_file)})
         .where(F.col("n_present") == F.col("n_chunks"))
+        .select(*CHUNK_KEY, "chunk_no", "cut", F.count("cut").over(earlier).alias("starts_in"))
     )
 
-    def cut(which: str) -> Column:
-        # After a quote that never closes no record ends. Such a file is bad anyway and is cut between
-        # characters instead, so that its encoding is still checked in parallel.
-        at_record = F.when(F.col("starts_inside"), F.col(f"{which}_inside")).otherwise(F.col(f"{which}_outside"))
-        at_character = F.nullifzero("first_character") - 1
-        return F.when(F.col("never_closed"), at_character).otherwise(F.nullifzero(at_record)).alias(which)
-
-    cuts = states.select(*_CHUNK_KEY, "chunk_no", cut("first"), cut("last"))
-    return cuts.withColumn("cuts_before", F.count("first").over(earlier))
-
 
 def _segments(tasks: DataFrame, chunks: DataFrame) -> DataFrame:
-    """task_id, segment_no and content. Odd segments lie within one chunk; even ones span the seams."""
-    stored = chunks.select(*_CHUNK_KEY, "content").dropDuplicates(_CHUNK_KEY)
-    pieces = stored.join(_cuts(tasks, chunks), _CHUNK_KEY)
-    content, first, last, seam_no = F.col("content"), F.col("first"), F.col("last"), 2 * F.col("cuts_before")
+    """task_id, segment_no from 0, and the bytes of whole records in the unchecked string `content`."""
+    content, cut = F.col("content"), F.col("cut")
 
     def piece(segment_no: Column, part: Column) -> Column:
-        return F.struct(segment_no.alias("segment_no"), part.alias("content"))
+        return F.struct(segment_no.alias("segment_no"), part.cast("string").alias("piece"))
 
-    head = piece(seam_no, F.coalesce(F.substring(content, 1, first), content))
-    middle = piece(seam_no + 1, F.substring(content, first + 1, last - first))
-    tail = piece(seam_no + 2, F.substr(content, last + 1))
-    seams = (
-        pieces.select("task_id", "chunk_no", F.inline(F.array(head, tail)))
+    head = piece(F.col("starts_in"), F.coalesce(F.substring(content, 1, cut), content))
+    rest = piece(F.col("starts_in") + 1, F.substr(content, cut + 1))
+    # Collecting a set drops a chunk's stored copies within each task, before the shuffle.
+    in_order = F.sort_array(F.collect_set(F.struct("chunk_no", "piece"))).getField("piece")
+    return (
+        chunks.join(_cuts(tasks, chunks).hint("shuffle_hash"), CHUNK_KEY)
+        .select("task_id", "chunk_no", F.inline(F.array(head, rest)))
+        .where(F.col("piece").isNotNull())
         .groupBy("task_id", "segment_no")
-        .agg(F.expr("listagg(content) WITHIN GROUP (ORDER BY chunk_no)").alias("content"))
+        .agg(F.array_join(in_order, "").alias("content"))
     )
-    return pieces.select("task_id", F.inline(F.when(last > first, F.array(middle)))).union(seams)
 
 
-def _parse(segments: DataFrame) -> DataFrame:
-    """Each segment's records as arrays of fields, with what the verdict needs to know about them."""
-    text = F.try_validate_utf8(F.col("content").cast("string"))
-    decoded = segments.select(
-        "task_id", "segment_no", or_zero(F.octet_length("content")).alias("n_bytes"), text.alias("text")
-    )
-    body = F.when(F.col("segment_no") == 0, without_byte_order_mark(F.col("text"))).otherwise(F.col("text"))
-    split = decoded.withColumn("records", F.transform(split_records(body), split_fields))
-    later_widths = F.transform("records", lambda fields, index: F.when(index > 0, F.array_size(fields)))
-    return split.select(
-        "task_id",
-        "segment_no",
-        "n_bytes",
-        "records",
-        or_zero(F.array_size("records")).alias("n_records"),
-        (F.col("text").isNull() & (F.col("n_bytes") > 0)).alias("bad_encoding"),
-        F.exists("records", F.isnull).alias("bad_csv"),
-        F.array_size(F.get("records", 0)).alias("first_width"),
-        F.array_min(later_widths).alias("min_width"),
-        F.array_max(later_widths).alias("max_width"),
+def _checked(segments: DataFrame) -> DataFrame:
+    """Each segment's `text`, null if it is no UTF-8, with what the verdict needs to know about its records."""
+    content = F.col("content")
+    body = F.when(F.col("segment_no") == 0, without_byte_order_mark(content)).otherwise(content)
+    later_widths = F.slice("widths", 2, F.array_size("widths"))
+    return (
+        segments.withColumns({"n_bytes": F.octet_length(content), "text": F.try_validate_utf8(body)})
+        .withColumn("widths", F.transform(split_records(F.col("text")), lambda record: F.array_size(split_fields(record))))
+        .select(
+            "task_id",
+            "segment_no",
+            "n_bytes",
+            "text",
+            F.array_size("widths").alias("n_records"),
+            F.isnull("text").alias("bad_encoding"),
+            F.exists("widths", F.isnull).alias("bad_csv"),
+            F.get("widths", 0).alias("first_width"),
+            F.array_min(later_widths).alias("min_width"),
+            F.array_max(later_widths).alias("max_width"),
+        )
     )
 
 
-def _verdicts(tasks: DataFrame, parsed: DataFrame) -> DataFrame:
+def _verdicts(tasks: DataFrame, segments: DataFrame) -> DataFrame:
     # The first record of a segment is a data record, unless it is the first of the whole file.
     header_segment = F.min(F.when(F.col("n_records") > 0, F.col("segment_no"))).over(Window.partitionBy("task_id"))
     files = (
-        parsed.drop("records")
+        segments.drop("text")
         .withColumn("first_width", F.when(F.col("segment_no") > header_segment, F.col("first_width")))
         .groupBy("task_id")
         .agg(
@@ -219,9 +216,7 @@ def _verdicts(tasks: DataFrame, parsed: DataFrame) -> DataFrame:
         .when((F.col("_min_width") != width) | (F.col("_max_width") != width), "wrong_width")
         .otherwise(OK)
     )
+    n_records = F.when(outcome == OK, F.col("_n_records"))
     return tasks.join(files, "task_id", "left").select(
-        *tasks.columns,
-        outcome.alias("outcome"),
-        "n_bytes",
-        F.when(outcome == OK, F.col("_n_records")).alias("n_records"),
+        *tasks.columns, outcome.alias("outcome"), "n_bytes", n_records.alias("n_records")
     )

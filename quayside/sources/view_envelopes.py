@@ -20,10 +20,10 @@ def open_envelopes(responses: DataFrame) -> DataFrame:
     """
     keep_json_exact(responses.sparkSession)
     passed_on = [name for name in responses.columns if name != "body"]
-    envelope = J.members(J.parse_document(F.col("body")), "Success", "Message", "TotalNumberOfRecords", "DataTable")
+    envelope = J.parse_members(F.col("body"), "Success", "Message", "TotalNumberOfRecords", "DataTable")
     succeeded = J.as_boolean(F.col("_envelope.Success")).eqNullSafe(True)
-    table = J.parse_document(F.when(succeeded, J.as_string(F.col("_envelope.DataTable"))))
-    opened = _once(_once(responses, "_envelope", envelope), "records", J.elements(J.member(table, "table")))
+    records = J.parse_elements(F.when(succeeded, J.as_string(F.col("_envelope.DataTable"))), "table")
+    opened = _once(_once(responses, "_envelope", envelope), "records", records)
     n_records = F.array_size("records")
     n_announced = F.when(n_records.isNotNull(), J.as_integer(F.col("_envelope.TotalNumberOfRecords")))
     outcome = (
@@ -62,5 +62,5 @@ def explode_records(envelopes: DataFrame) -> DataFrame:
 
 
 def _once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, so that filters on it are not given their own copy of it."""
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    """Add a costly column and pass it through a generator, so that filters on it do not compute it again."""
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

@@ -11,14 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from quayside.sinks.target import Target
-from quayside.sources.export_files import listed_chunks
+from quayside.sources.export_files import CHUNK_KEY, listed_chunks
 from quayside.streaming.batches import Progress, append_once, has_published, start_runs
 
 PART_BYTES = 32 * 1024**2
 FILE_PARTS = "task_id bigint, part_no int, content binary, n_chunks int, n_bytes bigint, sha256 string"
 
-_CHUNK_KEY = ["task_id", "chunk_id"]
-
 
 def stream_assemble_files(
     chunks: DataFrame, tasks: DataFrame, target: Target, progress: Progress, part_bytes: int = PART_BYTES
@@ -39,15 +37,14 @@ def stream_assemble_files(
         # The waiting chunks are replaced last, so a replayed batch either is done or still sees the old ones.
         if has_published(waiting, run_id):
             return False
-        pool = batch.select(*_CHUNK_KEY, "content")
+        pool = batch.join(listed, CHUNK_KEY).select("task_id", "n_chunks", "chunk_no", "content")
         if (earlier := waiting.latest()) is not None:
             pool = pool.union(earlier)
-        present = unreleased(listed.join(pool.select(*_CHUNK_KEY).distinct(), _CHUNK_KEY))
-        whole = present.groupBy("task_id", "n_chunks").count().where(F.col("count") == F.col("n_chunks"))
-        pool = pool.dropDuplicates(_CHUNK_KEY)
-        ready = pool.join(listed.join(whole, "task_id", "left_semi"), _CHUNK_KEY)
-        append_once(target, _file_parts(ready, part_bytes), run_id)
-        waiting.replace(unreleased(pool.join(listed, _CHUNK_KEY, "left_semi")), run_id)
+        arrived = pool.groupBy("task_id", "n_chunks").agg(F.count_distinct("chunk_no").alias("n_arrived"))
+        due = unreleased(arrived.where(F.col("n_arrived") == F.col("n_chunks")))
+        pool = pool.dropDuplicates(["task_id", "chunk_no"])
+        append_once(target, _file_parts(pool.join(due, "task_id", "left_semi"), part_bytes), run_id)
+        waiting.replace(unreleased(pool), run_id)
         return True
 
     return start_runs(chunks, progress, assemble_batch)
@@ -56,7 +53,7 @@ def stream_assemble_files(
 def assembled_files(target: Target) -> DataFrame | None:
     """task_id, n_chunks, n_bytes and sha256 of every file released so far; None before the first batch."""
     parts = target.history()
-    return parts and parts.where(F.col("sha256").isNotNull()).drop("part_no", "content")
+    return None if parts is None else parts.where(F.col("sha256").isNotNull()).drop("part_no", "content")
 
 
 def _file_parts(chunks: DataFrame, part_bytes: int) -> DataFrame:
@@ -81,4 +78,6 @@ def _file_parts(chunks: DataFrame, part_bytes: int) -> DataFrame:
                     parts[-1] |= {"n_chunks": chunk["n_chunks"], "n_bytes": n_bytes, "sha256": digest.hexdigest()}
             yield pa.RecordBatch.from_pylist(parts, arrow_schema)
 
-    return chunks.repartition("task_id").sortWithinPartitions("task_id", "chunk_no").mapInArrow(assemble, schema)
+    # By task_id itself, Spark would take the shuffle of a preceding join for this one, and may later drop that.
+    in_order = chunks.repartition(F.xxhash64("task_id")).sortWithinPartitions("task_id", "chunk_no")
+    return in_order.mapInArrow(assemble, schema)

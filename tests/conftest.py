@@ -38,11 +38,15 @@ def settings(spark):
 
     def change(values):
         for key, value in values.items():
-            originals.setdefault(key, spark.conf.get(key))
+            originals.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield change
-    change(dict(originals))
+    for key, value in originals.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture

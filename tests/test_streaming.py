@@ -110,3 +110,19 @@ def test_loaded_files_are_remembered_across_a_crash(spark, target, deliver):
     deliver(job, files([("a", "n\n2"), ("b", "n\n2")]))
     assert tuples(target.history().select("file_name", "n")) == {("a", 1): 1, ("a", 2): 1, ("b", 2): 1}
     assert tuples(target.beside("rejected").history().select("file_name", "bad_value")) == {("bad", "x"): 1}
+
+
+def test_a_files_chunks_stay_together_when_a_join_is_replanned(spark, target, deliver, settings):
+    settings({
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    })
+    ids = [str(number) for number in range(30)]
+    tasks = spark.range(40).select(
+        F.col("id").alias("task_id"), F.lit("COMPLETE").alias("task_state"), F.lit(ids).alias("chunk_ids")
+    )
+    listed = tasks.select("task_id", F.explode("chunk_ids").alias("chunk_id"))
+    chunks = listed.withColumn("content", F.col("chunk_id").cast("binary"))
+    deliver(partial(stream_assemble_files, tasks=tasks, target=target), chunks)
+    assert values(assembled_files(target).select("sha256")) == [hashlib.sha256("".join(ids).encode()).hexdigest()] * 40
