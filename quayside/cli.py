@@ -14,7 +14,9 @@ from pathlib import Path
 from quayside.jobs.listing import all_jobs
 from quayside.operators.audit import Audit
 from quayside.plans.batch import LoadSpec, run_batch
+from quayside.plans.run_log import run_log_rows
 from quayside.session import build_session
+from quayside.sinks.target import Target
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -45,6 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("--source-env", default="prod")
     batch.add_argument("--run-id", default=str(uuid.uuid4()), help="repeat it to finish a run that was stopped")
     batch.add_argument("--at-once", type=int, default=1, help="how many loads run side by side")
+    batch.add_argument("--run-log", help="a table to append the outcomes to")
     batch.set_defaults(run=_run_batch)
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(run=_list_jobs)
@@ -61,10 +64,13 @@ def _parser() -> argparse.ArgumentParser:
 
 def _run_batch(arguments: argparse.Namespace) -> int:
     specs, audit = read_specs(arguments.config), Audit(arguments.source_env, arguments.run_id, arguments.config.stem)
-    outcomes = run_batch(build_session(), specs, audit, arguments.at_once)
+    spark = build_session()
+    outcomes = run_batch(spark, specs, audit, arguments.at_once)
     for outcome in outcomes:
         details = asdict(outcome.report) if outcome.report else {"error_message": outcome.error_message}
         print(json.dumps({"name": outcome.spec.name, "status": outcome.status, **details}, default=str))
+    if arguments.run_log:
+        Target(spark, arguments.run_log).append(run_log_rows(spark, outcomes, audit))
     return 0 if all(outcome.report for outcome in outcomes) else 1
 
 

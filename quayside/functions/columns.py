@@ -2,7 +2,7 @@
 
 import operator
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import Column
@@ -29,6 +29,11 @@ def constant(value: object, data_type: DataType | None = None) -> Column:
     return literal if data_type is None else literal.cast(data_type)
 
 
+def interval(length: timedelta) -> Column:
+    """A constant length of time."""
+    return F.expr(f"INTERVAL {length // timedelta(microseconds=1)} MICROSECONDS")
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of the conditions; true if there are none."""
     return reduce(operator.and_, conditions, F.lit(True))
@@ -49,6 +54,6 @@ def total(number: Column | str) -> Column:
     return or_zero(F.sum(number))
 
 
-def micros_between(start: Column | str, stop: Column | str) -> Column:
-    """The microseconds from one wall-clock time to another, unaffected by daylight saving."""
-    return F.timestamp_diff("MICROSECOND", start, stop)
+def elapsed(start: Column, stop: Column, unit: timedelta = timedelta(microseconds=1)) -> Column:
+    """The whole units from one wall-clock time to another. `timestamp_diff` would apply daylight saving."""
+    return F.call_function("div", stop - start, interval(unit))

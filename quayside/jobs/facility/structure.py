@@ -11,9 +11,9 @@ from quayside.functions.columns import or_zero
 from quayside.functions.text import parse_form, parse_strictly
 from quayside.jobs.facility.inputs import FETCH_ORDER, VIEW, envelopes, record_id
 from quayside.jobs.warehouse import JULY, before, read_source, target_in
-from quayside.operators.conform import fit_to_schema
-from quayside.operators.joins import first_rows
 from quayside.operators.records import profile_fields, record_changes
+from quayside.operators.small_tables import first_rows, from_records
+from quayside.plans.concurrency import map_concurrently
 from quayside.plans.load import run_load
 from quayside.plans.typed_records import append_typed, table_name, typed_columns
 from quayside.sinks.catalog import scratch_database
@@ -83,14 +83,15 @@ def facility_auto_tables(spark: SparkSession, data_dir: str, database: str | Non
         raise ValueError("There are too many views to give each a table")
     database = database or scratch_database(spark)
     all_records = materialize(explode_records(envelopes(spark, data_dir)), "records")
-    described = [fit_to_schema(spark.range(0), INFERRED_COLUMNS)]
-    for view_name in sorted(views["view_name"].to_pylist()):
+
+    def load_view(view_name: str) -> DataFrame:
         target = target_in(spark, database, table_name("view_", view_name))
         records, is_early = all_records.where(F.col("view_name") == view_name), before("fetched_at", JULY)
         append_typed(records.where(is_early), target)
-        if append_typed(records.where(~is_early), target):
-            described.append(_describe(target, view_name))
-    return reduce(DataFrame.union, described)
+        return _describe(target, view_name) if append_typed(records.where(~is_early), target) else no_columns
+
+    no_columns = from_records(spark, [], INFERRED_COLUMNS)
+    return reduce(DataFrame.union, map_concurrently(spark, load_view, views["view_name"].to_pylist()), no_columns)
 
 
 def _describe(target: Target, view_name: str) -> DataFrame:

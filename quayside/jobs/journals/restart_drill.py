@@ -1,7 +1,7 @@
 """A drill that shows, on the catalog and storage in use, that a load survives a stop at any step."""
 
 from contextlib import suppress
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +10,9 @@ from quayside.functions.columns import total
 from quayside.jobs.journals.loads import both_tables
 from quayside.jobs.warehouse import JULY, before, prod_run, read_source, target_in
 from quayside.operators.audit import RUN_ID
+from quayside.plans.concurrency import map_concurrently
 from quayside.plans.load import run_load
 from quayside.sinks.tables import TableSink
-from quayside.sinks.target import Target
 
 STOP_POINTS = ("staged", "appended", "set_aside", "swapped")
 
@@ -29,10 +29,7 @@ def load_restart_after_stop(spark: SparkSession, data_dir: str, database: str |
     journals = read_source(spark, data_dir, "ledger_journals").select(
         "journal_id", "ledger_code", "control_total", "created_at"
     )
-    drills = (
-        _stop_and_restart(journals, target_in(spark, database, f"journal_drill_{stop_point}"), stop_point)
-        for stop_point in STOP_POINTS
-    )
+    drills = map_concurrently(spark, partial(_stop_and_restart, journals, database), STOP_POINTS)
     return reduce(DataFrame.union, drills).groupBy("stop_point", "table_role", RUN_ID, "ledger_code").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("journal_id").alias("n_journals"),
@@ -40,11 +37,12 @@ def load_restart_after_stop(spark: SparkSession, data_dir: str, database: str |
     )
 
 
-def _stop_and_restart(journals: DataFrame, target: Target, stop_point: str) -> DataFrame:
+def _stop_and_restart(journals: DataFrame, database: str | None, stop_point: str) -> DataFrame:
     def stop_there(table: str, step: str) -> None:
         if step == stop_point:
             raise Stopped(f"{table} was stopped at {step}")
 
+    target = target_in(journals.sparkSession, database, f"journal_drill_{stop_point}")
     is_early, second_run = before("created_at", JULY), prod_run("journal_drill", "r2")
     run_load(journals.where(is_early), TableSink(target), audit=prod_run("journal_drill", "r1", JULY))
     with suppress(Stopped):

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.functions.columns import micros_between
+from quayside.functions.columns import elapsed
 from quayside.jobs.warehouse import read_source
 from quayside.operators.profile import heavy_values, profile_columns, quantiles, split_points
 
@@ -25,7 +25,8 @@ def ledger_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commit_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ledger, how long after their stamp half, 95%, 99% and 99.9% of the rows have become visible."""
-    lags = read_source(spark, data_dir, "ledger_lines").withColumn("lag", micros_between("updated_at", "committed_at"))
+    lines = read_source(spark, data_dir, "ledger_lines")
+    lags = lines.withColumn("lag", elapsed(lines["updated_at"], lines["committed_at"]))
     fractions = {per_mille: per_mille / 1000 for per_mille in (500, 950, 990, 999)}
     found = quantiles(lags, ["ledger_code"], "lag", fractions, rank_error=0.0002)
     return found.toDF("ledger_code", "per_mille", "lag_micros", "n_rows")

@@ -3,7 +3,6 @@
 from dataclasses import asdict
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +12,7 @@ from quayside.operators.audit import RUN_ID, stamp
 from quayside.operators.conform import conform
 from quayside.operators.mappers import SourceType, declared, oracle_mapper
 from quayside.operators.marks import MarkRule, extract_per_mark
+from quayside.operators.small_tables import from_records
 from quayside.plans.load import run_load
 from quayside.sinks.sliced_table import SlicedTable
 from quayside.sinks.tables import TableSink
@@ -30,6 +30,9 @@ SOURCE_COLUMNS = {
     "updated_at": ("ENDRET", SourceType("DATE")),
     "committed_at": ("OVERFØRT", SourceType("TIMESTAMP")),
 }
+FILE_STATS_COLUMNS = """
+    load_name string, file_no int, n_rows bigint, size_bytes bigint, started_at timestamp_ntz,
+    stopped_at timestamp_ntz, load_rows bigint"""
 
 
 def ledger_full_refresh(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
@@ -117,9 +120,4 @@ def load_file_stats(spark: SparkSession, data_dir: str, database: str | None = N
         report = run_load(extract.observe(extracted, F.count("*").alias("load_rows")), sink)
         about_load = extracted.get
         files += [{"load_name": load_name, **asdict(file), **about_load} for file in report.result]
-    schema = """
-        load_name string, file_no int, started_at timestamp_ntz, stopped_at timestamp_ntz, n_rows bigint,
-        size_bytes bigint, load_rows bigint"""
-    return spark.createDataFrame(pa.Table.from_pylist(files), schema).select(
-        "load_name", "file_no", "n_rows", "size_bytes", "started_at", "stopped_at", "load_rows"
-    )
+    return from_records(spark, files, FILE_STATS_COLUMNS)

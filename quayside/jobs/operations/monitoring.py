@@ -1,11 +1,11 @@
 """Volume, freshness and speed of loads, from their run reports."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.columns import micros_between, or_zero, total
+from quayside.functions.columns import elapsed, or_zero, total
 from quayside.jobs.warehouse import OCTOBER, before, read_source
 from quayside.operators.durations import DurationModel
 from quayside.operators.joins import attach
@@ -56,7 +56,7 @@ def run_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(is_new_error).alias("errors_since"),
             F.max_by("error_message", F.when(is_new_error, place)).alias("last_error"),
         )
-        .withColumn("age_hours", F.timestamp_diff("HOUR", "last_done_at", now))
+        .withColumn("age_hours", elapsed(F.col("last_done_at"), now, timedelta(hours=1)))
     )
 
 
@@ -105,7 +105,7 @@ def _is_timed() -> Column:
 
 
 def _micros() -> Column:
-    return micros_between("started_at", "stopped_at")
+    return elapsed(F.col("started_at"), F.col("stopped_at"))
 
 
 def _over_files(figure: str) -> Column:

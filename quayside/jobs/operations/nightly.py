@@ -1,11 +1,12 @@
 """The nightly batch of full refreshes."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.jobs.invoices.inputs import UNMAPPED_COLUMNS
-from quayside.jobs.warehouse import prod_run, source_path
+from quayside.jobs.warehouse import prod_run, source_path, target_in
+from quayside.operators.small_tables import from_records
 from quayside.plans.batch import LoadSpec, run_batch
+from quayside.plans.run_log import run_log_rows
 from quayside.sinks.catalog import scratch_database
 
 OUTCOME_COLUMNS = """
@@ -30,9 +31,14 @@ def nightly_loads(data_dir: str, database: str) -> list[LoadSpec]:
 
 
 def nightly_load_batch(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Run the nightly loads side by side and report how each ended. One that fails does not stop the others."""
-    specs, audit = nightly_loads(data_dir, database or scratch_database(spark)), prod_run("nightly")
-    outcomes = [
+    """Run the nightly loads side by side and report how each ended. One that fails does not stop the others.
+
+    The reports and error messages are also appended to the table load_runs.
+    """
+    database, audit = database or scratch_database(spark), prod_run("nightly")
+    outcomes = run_batch(spark, nightly_loads(data_dir, database), audit, at_once=5)
+    target_in(spark, database, "load_runs").append(run_log_rows(spark, outcomes, audit))
+    summaries = [
         {
             "job_name": outcome.spec.name,
             "status": outcome.status,
@@ -41,6 +47,6 @@ def nightly_load_batch(spark: SparkSession, data_dir: str, database: str | None
             "column_names": ",".join(outcome.report.columns) if outcome.report else None,
             "error_message": outcome.error_message,
         }
-        for outcome in run_batch(spark, specs, audit, at_once=len(specs))
+        for outcome in outcomes
     ]
-    return spark.createDataFrame(pa.Table.from_pylist(outcomes), OUTCOME_COLUMNS)
+    return from_records(spark, summaries, OUTCOME_COLUMNS)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.columns import constant
 from quayside.operators.audit import Audit
+from quayside.plans.run_log import RUN_LOG_COLUMNS
 from quayside.sinks.catalog import scratch_database
 from quayside.sinks.target import LATEST_POSTFIX, Target
 from quayside.storage import stored_bytes
@@ -41,12 +42,7 @@ SOURCE_TABLES = {
     "source_columns": """
         table_id bigint, source_kind string, source_table string, described_at timestamp_ntz, column_no int,
         source_name string, source_type string, num_precision int, num_scale int, is_nullable boolean""",
-    "load_runs": """
-        run_id string, job_name string, source_env string, source_kind string, sink_kind string,
-        status string, created_at timestamp_ntz, started_at timestamp_ntz, stopped_at timestamp_ntz,
-        error_message string,
-        batches array<struct<
-            file_no: int, started_at: timestamp_ntz, stopped_at: timestamp_ntz, n_rows: bigint, size_bytes: bigint>>""",
+    "load_runs": RUN_LOG_COLUMNS,
 }
 
 # Several jobs replay earlier runs of a load, each on the rows that its source had at that time.

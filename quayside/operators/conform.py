@@ -47,7 +47,7 @@ def fit_to_schema(rows: DataFrame, schema: T.StructType | str) -> DataFrame:
     """Give rows the names, order and types of `schema`, matching names without regard to case.
 
     Columns that the schema lacks are dropped and those that the rows lack are null. A value that does
-    not fit its type fails the job, whatever the session's ANSI setting.
+    not fit its declaration fails the job, whatever the session's ANSI setting.
     """
     sources = defaultdict(list)
     for field in rows.schema:
@@ -55,11 +55,14 @@ def fit_to_schema(rows: DataFrame, schema: T.StructType | str) -> DataFrame:
 
     def fitted(target: T.StructField) -> Column:
         match sources[target.name.lower()]:
-            case []:
+            case [] if target.nullable:
                 return F.lit(None).cast(target.dataType)
-            case [source]:
+            case [source] if target.nullable or not source.nullable:
                 return _converted(source, target.dataType)
-        raise SchemaMismatch(f"Several columns match {target.name!r}")
+            case [source]:
+                return F.coalesce(_converted(source, target.dataType), F.raise_error(f"{source.name!r} holds a null"))
+            case matches:
+                raise SchemaMismatch(f"{len(matches)} columns match {target.name!r}")
 
     return rows.select(*(fitted(target).alias(target.name) for target in as_schema(schema)))
 
@@ -76,9 +79,12 @@ def _converted(source: T.StructField, target_type: T.DataType) -> Column:
     value = named(source.name)
     if source.dataType.simpleString() == target_type.simpleString():
         return value
-    if isinstance(target_type, (T.StringType, T.VarcharType, T.CharType)):
+    if isinstance(target_type, T.StringType):
         return as_text(value, source.dataType)
-    if isinstance(target_type, T.VariantType) and isinstance(source.dataType, T.StringType):
+    if isinstance(target_type, (T.VarcharType, T.CharType)):
+        text = as_text(value, source.dataType)
+        attempt = F.when(F.length(text) <= target_type.length, text)
+    elif isinstance(target_type, T.VariantType) and isinstance(source.dataType, T.StringType):
         attempt = F.try_parse_json(value)
     elif isinstance(target_type, T.IntegralType) and isinstance(source.dataType, T.FractionalType):
         attempt = F.round(value).try_cast(target_type)

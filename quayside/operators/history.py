@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.columns import constant
+from quayside.functions.columns import constant, interval
 from quayside.operators.audit import LOAD_TIME, RUN_ID, SOURCE_ENV
 from quayside.operators.joins import latest_per_key
 from quayside.operators.marks import greatest_value
@@ -87,7 +87,7 @@ def compacted(history: DataFrame, key: str, keep: timedelta) -> DataFrame:
     last_load = greatest_value(history, LOAD_TIME)
     if last_load is None:
         return history
-    own_slot = F.when(F.col(LOAD_TIME) >= constant(last_load - keep), F.col(LOAD_TIME))
+    own_slot = F.when(F.col(LOAD_TIME) >= constant(last_load) - interval(keep), F.col(LOAD_TIME))
     return latest_per_key(history.withColumn("_slot", own_slot), [key, SOURCE_ENV, "_slot"], [LOAD_TIME]).drop("_slot")
 
 

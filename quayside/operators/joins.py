@@ -2,21 +2,11 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import all_of, named
 
-SMALL_ROWS = 10_000
-SMALL_BYTES = 16 * 1024**2
-
-
-def first_rows(rows: DataFrame, max_rows: int = SMALL_ROWS) -> tuple[pa.Table, bool]:
-    """A bounded look at `rows`, and whether that is all of them and small enough to broadcast."""
-    seen = rows.limit(max_rows + 1).toArrow()
-    return seen, seen.num_rows <= max_rows and seen.nbytes <= SMALL_BYTES
-
 
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside.errors import MarkError
 from quayside.functions.columns import all_of, any_of, constant, named, or_zero
-from quayside.operators.joins import SMALL_ROWS, first_rows
+from quayside.operators.small_tables import SMALL_ROWS, first_rows, scalars
 from quayside.storage import materialize
 
 MARK = "mark"
@@ -53,7 +53,7 @@ def marks_from_query(spark: SparkSession, sql: str, **tables: DataFrame) -> Data
 
 def greatest_value(history: DataFrame | None, column: str) -> object:
     """The single mark of a history: its greatest value. None, which means a full load, if there is none."""
-    return None if history is None else history.agg(F.max(named(column))).first()[0]
+    return None if history is None else scalars(history, F.max(named(column)))[0]
 
 
 def marks_per_key(source: DataFrame, history: DataFrame | None, keys: Sequence[str], column: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from quayside.functions.columns import named, or_zero
+from quayside.functions.columns import named
 from quayside.operators.joins import attach
 from quayside.storage import materialize_and_measure
 
@@ -83,18 +83,17 @@ def _unrounded(values: DataFrame, keys: Sequence[str], estimates: DataFrame) ->
     At most 2,048 integers share a double, so the counts per estimate are few.
     """
     estimate = F.struct("n_rows", "label", "fraction", F.col("value").cast("double").alias("_rounded"))
-    groups = [*keys, "_all"]
-    wanted = estimates.groupBy(*keys, F.lit(0).alias("_all")).agg(F.collect_list(estimate).alias("_estimates"))
+    wanted = estimates.groupBy(*keys).agg(F.collect_list(estimate).alias("_estimates"))
     rounded = F.col("_value").cast("double")
     counts = (
-        attach(values.withColumn("_all", F.col("_value") * 0), wanted, groups, "inner")
+        attach(values, wanted, keys, "inner")
         .select(*keys, "_value", F.inline("_estimates"))
         .where(rounded <= F.col("_rounded"))
         .groupBy(*keys, "n_rows", "label", "fraction", F.when(rounded == F.col("_rounded"), F.col("_value")).alias("value"))
         .count()
     )
     rank = F.sum("count").over(Window.partitionBy(*keys, "label").orderBy(F.asc_nulls_first("value")))
-    reaching = F.when(or_zero("_rank") >= F.col("fraction") * F.col("n_rows"), F.col("value"))
+    reaching = F.when(F.col("_rank") >= F.col("fraction") * F.col("n_rows"), F.col("value"))
     return (
         counts.withColumn("_rank", rank)
         .groupBy(*keys, "n_rows", "label", "fraction")

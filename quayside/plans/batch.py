@@ -2,14 +2,14 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.util import inheritable_thread_target
 
 from quayside.operators.audit import Audit
 from quayside.operators.mappers import MAPPERS
+from quayside.plans.concurrency import map_concurrently
 from quayside.plans.incremental import load_incrementally
 from quayside.plans.load import LoadReport, run_load
 from quayside.sinks.tables import Mode, TableSink
@@ -50,6 +50,8 @@ class LoadOutcome:
     """How one load of a batch ended: with its report, or with the message of its error."""
 
     spec: LoadSpec
+    started_at: datetime
+    stopped_at: datetime
     report: LoadReport | None = None
     error_message: str | None = None
 
@@ -84,13 +86,13 @@ def run_batch(spark: SparkSession, specs: Sequence[LoadSpec], audit: Audit, at_o
     if at_once > 1 and len({spec.target.lower() for spec in specs}) < len(specs):
         raise ValueError("Loads that run at once cannot share a target")
 
-    @inheritable_thread_target(spark)
     def attempt(spec: LoadSpec) -> LoadOutcome:
+        started_at = datetime.now()
         try:
-            return LoadOutcome(spec, report=run_spec(spark, spec, audit))
+            report = run_spec(spark, spec, audit)
         except Exception as error:
             logger.info("The load %s failed", spec.name, exc_info=True)
-            return LoadOutcome(spec, error_message=str(error) or type(error).__name__)
+            return LoadOutcome(spec, started_at, datetime.now(), error_message=str(error) or type(error).__name__)
+        return LoadOutcome(spec, started_at, report.stop, report)
 
-    with ThreadPoolExecutor(at_once) as pool:
-        return list(pool.map(attempt, specs))
+    return map_concurrently(spark, attempt, specs, at_once)

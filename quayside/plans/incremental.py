@@ -7,9 +7,9 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampNTZType
+from pyspark.sql.types import StructType
 
-from quayside.functions.columns import constant, named
+from quayside.functions.columns import constant, interval, named
 from quayside.operators.audit import Audit
 from quayside.operators.conform import fit_to_schema, map_schema
 from quayside.operators.joins import attach
@@ -22,6 +22,7 @@ from quayside.operators.marks import (
     greatest_value,
     marks_per_key,
 )
+from quayside.operators.small_tables import scalars
 from quayside.plans.load import LoadReport, run_load
 from quayside.sinks.tables import TableSink
 from quayside.sinks.target import Target
@@ -85,7 +86,7 @@ def load_with_lookback(
 
     def unseen_rows(mark: datetime | None) -> DataFrame:
         at_mark = constant(mark, rows.schema[column].dataType)
-        in_reach = at_mark.isNull() | stamp.isNull() | (stamp >= at_mark - _interval(lookback))
+        in_reach = at_mark.isNull() | stamp.isNull() | (stamp >= at_mark - interval(lookback))
         fresh = rows.where(in_reach).dropDuplicates(list(identity))
         if (history := target.history()) is not None:
             fresh = attach(fresh, history.where(in_reach).select(*map(named, identity)), identity, "left_anti")
@@ -111,18 +112,14 @@ def catch_up(
     target.recover()
     while True:
         history = target.history()
-        mark, last_run = (None, None) if history is None else history.agg(F.max(stamp), F.max("run_no")).first()
+        mark, last_run = (None, None) if history is None else scalars(history, F.max(stamp), F.max("run_no"))
         run_no = (last_run or 0) + 1
         left = rows if run_no == 1 else extract_after_mark(rows.where(stamp.isNotNull()), column, mark)
-        start, n_left = left.agg(F.min(stamp), F.count("*")).first()
+        start, n_left = scalars(left, F.min(stamp), F.count("*"))
         if not n_left and history is not None:
             return reports
-        window_start = constant(start, TimestampNTZType())
-        extract = left.where(stamp.isNull() | (stamp < window_start + _interval(window)))
+        window_start = constant(start, rows.schema[column].dataType)
+        extract = left.where(stamp.isNull() | (stamp < window_start + interval(window)))
         labelled = extract.withColumns({"run_no": F.lit(run_no), "window_start": window_start})
         run_audit = audit and replace(audit, run_id=f"{audit.run_id}-{run_no}")
         reports.append(run_load(labelled, TableSink(target), audit=run_audit))
-
-
-def _interval(length: timedelta) -> Column:
-    return F.expr(f"INTERVAL {length // timedelta(microseconds=1)} MICROSECONDS")

@@ -1,5 +1,6 @@
 """One run of a load: marks, source, mapper, raw copy, audit columns, sink."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
@@ -13,6 +14,8 @@ from quayside.operators.conform import fit_to_schema, map_schema
 from quayside.operators.mappers import Mapper
 from quayside.sinks.base import Delivery, Sink
 
+logger = logging.getLogger(__name__)
+
 Source = DataFrame | Callable[..., DataFrame]
 
 
@@ -68,8 +71,9 @@ def run_load(
     audit: Audit | None = None,
     raw: bool = False,
 ) -> LoadReport:
-    """Run a load. Built-in and user-written stages are passed alike, and any error reaches the caller.
+    """Run a load, and log and return its report.
 
+    Built-in and user-written stages are passed alike, and any error reaches the caller.
     `source` is a DataFrame or a function that returns one. With `marks`, that provider is called when the
     run starts, after the sink has recovered from any stopped run, and the source is called with its answer.
     """
@@ -83,7 +87,9 @@ def run_load(
         extract = _extract(source, marks)
         rows = shape_rows(extract, mapper=mapper, audit=audit, raw=raw, raw_as_variant=writer.stores_variants)
         delivery = writer.write(rows, run_id)
-    return LoadReport(_name(source), _name(sink), start, datetime.now(), delivery.columns, delivery.result)
+    report = LoadReport(_name(source), _name(sink), start, datetime.now(), delivery.columns, delivery.result)
+    logger.info("Run %s: %s", run_id, report)
+    return report
 
 
 def _extract(source: Source, marks: Callable[[], object] | None) -> DataFrame:

@@ -3,13 +3,13 @@
 from dataclasses import replace
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from quayside.functions.csv_text import CsvDialect
 from quayside.operators.conform import as_schema, fit_to_schema
+from quayside.operators.small_tables import from_records
 
 
 def read_csv(
@@ -63,9 +63,9 @@ def read_csv_by_name(
 def with_file_numbers(rows: DataFrame) -> DataFrame:
     """Add to the rows of one folder their file's number from 0, in file_no, and its size, in file_bytes."""
     names = sorted(path.rpartition("/")[2] for path in rows.inputFiles())
-    files = pa.table({"_file": pa.array(names, pa.string()), "file_no": pa.array(range(len(names)), pa.int32())})
+    files = [{"_file": name, "file_no": file_no} for file_no, name in enumerate(names)]
     located = rows.withColumns({"_file": F.col("_metadata.file_name"), "file_bytes": F.col("_metadata.file_size")})
-    return located.join(rows.sparkSession.createDataFrame(files), "_file").drop("_file")
+    return located.join(from_records(rows.sparkSession, files, "_file string, file_no int"), "_file").drop("_file")
 
 
 def read_csv_records(spark: SparkSession, folder: str, dialect: CsvDialect = CsvDialect()) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quayside.errors import LoginRefused, ServiceError
-from quayside.operators.joins import first_rows
+from quayside.operators.small_tables import first_rows, from_records
 from quayside.sources.export_files import COMPLETE
 from quayside.storage import materialize
 
@@ -108,7 +108,7 @@ class HttpExportService:
         schema = _extended(requests, columns)
         with self.open_session() as session:
             rows = [(*request.values(), *answer(session, request)) for request in listed.to_pylist()]
-        return requests.sparkSession.createDataFrame(_as_table(rows, to_arrow_schema(schema)), schema)
+        return from_records(requests.sparkSession, [dict(zip(schema.names, row)) for row in rows], schema)
 
     def _authorize(self, session) -> None:
         answer = session.request(
@@ -188,14 +188,10 @@ def _download(
             for batch in batches:
                 for request in batch.to_pylist():
                     row = (*request.values(), *answer(session, request))
-                    yield from _as_table([row], arrow_schema).to_batches()
+                    yield pa.RecordBatch.from_pylist([dict(zip(arrow_schema.names, row))], arrow_schema)
 
     return materialize(requests.repartition(connections).mapInArrow(answered, schema), "downloads")
 
 
 def _extended(requests: DataFrame, columns: str) -> StructType:
     return StructType([*requests.schema, *StructType.fromDDL(columns)]).toNullable()
-
-
-def _as_table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
-    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)

@@ -1,7 +1,8 @@
 """Running the caller's SQL in a source database, in parallel slices and once per mark."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql.types import TimestampNTZType
 
 from quayside.errors import MarkError
 from quayside.functions.columns import named
-from quayside.operators.joins import first_rows
+from quayside.operators.small_tables import first_rows
 from quayside.sources.sql_dialects import SqlDialect
 
 Marks = DataFrame | Sequence[Mapping[str, object]]
@@ -19,6 +20,7 @@ FETCH_ROWS = 10_000
 MAX_MARKS = 10_000
 
 _EVERY_ROW = "1 = 1"
+_PREAMBLE = "prepareQuery"
 
 
 @dataclass(frozen=True)
@@ -56,14 +58,20 @@ def read_query(
     Without marks the SQL is sent unchanged. With marks it runs once for each, with every `:name` bound to
     the mark's field, and the results are concatenated: overlapping marks repeat rows, and a grouping query
     groups per mark. An empty list of marks gives no rows, or an error if the dialect needs marks.
+
+    The SQL is sent as a subquery. SQL Server allows no WITH there, so that clause goes into the database's option
+    prepareQuery, where marks are bound too.
     """
     if marks is None:
         return _read(spark, database, sql, _slice_conditions(spark, database, sql, slices))
-    statements = [database.dialect.bind(sql, mark) for mark in _listed(marks, database)]
-    if not statements:
-        mark_schema = marks.schema if isinstance(marks, DataFrame) else None
-        return _read(spark, database, database.dialect.bind_placeholders(sql, mark_schema), [])
-    return _concatenate([read_query(spark, database, statement, slices=slices) for statement in statements])
+    dialect, listed = database.dialect, _listed(marks, database)
+    if not listed:
+        bind = partial(dialect.bind_placeholders, schema=marks.schema if isinstance(marks, DataFrame) else None)
+        return _read(spark, _with_preamble_bound(database, bind), bind(sql), [])
+    binders = (partial(dialect.bind, mark=mark) for mark in listed)
+    return _concatenate(
+        [read_query(spark, _with_preamble_bound(database, bind), bind(sql), slices=slices) for bind in binders]
+    )
 
 
 def read_where(spark: SparkSession, database: Database, sql: str, condition: str, marks: Marks) -> DataFrame:
@@ -93,6 +101,12 @@ def _listed(marks: Marks, database: Database) -> Sequence[Mapping[str, object]]:
     return marks
 
 
+def _with_preamble_bound(database: Database, bind: Callable[[str], str]) -> Database:
+    if _PREAMBLE not in database.options:
+        return database
+    return replace(database, options={**database.options, _PREAMBLE: bind(database.options[_PREAMBLE])})
+
+
 def _read(spark: SparkSession, database: Database, sql: str, conditions: list[str]) -> DataFrame:
     properties = {"fetchsize": str(FETCH_ROWS), "preferTimestampNTZ": "true", **database.options}
     rows = spark.read.jdbc(database.url, f"({sql}\n) source_query", predicates=conditions, properties=properties)

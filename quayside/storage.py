@@ -16,7 +16,7 @@ def _single_machine_folder() -> tempfile.TemporaryDirectory:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a single-machine session may go without one."""
+    """This application's folder under `spark.checkpoint.dir`. Only a single-machine session may go without one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
@@ -24,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
             raise LoadError("Set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(_single_machine_folder().name)
         folder = context.getCheckpointDir()
-    file_system, path = _locate(spark, folder)
+    file_system, path = _locate(spark, f"{folder}/quayside-{context.applicationId}")
     return file_system.makeQualified(path).toString()
 
 

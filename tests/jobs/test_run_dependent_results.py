@@ -1,6 +1,6 @@
 """Jobs whose results have parts that differ from run to run, or that SQL cannot state."""
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from datetime import datetime
 
 from quayside.jobs.invoices.history_upkeep import history_raw_replay
@@ -62,8 +62,10 @@ def test_nightly_batch_publishes_all_but_the_refused_load(spark, data_dir, targe
         source = read_source(spark, data_dir, name if name == "invoices" else f"ledger_{name}")
         columns = [*source.drop("due_date", "scan_score").columns, *["_load__raw"] * (name == "lines"), *AUDIT_COLUMNS]
         assert outcome[1:] == ("done", datetime(2025, 3, 1), source.count(), ",".join(columns), None)
-    published = values(spark.sql(f"SHOW TABLES IN {database}").select("tableName"))
-    assert Counter(published) == Counter(f"nightly_{name}" for name in ("accounts", "journals", "invoices", "lines"))
+    published = values(spark.sql(f"SHOW TABLES IN {database} LIKE 'nightly*'").select("tableName"))
+    assert published == [f"nightly_{name}" for name in ("accounts", "invoices", "journals", "lines")]
+    logged = spark.table(f"{database}.load_runs").select("job_name", "error_message")
+    assert dict(logged.collect()) == dict.fromkeys(outcomes) | {"invoices_all": refused.error_message}
 
 
 def test_raw_replay_takes_only_values_of_the_right_form(spark, data_dir):

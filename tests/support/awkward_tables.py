@@ -18,7 +18,7 @@ MONEY = ["0", "-0.50", "0.50", "12.50", "-2.49", "9999999999999999.99"]
 LANDMARKS = [
     datetime(2024, 3, 31, 2, 30), datetime(2024, 4, 1), datetime(2024, 7, 1), datetime(2024, 9, 24),
     datetime(2024, 9, 30, 23, 59, 59, 999999), datetime(2024, 10, 1), datetime(2024, 10, 27, 2, 30),
-    datetime(2025, 1, 1),
+    datetime(2025, 1, 1), datetime(1582, 10, 10), datetime(9999, 6, 1, 0, 0, 0, 1),
 ]
 FIGURES = ["12", "-120.50", "0.1", "007", "1.234565", "-1.234565", "NaN", "1.2E7", "1 200,50", " 3", "4\n", "", "1.",
            ".5", "+1", "9" * 16, "9" * 17, "9" * 20 + ".9999999", "9" * 21, "0." + "4" * 60, "\u0663"]

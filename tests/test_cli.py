@@ -29,11 +29,12 @@ def test_a_batch_carries_on_after_a_failure_and_reports_each_load(spark, target,
     ]
     (tmp_path / "loads.json").write_text(json.dumps(loads))
     for n_new in (3, 0):
-        assert cli.main(["batch", f"{tmp_path}/loads.json"]) == 1
+        assert cli.main(["batch", f"{tmp_path}/loads.json", "--run-log", f"{target.name}_runs"]) == 1
         lost, numbers = map(json.loads, capsys.readouterr().out.splitlines())
         assert lost["status"] == "error" and "absent" in lost["error_message"]
         assert numbers["status"] == "done" and sum(file["n_rows"] for file in numbers["result"]) == n_new
     assert values(target.history()) == [0, 1, 2]
+    assert values(spark.table(f"{target.name}_runs").select("status")) == ["done", "done", "error", "error"]
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):

@@ -1,6 +1,6 @@
 """Mappers, and the conversion of values to what they describe."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from quayside import folded_names, mssql_mapper, oracle_mapper, text_mapper
 from quayside.errors import MappingError, SchemaMismatch
+from quayside.functions.columns import elapsed
 from quayside.functions.names import fold_name, folded_name
 from quayside.operators.conform import conform, fit_to_schema
 from quayside.operators.mappers import SourceType, decimal_shape, declared
@@ -120,3 +121,15 @@ def test_a_value_that_does_not_fit_fails_and_names_its_column(spark, settings, a
 def test_columns_that_differ_only_in_case_are_ambiguous(spark):
     with pytest.raises(SchemaMismatch):
         fit_to_schema(frame(spark, "a int, A int", []), "a int")
+
+
+@pytest.mark.parametrize("declaration, complaint", [("varchar(2)", "does not fit"), ("string not null", "holds a null")])
+def test_lengths_and_not_null_are_part_of_a_declaration(spark, declaration, complaint):
+    assert dicts(fit_to_schema(frame(spark, "n int", [12]), f"n {declaration}")) == [{"n": "12"}]
+    with pytest.raises(Exception, match=complaint):
+        fit_to_schema(frame(spark, "n int", [123, None]), f"n {declaration}").collect()
+
+
+def test_elapsed_time_ignores_daylight_saving(spark):
+    night = frame(spark, "start timestamp_ntz, stop timestamp_ntz", [(datetime(2024, 3, 31), datetime(2024, 4, 1))])
+    assert night.select(elapsed(night["start"], night["stop"], timedelta(hours=1))).first()[0] == 24

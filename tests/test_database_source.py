@@ -77,6 +77,11 @@ def test_the_query_runs_once_per_mark(spark, database):
     assert values(read_query(spark, database, "SELECT COUNT(*) AS n FROM t WHERE a > :a", marks)) == [1, 2, 3]
 
 
+def test_marks_are_bound_in_the_preamble_too(spark, database):
+    with_preamble = replace(database, options={"prepareQuery": "SELECT -a AS a FROM t WHERE a = :a UNION ALL "})
+    assert values(read_query(spark, with_preamble, ABOVE, [{"a": 2}])) == [-2, 1000]
+
+
 def test_marks_can_come_from_the_source(spark, database):
     marks = marks_from_database(spark, database, "SELECT MIN(ts) AS since FROM t")
     assert dicts(marks) == [{"SINCE": ROWS[0][3]}]

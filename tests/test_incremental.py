@@ -25,6 +25,12 @@ def test_any_series_of_runs_over_a_rising_key_equals_one_full_load(spark, target
     assert values(target.history()) == list(range(20))
 
 
+def test_a_mark_that_is_an_instant_is_not_shifted_by_the_sessions_zone(spark, target):
+    for visible in (3, 5):
+        load_incrementally(spark.range(visible).select(F.timestamp_seconds("id").alias("at")), target, "at")
+    assert values(target.history().select(F.unix_seconds("at"))) == list(range(5))
+
+
 def test_marks_are_read_back_through_the_mapping(spark, target):
     def source(*rows):
         stamp = declared(F.col("at"), "OVERFØRT", SourceType("TIMESTAMP"))
