@@ -17,6 +17,7 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"?+|\r(?!\n))++'
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _WELL_FORMED_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_WELL_FORMED_TEXT = rf"\A{_FIELD}(?:(?:,|\r?\n){_FIELD})*+\z"
 _FIELD_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?+,'
 
 
@@ -41,6 +42,11 @@ def without_byte_order_mark(text: Column) -> Column:
     return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
+def is_well_formed(text: Column) -> Column:
+    """Whether no record of a CSV text has broken quoting."""
+    return text.rlike(_WELL_FORMED_TEXT)
+
+
 def split_records(text: Column) -> Column:
     """The records of a CSV text, without their LF or CRLF. Blank lines are no records."""
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)

@@ -11,10 +11,9 @@ from quayside.functions.columns import or_zero
 from quayside.functions.text import parse_strictly
 from quayside.jobs.invoices.inputs import history_target
 from quayside.jobs.warehouse import read_spread, target_in
-from quayside.operators.audit import AUDIT_COLUMNS, LOAD_TIME, RAW, RUN_ID, SOURCE_ENV
+from quayside.operators.audit import AUDIT_COLUMNS, LOAD_TIME, RAW, RUN_ID, SOURCE_ENV, raw_members
 from quayside.operators.joins import latest_per_key
 from quayside.plans.maintenance import compact_history, roll_back_runs
-from quayside.session import keep_json_exact
 
 
 def history_compaction(
@@ -43,9 +42,8 @@ def history_rollback(spark: SparkSession, data_dir: str, database: str | None =
 
 def history_raw_replay(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Rebuild the history with columns that only its raw copies have, without going back to the source."""
-    keep_json_exact(spark)
     history = read_spread(spark, data_dir, "invoice_history")
-    copy = J.parse_members(F.col(RAW), "cost_centre", "is_credit_note", "terms_days", "amount")
+    copy = raw_members(history, "cost_centre", "is_credit_note", "terms_days", "amount")
     replayed = {
         "raw_state": F.when(F.isnull(RAW), "missing").when(F.isnull("copy"), "invalid").otherwise("ok"),
         "cost_centre": J.as_string(F.col("copy.cost_centre")),

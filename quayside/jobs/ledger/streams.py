@@ -11,7 +11,7 @@ from quayside.jobs.ledger.inputs import account_codes, shapeless_amounts
 from quayside.jobs.warehouse import prod_run, read_source, target_in
 from quayside.operators.joins import latest_per_key
 from quayside.sinks.merged_table import MergedTable
-from quayside.streaming.batches import Progress, stream_append, stream_merge
+from quayside.streaming.batches import Progress, first_deliveries, start_runs, stream_append, stream_merge
 from quayside.streaming.parent_join import stream_join_to_parents
 from quayside.streaming.replay import replay
 
@@ -46,18 +46,24 @@ def stream_ledger_daily_totals(spark: SparkSession, data_dir: str, database: str
 
 
 def start_daily_totals(lines: DataFrame, table: MergedTable, progress: Progress) -> StreamingQuery:
-    """The stream remembers the key of every row, since a copy may follow at any time; the table has the sums."""
+    """Add the rows of each batch to the totals, but for those that were delivered before."""
+    seen = table.target.beside("counted")
     is_late = F.col("committed_at") > F.col("updated_at") + F.expr("INTERVAL 1 HOUR")
-    contributions = lines.dropDuplicates(["line_id", "revision"]).select(
-        "ledger_code",
-        F.col("committed_at").cast("date").alias("commit_date"),
-        F.lit(1).alias("n_rows"),
-        "debit",
-        "credit",
-        is_late.cast("int").alias("n_late"),
-        F.col("updated_at").alias("mark_ts"),
-    )
-    return stream_merge(contributions, table, progress)
+
+    def add_batch(batch: DataFrame, run_id: str) -> bool:
+        # Copies share their commit time, so only the rows counted for the batch's own stretch of time are compared.
+        contributions = first_deliveries(batch, run_id, seen, ["committed_at", "line_id", "revision"]).select(
+            "ledger_code",
+            F.col("committed_at").cast("date").alias("commit_date"),
+            F.lit(1).alias("n_rows"),
+            "debit",
+            "credit",
+            is_late.cast("int").alias("n_late"),
+            F.col("updated_at").alias("mark_ts"),
+        )
+        return table.merge(contributions, run_id)
+
+    return start_runs(lines, progress, add_batch)
 
 
 def add_up_days(totals: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.errors import SchemaMismatch
+from quayside.functions import json_values as J
 from quayside.functions.columns import constant, named
 from quayside.functions.text import as_text
 from quayside.session import keep_json_exact
@@ -78,6 +79,13 @@ def with_raw_copy(rows: DataFrame, prefix: str = PREFIX, *, as_variant: bool = T
     return _with_new_columns(rows, {prefix + "raw": copy})
 
 
+def raw_members(history: DataFrame, *keys: str) -> Column:
+    """A struct of these members of each row's raw copy, be that VARIANT or text; null if it is no JSON object."""
+    keep_json_exact(history.sparkSession)
+    read = J.members if isinstance(history.schema[RAW].dataType, T.VariantType) else J.parse_members
+    return read(F.col(RAW), *keys)
+
+
 def _with_new_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     if taken := sorted({name.lower() for name in columns} & {name.lower() for name in rows.columns}):
         raise SchemaMismatch(f"The source already has the columns {taken}")

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.columns import all_of, named
+from quayside.functions.columns import all_of, constant, named
+from quayside.operators.small_tables import scalars
 
 
 def latest_per_key(
@@ -32,3 +33,18 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     fact_keys = {key: f"_fact_{position}" for position, key in enumerate(keys)}
     same_group = all_of(named(key).eqNullSafe(F.col(other)) for key, other in fact_keys.items())
     return rows.join(facts.withColumnsRenamed(fact_keys), same_group, how).drop(*fact_keys.values())
+
+
+def unseen_rows(rows: DataFrame, seen: DataFrame | None, identity: Sequence[str]) -> DataFrame:
+    """One row per `identity` that `seen` lacks. Null is a value like any other."""
+    # As one struct, the identity compares null-safely and both steps share a shuffle.
+    packed = F.struct(*map(named, identity)).alias("_identity")
+    once = rows.select("*", packed).dropDuplicates(["_identity"])
+    return (once if seen is None else once.join(seen.select(packed), "_identity", "left_anti")).drop("_identity")
+
+
+def within_range_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The part of `stored` that could equal one of `rows` in `column`, as a filter that lets the scan skip files."""
+    value = named(column)
+    low, high = scalars(rows, F.min(value), F.max(value))
+    return stored.where(value.isNull() | value.between(constant(low), constant(high)))

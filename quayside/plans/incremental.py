@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from quayside.functions.columns import constant, interval, named
 from quayside.operators.audit import Audit
 from quayside.operators.conform import fit_to_schema, map_schema
-from quayside.operators.joins import attach
+from quayside.operators.joins import unseen_rows
 from quayside.operators.mappers import Mapper
 from quayside.operators.marks import (
     MARK,
@@ -84,16 +84,15 @@ def load_with_lookback(
     """
     stamp = named(column)
 
-    def unseen_rows(mark: datetime | None) -> DataFrame:
+    def rows_in_reach(mark: datetime | None) -> DataFrame:
         at_mark = constant(mark, rows.schema[column].dataType)
         in_reach = at_mark.isNull() | stamp.isNull() | (stamp >= at_mark - interval(lookback))
-        fresh = rows.where(in_reach).dropDuplicates(list(identity))
-        if (history := target.history()) is not None:
-            fresh = attach(fresh, history.where(in_reach).select(*map(named, identity)), identity, "left_anti")
+        history = target.history()
+        fresh = unseen_rows(rows.where(in_reach), None if history is None else history.where(in_reach), identity)
         return fresh.withColumn("was_late", F.coalesce(stamp <= at_mark, F.lit(False)))
 
     return run_load(
-        unseen_rows, TableSink(target), marks=lambda: greatest_value(target.history(), column), audit=audit
+        rows_in_reach, TableSink(target), marks=lambda: greatest_value(target.history(), column), audit=audit
     )
 
 

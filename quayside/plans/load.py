@@ -88,7 +88,7 @@ def run_load(
         rows = shape_rows(extract, mapper=mapper, audit=audit, raw=raw, raw_as_variant=writer.stores_variants)
         delivery = writer.write(rows, run_id)
     report = LoadReport(_name(source), _name(sink), start, datetime.now(), delivery.columns, delivery.result)
-    logger.info("Run %s: %s", run_id, report)
+    logger.info("Run %s: %.4000s", run_id, report)
     return report
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from quayside.functions.columns import named
-from quayside.functions.csv_text import split_fields, split_records, without_byte_order_mark
+from quayside.functions.csv_text import is_well_formed, split_fields, split_records, without_byte_order_mark
 from quayside.functions.text import parse_strictly
 from quayside.operators.conform import as_schema
 from quayside.operators.joins import attach
@@ -99,22 +99,16 @@ def check_files(files: DataFrame, schema: StructType | str, keys: Sequence[str])
 
 def _split(files: DataFrame, schema: StructType, keys: Sequence[str]) -> DataFrame:
     """One row per data record, with its header's width and the position there of each column of `schema`."""
-    records = F.transform(split_records(without_byte_order_mark(F.col("content"))), split_fields)
-    header = F.transform(F.get("_records", 0), F.lower)
-    positions = F.transform(
-        F.lit([name.lower() for name in schema.names]),
-        lambda name: F.array_position(header, name).cast("int") - 1,
-    )
-    is_broken = F.exists("_records", F.isnull)
+    text, is_readable = F.col("_text"), F.col("_is_readable")
+    header = F.transform(split_fields(F.get("_records", 0)), F.lower)
+    positions = F.array(*(F.array_position("_header", name.lower()).cast("int") - 1 for name in schema.names))
     return (
-        files.select(*keys, records.alias("_records"))
-        .select(
-            *keys,
-            F.array_size(header).alias("_width"),
-            positions.alias("_positions"),
-            is_broken.alias("_is_broken"),
-            F.when(is_broken, F.array(F.lit(None))).otherwise(F.col("_records")).alias("_records"),
-        )
-        .select(*keys, "_width", "_positions", "_is_broken", F.posexplode_outer("_records").alias("record_no", "_fields"))
-        .where(F.col("_is_broken") | (F.col("record_no") > 0))
+        files.select(*keys, without_byte_order_mark(F.col("content")).alias("_text"))
+        .withColumn("_is_readable", is_well_formed(text))
+        .withColumn("_records", F.when(is_readable, split_records(text)).otherwise(F.array(F.lit(None))))
+        .withColumn("_header", header)
+        .withColumns({"_width": F.array_size("_header"), "_positions": positions})
+        .select("*", F.posexplode_outer("_records").alias("record_no", "_record"))
+        .where(~is_readable | (F.col("record_no") > 0))
+        .select(*keys, "_width", "_positions", "record_no", split_fields(F.col("_record")).alias("_fields"))
     )

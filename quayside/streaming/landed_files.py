@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from quayside.sinks.target import Target
 from quayside.sources.landed_csv import check_files
-from quayside.streaming.batches import Progress, append_once, has_published, start_runs
+from quayside.streaming.batches import Progress, append_once, first_deliveries, start_runs
 
 _FILE_KEY = ["file_name", "content_sha256"]
 
@@ -17,20 +17,14 @@ def stream_landed_files(
 ) -> StreamingQuery:
     """Append the records of each faultless file, unless the same name and content was delivered before.
 
-    The stream's state is a name and a digest per file. Files with a fault go to `target.beside("rejected")`.
+    Every file is archived once in `target.beside("files")`. Those with a fault are listed in
+    `target.beside("rejected")`.
     """
-    first_deliveries = files.withColumn("content_sha256", F.sha2("content", 256)).dropDuplicates(_FILE_KEY)
+    archive, rejected = target.beside("files"), target.beside("rejected")
 
     def load_batch(batch: DataFrame, run_id: str) -> bool:
-        if has_published(target, run_id):
-            return False
-        checked = check_files(batch, schema, _FILE_KEY)
-        checked.records.persist()
-        try:
-            append_once(target.beside("rejected"), checked.rejected_files(), run_id)
-            target.append(checked.accepted_records(), run_id)
-        finally:
-            checked.records.unpersist()
-        return True
-
-    return start_runs(first_deliveries, progress, load_batch)
+        checked = check_files(first_deliveries(batch, run_id, archive, _FILE_KEY), schema, _FILE_KEY)
+        append_once(rejected, checked.rejected_files(), run_id)
+        return append_once(target, checked.good_records().join(rejected.latest(), _FILE_KEY, "left_anti"), run_id)
+
+    return start_runs(files.withColumn("content_sha256", F.sha2("content", 256)), progress, load_batch)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside.operators.joins import within_range_of
 from quayside.sinks.target import Target
 from quayside.streaming.batches import Progress, append_once, has_published, start_runs
 
@@ -40,8 +41,9 @@ def stream_join_to_parents(
         unmatched = batch.where(F.col("detail").isNotNull()).select("detail.*")
         if (earlier := waiting.latest()) is not None:
             unmatched = unmatched.unionByName(earlier)
-        append_once(target, finish(unmatched.join(known.history(), key)), run_id)
-        waiting.replace(unmatched.join(known.history(), key, "left_anti"), run_id)
+        candidates = within_range_of(known.history(), unmatched, key)
+        append_once(target, finish(unmatched.join(candidates, key)), run_id)
+        waiting.replace(unmatched.join(candidates, key, "left_anti"), run_id)
         return True
 
     return start_runs(arrivals, progress, join_batch)

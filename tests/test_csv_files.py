@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside import CsvDialect
-from quayside.functions.csv_text import split_fields, split_records
+from quayside.functions.csv_text import is_well_formed, split_fields, split_records
 from quayside.sinks.csv_files import write_bounded_csv, write_csv
 from quayside.sources.csv_folders import read_csv, read_csv_by_name, read_csv_records
 from quayside.sources.landed_csv import check_files, read_landed_files
@@ -43,6 +43,8 @@ def test_splitting_agrees_with_a_plain_parser_on_every_short_text(spark):
     texts = frame(spark, "text string", every_text('a",\r\n', 6))
     for text, records in texts.select("text", F.transform(split_records(F.col("text")), split_fields)).collect():
         assert (None if None in records else records) == parse_csv(text), repr(text)
+    for text, is_readable in texts.select("text", is_well_formed(F.col("text"))).collect():
+        assert is_readable == (parse_csv(text) is not None), repr(text)
 
 
 @pytest.mark.parametrize("dialect", DIALECTS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside import Audit, oracle_mapper, run_load
 from quayside.errors import SchemaMismatch
-from quayside.operators.audit import AUDIT_COLUMNS, RAW, stamp
+from quayside.operators.audit import AUDIT_COLUMNS, RAW, raw_members, stamp
 from quayside.operators.mappers import SourceType, declared
 from quayside.plans.load import shape_rows
 from tests.support.tables import dicts, frame
@@ -46,6 +46,12 @@ def test_the_raw_copy_has_mapped_names_and_unconverted_values(spark):
     assert json.loads(raw) == {"belop": "1.23456780", "at": "2024-01-02 00:00:00", "n": 5, "t": None}
 
 
+@pytest.mark.parametrize("as_variant", [True, False])
+def test_the_raw_copy_reads_the_same_as_variant_and_as_text(spark, as_variant):
+    rows = shape_rows(frame(spark, "n int, t string", [(1, None)]), raw=True, raw_as_variant=as_variant)
+    assert rows.select(F.to_json(raw_members(rows, "n", "t"))).first()[0] == '{"n":1,"t":null}'
+
+
 def test_rows_can_bring_their_own_audit_values(spark):
     stamped = stamp(frame(spark, "n int, view string", [(1, "rooms")]), AUDIT, job_name="view")
     assert stamped.columns == ["n", *AUDIT_COLUMNS] and stamped.first()["_load__job_name"] == "rooms"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quayside import Audit
 from quayside.sinks.merged_table import MergedTable
 from quayside.streaming.assembly import assembled_files, stream_assemble_files
-from quayside.streaming.batches import Progress, stream_append, stream_merge
+from quayside.streaming.batches import Progress, first_deliveries, stream_append, stream_merge
 from quayside.streaming.landed_files import stream_landed_files
 from quayside.streaming.parent_join import stream_join_to_parents
 from tests.support.stops import killed_at
@@ -62,6 +62,16 @@ def test_a_replayed_batch_is_merged_once_and_its_rows_remembered(spark, target,
     assert tuples(table.read()) == {("a", 11): 1, (None, 100): 1}
 
 
+def test_a_row_is_a_first_delivery_once_and_again_on_a_replay(spark, target):
+    def first(run_id, *rows):
+        return tuples(first_deliveries(frame(spark, "a int, b int", rows), run_id, target, ["a", "b"]))
+
+    assert first("batch-0", (1, 1), (1, 1), (None, 2), (9, None)) == {(1, 1): 1, (None, 2): 1, (9, None): 1}
+    for _ in range(2):
+        assert first("batch-1", (1, 1), (1, 2), (None, 2), (9, None)) == {(1, 2): 1}
+    assert first("batch-2", (None, 2)) == {}
+
+
 def test_a_large_table_is_rewritten_only_when_enough_is_pending(spark, target):
     def ones(n_keys):
         return spark.range(n_keys).select(F.xxhash64("id").alias("k"), F.lit(1).cast("bigint").alias("n"))
@@ -102,11 +112,12 @@ def test_a_file_is_released_once_when_its_last_chunk_is_in(spark, target, delive
     assert values(target.beside("waiting").latest()) == [4]
 
 
-def test_loaded_files_are_remembered_across_a_crash(spark, target, deliver):
+@pytest.mark.parametrize("killed", [3, 10, 16])
+def test_loaded_files_are_remembered_across_a_crash(spark, target, deliver, killed):
     job = partial(stream_landed_files, schema="n int", target=target)
     files = partial(frame, spark, "file_name string, content string")
     deliver(job, files([("a", "n\n1")]))
-    deliver(job, files([("a", "n\n1"), ("a", "n\n2"), ("bad", "n\n3\nx")]), killed=10)
+    deliver(job, files([("a", "n\n1"), ("a", "n\n2"), ("bad", "n\n3\nx")]), killed=killed)
     deliver(job, files([("a", "n\n2"), ("b", "n\n2")]))
     assert tuples(target.history().select("file_name", "n")) == {("a", 1): 1, ("a", 2): 1, ("b", 2): 1}
     assert tuples(target.beside("rejected").history().select("file_name", "bad_value")) == {("bad", "x"): 1}
