@@ -11,18 +11,26 @@ from pyspark.sql.types import DecimalType
 
 from quayside.functions.columns import quoted
 
-_END_MARKER = "end of document 6f1d0c52b7e94a38"
+_END_MARKER = "end_6f1d0c52b7e94a38"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+    "maxStringLen": str(2**31 - 1),
+}
 _JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?\d[-+.\deE]*+|[^"\d-]++'
 
 
 def parse_members(text: Column, *keys: str) -> Column:
     """`members` of the JSON object in a text; null unless the whole text is exactly one object."""
-    return _from_document(text, "", _struct_of(keys))
+    return _parse_object(text, _struct_of(keys))
 
 
 def parse_elements(text: Column, key: str) -> Column:
     """The elements of the array under `key` in a text that is exactly one JSON object; else null."""
-    return _from_document(text, _step_to(key), "array<variant>")
+    # Each element becomes a variant of its own. That fails if the key is repeated and was first no array.
+    directly = _parse_object(text, f"struct<{quoted(key)}: array<variant>>").getField(key)
+    return F.coalesce(directly, elements(parse_members(text, key).getField(key)))
 
 
 def members(value: Column, *keys: str) -> Column:
@@ -32,7 +40,7 @@ def members(value: Column, *keys: str) -> Column:
 
 def member(value: Column, key: str) -> Column:
     """One member of a JSON object; null if it is absent or `value` is no object."""
-    return F.try_variant_get(value, "$" + _step_to(key), "variant")
+    return F.try_variant_get(value, f"$.{key}", "variant") if key.isidentifier() else members(value, key).getField(key)
 
 
 def all_members(value: Column) -> Column:
@@ -81,21 +89,20 @@ def same_json(left: Column, right: Column) -> Column:
     return F.when(left.eqNullSafe(right), True).otherwise(_tokens(left).eqNullSafe(_tokens(right)))
 
 
-def _from_document(text: Column, steps: str, type_name: str) -> Column:
+def _parse_object(text: Column, struct: str) -> Column:
     """Spark's parser ignores whatever follows the first value in a text.
 
-    Parsing the text as the first element of an array that must go on with a marker makes that an error.
+    Parsing the text inside a document that must go on with a marker makes that an error.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
-    is_whole = F.try_variant_get(wrapped, "$[1]", "string") == _END_MARKER
-    # Indexing rather than branching lets Spark share one parse between the check and the value.
-    return F.get(F.array(F.try_variant_get(wrapped, "$[0]" + steps, type_name)), F.when(is_whole, 0))
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit(f'],"{_END_MARKER}":true}}'))
+    parsed = F.from_json(wrapped, f"values array<{struct}>, {_END_MARKER} boolean, damage string", _STRICT_JSON)
 
+    def only_value(document: Column) -> Column:
+        is_whole = document[_END_MARKER] & document["damage"].isNull() & (F.array_size(document["values"]) == 1)
+        return F.when(is_whole, F.get(document["values"], 0))
 
-def _step_to(key: str) -> str:
-    if not key.isidentifier():
-        raise ValueError(f"{key!r} cannot be a step of a path; read it with `members`")
-    return f".{key}"
+    # As the argument of a lambda, the text is parsed once however often the result is looked at.
+    return F.get(F.transform(F.array(parsed), only_value), 0)
 
 
 def _struct_of(keys: Sequence[str]) -> str:

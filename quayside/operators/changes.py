@@ -77,7 +77,8 @@ def against_previous_snapshot(
     def side(is_new: bool) -> Column:
         return F.max_by("_values", F.when(F.col("_is_new") == is_new, F.col(precedence)))
 
-    to_own, to_next = message(F.struct(*order), True, F.isnull("previous")), message(F.col("following"), False, F.lit(False))
+    to_own = message(F.struct(*order), True, F.isnull("previous"))
+    to_next = message(F.col("following"), False, F.lit(False))
     return (
         attach(items, numbered.select(*identity, "previous", "following"), identity)
         .select(*series, key, precedence, F.inline(F.array(to_own, to_next)))

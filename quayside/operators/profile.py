@@ -47,9 +47,12 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], one_in: int = 100) ->
         )
         for name, text, values in zip(columns, texts.columns, candidates)
     )
-    counts = texts.select(F.inline(F.array(*entries))).groupBy("column_name", "key_value").agg(F.count("*").alias("n_rows"))
-    return counts.withColumn("total_rows", F.sum("n_rows").over(Window.partitionBy("column_name"))).where(
-        F.col("key_value").isNotNull() & (F.col("n_rows") * one_in >= F.col("total_rows"))
+    return (
+        texts.select(F.inline(F.array(*entries)))
+        .groupBy("column_name", "key_value")
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("total_rows", F.sum("n_rows").over(Window.partitionBy("column_name")))
+        .where(F.col("key_value").isNotNull() & (F.col("n_rows") * one_in >= F.col("total_rows")))
     )
 
 
@@ -85,11 +88,12 @@ def _unrounded(values: DataFrame, keys: Sequence[str], estimates: DataFrame) ->
     estimate = F.struct("n_rows", "label", "fraction", F.col("value").cast("double").alias("_rounded"))
     wanted = estimates.groupBy(*keys).agg(F.collect_list(estimate).alias("_estimates"))
     rounded = F.col("_value").cast("double")
+    candidate = F.when(rounded == F.col("_rounded"), F.col("_value"))
     counts = (
         attach(values, wanted, keys, "inner")
         .select(*keys, "_value", F.inline("_estimates"))
         .where(rounded <= F.col("_rounded"))
-        .groupBy(*keys, "n_rows", "label", "fraction", F.when(rounded == F.col("_rounded"), F.col("_value")).alias("value"))
+        .groupBy(*keys, "n_rows", "label", "fraction", candidate.alias("value"))
         .count()
     )
     rank = F.sum("count").over(Window.partitionBy(*keys, "label").orderBy(F.asc_nulls_first("value")))

@@ -5,6 +5,7 @@ import re
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -85,6 +86,13 @@ def rename_table(spark: SparkSession, table: str, new_name: str) -> None:
     spark.sql(f"ALTER TABLE {table} RENAME TO {'.'.join(new_name.split('.')[-2:])}")
 
 
+def relocate_partitions(spark: SparkSession, table: str) -> None:
+    """Find a renamed table's partitions again: the in-memory catalog loses them if a URI would escape their path."""
+    location = own_table(spark, table).location
+    if quote(location, safe="/:=") != location:
+        spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
+
+
 def drop_table(spark: SparkSession, table: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {table}")
 

@@ -64,6 +64,7 @@ def replace_table(
     """
     spark, stage = rows.sparkSession, table + STAGE_POSTFIX
     recover(spark, table)
+    is_replacing = catalog.own_table(spark, table) is not None
     properties = {} if run_id is None else {_RUN_ID: run_id}
     if batch:
         properties |= {_HISTORY: batch.history, _BATCH_NO: str(batch.batch_no)}
@@ -75,16 +76,14 @@ def replace_table(
         location=batch.location if batch else None,
         properties=properties,
     )
-    try:
-        is_replacing = catalog.own_table(spark, table) is not None
-        # A batch's folder may hold files of an attempt that was killed; a new staging folder holds none.
-        rows.write.insertInto(stage, overwrite=batch is not None)
-    except Exception:
-        catalog.drop_table(spark, stage)
-        raise
+    # A batch's folder may hold files of a failed attempt. After a failure the staging table is left for the next
+    # run to drop, since the cancelled tasks may still be writing to it.
+    rows.write.insertInto(stage, overwrite=batch is not None)
     catalog.set_properties(spark, stage, {_COMPLETE: "true"})
     on_step(table, "staged")
     _publish(spark, table, properties, is_replacing, on_step)
+    if partition_by:
+        catalog.relocate_partitions(spark, table)
 
 
 def recover(spark: SparkSession, table: str) -> bool:

@@ -171,10 +171,11 @@ def _checked(segments: DataFrame) -> DataFrame:
     """Each segment's `text`, null if it is no UTF-8, with what the verdict needs to know about its records."""
     content = F.col("content")
     body = F.when(F.col("segment_no") == 0, without_byte_order_mark(content)).otherwise(content)
+    widths = F.transform(split_records(F.col("text")), lambda record: F.array_size(split_fields(record)))
     later_widths = F.slice("widths", 2, F.array_size("widths"))
     return (
         segments.withColumns({"n_bytes": F.octet_length(content), "text": F.try_validate_utf8(body)})
-        .withColumn("widths", F.transform(split_records(F.col("text")), lambda record: F.array_size(split_fields(record))))
+        .withColumn("widths", widths)
         .select(
             "task_id",
             "segment_no",

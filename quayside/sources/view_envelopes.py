@@ -62,5 +62,5 @@ def explode_records(envelopes: DataFrame) -> DataFrame:
 
 
 def _once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column and pass it through a generator, so that filters on it do not compute it again."""
-    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+    """Add a costly column through a generator, so that filters on it do not compute it again."""
+    return rows.withColumn(name, F.explode(F.array(value)))

@@ -16,7 +16,8 @@ def is_close(estimate, exact):
 
 def is_at_rank(value, population, fraction, error):
     below, up_to = sum(other < value for other in population), sum(other <= value for other in population)
-    return below < up_to and below <= (fraction + error) * len(population) and up_to >= (fraction - error) * len(population)
+    lowest, highest = (fraction - error) * len(population), (fraction + error) * len(population)
+    return below < up_to and below <= highest and up_to >= lowest
 
 
 def test_column_profile(spark, data_dir):

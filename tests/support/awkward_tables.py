@@ -151,12 +151,13 @@ def _invoices(pick):
 
 
 def _payments(pick):
-    bad_times = ["2024-02-30 10:00:00", "2024-01-01 24:00:00", "2024-01-01T10:00:00", "2024-01-01", "0000-01-01 00:00:00",
-                 "2024-01-01 10:00:60", "2024-01-01 10:00:00 ", "2024-01-01 10:00:00\n"]
+    times = ["2024-03-31 02:30:00", "2024-02-29 23:59:59", ""]
+    bad_times = ["2024-02-30 10:00:00", "2024-01-01 24:00:00", "2024-01-01T10:00:00", "2024-01-01",
+                 "0000-01-01 00:00:00", "2024-01-01 10:00:60", "2024-01-01 10:00:00 ", "2024-01-01 10:00:00\n"]
     fields = {
         "payment_ref": lambda: pick.choice(["P1", "P2", ""]),
         "invoice_no": lambda: pick.choice(["F-1", " f-1", "F-2", "ø-3", "", " ", "X"]),
-        "paid_at": lambda: pick.mostly(pick.choice(["2024-03-31 02:30:00", "2024-02-29 23:59:59", ""]), bad_times, 0.04),
+        "paid_at": lambda: pick.mostly(pick.choice(times), bad_times, 0.04),
         "amount": lambda: pick.mostly(pick.choice([*MONEY, ""]), FIGURES, 0.06),
         "is_reversal": lambda: pick.mostly(pick.choice(["true", "FALSE", "tRuE", ""]), ["t", "1", " true"], 0.04),
         "note": lambda: pick.choice(TEXTS),
@@ -227,6 +228,7 @@ def _views(pick):
         records = [record() for _ in range(pick.choice([0, 2, 6]))]
         table = '{"table": [' + ",".join(records) + "]}"
         broken_tables = [None, 7, {"table": []}, table[:-2], table + "]", '{"table": {}}', '{"Table": []}', "[]", ""]
+        broken_tables += ['{"table": 1, ' + table[1:], table[:-1] + ', "table": 1}', table[:-1] + ', "x": NaN}']
         envelope = {
             "Success": pick.mostly(True, [False, "true", 1, None]),
             "Message": pick.choice([None, "No access", "", 404]),
@@ -234,7 +236,8 @@ def _views(pick):
             "DataTable": pick.mostly(table, broken_tables, 0.12),
         }
         body = json.dumps({key: value for key, value in envelope.items() if pick.random() < 0.97})
-        broken_bodies = [None, "", "<html>", "null", "[]", body[:-9], body + " x", body + ",1", f" {body}\n", body.lower()]
+        broken_bodies = [None, "", "<html>", "null", "[]", body[:-9], body + " x", body + ",1", f" {body}\n"]
+        broken_bodies += [body.lower(), f"{body},{body}", body + ',"x":1', '{"x": [1,,2], ' + body[1:]]
         responses.append({
             "response_id": response_id, "site_id": pick.randrange(4), "fetched_at": pick.choice(LANDMARKS),
             "view_name": pick.mostly(pick.choice(["leases", "work_orders"]), ["Leases"]),

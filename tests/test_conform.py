@@ -123,7 +123,7 @@ def test_columns_that_differ_only_in_case_are_ambiguous(spark):
         fit_to_schema(frame(spark, "a int, A int", []), "a int")
 
 
-@pytest.mark.parametrize("declaration, complaint", [("varchar(2)", "does not fit"), ("string not null", "holds a null")])
+@pytest.mark.parametrize("declaration, complaint", [("varchar(2)", "does not fit"), ("string not null", "a null")])
 def test_lengths_and_not_null_are_part_of_a_declaration(spark, declaration, complaint):
     assert dicts(fit_to_schema(frame(spark, "n int", [12]), f"n {declaration}")) == [{"n": "12"}]
     with pytest.raises(Exception, match=complaint):

@@ -35,8 +35,8 @@ def files_in(folder):
 
 
 def records_in(text, dialect=CsvDialect()):
-    reader = csv.reader(io.StringIO(text, newline=""), delimiter=dialect.delimiter, quotechar=dialect.quote, strict=True)
-    return list(map(tuple, reader))
+    lines = io.StringIO(text, newline="")
+    return list(map(tuple, csv.reader(lines, delimiter=dialect.delimiter, quotechar=dialect.quote, strict=True)))
 
 
 def test_splitting_agrees_with_a_plain_parser_on_every_short_text(spark):
@@ -104,12 +104,13 @@ def test_files_are_bounded_and_well_filled(spark, tmp_path, width, first_id):
 def test_a_limit_below_one_record_gives_each_record_a_file(spark, tmp_path, names):
     rows = spark.range(0, 6, numPartitions=4).select(*names).toDF(*"ab"[: len(names)])
     write_bounded_csv(rows, f"{tmp_path}/out", 3)
-    assert sorted(records_in(text)[1:] for text in files_in(tmp_path / "out")) == [[(n,) * len(names)] for n in "012345"]
+    files = sorted(records_in(text)[1:] for text in files_in(tmp_path / "out"))
+    assert files == [[(number,) * len(names)] for number in "012345"]
 
 
 def test_a_folder_of_mixed_layouts_is_read_by_name(spark, tmp_path):
-    contents = {"a.csv": "id,name\n1,x\n", "b c+%.csv": 'NAME,extra,Id\r\n"y\r\nz",?,2\r\n', "c.csv": "id\n3", "d.csv": ""}
-    for name, content in contents.items():
+    contents = {"a.csv": "id,name\n1,x\n", "b c+%.csv": 'NAME,extra,Id\r\n"y\r\nz",?,2\r\n', "c.csv": "id\n3"}
+    for name, content in {**contents, "empty.csv": ""}.items():
         (tmp_path / name).write_bytes(content.encode())
     schema, expected = "id int, name string", {(1, "x"), (2, "y\r\nz"), (3, None)}
     assert set(tuples(read_csv_by_name(spark, str(tmp_path), schema))) == expected

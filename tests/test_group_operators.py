@@ -24,7 +24,8 @@ def small_groups_are_hot(monkeypatch):
 def test_a_split_group_is_numbered_like_a_whole_one(spark):
     pick = random.Random(1)
     keys = ["hot"] * 20 + [None] * 10 + list("abcdefgh")
-    rows = frame(spark, "k string, t int, id int, v int", [(pick.choice(keys), pick.randrange(400), i, pick.choice([1, None])) for i in range(2000)])
+    made_up = [(pick.choice(keys), pick.randrange(400), number, pick.choice([1, None])) for number in range(2000)]
+    rows = frame(spark, "k string, t int, id int, v int", made_up)
     whole, split = GroupOrder(["k"], ["t", "id"]), GroupOrder.measure(rows, ["k"], ["t", "id"], hot_rows=200)
     assert values(split.cuts) == [None, "hot"]
     assert sorted(split.number(rows, ["v"]).collect(), key=str) == sorted(whole.number(rows, ["v"]).collect(), key=str)
@@ -49,7 +50,8 @@ def walks():
     """A long chain, loops with tails, and unknown parents: each node's path, and how it ends."""
     pick = random.Random(3)
     parents = {0: None} | {node: node - 1 for node in range(1, 130)}
-    parents |= {node: pick.choice([None, 999, *range(125, 200)]) for node in range(130, 200)} | {150: 150, 160: 161, 161: 160}
+    parents |= {node: pick.choice([None, 999, *range(125, 200)]) for node in range(130, 200)}
+    parents |= {150: 150, 160: 161, 161: 160}
     paths = {}
     for node in parents:
         path = [node]
@@ -61,7 +63,7 @@ def walks():
 
 def test_ancestors_are_found_at_any_depth_once_each(spark):
     links, paths = walks()
-    expected = Counter((node, above, distance) for node, (path, _) in paths.items() for distance, above in enumerate(path))
+    expected = Counter((node, above, steps) for node, (path, _) in paths.items() for steps, above in enumerate(path))
     assert tuples(ancestors(frame(spark, "id int, up int", links), "id", "up")) == expected
 
 

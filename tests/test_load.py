@@ -39,7 +39,8 @@ def test_the_raw_copy_stands_between_data_and_audit_columns_or_alone(spark):
 
 
 def test_the_raw_copy_has_mapped_names_and_unconverted_values(spark):
-    rows = frame(spark, "x decimal(28,8), AT timestamp_ntz, N int, T string", [(Decimal("1.2345678"), datetime(2024, 1, 2), 5, None)])
+    columns = "x decimal(28,8), AT timestamp_ntz, N int, T string"
+    rows = frame(spark, columns, [(Decimal("1.2345678"), datetime(2024, 1, 2), 5, None)])
     described = rows.select(declared(F.col("x"), "BELØP", SourceType("NUMBER")), "AT", "N", "T")
     amount, raw = shape_rows(described, mapper=oracle_mapper, raw=True).select("belop", F.to_json(RAW)).first()
     assert amount == Decimal("1.23457")

@@ -47,7 +47,8 @@ def test_append_goes_by_name_and_refuses_another_set_of_columns(spark, target):
 
 
 def test_tables_keep_types_and_verbatim_names(spark, target):
-    rows = frame(spark, "`Role, grade` string, `Ref.No` decimal(38,2), `Å``?` timestamp_ntz", [("", Decimal(1), datetime.min)])
+    columns = "`Role, grade` string, `Ref.No` decimal(38,2), `Å``?` timestamp_ntz"
+    rows = frame(spark, columns, [("", Decimal(1), datetime.min)])
     target.append(rows)
     assert target.history().dtypes == rows.dtypes and tuples(target.history()) == tuples(rows)
 
@@ -95,14 +96,17 @@ def test_statistics_are_those_of_the_staged_files(spark, target):
 
 
 @pytest.mark.parametrize("mode", ["append", "snapshot"])
-def test_a_load_that_fails_midway_changes_nothing(spark, target, mode):
+def test_a_load_that_fails_midway_changes_nothing_and_the_next_clears_up(spark, target, mode):
     sink = TableSink(target, mode, schema="id tinyint")
     run_load(spark.range(2), sink)
     with pytest.raises(Exception, match="'id' does not fit"):
         run_load(spark.range(0, 200, numPartitions=4), sink)
     assert values(target.latest()) == [0, 1]
-    assert tables_beside(target) == ["loaded", "loaded__transient"][mode == "snapshot" :]
     assert mode == "snapshot" or values(target.history()) == [0, 1]
+    run_load(spark.range(5, 6), sink)
+    assert values(target.latest()) == [5]
+    assert mode == "snapshot" or values(target.history()) == [0, 1, 5]
+    assert tables_beside(target) == ["loaded", "loaded__transient"][mode == "snapshot" :]
 
 
 @pytest.mark.parametrize("mode, n_commands", [("append", 6), ("snapshot", 5)])
@@ -141,3 +145,12 @@ def test_rewriting_the_history_keeps_the_latest_load_readable(spark, target):
     assert (values(target.history()), values(target.latest()), target.last_run_id()) == ([2, 3], [3, 4], "r2")
     target.append(numbers(spark, 5))
     assert set(tuples(target.history(with_batch=True))) == {(2, 1), (3, 2), (5, 3)}
+
+
+def test_a_database_may_lie_in_a_folder_with_an_awkward_name(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE awkward_folder LOCATION '{tmp_path}/a b%20c'")
+    target = Target(spark, "awkward_folder.loaded")
+    target.append(numbers(spark, 1))
+    target.rewrite_history(target.history())
+    target.append(numbers(spark, 2))
+    assert values(target.history()) == [1, 2]

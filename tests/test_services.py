@@ -14,6 +14,7 @@ from quayside.errors import LoginRefused, ServiceError
 from quayside.sources.export_files import read_exports
 from quayside.sources.export_service import export_as_table, fetch_exports
 from quayside.sources.http_services import HttpExportService, HttpViewService
+from quayside.sources.view_envelopes import open_envelopes
 from quayside.sources.view_service import fetch_views, view_as_table
 from tests.support.fake_http import PASSWORD, USER, FakeExportSession, FakeViewSession
 from tests.support.tables import frame, tuples, values
@@ -115,8 +116,17 @@ def test_a_view_becomes_one_raw_record_per_element(views):
     assert values(table.select(F.to_json("raw"))) == ['{"a":"x"}', '{"b":"ø"}']
 
 
+def test_a_table_of_over_twenty_million_characters_is_read_whole(spark):
+    table = json.dumps({"table": [{"Text": "x" * 1000}] * 25_000})
+    envelopes = open_envelopes(frame(spark, "body string", [json.dumps({"Success": True, "DataTable": table})]))
+    assert tuples(envelopes.select("outcome", "n_records")) == {("ok", 25_000): 1}
+
+
 def test_each_view_is_requested_once_and_judged_on_its_own(views, log):
-    content = {"closed": {"Success": False, "Message": "No access"}, "empty": {"Success": True, "DataTable": '{"table":[]}'}}
+    content = {
+        "closed": {"Success": False, "Message": "No access"},
+        "empty": {"Success": True, "DataTable": '{"table":[]}'},
+    }
     envelopes = views(content, [*content, "unreachable"])
     outcomes = dict(envelopes.select("view_name", "outcome").collect())
     assert outcomes == {"closed": "refused", "empty": "ok", "unreachable": "bad_body"}
