@@ -1,11 +1,15 @@
 """Finding what loads of the ledger lose, repeat or distort."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.columns import or_zero, total
+from quayside.functions.columns import interval, or_zero, total
 from quayside.jobs.ledger.inputs import BACKFILL_WINDOW, PERIOD, current_lines, mark_set
-from quayside.jobs.warehouse import read_source
+from quayside.jobs.warehouse import OCTOBER, before, read_source
+from quayside.operators.changes import differing_slices
 from quayside.operators.mappers import DEFAULT_SCALE
 from quayside.operators.marks import MarkRule, count_covering_marks, extract_per_mark
 
@@ -34,6 +38,30 @@ def ledger_missed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lookback_tradeoff(spark: SparkSession, data_dir: str, days: Sequence[int] = (0, 1, 3, 7, 30, 90)) -> DataFrame:
+    """Per ledger, how many of the rows that a strict mark misses each length of look-back would catch."""
+    late = ledger_missed_rows(spark, data_dir).where(F.col("updated_at").isNotNull())
+
+    def outcome(n_days: int) -> Column:
+        is_caught = F.col("updated_at") >= F.col("mark_ts") - interval(timedelta(days=n_days))
+        return F.struct(
+            F.lit(n_days).alias("lookback_days"),
+            F.count("*").alias("n_late"),
+            F.count_if(is_caught).alias("n_caught"),
+            F.count_if(~is_caught).alias("n_still_missed"),
+        )
+
+    outcomes = F.array(*map(outcome, days)).alias("outcomes")
+    return late.groupBy("ledger_code").agg(outcomes).select("ledger_code", F.inline("outcomes"))
+
+
+def ledger_stale_periods(spark: SparkSession, data_dir: str, loaded_at: datetime = OCTOBER) -> DataFrame:
+    """The periods that have changed since a load, found by checksum: the marks for reloading only those."""
+    lines = read_source(spark, data_dir, "ledger_lines")
+    loaded = current_lines(lines.where(before("committed_at", loaded_at)), *PERIOD)
+    return differing_slices(loaded, current_lines(lines, *PERIOD), PERIOD)
+
+
 def mark_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ledger and month, how many rows the backfill marks would skip, extract once or extract repeatedly."""
     lines = read_source(spark, data_dir, "ledger_lines").select("ledger_code", "updated_at")

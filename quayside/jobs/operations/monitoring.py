@@ -9,7 +9,7 @@ from quayside.functions.columns import elapsed, or_zero, total
 from quayside.jobs.warehouse import OCTOBER, before, read_source
 from quayside.operators.durations import DurationModel
 from quayside.operators.joins import attach
-from quayside.operators.sequences import exact_median
+from quayside.operators.sequences import GroupOrder, exact_median
 from quayside.storage import materialize
 
 MIN_RUNS_TO_LEARN = 5
@@ -60,6 +60,21 @@ def run_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unbroken series of a job's failed runs: when it began, with what error, and when the job next succeeded."""
+    job, order = ["job_name", "source_env"], ["created_at", "run_id"]
+    ended = read_source(spark, data_dir, "load_runs").where(F.col("status").isin("done", "error"))
+    series = GroupOrder.measure(ended, job, order).stretches(ended, ["status"])
+    return series.where(F.col("status") == "error").select(
+        *job,
+        F.col("run_id").alias("first_run_id"),
+        F.col("created_at").alias("failing_since"),
+        F.col("next_start").alias("recovered_at"),
+        F.col("n_rows").alias("n_errors"),
+        F.col("error_message").alias("first_error"),
+    )
+
+
 def run_volume_anomalies(spark: SparkSession, data_dir: str, learn_before: datetime = OCTOBER) -> DataFrame:
     """Flag production runs that loaded far fewer or more rows than their job used to.
 

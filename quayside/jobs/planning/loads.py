@@ -27,15 +27,7 @@ def scan_chunked_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     service = RecordedExportService(tasks, read_source(spark, data_dir, "export_chunks"))
     # A recorded state never changes, so there is nothing to wait for.
     exports = fetch_exports(service, tasks.select("task_id"), deadline=timedelta(0))
-    fields = exports.records().select("*", F.posexplode("fields").alias("position", "field_value"))
-    return fields.select(
-        "task_id",
-        "record_no",
-        (F.col("position") + 1).alias("field_no"),
-        F.get("header_names", "position").alias("field_name"),
-        F.get("data_types", "position").alias("declared_type"),
-        "field_value",
-    )
+    return exports.fields().select("task_id", "record_no", "field_no", "field_name", "declared_type", "field_value")
 
 
 def plan_export_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,20 +2,39 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import BooleanType, DateType, DecimalType, DoubleType
 
-from quayside.functions.columns import or_zero, total
+from quayside.functions.columns import any_of, or_zero, total
 from quayside.functions.text import parse_form, parse_strictly
 from quayside.jobs.ledger.inputs import account_codes, current_lines
 from quayside.jobs.planning.inputs import current_budget, exports_named
 from quayside.jobs.warehouse import read_source
 from quayside.operators.mappers import decimal_shape
-from quayside.sources.export_files import export_field
+from quayside.sources.export_files import export_field, read_exports
+
+# The service's types that are more than text.
+DECLARED_TYPES = {"NUMBER": DoubleType(), "BOOLEAN": BooleanType(), "DATE": DateType()}
 
 MONTH_COLUMN = r"\A\d{4}-\d\d\z"
 FORECAST_FIGURE = r"-?\d{1,20}(?:\.\d+)?"
 
 
+def plan_export_type_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export column, how many values belie its declared type: what a typed load of it would trip over."""
+    tasks, chunks = (read_source(spark, data_dir, name) for name in ("export_tasks", "export_chunks"))
+    value = F.col("field_value")
+    is_misfit = (value != "") & any_of(
+        F.col("declared_type").eqNullSafe(declared_type) & parse_strictly(value, data_type).isNull()
+        for declared_type, data_type in DECLARED_TYPES.items()
+    )
+    return read_exports(tasks, chunks).fields().groupBy("export_name", "field_name", "declared_type").agg(
+        F.count("*").alias("n_values"),
+        F.count_if(value == "").alias("n_empty"),
+        F.count_if(is_misfit).alias("n_misfits"),
+        F.max(F.when(is_misfit, F.col("task_id"))).alias("misfit_task_id"),
+    )
+
+
 def plan_forecast_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling forecasts, whose month columns differ from file to file, as one row per record and month."""
     cells = F.arrays_zip(F.col("header_names").alias("period_name"), F.col("fields").alias("amount_text"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.columns import named
 from quayside.operators.audit import RUN_ID
 from quayside.operators.joins import attach
 from quayside.operators.sequences import GroupOrder
@@ -24,6 +25,34 @@ def side_by_side(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFra
     return packed(old, "old").join(packed(new, "new"), list(keys), "full")
 
 
+def differing_slices(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The slices in which two tables with the same columns differ, with target_rows, source_rows and a finding.
+
+    The finding is new, gone or changed. Each side is reduced to a count and a sum of 64-bit row hashes per slice, so
+    no row is shuffled, and order does not matter while repeats do.
+    """
+    # A hash passes over nulls, so which columns are null is hashed as well.
+    row_hash = F.xxhash64(*(part for name in target.columns for part in (named(name), named(name).isNull())))
+
+    def summary(rows: DataFrame, side: int) -> DataFrame:
+        return rows.select(*keys, F.lit(side).alias("_side"), (row_hash.cast("decimal(20,0)") * side).alias("_hash"))
+
+    n_target, n_source = F.col("target_rows"), F.col("source_rows")
+    return (
+        summary(target, -1)
+        .union(summary(source, 1))
+        .groupBy(*keys)
+        .agg(
+            F.count_if(F.col("_side") < 0).alias("target_rows"),
+            F.count_if(F.col("_side") > 0).alias("source_rows"),
+            F.sum("_hash").alias("_hash"),
+        )
+        .where((n_target != n_source) | (F.col("_hash") != 0))
+        .withColumn("finding", F.when(n_target == 0, "new").when(n_source == 0, "gone").otherwise("changed"))
+        .drop("_hash")
+    )
+
+
 def merge_full_extract(target: DataFrame, extract: DataFrame, keys: Sequence[str], run_id: str) -> DataFrame:
     """The target after merging in everything that the source now has. Vanished rows are kept and flagged.
 

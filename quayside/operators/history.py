@@ -6,7 +6,7 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import constant, interval
@@ -46,18 +46,13 @@ def version_ranges(history: DataFrame, key: str, tracked: Sequence[str]) -> Data
     It has version_no from 1, the values, valid_from, valid_to (null while open) and n_loads.
     """
     by_load = GroupOrder.measure(history, [key], [LOAD_TIME])
-    loads = by_load.number(history.select(key, LOAD_TIME, *tracked).distinct(), carry=tracked)
-    starts = loads.where(~_equals_previous(tracked)).select(
-        key, LOAD_TIME, *tracked, F.col("position").alias("load_no"), F.col("group_size").alias("last_load_no")
-    )
-    next_load_no = F.coalesce("following.load_no", F.col("last_load_no") + 1)
-    return by_load.number(starts, carry=[LOAD_TIME, "load_no"]).select(
+    return by_load.stretches(history.select(key, LOAD_TIME, *tracked).distinct(), tracked).select(
         key,
-        F.col("position").cast("int").alias("version_no"),
+        F.col("stretch_no").cast("int").alias("version_no"),
         *tracked,
         F.col(LOAD_TIME).alias("valid_from"),
-        F.col("following").getField(LOAD_TIME).alias("valid_to"),
-        (next_load_no - F.col("load_no")).alias("n_loads"),
+        F.col("next_start").alias("valid_to"),
+        F.col("n_rows").alias("n_loads"),
     )
 
 
@@ -66,7 +61,7 @@ def audit_loads(history: DataFrame, key: str, tracked: Sequence[str], mark_colum
     by_load = GroupOrder.measure(history, [key], [LOAD_TIME])
     values = dict.fromkeys([*tracked, mark_column])
     rows = history.groupBy(key, LOAD_TIME, RUN_ID, *values).agg(F.count("*").alias("_copies"))
-    is_new, is_same = F.col("previous").isNull(), _equals_previous(tracked)
+    is_new, is_same = F.col("previous").isNull(), F.col("previous").eqNullSafe(F.struct(*tracked))
     loads = by_load.number(rows, carry=tracked).groupBy(RUN_ID, LOAD_TIME).agg(
         F.sum("_copies").alias("n_rows"),
         F.sum(F.col("_copies") - 1).alias("n_copies"),
@@ -116,7 +111,3 @@ def growth_by_day(summaries: DataFrame) -> DataFrame:
         F.hll_sketch_estimate("sketch").alias("day_entities"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).alias("total_entities"),
     )
-
-
-def _equals_previous(tracked: Sequence[str]) -> Column:
-    return F.col("previous").eqNullSafe(F.struct(*tracked))

@@ -77,6 +77,21 @@ class GroupOrder:
             F.coalesce("following", "_following").alias("following"),
         )
 
+    def stretches(self, rows: DataFrame, tracked: Sequence[str]) -> DataFrame:
+        """The first row of each unbroken stretch of rows that agree in `tracked`; null equals only null.
+
+        It gains `stretch_no` from 1, the stretch's `n_rows`, and `next_start`: the first `order` column of the stretch
+        that follows, null for the last.
+        """
+        starts = self.number(rows, carry=tracked).where(~F.col("previous").eqNullSafe(F.struct(*tracked)))
+        starts = starts.select(*rows.columns, F.col("position").alias("_row_no"), F.col("group_size").alias("_last_no"))
+        return self.number(starts, carry=[self.order[0], "_row_no"]).select(
+            *rows.columns,
+            F.col("position").alias("stretch_no"),
+            (F.coalesce("following._row_no", F.col("_last_no") + 1) - F.col("_row_no")).alias("n_rows"),
+            F.col("following").getField(self.order[0]).alias("next_start"),
+        )
+
     def _with_blocks(self, rows: DataFrame, how: str) -> DataFrame:
         """Add `_block`: how many of its group's cuts a row lies above, by bisection; null in other groups."""
         blocked = attach(rows, F.broadcast(self.cuts), self.keys, how).withColumn("_block", F.lit(0))

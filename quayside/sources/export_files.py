@@ -66,6 +66,18 @@ class Exports:
             .select(*tasks.columns, "record_no", split_fields(F.col("_record")).alias("fields"))
         )
 
+    def fields(self) -> DataFrame:
+        """One row per field of those records: field_no from 1, field_name, declared_type and field_value."""
+        records = self.records()
+        passed_on = records.drop("fields", "header_names", "data_types").columns
+        return records.select("*", F.posexplode("fields").alias("_position", "field_value")).select(
+            *passed_on,
+            (F.col("_position") + 1).alias("field_no"),
+            F.get("header_names", "_position").alias("field_name"),
+            F.get("data_types", "_position").alias("declared_type"),
+            "field_value",
+        )
+
 
 def export_field(name: str) -> Column:
     """The field of a record that its export calls exactly `name`; null if it has no such column."""

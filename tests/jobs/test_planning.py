@@ -6,7 +6,7 @@ from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 from quayside.jobs.planning import loads, reports
-from tests.support.plain_parsers import checked_exports, parse_money, stored_chunks
+from tests.support.plain_parsers import checked_exports, parse_money, parse_time, stored_chunks
 from tests.support.tables import assert_same_rows, dicts, read_rows, run_sql
 
 FIGURES = {"cost_centre": "Cost Centre", "account": "Account", "period_name": "Period", "amount": "Beløp"}
@@ -93,6 +93,28 @@ def test_staffing_survives_the_trip_through_csv(spark, data_dir):
     assert_same_rows(dicts(loads.plan_export_to_csv(spark, data_dir)), expected)
 
 
+def test_values_that_belie_their_declared_type_are_counted(spark, data_dir):
+    fits = {
+        "NUMBER": lambda text: re.fullmatch(r"-?\d+(\.\d+)?([eE][-+]?\d+)?", text, re.ASCII),
+        "BOOLEAN": lambda text: text.lower() in ("true", "false"),
+        "DATE": lambda text: parse_time(text, "%Y-%m-%d"),
+    }
+    columns = defaultdict(list)
+    for task in checked_exports(data_dir):
+        for record in task["records"] or []:
+            for name, kind, text in zip(task["header_names"], task["data_types"] + [None] * len(record), record):
+                columns[task["export_name"], name, kind].append((task["task_id"], text))
+    expected = []
+    for (export_name, name, kind), cells in columns.items():
+        misfits = [task_id for task_id, text in cells if text and not fits.get(kind, bool)(text)]
+        expected.append(
+            {"export_name": export_name, "field_name": name, "declared_type": kind, "n_values": len(cells)}
+            | {"n_empty": sum(not text for _, text in cells), "n_misfits": len(misfits)}
+            | {"misfit_task_id": max(misfits, default=None)}
+        )
+    assert_same_rows(dicts(reports.plan_export_type_check(spark, data_dir)), expected)
+
+
 def test_forecast_has_a_row_per_record_and_month(spark, data_dir):
     def figure(text):
         is_number = re.fullmatch(r"-?\d{1,20}(\.\d+)?", text, re.ASCII)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside import Audit, TableSink, catch_up, load_incrementally, load_with_lookback, oracle_mapper, run_load
-from quayside.operators.changes import merge_full_extract
+from quayside.operators.changes import differing_slices, merge_full_extract
 from quayside.operators.mappers import SourceType, declared
 from quayside.plans.maintenance import compact_history, roll_back_runs
 from quayside.sinks.sliced_table import SlicedTable
@@ -75,6 +75,14 @@ def test_replacing_slices_touches_no_other_and_can_be_repeated(spark, target):
     assert table.read().count() == 5
 
 
+def test_checksums_notice_moved_nulls_and_changed_repeats(spark):
+    columns, same = "k string, a int, b int", [("same", 1, 2), ("same", 3, 4)]
+    target = frame(spark, columns, [*same, (None, 1, None), *[("pairs", 1, 1)] * 2, ("gone", 0, 0)])
+    source = frame(spark, columns, [(None, None, 1), *[("pairs", 2, 2)] * 2, ("new", 0, 0), *reversed(same)])
+    findings = dict(differing_slices(target, source, ["k"]).select("k", "finding").collect())
+    assert findings == {None: "changed", "pairs": "changed", "gone": "gone", "new": "new"}
+
+
 def test_merging_the_same_extract_again_changes_nothing(spark):
     stored = frame(
         spark,
