@@ -1,7 +1,7 @@
 """Running a configured list of loads, where one failure does not stop the rest."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 
@@ -14,6 +14,8 @@ from quayside.plans.incremental import load_incrementally
 from quayside.plans.load import LoadReport, run_load
 from quayside.sinks.tables import Mode, TableSink
 from quayside.sinks.target import LATEST_POSTFIX, Target
+from quayside.sources.jdbc import Database, Slices, read_query
+from quayside.sources.sql_dialects import DIALECTS
 
 logger = logging.getLogger(__name__)
 
@@ -22,13 +24,14 @@ logger = logging.getLogger(__name__)
 class LoadSpec:
     """One load as plain configuration.
 
-    `source` holds the `format` and the options of a Spark reader, so it can name files as well as a JDBC
-    query. `mapping` is a key of `MAPPERS`. With `mark_column` an append load is incremental, per
-    `mark_keys` if there are any.
+    `source` holds the `format` and options of a Spark reader. For a database it holds a `dialect`, `url` and `query`,
+    optionally `slice_column` and `slices`, and JDBC options. It can also be a function, for instance one that fetches
+    an export. `mapping` is a key of `MAPPERS`. With `mark_column` an append load is incremental, per `mark_keys` if
+    there are any.
     """
 
     name: str
-    source: Mapping[str, str] = field(repr=False)
+    source: Mapping[str, str] | Callable[[], DataFrame] = field(repr=False)
     target: str
     mode: Mode = "snapshot"
     mapping: str | None = None
@@ -69,7 +72,7 @@ def run_spec(spark: SparkSession, spec: LoadSpec, audit: Audit) -> LoadReport:
     """Run one configured load, stamped with its own name as the job name."""
 
     def configured_source() -> DataFrame:
-        return spark.read.load(**spec.source).drop(*spec.leave_out)
+        return _open_source(spark, spec.source).drop(*spec.leave_out)
 
     target = Target(spark, spec.target, spec.postfix)
     shape = {"mapper": MAPPERS.get(spec.mapping), "audit": replace(audit, job_name=spec.name), "raw": spec.raw}
@@ -96,3 +99,15 @@ def run_batch(spark: SparkSession, specs: Sequence[LoadSpec], audit: Audit, at_o
         return LoadOutcome(spec, started_at, report.stop, report)
 
     return map_concurrently(spark, attempt, specs, at_once)
+
+
+def _open_source(spark: SparkSession, source: Mapping[str, str] | Callable[[], DataFrame]) -> DataFrame:
+    if callable(source):
+        return source()
+    options = dict(source)
+    if "dialect" not in options:
+        return spark.read.load(**options)
+    dialect, url, query = (options.pop(name) for name in ("dialect", "url", "query"))
+    column, count = options.pop("slice_column", None), int(options.pop("slices", Slices.count))
+    slices = Slices(column, count) if column else None
+    return read_query(spark, Database(url, DIALECTS[dialect], options), query, slices=slices)

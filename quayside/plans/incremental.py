@@ -1,6 +1,6 @@
 """Append loads that find in the stored history where to go on."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
@@ -14,19 +14,33 @@ from quayside.operators.audit import Audit
 from quayside.operators.conform import fit_to_schema, map_schema
 from quayside.operators.joins import unseen_rows
 from quayside.operators.mappers import Mapper
-from quayside.operators.marks import (
-    MARK,
-    MarkRule,
-    extract_after_mark,
-    extract_per_mark,
-    greatest_value,
-    marks_per_key,
-)
+from quayside.operators.marks import MARK, MarkRule, extract_after_mark, extract_per_mark, greatest_value, marks_per_key
 from quayside.operators.small_tables import scalars
 from quayside.plans.load import LoadReport, run_load
+from quayside.sinks.staging import BATCH
 from quayside.sinks.tables import TableSink
 from quayside.sinks.target import Target
 
+RECENT_LOADS = 7
+
+
+def history_mark(target: Target, column: str, view: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> object:
+    """The greatest `column` in a `view` of the history's rows; None if there is none.
+
+    It is nearly always in a recent load. Older ones are only asked for anything greater, which Parquet's statistics
+    deny without a read, so finding the mark does not get dearer with every row ever loaded.
+    """
+    history = target.history(with_batch=True)
+    if history is None:
+        return None
+    older_loads = target.batch_numbers()[:-RECENT_LOADS]
+    if not older_loads:
+        return greatest_value(view(history), column)
+    is_recent = F.col(BATCH) > older_loads[-1]
+    recent = greatest_value(view(history.where(is_recent)), column)
+    greater = greatest_value(extract_after_mark(view(history.where(~is_recent)), column, recent), column)
+    return recent if greater is None else greater
+
 
 def load_incrementally(
     rows: DataFrame,
@@ -42,23 +56,21 @@ def load_incrementally(
 ) -> LoadReport:
     """Append the rows whose `column` is strictly above the history's greatest, or all if it has none.
 
-    With `keys` every key of the source has its own mark, so a new key is loaded in full; rows with a null
-    key are never loaded. Only history rows that meet `trusted` set marks. Names are the source's.
+    With `keys` every key of the source has its own mark, so a new key is loaded in full; rows with a null key are
+    never loaded. These names are the source's. Only history rows that meet `trusted` set marks.
     """
-    marked = rows.select(*map(named, [*keys, column])).toDF(*keys, column)
+    marked = rows.select(*map(named, [*keys, column]))
+    stored_names = (map_schema(marked.schema, mapper) if mapper else marked.schema).names
 
-    def loaded() -> DataFrame | None:
-        """The history's keys and stamps, under the source's names and types."""
-        history = target.history()
-        if history is None:
-            return None
-        if trusted is not None:
-            history = history.where(trusted)
-        stored = map_schema(marked.schema, mapper) if mapper else marked.schema
-        return fit_to_schema(history.select(*map(named, stored.names)).toDF(*keys, column), marked.schema)
+    def as_in_source(loaded: DataFrame) -> DataFrame:
+        counted = loaded if trusted is None else loaded.where(trusted)
+        return fit_to_schema(counted.select(*map(named, stored_names)).toDF(*keys, column), marked.schema.toNullable())
 
     def marks() -> object:
-        return marks_per_key(marked, loaded(), keys, column) if keys else greatest_value(loaded(), column)
+        if not keys:
+            return history_mark(target, column, as_in_source)
+        history = target.history()
+        return marks_per_key(marked, None if history is None else as_in_source(history), keys, column)
 
     if keys:
         source = partial(extract_per_mark, rows, rule=MarkRule(keys, column, after=MARK))
@@ -78,9 +90,9 @@ def load_with_lookback(
 ) -> LoadReport:
     """Read again from `lookback` below the mark, and append once each row that the history lacks.
 
-    Rows equal in `identity` are copies of each other, stamp included, so only the history within the
-    look-back has to be compared. Rows without a stamp are always read. The added column `was_late` flags
-    the rows at or below the mark. A repeated run appends nothing.
+    Rows equal in `identity` are copies of each other, stamp included, so only the history within the look-back has to
+    be compared. Rows without a stamp are always read. The added column `was_late` flags the rows at or below the mark.
+    A repeated run appends nothing.
     """
     stamp = named(column)
 
@@ -91,9 +103,7 @@ def load_with_lookback(
         fresh = unseen_rows(rows.where(in_reach), None if history is None else history.where(in_reach), identity)
         return fresh.withColumn("was_late", F.coalesce(stamp <= at_mark, F.lit(False)))
 
-    return run_load(
-        rows_in_reach, TableSink(target), marks=lambda: greatest_value(target.history(), column), audit=audit
-    )
+    return run_load(rows_in_reach, TableSink(target), marks=partial(history_mark, target, column), audit=audit)
 
 
 def catch_up(
@@ -101,24 +111,25 @@ def catch_up(
 ) -> list[LoadReport]:
     """Bring a history up to date in runs that each cover at most `window`, until nothing is left.
 
-    A run starts at the first stamp above the history's greatest, so gaps cost no runs and equal stamps stay
-    together. The first run also takes the rows without a stamp. Rows get `run_no` and `window_start`. All
-    progress is read from the history, so after a stop the same call simply goes on.
+    A run starts at the first stamp above the history's greatest, so gaps cost no runs and equal stamps stay together.
+    The first run also takes the rows without a stamp. Rows get `run_no` and `window_start`. All progress is read from
+    the stored tables, so after a stop the same call simply goes on.
     """
     if window <= timedelta(0):
         raise ValueError("The window must be longer than zero")
-    stamp, reports = named(column), []
     target.recover()
+    stamp, loaded, reports = named(column), target.history(), []
     while True:
-        history = target.history()
-        mark, last_run = (None, None) if history is None else scalars(history, F.max(stamp), F.max("run_no"))
+        mark, last_run = (None, None) if loaded is None else scalars(loaded, F.max(stamp), F.max("run_no"))
         run_no = (last_run or 0) + 1
         left = rows if run_no == 1 else extract_after_mark(rows.where(stamp.isNotNull()), column, mark)
         start, n_left = scalars(left, F.min(stamp), F.count("*"))
-        if not n_left and history is not None:
+        if not n_left and loaded is not None:
             return reports
         window_start = constant(start, rows.schema[column].dataType)
         extract = left.where(stamp.isNull() | (stamp < window_start + interval(window)))
         labelled = extract.withColumns({"run_no": F.lit(run_no), "window_start": window_start})
         run_audit = audit and replace(audit, run_id=f"{audit.run_id}-{run_no}")
         reports.append(run_load(labelled, TableSink(target), audit=run_audit))
+        # Each run lies above all earlier ones, so from here on the latest load tells as much as the history.
+        loaded = target.latest()

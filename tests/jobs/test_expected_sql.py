@@ -1,5 +1,8 @@
 """Every job that has SQL beside its code returns what that SQL does in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+
 import pytest
 
 from quayside.jobs.listing import all_jobs, expected_sql
@@ -8,6 +11,15 @@ from tests.support.tables import assert_matches_sql
 JOBS = {name: job for name, job in all_jobs().items() if expected_sql(job)}
 
 
+@pytest.fixture(scope="module")
+def started_jobs(spark, request):
+    """Start all selected jobs on a data set side by side: on small tables a job mostly waits for Spark."""
+    names = dict.fromkeys(item.callspec.params["name"] for item in request.session.items if item.path == request.path)
+    pool = ThreadPoolExecutor(4)
+    yield cache(lambda data_dir: {name: pool.submit(JOBS[name], spark, data_dir) for name in names})
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, expected_sql(JOBS[name]))
+def test_job_matches_its_sql(started_jobs, data_dir, name):
+    assert_matches_sql(started_jobs(data_dir)[name].result(), data_dir, expected_sql(JOBS[name]))

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from quayside import (
     ORACLE,
     SQL_SERVER,
+    Audit,
     Database,
+    LoadSpec,
     Slices,
     extract_after_mark,
     load_incrementally,
@@ -19,6 +21,7 @@ from quayside import (
     oracle_mapper,
     read_query,
     read_where,
+    run_batch,
 )
 from quayside.errors import MarkError
 from quayside.sources.sql_dialects import DERBY
@@ -110,6 +113,12 @@ def test_an_incremental_load_sends_its_mark_to_the_database(spark, database, tar
     assert (values(target.history()), values(target.latest())) == ([1, 2, 1000], [2, 1000])
 
 
+def test_a_database_can_be_the_source_of_a_configured_load(spark, database, target):
+    source = {"dialect": "derby", "url": database.url, "query": "SELECT * FROM t", "slice_column": "a", "slices": "2"}
+    (outcome,) = run_batch(spark, [LoadSpec("t", source, target.name)], Audit("test", "run", "batch"))
+    assert outcome.n_rows == len(ROWS) and set(tuples(target.latest().select("A", "S", "D", "TS"))) == set(ROWS)
+
+
 def test_only_parameters_outside_quotes_and_comments_are_bound():
     sql = """SELECT 'HH24:MI', "a:b", [c:d], x::y /* :e */ FROM t WHERE a = 1-:n -- :f"""
     assert ORACLE.bind(sql, {"N": -1}) == sql.replace("1-:n", "1-(-1)")

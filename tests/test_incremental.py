@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quayside import Audit, TableSink, catch_up, load_incrementally, load_with_lookback, oracle_mapper, run_load
 from quayside.operators.changes import differing_slices, merge_full_extract
 from quayside.operators.mappers import SourceType, declared
+from quayside.plans import incremental
 from quayside.plans.maintenance import compact_history, roll_back_runs
 from quayside.sinks.sliced_table import SlicedTable
 from tests.support.stops import Killed, killed_at
@@ -25,6 +26,15 @@ def test_any_series_of_runs_over_a_rising_key_equals_one_full_load(spark, target
     assert values(target.history()) == list(range(20))
 
 
+def test_the_mark_is_found_in_whichever_load_holds_it(spark, target, monkeypatch):
+    monkeypatch.setattr(incremental, "RECENT_LOADS", 1)
+    marks = []
+    for load in ([5], [3], [], [8]):
+        target.append(frame(spark, "n int", load))
+        marks.append(incremental.history_mark(target, "n"))
+    assert marks == [5, 5, 5, 8]
+
+
 def test_a_mark_that_is_an_instant_is_not_shifted_by_the_sessions_zone(spark, target):
     for visible in (3, 5):
         load_incrementally(spark.range(visible).select(F.timestamp_seconds("id").alias("at")), target, "at")
