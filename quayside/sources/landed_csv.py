@@ -21,6 +21,7 @@ from quayside.storage import materialize
 
 BAD_CSV = "bad_csv"
 RAGGED = "ragged"
+LARGE_FILE_BYTES = 1024**2
 
 
 @dataclass(frozen=True)
@@ -71,9 +72,10 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_files(files: DataFrame, schema: StructType | str, keys: Sequence[str]) -> CheckedFiles:
-    """Split, type and judge every record, without a shuffle."""
-    schema = as_schema(schema)
-    records = _split(files, schema, keys)
+    """Split, type and judge every record. Only those of large files are shuffled, to share out the work on them."""
+    schema, is_large = as_schema(schema), F.octet_length("content") > LARGE_FILE_BYTES
+    of_small, of_large = (_split(files.where(condition), schema, keys) for condition in (~is_large, is_large))
+    records = of_small.union(of_large.hint("rebalance")).withColumn("_fields", split_fields(F.col("_record")))
     fields = F.col("_fields")
     texts = {
         column.name: F.nullif(F.get(fields, F.get("_positions", index)), F.lit(""))
@@ -110,5 +112,5 @@ def _split(files: DataFrame, schema: StructType, keys: Sequence[str]) -> DataFra
         .withColumns({"_width": F.array_size("_header"), "_positions": positions})
         .select("*", F.posexplode_outer("_records").alias("record_no", "_record"))
         .where(~is_readable | (F.col("record_no") > 0))
-        .select(*keys, "_width", "_positions", "record_no", split_fields(F.col("_record")).alias("_fields"))
+        .select(*keys, "_width", "_positions", "record_no", "_record")
     )

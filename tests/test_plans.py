@@ -37,11 +37,19 @@ def test_marks_without_keys_are_still_joined_by_hash(spark):
     assert "BroadcastHashJoin" in plan
 
 
-def test_files_and_envelopes_are_parsed_without_shuffle_or_python(spark, sample_dir):
-    payments = check_files(read_source(spark, sample_dir, "payment_files"), PAYMENT_COLUMNS, ["file_id"]).bad_records()
-    leases = explode_records(open_envelopes(read_source(spark, sample_dir, "view_responses"))).where("site_id = 3")
-    assert not re.search("Exchange|Python|Arrow", plan_of(payments) + plan_of(leases))
-    assert "EqualTo(site_id,3)" in plan_of(leases)
+def test_envelopes_are_parsed_without_shuffle_or_python(spark, sample_dir):
+    records = explode_records(open_envelopes(read_source(spark, sample_dir, "view_responses"))).where("site_id = 3")
+    assert not re.search("Exchange|Python|Arrow", plan_of(records))
+    assert "EqualTo(site_id,3)" in plan_of(records)
+
+
+def test_only_a_large_landed_file_is_shared_out_over_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    files = frame(spark, "name string, content string", [("small", "n" + "\n1" * 99), ("large", "n" + "\n1" * 600_000)])
+    records = check_files(files, "n int", ["name"]).good_records()
+    tasks = records.select("name", F.spark_partition_id()).distinct().groupBy("name").count()
+    assert dict(tasks.collect()) == {"small": 1, "large": 3} and records.count() == 600_099
+    assert not re.search("Python|Arrow", plan_of(records))
 
 
 def test_the_latest_row_is_found_before_the_shuffle(spark):
