@@ -1,16 +1,20 @@
-"""Following parent links to any depth. Each pass doubles the distance covered and is stored when done."""
+"""Following parent links to any depth. Each pass multiplies the distance covered and is stored when done."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.columns import or_zero
 from quayside.storage import materialize_and_measure
 
 ROOT = "root"
 DANGLING = "dangling"
 LOOP = "loop"
 
+# Three jumps over the same stored walks quadruple their length.
+_JUMPS_PER_PASS = 3
+
 
 def ancestors(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """One row per `node` and `ancestor`, itself included, with the least `distance` between them.
@@ -57,12 +61,20 @@ def chain_ends(nodes: DataFrame, node: str, parent: str) -> DataFrame:
         # The open walk nearest to an end always reaches it, so a pass that ends none leaves only loops.
         if not found.get("n_ended") or not found.get("n_open"):
             break
-        ahead = reduce(DataFrame.union, ended, walks).toDF("via", "last_node", "further", "ending")
-        walks = (
-            walks.select("node", F.col("last_node").alias("via"), "depth")
-            .join(ahead, "via")
-            .select("node", "last_node", (F.col("depth") + F.col("further")).alias("depth"), "ending")
-        )
+        ahead = reduce(DataFrame.union, ended, walks)
+        for _ in range(_JUMPS_PER_PASS):
+            walks = _jump(walks, ahead)
     roots = links.where(F.col("last_node").isNull()).select("node", "node", F.lit(0), F.lit(ROOT))
     loops = walks.select("node", F.lit(None), F.lit(None), F.lit(LOOP))
     return reduce(DataFrame.union, [*ended, roots, loops])
+
+
+def _jump(walks: DataFrame, ahead: DataFrame) -> DataFrame:
+    """Extend each open walk by the walk that starts where it has got to."""
+    onward = ahead.toDF("_from", "_to", "_further", "_ending")
+    return walks.join(onward, (F.col("last_node") == F.col("_from")) & F.col("ending").isNull(), "left").select(
+        "node",
+        F.coalesce("_to", "last_node").alias("last_node"),
+        (F.col("depth") + or_zero("_further")).alias("depth"),
+        F.coalesce("ending", "_ending").alias("ending"),
+    )

@@ -36,7 +36,8 @@ def history_mark(target: Target, column: str, view: Callable[[DataFrame], DataFr
     older_loads = target.batch_numbers()[:-RECENT_LOADS]
     if not older_loads:
         return greatest_value(view(history), column)
-    is_recent = F.col(BATCH) > older_loads[-1]
+    # As arithmetic, the filter prunes in Spark; not every Hive metastore can compare integer partition values.
+    is_recent = F.col(BATCH) - older_loads[-1] > 0
     recent = greatest_value(view(history.where(is_recent)), column)
     greater = greatest_value(extract_after_mark(view(history.where(~is_recent)), column, recent), column)
     return recent if greater is None else greater

@@ -1,4 +1,4 @@
-"""Rewriting a stored history. Each job stages its result and swaps it in, whole or not at all."""
+"""Reworking a stored history, whole or not at all."""
 
 from datetime import timedelta
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from quayside.operators.audit import LOAD_TIME, RUN_ID
 from quayside.operators.history import compacted
+from quayside.sinks import catalog
+from quayside.sinks.staging import BATCH
 from quayside.sinks.target import Target
 from quayside.storage import materialize
 
@@ -20,22 +22,29 @@ def compact_history(target: Target, key: str, keep: timedelta) -> None:
 def roll_back_runs(target: Target, is_bad: Column, key: str) -> DataFrame:
     """Remove every run with a row that `is_bad`, from the history and from the latest load.
 
-    Returns, per `key` that lost rows, n_removed and the load time of the last of them in last_removed_at.
+    Where those runs have partitions of their own, as appended loads do, one catalog command drops them. Otherwise the
+    history is rewritten. Returns, per `key` that lost rows, n_removed and their last load time in last_removed_at.
     """
     target.recover()
     history = target.history(with_batch=True)
-    bad_runs = materialize(history.where(is_bad).select(RUN_ID).distinct(), "bad-runs")
-    removed = history.join(bad_runs, RUN_ID, "left_semi").groupBy(key).agg(
+    bad_runs = materialize(history.where(is_bad).select(F.col(RUN_ID).alias("_bad_run")).distinct(), "bad-runs")
+    of_bad_run = F.col(RUN_ID) == F.col("_bad_run")
+    removed = history.join(bad_runs, of_bad_run, "left_semi").groupBy(key).agg(
         F.count("*").alias("n_removed"), F.max(LOAD_TIME).alias("last_removed_at")
     )
     removed = materialize(removed, "removed")
-
-    def without_bad_runs(rows: DataFrame) -> DataFrame:
-        return rows.join(bad_runs.toDF("_bad_run"), F.col(RUN_ID) == F.col("_bad_run"), "left_anti")
-
-    if not bad_runs.isEmpty():
-        # The history goes last: until it is swapped, a repeated call finds the same runs and finishes the job.
-        if (latest := target.latest()) is not None:
-            target.replace(without_bad_runs(latest), target.last_run_id())
-        target.rewrite_history(without_bad_runs(history))
+    touched = (
+        history.join(bad_runs, of_bad_run, "left")
+        .groupBy(BATCH)
+        .agg(F.count("_bad_run").alias("n_bad"), F.count("*").alias("n_rows"))
+        .where(F.col("n_bad") > 0)
+        .collect()
+    )
+    # The history goes last: until it changes, a repeated call finds the same runs and finishes the job.
+    if touched and (latest := target.latest()) is not None:
+        target.replace(latest.join(bad_runs, of_bad_run, "left_anti"), target.last_run_id())
+    if all(batch.n_bad == batch.n_rows for batch in touched):
+        catalog.drop_partitions(target.spark, target.name, BATCH, [str(batch[BATCH]) for batch in touched])
+    else:
+        target.rewrite_history(history.join(bad_runs, of_bad_run, "left_anti"))
     return removed

@@ -1,12 +1,12 @@
 """Keeping a typed table of raw JSON records, whose columns follow the records."""
 
 import hashlib
-import json
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import chain, count
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +17,13 @@ from quayside.functions.columns import named
 from quayside.functions.names import LETTER_SPELLINGS
 from quayside.functions.text import parse_strictly
 from quayside.operators.mappers import MAX_PRECISION
+from quayside.sinks import catalog
 from quayside.sinks.staging import BATCH
 from quayside.sinks.target import Target
 
 MAX_TYPED_COLUMNS = 500
 
-_KEY_COMMENT = "JSON key "
+_KEY_COMMENT = "json_key="
 _BIGINT_AS_DECIMAL = T.DecimalType(19, 0)
 
 
@@ -39,14 +40,14 @@ class TypedColumn:
             typed = F.when(~F.is_variant_null(member), member)
         else:
             typed = F.variant_get(member, "$", self.data_type.simpleString())
-        return typed.alias(self.name, metadata={"comment": _KEY_COMMENT + json.dumps(self.key)})
+        return typed.alias(self.name, metadata={"comment": _KEY_COMMENT + quote(self.key)})
 
 
 def typed_columns(table: DataFrame | None) -> list[TypedColumn]:
     """The inferred columns of a table, each of which names its key in its comment."""
     comments = ((column, column.metadata.get("comment", "")) for column in (() if table is None else table.schema))
     return [
-        TypedColumn(json.loads(comment.removeprefix(_KEY_COMMENT)), column.name, column.dataType)
+        TypedColumn(unquote(comment.removeprefix(_KEY_COMMENT)), column.name, column.dataType)
         for column, comment in comments
         if comment.startswith(_KEY_COMMENT)
     ]
@@ -55,9 +56,9 @@ def typed_columns(table: DataFrame | None) -> list[TypedColumn]:
 def append_typed(records: DataFrame, target: Target, max_columns: int = MAX_TYPED_COLUMNS) -> list[TypedColumn]:
     """Append records with one typed column per top-level key, beside `raw` and their other columns.
 
-    A column gets the narrowest type that holds every value seen so far. When a load brings a new key or a
-    value that needs a wider type, the stored rows are typed again from their `raw`, so nothing is converted
-    twice. Keys that are only ever null, or rarer than `max_columns` others, are found in `raw` alone.
+    A column gets the narrowest type that holds every value seen so far. A new key only adds a column. When a value
+    needs a wider type, the stored rows are typed again from their `raw`, so nothing is converted twice. Keys that are
+    only ever null, or for which `max_columns` leaves no room, are found in `raw` alone.
     """
     target.recover()
     stored = target.history(with_batch=True)
@@ -69,9 +70,12 @@ def append_typed(records: DataFrame, target: Target, max_columns: int = MAX_TYPE
         values = (column.value(F.try_element_at("_members", F.lit(column.key))) for column in columns)
         return opened.select(*map(named, records.columns), *values, *also)
 
-    if stored is not None and columns != known:
+    rows = typed(records)
+    if columns[: len(known)] != known:
         target.rewrite_history(typed(stored, BATCH))
-    target.append(typed(records))
+    elif stored is not None and (added := columns[len(known) :]):
+        catalog.add_columns(target.spark, target.name, rows.schema[-len(added) :])
+    target.append(rows)
     return columns
 
 

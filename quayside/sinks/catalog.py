@@ -77,6 +77,11 @@ def create_table(
     spark.sql(" ".join(clauses))
 
 
+def add_columns(spark: SparkSession, table: str, columns: StructType) -> None:
+    """Add columns without touching a file; the stored rows read as null in them."""
+    spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({columns.toNullable().toDDL()})")
+
+
 def set_properties(spark: SparkSession, table: str, properties: Mapping[str, str]) -> None:
     spark.sql(f"ALTER TABLE {table} SET {_properties(properties)}")
 
@@ -108,7 +113,7 @@ def add_partition(spark: SparkSession, table: str, column: str, value: str) -> N
 
 
 def drop_partitions(spark: SparkSession, table: str, column: str, values: list[str]) -> None:
-    if values:
+    if values and own_table(spark, table):
         partitions = ", ".join(_partition(column, value) for value in values)
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {partitions}")
 

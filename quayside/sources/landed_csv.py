@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from quayside.errors import SchemaMismatch
 from quayside.functions.columns import named
 from quayside.functions.csv_text import is_well_formed, split_fields, split_records, without_byte_order_mark
 from quayside.functions.text import parse_strictly
@@ -74,6 +75,8 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
 def check_files(files: DataFrame, schema: StructType | str, keys: Sequence[str]) -> CheckedFiles:
     """Split, type and judge every record. Only those of large files are shuffled, to share out the work on them."""
     schema, is_large = as_schema(schema), F.octet_length("content") > LARGE_FILE_BYTES
+    if taken := sorted({name.lower() for name in schema.names} & {*keys, "record_no", "reason", "bad_value"}):
+        raise SchemaMismatch(f"The column names {taken} are needed for the verdicts")
     of_small, of_large = (_split(files.where(condition), schema, keys) for condition in (~is_large, is_large))
     records = of_small.union(of_large.hint("rebalance")).withColumn("_fields", split_fields(F.col("_record")))
     fields = F.col("_fields")

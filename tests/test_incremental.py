@@ -122,7 +122,8 @@ def test_compacting_twice_is_compacting_once(spark, target):
 def test_a_rollback_clears_both_tables_and_a_second_finds_nothing(spark, target):
     for env, ids in (("prod", [1, 2]), ("test", [2, 2, 3])):
         run_load(frame(spark, "id int", ids), TableSink(target), audit=Audit(env, f"{env}-run", "job"))
-    is_bad = F.col("_load__source_env") == "test"
+    is_bad, files = F.col("_load__source_env") == "test", set(target.history().inputFiles())
     assert set(tuples(roll_back_runs(target, is_bad, "id").select("id", "n_removed"))) == {(2, 2), (3, 1)}
     assert (values(target.history()), values(target.latest())) == ([1, 2], [])
+    assert set(target.history().inputFiles()) < files
     assert roll_back_runs(target, is_bad, "id").isEmpty()

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from quayside import Audit, MarkRule, extract_after_mark, extract_per_mark, oracle_mapper
 from quayside.jobs.listing import all_jobs
-from quayside.jobs.payments.loads import PAYMENT_COLUMNS
 from quayside.jobs.warehouse import read_source
 from quayside.operators.joins import attach, latest_per_key
 from quayside.plans.load import shape_rows

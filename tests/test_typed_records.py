@@ -36,11 +36,14 @@ def test_later_loads_widen_the_table_without_losing_earlier_values(spark, target
     assert set(tuples(table)) == {(Decimal(12), "1", None), (Decimal("0.125"), "U1", True)}
 
 
-def test_a_load_that_fits_leaves_the_stored_files_alone(spark, target):
+def test_fitting_values_and_new_keys_leave_the_stored_files_alone(spark, target):
     append_typed(records(spark, '{"a": "x", "b": 1}'), target)
     files = set(target.history().inputFiles())
-    append_typed(records(spark, '{"a": 2}'), target)
+    for text in ('{"a": 2}', '{"It\'s\\\\new": true}', '{"It\'s\\\\new": false}'):
+        append_typed(records(spark, text), target)
     assert files < set(target.history().inputFiles())
+    assert target.history().columns == ["raw", "a", "b", "it_s_new"]
+    assert values(target.history().select("it_s_new")) == [None, None, False, True]
 
 
 def test_keys_beyond_the_column_limit_stay_in_raw(spark, target):
