@@ -25,6 +25,11 @@ from quayside.storage import materialize
 TIMEOUT_SECONDS = 300
 MAX_EXPORTS = 10_000
 
+# The view service's usual endpoints, and the output format to ask it for.
+TOKEN_PATH = "/restapi/token"
+VIEW_PATH = "/api/v1/datawarehouseview"
+TABLE_FORMAT = "4"
+
 
 def retrying_session():
     """An HTTP session that repeats a GET when the service is busy. A POST is never repeated."""
@@ -141,9 +146,9 @@ class HttpViewService:
     base_url: str
     username: str
     password: str = field(repr=False)
-    token_path: str = "/restapi/token"
-    view_path: str = "/api/v1/datawarehouseview"
-    table_format: str = "4"
+    token_path: str = TOKEN_PATH
+    view_path: str = VIEW_PATH
+    table_format: str = TABLE_FORMAT
     connections: int = 8
     open_session: Callable = retrying_session
 
