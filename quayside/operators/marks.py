@@ -19,7 +19,7 @@ from quayside.storage import materialize
 MARK = "mark"
 
 _MARKS_SPELLED_OUT = 16
-_MAX_IN_LIST = 1_000
+_MAX_IN_LIST = 250
 _RANGE_BINS = 32
 
 

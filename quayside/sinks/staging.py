@@ -108,7 +108,7 @@ def published_run_id(spark: SparkSession, table: str) -> str | None:
     return info.properties.get(_RUN_ID) if info else None
 
 
-def _publish(spark: SparkSession, table: str, properties: dict, is_replacing: bool, on_step: StepListener):
+def _publish(spark: SparkSession, table: str, properties: dict, is_replacing: bool, on_step: StepListener) -> None:
     if _HISTORY in properties:
         catalog.add_partition(spark, properties[_HISTORY], BATCH, properties[_BATCH_NO])
         on_step(table, "appended")

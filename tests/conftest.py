@@ -49,6 +49,11 @@ def settings(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def database(spark):
+    return scratch_database(spark)
+
+
 @pytest.fixture
 def target(spark):
     return Target(spark, f"{scratch_database(spark)}.loaded")

@@ -71,12 +71,12 @@ def test_distinct_growth(spark, data_dir):
         assert is_close(day.day_invoices, len(set(today))) and is_close(day.total_invoices, len(set(so_far)))
 
 
-def test_distinct_growth_goes_on_from_its_summaries(spark, sample_dir, target, tmp_path_factory):
+def test_distinct_growth_goes_on_from_its_summaries(spark, sample_dir, database, tmp_path_factory):
     history = read_rows(sample_dir, "invoice_history")
     for is_spring in (True, False):
         part = [row for row in history if (row["_load__load_time"].month < 7) == is_spring]
         data_dir = write_tables(tmp_path_factory.mktemp("part"), invoice_history=part)
-        growth = history_distinct_growth(spark, data_dir, target.name.partition(".")[0])
+        growth = history_distinct_growth(spark, data_dir, database)
     assert_same_rows(dicts(growth), dicts(history_distinct_growth(spark, sample_dir)))
 
 

@@ -60,8 +60,8 @@ def test_every_element_becomes_a_record(spark, data_dir):
     assert_same_rows(dicts(loads.explode_json_records(spark, data_dir)), expected)
 
 
-def test_history_holds_good_records_and_lists_failures(spark, data_dir, target):
-    database, responses = target.name.partition(".")[0], opened_responses(data_dir)
+def test_history_holds_good_records_and_lists_failures(spark, data_dir, database):
+    responses = opened_responses(data_dir)
     expected = [
         pick(row, "response_id", "record_no", "raw", "record_id", "building")
         | {"_load__job_name": row["view_name"], "_load__load_time": row["fetched_at"]}

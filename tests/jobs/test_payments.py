@@ -18,8 +18,7 @@ def test_only_faultless_files_are_loaded(spark, data_dir):
     assert_same_rows(dicts(loads.payment_files_load(spark, data_dir)), expected)
 
 
-def test_each_rejected_file_is_listed_with_its_first_fault(spark, awkward_dir, target):
-    database = target.name.partition(".")[0]
+def test_each_rejected_file_is_listed_with_its_first_fault(spark, awkward_dir, database):
     loads.payment_files_load(spark, awkward_dir, database)
     expected = [
         {"file_id": file["file_id"], "reason": bad[0][1], "n_bad_records": len(bad)}
@@ -29,8 +28,8 @@ def test_each_rejected_file_is_listed_with_its_first_fault(spark, awkward_dir, t
     assert_same_rows(dicts(spark.table(f"{database}.payments__rejected").select(*expected[0])), expected)
 
 
-def test_every_record_is_either_loaded_or_quarantined(spark, data_dir, target):
-    database, loaded, quarantined = target.name.partition(".")[0], [], []
+def test_every_record_is_either_loaded_or_quarantined(spark, data_dir, database):
+    loaded, quarantined = [], []
     for file in read_rows(data_dir, "payment_files"):
         good, bad = check_payment_file(file["content"])
         loaded += [{"file_id": file["file_id"], **record} for record in good]

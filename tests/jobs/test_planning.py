@@ -66,8 +66,7 @@ def test_history_holds_every_sound_budget(spark, data_dir):
     assert_same_rows(dicts(loads.plan_export_load(spark, data_dir)), expected)
 
 
-def test_history_keeps_verbatim_names_and_lists_rejects(spark, awkward_dir, target):
-    database = target.name.partition(".")[0]
+def test_history_keeps_verbatim_names_and_lists_rejects(spark, awkward_dir, database):
     loads.plan_export_load(spark, awkward_dir, database)
     stored = spark.table(f"{database}.budget_history__transient")
     assert stored.dtypes[1:7] == [(name, "string") for name in [*FIGURES.values(), "Locked?", "Comment"]]

@@ -52,8 +52,7 @@ def test_streamed_history_holds_each_row_once_under_its_batch(spark, data_dir):
     assert len(batches) == (0 if history.isEmpty() else 3)
 
 
-def test_nightly_batch_publishes_all_but_the_refused_load(spark, data_dir, target):
-    database = target.name.partition(".")[0]
+def test_nightly_batch_publishes_all_but_the_refused_load(spark, data_dir, database):
     outcomes = {row.job_name: row for row in nightly_load_batch(spark, data_dir, database).collect()}
     refused = outcomes.pop("invoices_all")
     assert refused[1:5] == ("error", datetime(2025, 3, 1), None, None)
