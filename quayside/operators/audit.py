@@ -71,8 +71,9 @@ def with_raw_copy(rows: DataFrame, prefix: str = PREFIX, *, as_variant: bool = T
     keep_json_exact(rows.sparkSession)
 
     def raw_value(column: T.StructField) -> Column:
-        value = named(column.name)
-        return value if isinstance(column.dataType, _KEPT_AS_JSON) else as_text(value, column.dataType)
+        value, data_type = named(column.name), column.dataType
+        is_object = isinstance(data_type, T.MapType) and data_type.keyType == T.StringType()
+        return value if is_object or isinstance(data_type, _KEPT_AS_JSON) else as_text(value, data_type)
 
     row = F.struct(*(raw_value(column).alias(column.name) for column in rows.schema))
     copy = F.to_variant_object(row) if as_variant else as_text(row, T.StructType())

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from quayside import Target, build_session
+from quayside.operators import sequences
 from quayside.sinks.catalog import scratch_database
 from tests.support.awkward_tables import awkward_tables
 from tests.support.tables import write_tables
@@ -49,6 +50,11 @@ def settings(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def small_groups_are_hot(monkeypatch):
+    monkeypatch.setattr(sequences, "HOT_GROUP_ROWS", 4)
+
+
 @pytest.fixture
 def database(spark):
     return scratch_database(spark)

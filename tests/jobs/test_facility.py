@@ -118,7 +118,7 @@ def test_profile_counts_keys_by_type(spark, data_dir):
     assert_same_rows(dicts(structure.facility_field_profile(spark, data_dir)), expected)
 
 
-def test_changes_follow_from_successive_fetches(spark, data_dir):
+def changes(data_dir):
     states, expected = defaultdict(dict), []
     for response in (row for row in opened_responses(data_dir) if row["records"] is not None):
         view = response["site_id"], response["view_name"]
@@ -130,7 +130,15 @@ def test_changes_follow_from_successive_fetches(spark, data_dir):
                 expected.append(row | {"change_kind": "insert" if record_id in new else "delete", "changed_keys": None})
             elif keys := {key for key, _ in set(old[record_id]) ^ set(new[record_id])}:
                 expected.append(row | {"change_kind": "update", "changed_keys": ",".join(sorted(keys))})
-    assert_same_rows(dicts(structure.facility_snapshot_changes(spark, data_dir)), expected)
+    return expected
+
+
+def test_changes_follow_from_successive_fetches(spark, data_dir):
+    assert_same_rows(dicts(structure.facility_snapshot_changes(spark, data_dir)), changes(data_dir))
+
+
+def test_changes_are_the_same_when_a_views_fetches_are_split(spark, awkward_dir, small_groups_are_hot):
+    assert_same_rows(dicts(structure.facility_snapshot_changes(spark, awkward_dir)), changes(awkward_dir))
 
 
 def test_leases_are_typed_and_odd_values_null(spark, data_dir):

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.jobs.listing import all_jobs, expected_sql
-from quayside.operators import sequences
 from quayside.operators.durations import DurationModel
 from quayside.operators.hierarchy import ancestors, chain_ends
 from quayside.operators.profile import split_points
@@ -16,11 +15,6 @@ from quayside.operators.sequences import GroupOrder, exact_median
 from tests.support.tables import assert_matches_sql, frame, tuples, values
 
 
-@pytest.fixture
-def small_groups_are_hot(monkeypatch):
-    monkeypatch.setattr(sequences, "HOT_GROUP_ROWS", 4)
-
-
 def test_a_split_group_is_numbered_like_a_whole_one(spark):
     pick = random.Random(1)
     keys = ["hot"] * 20 + [None] * 10 + list("abcdefgh")
@@ -39,7 +33,7 @@ def test_medians_of_split_groups_are_exact(spark, small_groups_are_hot):
 
 
 @pytest.mark.parametrize(
-    "name", ["invoice_version_ranges", "history_run_audit", "catalog_schema_drift", "run_volume_anomalies"]
+    "name", ["invoice_version_ranges", "history_run_audit", "catalog_schema_drift", "run_volume_anomalies", "run_outages"]
 )
 def test_jobs_give_the_same_when_their_groups_are_split(spark, awkward_dir, small_groups_are_hot, name):
     job = all_jobs()[name]

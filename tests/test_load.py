@@ -53,6 +53,12 @@ def test_the_raw_copy_reads_the_same_as_variant_and_as_text(spark, as_variant):
     assert rows.select(F.to_json(raw_members(rows, "n", "t"))).first()[0] == '{"n":1,"t":null}'
 
 
+def test_nested_values_stay_nested_in_the_raw_copy(spark):
+    row = {"tags": ["a"], "sizes": {"w": 1}, "owner": {"name": None}}
+    rows = frame(spark, "tags array<string>, sizes map<string, int>, owner struct<name: string>", [(*row.values(),)])
+    assert json.loads(shape_rows(rows, raw=True).select(F.to_json(RAW)).first()[0]) == row
+
+
 def test_rows_can_bring_their_own_audit_values(spark):
     stamped = stamp(frame(spark, "n int, view string", [(1, "rooms")]), AUDIT, job_name="view")
     assert stamped.columns == ["n", *AUDIT_COLUMNS] and stamped.first()["_load__job_name"] == "rooms"
