@@ -48,6 +48,7 @@ def facility_view_load(spark: SparkSession, data_dir: str, database: str | None
     """
     opened, target = envelopes(spark, data_dir), target_in(spark, database, "facility_history")
     records = stamp(explode_records(opened), prod_run("facility"), job_name="view_name", load_time="fetched_at")
+    # Both writes parse the responses; caching the parsed records would cost as much.
     target.beside("failed").append(failed_responses(opened))
     run_load(records, TableSink(target))
     return target.history().select("response_id", "record_no", raw_text(), record_id(), building(), JOB_NAME, LOAD_TIME)
@@ -91,16 +92,21 @@ def start_last_versions(responses: DataFrame, table: MergedTable, progress: Prog
     def merge_batch(batch: DataFrame, run_id: str) -> bool:
         opened = open_envelopes(batch)
         append_once(table.target.beside("failed"), failed_responses(opened), run_id)
-        records = explode_records(opened).select("*", record_id()).where(F.col("record_id").isNotNull())
-        sightings = latest_per_key(records, ["response_id", "record_id"], ["record_no"]).withColumns(
-            {"first_seen": F.col("fetched_at"), "last_seen": F.col("fetched_at"), "n_responses": F.lit(1)}
-        )
-        return table.merge(sightings.drop("fetched_at"), run_id)
+        return table.merge(sightings_in(opened), run_id)
 
     return start_runs(responses, progress, merge_batch)
 
 
+def sightings_in(opened: DataFrame) -> DataFrame:
+    """One row per good response and Id in it: the last record with that Id, counted as seen once."""
+    records = explode_records(opened).select("*", record_id()).where(F.col("record_id").isNotNull())
+    seen_once = {"first_seen": F.col("fetched_at"), "last_seen": F.col("fetched_at"), "n_responses": F.lit(1)}
+    last_in_response = latest_per_key(records, ["response_id", "record_id"], ["record_no"])
+    return last_in_response.withColumns(seen_once).drop("fetched_at")
+
+
 def last_versions(sightings: DataFrame) -> DataFrame:
+    """Per record its last sighting, with the time of its first and how many there were."""
     return latest_per_key(
         sightings,
         [*VIEW, "record_id"],

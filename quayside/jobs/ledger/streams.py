@@ -67,6 +67,7 @@ def start_daily_totals(lines: DataFrame, table: MergedTable, progress: Progress)
 
 
 def add_up_days(totals: DataFrame) -> DataFrame:
+    """One row per ledger and day, from single contributions or from earlier totals alike."""
     sums = (total(name).alias(name) for name in ("n_rows", "debit", "credit", "n_late"))
     return totals.groupBy("ledger_code", "commit_date").agg(*sums, F.max("mark_ts").alias("mark_ts"))
 

@@ -33,7 +33,8 @@ def test_medians_of_split_groups_are_exact(spark, small_groups_are_hot):
 
 
 @pytest.mark.parametrize(
-    "name", ["invoice_version_ranges", "history_run_audit", "catalog_schema_drift", "run_volume_anomalies", "run_outages"]
+    "name",
+    ["invoice_version_ranges", "history_run_audit", "catalog_schema_drift", "run_volume_anomalies", "run_outages"],
 )
 def test_jobs_give_the_same_when_their_groups_are_split(spark, awkward_dir, small_groups_are_hot, name):
     job = all_jobs()[name]
