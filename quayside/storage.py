@@ -1,30 +1,27 @@
 """The shared working folder, and intermediate results that survive the loss of an executor."""
 
 import re
-import tempfile
 import uuid
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from quayside.errors import LoadError
 
 
-@cache
-def _single_machine_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="quayside-", ignore_cleanup_errors=True)
-
-
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`. Only a single-machine session may go without one."""
+    """This application's folder under `spark.checkpoint.dir`.
+
+    A session without that setting gets a new folder in its warehouse, which goes when the application ends.
+    """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = configured or spark.conf.get("spark.sql.warehouse.dir")
+    file_system, path = _locate(spark, f"{root}/quayside-{context.applicationId}")
+    if not configured:
+        if file_system.getScheme() == "file" and not context.master.startswith("local"):
             raise LoadError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(_single_machine_folder().name)
-        folder = context.getCheckpointDir()
-    file_system, path = _locate(spark, f"{folder}/quayside-{context.applicationId}")
+        if not file_system.exists(path) and file_system.mkdirs(path):
+            file_system.deleteOnExit(path)
     return file_system.makeQualified(path).toString()
 
 
@@ -56,19 +53,30 @@ def stored_bytes(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def literal_path(path: str) -> str:
+    """`path` escaped for Spark's readers, which would take brackets, braces and stars in it for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write one small file to any file system that Spark can reach."""
+    file_system, path = _locate(spark, location)
+    stream = file_system.create(path)
+    try:
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
+
+
 def fill_empty_first_file(spark: SparkSession, folder: str, content: bytes) -> None:
     """Put `content` into the first file of a folder that Spark has just written, if that file is empty.
 
     The first task of a write leaves a file even when it has no rows; no other task does.
     """
-    file_system, pattern = _locate(spark, re.sub(r"([\\*?\[\]{}])", r"\\\1", folder) + "/part-00000-*")
+    file_system, pattern = _locate(spark, f"{literal_path(folder)}/part-00000-*")
     for status in file_system.globStatus(pattern):
         if status.getLen() == 0:
-            stream = file_system.create(status.getPath())
-            try:
-                stream.write(bytearray(content))
-            finally:
-                stream.close()
+            write_file(spark, status.getPath().toString(), content)
 
 
 def _locate(spark: SparkSession, location: str):

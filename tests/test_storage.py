@@ -14,11 +14,18 @@ def test_intermediate_results_lie_in_the_sessions_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    on_cluster = Mock(**{
-        "conf.get.return_value": None,
-        "sparkContext.getCheckpointDir.return_value": None,
-        "sparkContext.master": "yarn",
-    })
+def session_without_checkpoint_folder(spark, master, warehouse):
+    session = Mock(_jvm=spark._jvm, _jsc=spark._jsc)
+    session.conf.get.side_effect = {"spark.sql.warehouse.dir": str(warehouse)}.get
+    session.sparkContext = Mock(master=master, applicationId="app-1", **{"getCheckpointDir.return_value": None})
+    return session
+
+
+def test_without_a_checkpoint_folder_the_warehouse_is_used(spark, tmp_path):
+    session = session_without_checkpoint_folder(spark, "local[2]", tmp_path)
+    assert shared_folder(session) == f"file:{tmp_path}/quayside-app-1"
+
+
+def test_a_cluster_without_a_shared_folder_is_refused(spark, tmp_path):
     with pytest.raises(LoadError, match="spark.checkpoint.dir"):
-        shared_folder(on_cluster)
+        shared_folder(session_without_checkpoint_folder(spark, "yarn", tmp_path))
