@@ -36,7 +36,9 @@ def with_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     A document without findings gets an empty array.
     """
     key = unused_name(docs, "document")
-    joined = docs.drop(name).join(findings.select(F.col("document").alias(key), name), document_key() == F.col(key), "left")
+    # With the key taken before the join, a caller who does not read the texts does not shuffle them either.
+    keyed = docs.drop(name).withColumn(key, document_key())
+    joined = keyed.join(findings.select(F.col("document").alias(key), name), key, "left")
     return joined.withColumn(name, F.coalesce(name, F.array())).drop(key)
 
 
