@@ -5,6 +5,7 @@ one against all others, and each pair of related languages has its own, which le
 apart. The machines are trained side by side on the executors; prediction is map-only.
 """
 
+import math
 import sys
 import unicodedata
 from collections import defaultdict
@@ -43,7 +44,7 @@ FAMILIES = {
 
 _LONGEST_GRAM = 3
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_STEEPNESS = 4.0
+_STEEPNESS = 2.0
 _MAX_EPOCHS, _TOLERANCE = 50, 0.05
 
 Side = tuple[str, ...]
@@ -59,7 +60,7 @@ class LanguageModel:
     feature_bits: int
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """A language and a confidence: that in its family, times that in its narrowest duel."""
+        """A language and the confidence in the closest call on the way to it: its family or one of its duels."""
         if text is None or not self.families:
             return UNDETERMINED, 0.0
         indices, values = ngram_features(text, self.feature_bits)
@@ -68,14 +69,14 @@ class LanguageModel:
             return float(self.machines[contest][indices] @ values)
 
         family_margins = {contest[0]: margin(contest) for contest in _family_contests(self.families)}
-        family = max(self.families, key=lambda members: family_margins.get(members, np.inf))
+        family = max(self.families, key=lambda members: family_margins.get(members, math.inf))
         duels = {language: [] for language in family}
         for (one,), (other,) in _duels(family):
             duels[one].append(margin(((one,), (other,))))
             duels[other].append(-duels[one][-1])
         winner = max(family, key=lambda language: (sum(lead > 0 for lead in duels[language]), sum(duels[language])))
-        leads = np.array([family_margins.get(family, np.inf), min(duels[winner], default=np.inf)])
-        return winner, float(np.prod(0.5 + 0.5 * np.tanh(_STEEPNESS * leads / 2)))
+        least_lead = min([family_margins.get(family, math.inf), *duels[winner]])
+        return winner, 0.5 + 0.5 * math.tanh(_STEEPNESS * least_lead)
 
 
 def ngram_features(text: str, feature_bits: int) -> Features:
@@ -166,11 +167,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, *, min_score: float = 0.35, languages: Sequence[str] | None = None
+    docs: DataFrame, model: LanguageModel, *, min_score: float = 0.6, languages: Sequence[str] | None = None
 ) -> DataFrame:
     """The rows whose language is recognised with at least `min_score` and, if `languages` are given, is one of them.
 
-    A coin toss at both levels scores 0.25.
+    A text that no machine has an opinion on, such as one in an unknown script, scores about 0.5.
     """
     prediction = _prediction(docs, model)
     language = prediction["lang_pred"]
