@@ -1,13 +1,15 @@
 """Moving results of a known, small size between Spark and Python. Arrow carries times without a zone shift."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quayside.operators.conform import as_schema
+from quayside.storage import materialize
 
 SMALL_ROWS = 10_000
 SMALL_BYTES = 16 * 1024**2
@@ -19,6 +21,30 @@ def first_rows(rows: DataFrame, max_rows: int = SMALL_ROWS) -> tuple[pa.Table, b
     return seen, seen.num_rows <= max_rows and seen.nbytes <= SMALL_BYTES
 
 
+def map_pages(rows: DataFrame, work: Callable[[list[dict]], DataFrame], page_rows: int = SMALL_ROWS) -> DataFrame:
+    """Hand all of `rows` to `work`, at most `page_rows` at a time, and concatenate what it returns.
+
+    It is called once even if there are no rows. With several pages each result is stored before the next page is
+    read, so neither the rows nor the plans made from them pile up in this process.
+    """
+    seen = rows.limit(page_rows + 1).toArrow()
+    if seen.num_rows <= page_rows:
+        return work(seen.to_pylist())
+    page = F.call_function("div", F.monotonically_increasing_id(), F.lit(page_rows)).alias("page")
+    paged = materialize(rows.select(F.struct("*").alias("row"), page), "pages", "page")
+    numbers = (row.page for row in paged.select("page").distinct().sort("page").toLocalIterator())
+    pages = (paged.where(F.col("page") == number).select("row.*").toArrow().to_pylist() for number in numbers)
+    return concatenate([materialize(work(page), "page-result") for page in pages])
+
+
+def concatenate(parts: Sequence[DataFrame]) -> DataFrame:
+    """A balanced union, which keeps planning time near linear in the number of parts."""
+    if len(parts) == 1:
+        return parts[0]
+    middle = len(parts) // 2
+    return concatenate(parts[:middle]).union(concatenate(parts[middle:]))
+
+
 def scalars(rows: DataFrame, *aggregates: Column) -> list:
     """The values of some aggregates over all rows."""
     return [column[0].as_py() for column in rows.agg(*aggregates).toArrow().columns]

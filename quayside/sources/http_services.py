@@ -18,12 +18,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quayside.errors import LoginRefused, ServiceError
-from quayside.operators.small_tables import first_rows, from_records
+from quayside.operators.small_tables import from_records, map_pages
 from quayside.sources.export_files import COMPLETE
 from quayside.storage import materialize
 
 TIMEOUT_SECONDS = 300
-MAX_EXPORTS = 10_000
+EXPORTS_PER_PAGE = 1000
 
 # The view service's usual endpoints, and the output format to ask it for.
 TOKEN_PATH = "/restapi/token"
@@ -106,14 +106,15 @@ class HttpExportService:
         return chunks.where(F.col("content").isNotNull()).select("task_id", "chunk_id", "content")
 
     def _ask(self, requests: DataFrame, answer: Callable[..., tuple], columns: str) -> DataFrame:
-        """Make one call per configured export, right now, and keep the answers as constant rows."""
-        listed, is_small = first_rows(requests, MAX_EXPORTS)
-        if not is_small:
-            raise ValueError(f"Fetch at most {MAX_EXPORTS} exports at a time")
+        """Make one call per configured export, right now and a page at a time, and keep the answers."""
         schema = _extended(requests, columns)
-        with self.open_session() as session:
-            rows = [(*request.values(), *answer(session, request)) for request in listed.to_pylist()]
-        return from_records(requests.sparkSession, [dict(zip(schema.names, row)) for row in rows], schema)
+
+        def ask_each(listed: list[dict]) -> DataFrame:
+            with self.open_session() as session:
+                rows = [(*request.values(), *answer(session, request)) for request in listed]
+            return from_records(requests.sparkSession, [dict(zip(schema.names, row)) for row in rows], schema)
+
+        return map_pages(requests, ask_each, EXPORTS_PER_PAGE)
 
     def _authorize(self, session) -> None:
         answer = session.request(

@@ -11,13 +11,13 @@ from pyspark.sql.types import TimestampNTZType
 
 from quayside.errors import MarkError
 from quayside.functions.columns import named
-from quayside.operators.small_tables import first_rows
+from quayside.operators.small_tables import concatenate, map_pages
 from quayside.sources.sql_dialects import SqlDialect
 
 Marks = DataFrame | Sequence[Mapping[str, object]]
 
 FETCH_ROWS = 10_000
-MAX_MARKS = 10_000
+MARKS_PER_PAGE = 1000
 
 _EVERY_ROW = "1 = 1"
 _PREAMBLE = "prepareQuery"
@@ -64,14 +64,18 @@ def read_query(
     """
     if marks is None:
         return _read(spark, database, sql, _slice_conditions(spark, database, sql, slices))
-    dialect, listed = database.dialect, _listed(marks, database)
-    if not listed:
-        bind = partial(dialect.bind_placeholders, schema=marks.schema if isinstance(marks, DataFrame) else None)
-        return _read(spark, _with_preamble_bound(database, bind), bind(sql), [])
-    binders = (partial(dialect.bind, mark=mark) for mark in listed)
-    return _concatenate(
-        [read_query(spark, _with_preamble_bound(database, bind), bind(sql), slices=slices) for bind in binders]
-    )
+
+    def read_each(listed: Sequence[Mapping]) -> DataFrame:
+        if not listed:
+            schema = marks.schema if isinstance(marks, DataFrame) else None
+            bind = partial(database.dialect.bind_placeholders, schema=schema)
+            return _read(spark, _with_preamble_bound(database, bind), bind(sql), [])
+        binders = (partial(database.dialect.bind, mark=mark) for mark in listed)
+        return concatenate(
+            [read_query(spark, _with_preamble_bound(database, bind), bind(sql), slices=slices) for bind in binders]
+        )
+
+    return _read_marked(database, marks, read_each)
 
 
 def read_where(spark: SparkSession, database: Database, sql: str, condition: str, marks: Marks) -> DataFrame:
@@ -79,8 +83,11 @@ def read_where(spark: SparkSession, database: Database, sql: str, condition: str
 
     Where marks only filter, this is the better form for many of them: one scan with a task per mark.
     """
-    conditions = [database.dialect.bind(condition, mark) for mark in _listed(marks, database)]
-    return _read(spark, database, sql, conditions)
+
+    def read_each(listed: Sequence[Mapping]) -> DataFrame:
+        return _read(spark, database, sql, [database.dialect.bind(condition, mark) for mark in listed])
+
+    return _read_marked(database, marks, read_each)
 
 
 def marks_from_database(spark: SparkSession, database: Database, sql: str) -> DataFrame:
@@ -90,15 +97,15 @@ def marks_from_database(spark: SparkSession, database: Database, sql: str) -> Da
     return read_query(spark, database, sql)
 
 
-def _listed(marks: Marks, database: Database) -> Sequence[Mapping[str, object]]:
-    if isinstance(marks, DataFrame):
-        seen, is_small = first_rows(marks, MAX_MARKS)
-        if not is_small:
-            raise MarkError(f"Over {MAX_MARKS} marks are too many to query one by one; use extract_per_mark")
-        marks = seen.to_pylist()
-    if not marks and database.dialect.needs_marks:
-        raise MarkError("The list of marks is empty")
-    return marks
+def _read_marked(database: Database, marks: Marks, read_each: Callable[[Sequence[Mapping]], DataFrame]) -> DataFrame:
+    """Read for every mark. A table of marks is worked through in pages."""
+
+    def read_page(listed: Sequence[Mapping]) -> DataFrame:
+        if not listed and database.dialect.needs_marks:
+            raise MarkError("The list of marks is empty")
+        return read_each(listed)
+
+    return map_pages(marks, read_page, MARKS_PER_PAGE) if isinstance(marks, DataFrame) else read_page(marks)
 
 
 def _with_preamble_bound(database: Database, bind: Callable[[str], str]) -> Database:
@@ -143,11 +150,3 @@ def _equal_steps(spark: SparkSession, database: Database, sql: str, slices: Slic
     if low is None:
         return []
     return [low + (high - low) * step // slices.count for step in range(1, slices.count)]
-
-
-def _concatenate(parts: list[DataFrame]) -> DataFrame:
-    """A balanced union, which keeps planning time near linear in the number of parts."""
-    if len(parts) == 1:
-        return parts[0]
-    middle = len(parts) // 2
-    return _concatenate(parts[:middle]).union(_concatenate(parts[middle:]))

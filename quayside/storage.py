@@ -30,14 +30,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:16]}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
     """Compute `rows` once into the shared folder and read them back, which cuts their lineage.
 
-    Spark knows the true size of the result, so it broadcasts it in a join only if it is small.
+    Spark knows the true size of the result, so it broadcasts it in a join only if it is small. A filter on the
+    `partition_by` columns, which come last in the result, reads only the files that it needs.
     """
     folder = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
 
 
 def materialize_and_measure(rows: DataFrame, label: str, **aggregates: Column) -> tuple[DataFrame, dict]:
