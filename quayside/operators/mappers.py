@@ -97,7 +97,9 @@ def oracle_mapper(field: T.StructField) -> T.StructField:
 
 def mssql_mapper(field: T.StructField) -> T.StructField:
     """Keep the name; integers become decimals, and a type that is not listed is refused."""
-    source = _source_type(field, _word_for(field.dataType, _MSSQL_WORDS))
+    # Spark reads a time of day as a timestamp in 1970, so only the source's own word for the type can tell.
+    is_time_of_day = field.metadata.get("jdbcClientType", "").upper().partition("(")[0] == "TIME"
+    source = _source_type(field, "time" if is_time_of_day else _word_for(field.dataType, _MSSQL_WORDS))
     if source.name not in MSSQL_TYPES:
         raise MappingError(f"{field.name!r} has the unmapped type {source.name}")
     return T.StructField(field.name, _spark_type(MSSQL_TYPES[source.name], source), field.nullable)

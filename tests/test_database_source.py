@@ -18,12 +18,15 @@ from quayside import (
     extract_after_mark,
     load_incrementally,
     marks_from_database,
+    mssql_mapper,
     oracle_mapper,
     read_query,
     read_where,
     run_batch,
 )
-from quayside.errors import MarkError
+from quayside.errors import MappingError, MarkError
+from quayside.operators.conform import conform
+from quayside.sources import jdbc
 from quayside.sources.sql_dialects import DERBY
 from tests.support.plans import plan_of
 from tests.support.tables import dicts, frame, tuples, values
@@ -148,3 +151,16 @@ def test_literals_keep_their_types(value, oracle, sql_server):
 def test_values_without_a_safe_literal_are_refused(value):
     with pytest.raises(MarkError):
         ORACLE.literal(value)
+
+
+def test_a_time_of_day_is_refused_by_the_strict_mapping(spark, database):
+    with pytest.raises(MappingError, match="'OPENS' has the unmapped type time"):
+        conform(read_query(spark, database, "SELECT ts, TIME('10:11:12') AS opens FROM t"), mssql_mapper)
+
+
+def test_any_number_of_marks_is_worked_through_in_pages(spark, database, monkeypatch):
+    monkeypatch.setattr(jdbc, "MARKS_PER_PAGE", 2)
+    marks = frame(spark, "a int", [0, 1, 1, 2, 1000])
+    filtered = read_where(spark, database, "SELECT a FROM t", "a > :a", marks)
+    for rows in (read_query(spark, database, ABOVE, marks), filtered):
+        assert tuples(rows) == {(1,): 1, (2,): 3, (1000,): 4}
