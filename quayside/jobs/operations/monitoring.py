@@ -112,7 +112,7 @@ def run_duration_model(spark: SparkSession, data_dir: str, learn_before: datetim
     )
     is_past = before("created_at", learn_before)
     model = DurationModel.fit(runs.where(is_past).select(*columns))
-    return runs.where(~is_past).select(*columns).withColumn("predicted_seconds", model.predict())
+    return model.predict(runs.where(~is_past).select(*columns))
 
 
 def _is_timed() -> Column:

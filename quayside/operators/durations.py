@@ -1,90 +1,101 @@
 """Predicting how long a load takes: a fixed cost, plus a cost per row and one per byte, per kind of source."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import combinations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.storage import materialize
+from quayside.storage import materialize, materialize_and_measure
 
 _PASSES = 4
-_MAX_KINDS = 100
 _MIN_RUNS_OF_KIND = 6
 _USUAL_ERROR = 0.2
 _SHORTEST_SECONDS = 1e-6
-
-Costs = tuple[float, float, float]
+# A system whose determinant is below this share of its diagonal's product has sizes that move together.
+_SINGULAR = 1e-9
 
 
 @dataclass(frozen=True)
 class DurationModel:
     """Seconds per run, per 100,000 rows and per 100 MB.
 
-    `pooled` is learned from all runs and serves null, rare and unseen kinds. It is None if there were none.
+    `by_kind` has these three `costs` for each source_kind with enough runs. `pooled` is learned from all runs and
+    serves null, rare and unseen kinds. It is None if there were none.
     """
 
-    pooled: Costs | None
-    by_kind: Mapping[str, Costs]
+    pooled: list[float] | None
+    by_kind: DataFrame | None = None
 
     @classmethod
     def fit(cls, runs: DataFrame) -> "DurationModel":
         """Fit to source_kind, n_rows, size_bytes and actual_seconds by iteratively reweighted least squares.
 
         Errors count relative to the prediction, and those far beyond the usual count less, so that neither
-        the largest loads nor a run that hung decides the fit. Each pass is one aggregation.
+        the largest loads nor a run that hung decides the fit. Each pass is one aggregation, for any number of kinds.
         """
         kind = F.col("source_kind")
         runs = materialize(runs.select(kind, "n_rows", "size_bytes", "actual_seconds"), "timed-runs")
         # Every run counts once for the pooled costs, under the null kind, and once more for its own kind.
         runs = runs.withColumn("source_kind", F.explode(F.array_distinct(F.array(F.lit(None), kind))))
         error = F.abs(F.col("actual_seconds") / F.col("expected") - 1)
-        sums = F.array(*(F.expr(f"sum(weight * x[{row}] * x[{col}])") for row in range(3) for col in range(4)))
-        model = cls((1.0, 1.0, 1.0), {})
+        sums = [F.expr(f"sum(weight * x[{row}] * x[{col}]) AS s{row}{col}") for row in range(3) for col in range(4)]
+        model = cls([1.0, 1.0, 1.0])
         for pass_no in range(_PASSES):
             trust = _USUAL_ERROR / F.greatest(error, F.lit(_USUAL_ERROR)) if pass_no else F.lit(1.0)
-            weighted = runs.withColumn("expected", model.predict()).select(
+            weighted = model.predict(runs, "expected").select(
                 kind, (trust / F.col("expected") ** 2).alias("weight"), F.array(*_sizes(), "actual_seconds").alias("x")
             )
-            groups = weighted.groupBy(kind).agg(F.count("*").alias("n_runs"), sums.alias("sums"))
-            common = groups.where(kind.isNull() | (F.col("n_runs") >= _MIN_RUNS_OF_KIND))
-            costs = {
-                group.source_kind: _solve(np.reshape(group.sums, (3, 4)))
-                for group in common.orderBy(F.desc("n_runs"), kind).take(_MAX_KINDS + 1)
-            }
-            model = cls(costs.pop(None, None), costs)
-            if model.pooled is None:
-                break
+            groups = weighted.groupBy(kind).agg(F.count("*").alias("n_runs"), *sums)
+            solved = groups.where(kind.isNull() | (F.col("n_runs") >= _MIN_RUNS_OF_KIND)).select(kind, _best_costs())
+            pooled = {f"cost_{index}": F.max(F.when(kind.isNull(), F.col("costs")[index])) for index in range(3)}
+            by_kind, measured = materialize_and_measure(solved, "duration-costs", **pooled)
+            if measured["cost_0"] is None:
+                return cls(None)
+            model = cls([measured[name] for name in pooled], by_kind)
         return model
 
-    def predict(self) -> Column:
-        """The seconds for a row's source_kind, n_rows and size_bytes: positive, or null if nothing was learned."""
+    def predict(self, runs: DataFrame, name: str = "predicted_seconds") -> DataFrame:
+        """Add the seconds for each source_kind, n_rows and size_bytes: positive, or null if nothing was learned."""
         if self.pooled is None:
-            return F.lit(None).cast("double")
-        costs = F.lit(list(self.pooled))
-        if self.by_kind:
-            by_kind = F.map_from_arrays(F.lit(list(self.by_kind)), F.lit([*map(list, self.by_kind.values())]))
-            costs = F.coalesce(F.try_element_at(by_kind, "source_kind"), costs)
-        return F.greatest(sum(costs[index] * size for index, size in enumerate(_sizes())), F.lit(_SHORTEST_SECONDS))
+            return runs.withColumn(name, F.lit(None).cast("double"))
+        joined, costs = runs, F.lit(self.pooled)
+        if self.by_kind is not None:
+            joined, costs = runs.join(self.by_kind, "source_kind", "left"), F.coalesce("costs", costs)
+        seconds = sum(costs[index] * size for index, size in enumerate(_sizes()))
+        return joined.select(*runs.columns, F.greatest(seconds, F.lit(_SHORTEST_SECONDS)).alias(name))
 
 
 def _sizes() -> list[Column]:
     return [F.lit(1.0), F.greatest("n_rows", F.lit(0)) / 1e5, F.greatest("size_bytes", F.lit(0)) / 1e8]
 
 
-def _solve(sums: np.ndarray) -> Costs:
-    """The best costs of which none is negative, from the normal equations.
+def _best_costs() -> Column:
+    """The best `costs` of which none is negative, from the normal equations in the columns s00 to s23.
 
-    They are cut to five digits, so that the order in which partial sums arrive leaves no trace.
+    Each subset of the costs is solved by Cramer's rule with the others at zero, and the one that explains most wins.
+    The costs are cut to five digits, so that the order in which partial sums arrive leaves no trace.
     """
-    gram, moments = sums[:, :3], sums[:, 3]
     candidates = []
     for used in (list(subset) for size in (1, 2, 3) for subset in combinations(range(3), size)):
-        costs = np.zeros(3)
-        costs[used] = np.linalg.lstsq(gram[np.ix_(used, used)], moments[used], rcond=1e-10)[0]
-        if costs.min() >= 0:
-            candidates.append(costs)
-    best = min(candidates, key=lambda costs: costs @ gram @ costs - 2 * costs @ moments)
-    return tuple(float(f"{cost:.5g}") for cost in best)
+        determinant, costs = _determinant(used, used), ["0D"] * 3
+        for index in used:
+            with_moments = [3 if column == index else column for column in used]
+            costs[index] = f"try_divide({_determinant(used, with_moments)}, {determinant})"
+        diagonal = " * ".join(f"s{index}{index}" for index in used)
+        is_sound = f"{determinant} > {_SINGULAR} * {diagonal} AND least({', '.join(costs)}) >= 0"
+        explained = " + ".join(f"{costs[index]} * s{index}3" for index in used)
+        candidate = f"struct(float({explained}) AS explained, array({', '.join(costs)}) AS costs)"
+        candidates.append(f"if({is_sound}, {candidate}, NULL)")
+    best = F.expr(f"greatest({', '.join(candidates)}).costs")
+    return F.transform(best, lambda cost: F.format_string("%.4e", cost).cast("double")).alias("costs")
+
+
+def _determinant(rows: list[int], columns: list[int]) -> str:
+    if len(rows) == 1:
+        return f"s{rows[0]}{columns[0]}"
+    terms = (
+        f"{'+-'[place % 2]} s{rows[0]}{column} * {_determinant(rows[1:], columns[:place] + columns[place + 1 :])}"
+        for place, column in enumerate(columns)
+    )
+    return f"({' '.join(terms)})"

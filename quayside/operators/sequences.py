@@ -8,21 +8,20 @@ from pyspark.sql import functions as F
 
 from quayside.functions.columns import or_zero
 from quayside.operators.joins import attach
+from quayside.storage import materialize, materialize_and_measure
 
 HOT_GROUP_ROWS = 200_000
 
-# At most this many groups are split, into this many blocks each, which bounds both broadcasts below. A group
-# that is left out holds under 1/256 of the rows and goes through the ordinary window.
-_MAX_HOT_GROUPS = 256
 _BLOCK_BITS = 8
 _BLOCKS = 2**_BLOCK_BITS
 
 
 @dataclass(frozen=True)
 class GroupOrder:
-    """Groups by `keys`, each sorted by `order`, whose first column is a number or time without nulls.
+    """Groups by `keys`, each sorted by `order`, whose first column is a number or time. Nulls sort first.
 
-    `cuts` has, for each hot group, the quantiles of that column at which the group is split into blocks.
+    `cuts` has, for each hot group, the quantiles of that column at which the group is split into blocks. It is a
+    stored table, which Spark broadcasts only if it is small.
     """
 
     keys: Sequence[str]
@@ -34,16 +33,13 @@ class GroupOrder:
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot_rows: int | None = None
     ) -> "GroupOrder":
         """Count the groups of `rows` to find the hot ones. The result also serves for rows derived from them."""
-        spark = rows.sparkSession
         sizes = rows.groupBy(*keys).count().where(F.col("count") > (hot_rows or HOT_GROUP_ROWS))
-        largest = sizes.orderBy(F.desc("count")).limit(_MAX_HOT_GROUPS).drop("count")
-        hot = largest.toArrow()
-        if not hot.num_rows:
+        hot, measured = materialize_and_measure(sizes.drop("count"), "hot-groups", n_groups=F.count("*"))
+        if not measured["n_groups"]:
             return cls(keys, order)
-        hot_rows_only = attach(rows, F.broadcast(spark.createDataFrame(hot, largest.schema)), keys, "left_semi")
         fractions = [block / _BLOCKS for block in range(1, _BLOCKS)]
-        cuts = hot_rows_only.groupBy(*keys).agg(F.percentile_approx(order[0], fractions, 1000).alias("_cuts"))
-        return cls(keys, order, spark.createDataFrame(cuts.toArrow(), cuts.schema))
+        quantiles = F.percentile_approx(order[0], fractions, 1000).alias("_cuts")
+        return cls(keys, order, materialize(attach(rows, hot, keys, "left_semi").groupBy(*keys).agg(quantiles), "cuts"))
 
     def number(self, rows: DataFrame, carry: Sequence[str] = (), weight: Column | None = None) -> DataFrame:
         """Add `position` from 1, `group_size`, and the `carry` columns of the `previous` and `following` row.
@@ -69,7 +65,7 @@ class GroupOrder:
         across = _along(self.keys, ["_block"], F.col("_weight"), F.col("_first"), F.col("_last"))
         edges = edges.select(*block_keys, "_weight", *(value.alias(f"_{name}") for name, value in across.items()))
         within = self._with_blocks(rows, "left").withColumns(_along(block_keys, self.order, weight, carried, carried))
-        return attach(within, F.broadcast(edges), block_keys).select(
+        return attach(within, edges, block_keys).select(
             *rows.columns,
             (F.col("position") + or_zero(F.col("_position") - F.col("_weight"))).alias("position"),
             F.coalesce("_group_size", "group_size").alias("group_size"),
@@ -93,11 +89,11 @@ class GroupOrder:
         )
 
     def _with_blocks(self, rows: DataFrame, how: str) -> DataFrame:
-        """Add `_block`: how many of its group's cuts a row lies above, by bisection; null in other groups."""
-        blocked = attach(rows, F.broadcast(self.cuts), self.keys, how).withColumn("_block", F.lit(0))
+        """Add `_block`: how many of its group's cuts a row lies above, by bisection; 0 in other groups."""
+        blocked = attach(rows, self.cuts, self.keys, how).withColumn("_block", F.lit(0))
         for step in reversed([2**bit for bit in range(_BLOCK_BITS)]):
             is_above = F.col(self.order[0]) > F.get("_cuts", F.col("_block") + step - 1)
-            blocked = blocked.withColumn("_block", F.col("_block") + step * is_above.cast("int"))
+            blocked = blocked.withColumn("_block", F.col("_block") + F.when(is_above, step).otherwise(0))
         return blocked.drop("_cuts")
 
 

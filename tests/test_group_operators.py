@@ -87,7 +87,22 @@ def test_the_duration_model_sees_through_runs_that_hung_or_were_cut_short(spark)
     past = [run(pick.choice("ab"), pick.choice([1] * 18 + [1e-4, 200])) for _ in range(600)]
     model = DurationModel.fit(frame(spark, columns, past))
     held_out = frame(spark, columns, [run(kind, 1) for kind in "ab" * 50])
-    assert max(values(held_out.select(F.abs(model.predict() / F.col("actual_seconds") - 1)))) < 0.2
+    assert max(values(model.predict(held_out).selectExpr("abs(predicted_seconds / actual_seconds - 1)"))) < 0.2
     unseen = frame(spark, columns, [(None, 0, 0, 1.0), ("new", -5, -5, 1.0)])
-    assert all(seconds > 0 for seconds in values(unseen.select(model.predict())))
-    assert values(unseen.select(DurationModel.fit(unseen.limit(0)).predict())) == [None, None]
+    assert all(seconds > 0 for seconds in values(model.predict(unseen).select("predicted_seconds")))
+    assert values(DurationModel.fit(unseen.limit(0)).predict(unseen).select("predicted_seconds")) == [None, None]
+
+
+def test_each_of_many_kinds_gets_its_own_fit_even_if_its_sizes_move_together(spark):
+    runs = spark.range(1500).selectExpr(
+        "string(id % 150) AS source_kind", "id * 1000 AS n_rows", "id * 300000 AS size_bytes",
+        "(1 + id % 150) * (1D + id / 100) AS actual_seconds",
+    )
+    predicted = DurationModel.fit(runs).predict(runs)
+    assert max(values(predicted.selectExpr("abs(predicted_seconds / actual_seconds - 1)"))) < 0.001
+
+
+def test_any_number_of_hot_groups_is_split(spark):
+    rows = spark.range(3000).withColumn("k", F.col("id") % 300)
+    order = GroupOrder.measure(rows, ["k"], ["id"], hot_rows=5)
+    assert order.cuts.count() == 300 and order.number(rows).where("position <> id div 300 + 1").isEmpty()
