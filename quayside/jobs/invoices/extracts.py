@@ -1,12 +1,24 @@
 """Marks read from the invoice history, the invoices that they select, and the two plain type mappings."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.jobs.invoices.inputs import HISTORY_COLUMNS, UNMAPPED_COLUMNS, production_history
-from quayside.jobs.warehouse import read_source
+from quayside.jobs.warehouse import read_source, target_in
 from quayside.operators.conform import conform
 from quayside.operators.mappers import mssql_mapper, text_mapper
-from quayside.operators.marks import MarkRule, extract_after_mark, extract_per_mark, greatest_value, marks_from_query
+from quayside.operators.marks import (
+    MarkRule,
+    aggregate_per_mark,
+    extract_after_mark,
+    extract_per_mark,
+    greatest_value,
+    marks_from_query,
+)
+from quayside.plans.load import run_load
+from quayside.sinks.tables import TableSink
 
 SUPPLIER_MARKS = """
     SELECT supplier_id, max(modified_at) AS mark_ts
@@ -14,6 +26,22 @@ SUPPLIER_MARKS = """
     WHERE _load__source_env = 'prod' AND supplier_id IS NOT NULL
     GROUP BY supplier_id
 """
+LOADED_WINDOWS = """
+    SELECT _load__run_id AS mark_run, supplier_id, min(modified_at) AS from_ts, max(modified_at) AS to_ts,
+           count(DISTINCT invoice_id) AS n_loaded
+    FROM {history}
+    WHERE _load__source_env = 'prod' AND supplier_id IS NOT NULL
+    GROUP BY _load__run_id, supplier_id
+"""
+# A run that loaded only rows without a stamp has no window, rather than an open one.
+WITHIN_WINDOW = MarkRule(
+    ["supplier_id"], "modified_at", after="from_ts", until="to_ts", inclusive=True, condition="mark.from_ts IS NOT NULL"
+)
+WINDOW_TOTALS = {
+    "n_invoices": "count(*)",
+    "n_statuses": "count(DISTINCT status)",
+    "amount": "CAST(sum(amount) AS DECIMAL(38, 2))",
+}
 
 
 def supplier_marks(spark: SparkSession, data_dir: str, mark_query: str = SUPPLIER_MARKS) -> DataFrame:
@@ -28,6 +56,24 @@ def invoices_per_supplier_mark(spark: SparkSession, data_dir: str, mark_query: s
     return extract_per_mark(invoices, supplier_marks(spark, data_dir, mark_query), rule, carry=["mark_ts"])
 
 
+def invoice_window_totals_load(
+    spark: SparkSession,
+    data_dir: str,
+    database: str | None = None,
+    mark_query: str = LOADED_WINDOWS,
+    rule: MarkRule = WITHIN_WINDOW,
+    aggregates: Mapping[str, str] = WINDOW_TOTALS,
+) -> DataFrame:
+    """Recount the source in every window of a supplier's invoices that an earlier run loaded, as a snapshot."""
+    target = target_in(spark, database, "invoice_window_totals")
+    run_load(
+        partial(aggregate_per_mark, read_source(spark, data_dir, "invoices"), rule=rule, aggregates=aggregates),
+        TableSink(target, "snapshot"),
+        marks=partial(supplier_marks, spark, data_dir, mark_query),
+    )
+    return target.latest()
+
+
 def invoices_after_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoices changed since the history's single mark: what the next nightly run would load."""
     mark = greatest_value(production_history(spark, data_dir), "modified_at")

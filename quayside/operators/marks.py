@@ -3,45 +3,53 @@
 A mark is a row of parameters for one extract. It has nothing to do with the event-time watermark of a stream.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.errors import MarkError
 from quayside.functions.columns import all_of, any_of, constant, named, or_zero
+from quayside.operators.range_bins import RangeBins
 from quayside.operators.small_tables import SMALL_ROWS, first_rows, scalars
-from quayside.storage import materialize
+from quayside.storage import materialize, materialize_and_measure
 
 MARK = "mark"
 
 _MARKS_SPELLED_OUT = 16
 _MAX_IN_LIST = 250
-_RANGE_BINS = 32
 
 
 @dataclass(frozen=True)
 class MarkRule:
     """How a mark selects rows.
 
-    A row must equal the mark in every one of `keys`, where null matches nothing. Its `column` must lie
-    strictly above the mark's field `after` and at or below its field `until`; a null bound sets no
-    condition. The marks' field names are matched without regard to case.
+    A row must equal the mark in every one of `keys`, where null matches nothing. Its `column` must lie above the
+    mark's field `after`, or on it if the rule is `inclusive`, and at or below its field `until`; a null bound sets
+    no condition. It must also meet `condition`, any SQL over its columns and the struct `mark`, such as
+    `amount >= mark.least_amount`. Keys and bounds narrow down the marks that a row is tried against; with a
+    condition alone, it is tried against all. The marks' field names are matched without regard to case.
     """
 
     keys: Sequence[str] = ()
     column: str | None = None
     after: str | None = None
     until: str | None = None
+    inclusive: bool = False
+    condition: str | None = None
 
     def __post_init__(self) -> None:
         if bool(self.column) != bool(self.after or self.until):
             raise MarkError("A column to compare and a bound must be given together")
-        if not self.keys and not self.column:
-            raise MarkError("A mark must select by keys, by bounds or by both")
+        if not (self.keys or self.column or self.condition):
+            raise MarkError("A mark must select by keys, by bounds or by a condition")
+
+    def is_past(self, value: Column, after: Column) -> Column:
+        return value >= after if self.inclusive else value > after
 
 
 def marks_from_query(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
@@ -105,13 +113,26 @@ def extract_per_mark(
     return _join_marks(rows, marks, seen, is_small, rule, "inner").select(*map(named, [*rows.columns, *carry]))
 
 
+def aggregate_per_mark(rows: DataFrame, marks: DataFrame, rule: MarkRule, aggregates: Mapping[str, str]) -> DataFrame:
+    """One row per mark: its fields, and the named SQL `aggregates` over the rows that it selects, from a single scan.
+
+    A mark that selects nothing gets what the aggregates give for no rows: 0 for a count, null for a sum.
+    """
+    numbered = materialize(marks.withColumn("_mark_no", F.monotonically_increasing_id()), "marks")
+    figures = F.struct(*(F.expr(sql).alias(name) for name, sql in aggregates.items()))
+    selected = extract_per_mark(rows, numbered, rule, carry=["_mark_no"])
+    per_mark = numbered.join(selected.groupBy("_mark_no").agg(figures.alias("_figures")), "_mark_no", "left")
+    completed = per_mark.withColumn("_figures", F.coalesce("_figures", rows.limit(0).agg(figures).scalar()))
+    return completed.select(*map(named, marks.columns), "_figures.*")
+
+
 def count_covering_marks(rows: DataFrame, marks: DataFrame, rule: MarkRule, name: str) -> DataFrame:
     """Add a column with the number of marks that would extract each row, without extracting it that often.
 
     The windows of each key are first cut into stretches that do not overlap, so a row joins at most one.
     """
-    if not (rule.keys and rule.after and rule.until):
-        raise MarkError("Coverage is counted for marks with keys and both bounds")
+    if not (rule.keys and rule.after and rule.until) or rule.inclusive or rule.condition:
+        raise MarkError("Coverage is counted for marks with just keys and both bounds")
     keys = _key_fields(rule)
     after, until = F.col("_after"), F.col("_until")
     windows = _standard_marks(marks, rule, ()).where(after.isNull() | until.isNull() | (after < until))
@@ -144,14 +165,15 @@ def _standard_marks(marks: DataFrame, rule: MarkRule, carry: Sequence[str]) -> D
     present = {name.lower(): name for name in marks.columns}
     if missing := sorted({field for _, field in wanted if field.lower() not in present}):
         raise MarkError(f"The marks lack the fields {missing}")
-    return marks.select(*(named(present[field.lower()]).alias(alias) for alias, field in wanted))
+    whole = [F.struct("*").alias(MARK)] if rule.condition else []
+    return marks.select(*(named(present[field.lower()]).alias(alias) for alias, field in wanted), *whole)
 
 
 def _scan_filter(marks: pa.Table, rule: MarkRule) -> Column:
     """A condition on constants that every extracted row meets, for the scan to skip data by."""
 
     def within(after: object, until: object) -> Column:
-        bounds = [] if after is None else [named(rule.column) > constant(after)]
+        bounds = [] if after is None else [rule.is_past(named(rule.column), constant(after))]
         return all_of(bounds if until is None else [*bounds, named(rule.column) <= constant(until)])
 
     def outermost(field: str, extreme) -> object:
@@ -165,6 +187,10 @@ def _scan_filter(marks: pa.Table, rule: MarkRule) -> Column:
             & within(mark.get("_after"), mark.get("_until"))
             for mark in marks.to_pylist()
         )
+    if rule.after and 0 < marks["_after"].null_count < marks.num_rows:
+        # A few new keys, which have no bound yet, must not void the bound of all the others.
+        is_open = marks["_after"].is_null()
+        return any_of(_scan_filter(marks.filter(chosen), rule) for chosen in (is_open, pc.invert(is_open)))
     listed = ((key, pc.unique(marks[field]).drop_null().to_pylist()) for key, field in keys)
     among = (named(key).isin(*map(constant, values)) for key, values in listed if len(values) <= _MAX_IN_LIST)
     return all_of(among) & within(outermost("_after", pc.min), outermost("_until", pc.max))
@@ -179,40 +205,38 @@ def _join_marks(
     how: str,
     also_within: Column | None = None,
 ) -> DataFrame:
-    marks = rows.sparkSession.createDataFrame(seen, marks.schema) if is_small else materialize(marks, "marks")
+    if is_small:
+        marks, n_marks = rows.sparkSession.createDataFrame(seen, marks.schema), seen.num_rows
+    else:
+        marks, measured = materialize_and_measure(marks, "marks", n_marks=F.count("*"))
+        n_marks = measured["n_marks"]
     equal = [named(key) == F.col(field) for key, field in zip(rule.keys, _key_fields(rule))]
     within = F.lit(True)
     if rule.after:
-        within &= F.col("_after").isNull() | (named(rule.column) > F.col("_after"))
+        within &= F.col("_after").isNull() | rule.is_past(named(rule.column), F.col("_after"))
     if rule.until:
         within &= F.col("_until").isNull() | (named(rule.column) <= F.col("_until"))
     if also_within is not None:
         within |= also_within
-    if rule.until or not rule.keys:
-        rows, marks = _binned(rows, marks, seen, rule)
+    if rule.until or (rule.after and not rule.keys):
+        rows, marks = _binned(rows, marks, n_marks, rule)
         equal.append(F.col("_row_bin") == F.col("_mark_bin"))
-    return rows.join(F.broadcast(marks) if is_small else marks, all_of(equal) & within, how)
-
-
-def _binned(rows: DataFrame, marks: DataFrame, seen: pa.Table, rule: MarkRule) -> tuple[DataFrame, DataFrame]:
-    """Cut the compared column's range into bins, so that a row only meets the windows that reach its bin."""
-    fields = [field for field in ("_after", "_until") if field in seen.column_names]
-    bounds = sorted({bound for field in fields for bound in seen[field].drop_null().to_pylist()})
-    cuts = [constant(bound) for bound in bounds[:: len(bounds) // _RANGE_BINS + 1]]
-
-    def bin_of(value: Column, low: int = 0, high: int = len(cuts)) -> Column:
-        if low == high:
-            return F.lit(low)
-        middle = (low + high) // 2
-        above, below = bin_of(value, middle + 1, high), bin_of(value, low, middle)
-        return F.when(value > cuts[middle], above).otherwise(below)
-
-    def bin_or(value: Column, if_null: int) -> Column:
-        return F.when(value.isNull(), if_null).otherwise(bin_of(value))
-
-    first = bin_or(F.col("_after"), -1) if rule.after else F.lit(-1)
-    last = bin_or(F.col("_until"), len(cuts)) if rule.until else F.lit(len(cuts))
-    return (
-        rows.withColumn("_row_bin", bin_or(named(rule.column), -1)),
-        marks.withColumn("_mark_bin", F.explode(F.sequence(first, last))),
+    try:
+        selects = all_of(equal) & within & F.expr(rule.condition or "true")
+        return rows.join(F.broadcast(marks) if is_small else marks, selects, how)
+    except AnalysisException as error:
+        raise MarkError(f"The rule does not fit the rows and marks: {error.getMessage()}") from error
+
+
+def _binned(rows: DataFrame, marks: DataFrame, n_marks: int, rule: MarkRule) -> tuple[DataFrame, DataFrame]:
+    """Give rows their bin, and repeat marks for each bin that their window reaches."""
+    no_bound = F.lit(None).cast(marks.schema["_after" if rule.after else "_until"].dataType)
+    low, high = F.col("_after") if rule.after else no_bound, F.col("_until") if rule.until else no_bound
+    marks = marks.where(~(low > high).eqNullSafe(True))
+    mark_key, row_key = (
+        F.struct(F.lit(0), *(named(name).alias(field) for name, field in zip(names, _key_fields(rule))))
+        for names in (_key_fields(rule), rule.keys)
     )
+    bins = RangeBins.of(marks, mark_key, low, high, n_marks)
+    binned_rows = bins.with_bin(rows, "_row_bin", row_key, named(rule.column))
+    return binned_rows, bins.with_bins_between(marks, "_mark_bin", mark_key, low, high)
