@@ -8,7 +8,6 @@ import os
 import re
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict
 from pathlib import Path
 
 from quayside.jobs.listing import all_jobs
@@ -47,7 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("--source-env", default="prod")
     batch.add_argument("--run-id", default=str(uuid.uuid4()), help="repeat it to finish a run that was stopped")
     batch.add_argument("--at-once", type=int, default=1, help="how many loads run side by side")
-    batch.add_argument("--run-log", help="a table to append the outcomes to")
+    batch.add_argument("--run-log", help="a table to append the outcomes and their file statistics to")
     batch.set_defaults(run=_run_batch)
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(run=_list_jobs)
@@ -67,8 +66,7 @@ def _run_batch(arguments: argparse.Namespace) -> int:
     spark = build_session()
     outcomes = run_batch(spark, specs, audit, arguments.at_once)
     for outcome in outcomes:
-        details = asdict(outcome.report) if outcome.report else {"error_message": outcome.error_message}
-        print(json.dumps({"name": outcome.spec.name, "status": outcome.status, **details}, default=str))
+        print(json.dumps(outcome.summary(), default=str))
     if arguments.run_log:
         Target(spark, arguments.run_log).append(run_log_rows(spark, outcomes, audit))
     return 0 if all(outcome.report for outcome in outcomes) else 1

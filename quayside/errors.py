@@ -17,6 +17,10 @@ class MarkError(LoadError, ValueError):
     """The marks of an extract are missing, incomplete or cannot be bound."""
 
 
+class MalformedFile(LoadError, ValueError):
+    """A file cannot be split into records."""
+
+
 class ForeignTable(LoadError):
     """A load would replace or extend a table that this library did not create."""
 

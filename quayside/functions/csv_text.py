@@ -4,8 +4,12 @@ Spark's own CSV parser repairs broken quoting silently, while a load has to refu
 these patterns is possessive, so matching takes linear time and constant stack on a text of any length.
 """
 
+import csv
+import io
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,26 +19,66 @@ from quayside.functions.columns import any_of
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"?+|\r(?!\n))++'
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
-_WELL_FORMED_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_WELL_FORMED_TEXT = rf"\A{_FIELD}(?:(?:,|\r?\n){_FIELD})*+\z"
-_FIELD_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?+,'
+
+_QUOTING = {
+    "minimal": csv.QUOTE_MINIMAL,
+    "all": csv.QUOTE_ALL,
+    "non_numbers": csv.QUOTE_NONNUMERIC,
+    "none": csv.QUOTE_NONE,
+}
+# The encodings that files can be written in, and what each of them lacks.
+_LACKING = {
+    "UTF-8": None,
+    "UTF-16LE": None,
+    "UTF-16BE": None,
+    "ISO-8859-1": r"[^\x00-\xFF]",
+    "US-ASCII": r"[^\x00-\x7F]",
+}
 
 
 @dataclass(frozen=True)
 class CsvDialect:
-    """How records are written. A quote inside a field is always doubled."""
+    """How records are written.
+
+    `quoting` encloses the fields that need it, all fields, all but numbers, or none. A quote inside an enclosed
+    field is doubled. Without quoting, `escape` precedes each delimiter, quote, CR, LF and itself. A character that
+    the `encoding` lacks fails the write, unless a `replacement` is given.
+    """
 
     delimiter: str = ","
     quote: str = '"'
     line_ending: str = "\n"
-    quote_all: bool = False
+    quoting: Literal["minimal", "all", "non_numbers", "none"] = "minimal"
+    escape: str | None = None
+    encoding: str = "UTF-8"
+    replacement: str | None = None
 
     def __post_init__(self) -> None:
-        if len(self.delimiter) != 1 or len(self.quote) != 1 or self.delimiter == self.quote:
-            raise ValueError("The delimiter and the quote must be two different single characters")
+        if self.quoting not in _QUOTING or (self.quoting == "none") != (self.escape is not None):
+            raise ValueError(f"Quoting is one of {', '.join(_QUOTING)}; the last, and no other, needs an escape")
+        if any(len(sign) != 1 for sign in self.special_signs) or len(set(self.special_signs)) < len(self.special_signs):
+            raise ValueError("The delimiter, the quote and the escape must be different single characters")
         if self.line_ending not in ("\n", "\r\n"):
             raise ValueError("A record must end in LF or CRLF")
+        if self.encoding not in _LACKING:
+            raise ValueError(f"The encoding must be one of {', '.join(_LACKING)}")
+
+    @property
+    def special_signs(self) -> list[str]:
+        """What a field cannot hold as it is, the escape character first."""
+        return [sign for sign in (self.escape, self.delimiter, self.quote, "\r", "\n") if sign is not None]
+
+    def encode(self, text: str) -> bytes:
+        if self.replacement is not None and _LACKING[self.encoding]:
+            text = re.sub(_LACKING[self.encoding], lambda _: self.replacement, text)
+        return text.encode(self.encoding)
+
+    def header(self, names: Sequence[str]) -> bytes:
+        """The column names as a record, with its line ending."""
+        text = io.StringIO()
+        signs = {"delimiter": self.delimiter, "quotechar": self.quote, "escapechar": self.escape}
+        csv.writer(text, quoting=_QUOTING[self.quoting], lineterminator=self.line_ending, **signs).writerow(names)
+        return self.encode(text.getvalue())
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -44,7 +88,8 @@ def without_byte_order_mark(text: Column) -> Column:
 
 def is_well_formed(text: Column) -> Column:
     """Whether no record of a CSV text has broken quoting."""
-    return text.rlike(_WELL_FORMED_TEXT)
+    field = _field_pattern(",", '"')
+    return text.rlike(rf"\A{field}(?:(?:,|\r?\n){field})*+\z")
 
 
 def split_records(text: Column) -> Column:
@@ -54,10 +99,18 @@ def split_records(text: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """The unquoted, untrimmed fields of one comma-separated record; null if its quoting is broken."""
-    is_plain = ~record.contains('"') & ~record.contains("\r")
-    contents = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_CONTENT), 1)
-    unquoted = F.transform(contents, lambda content: F.replace(content, F.lit('""'), F.lit('"')))
-    return F.when(is_plain, F.split(record, ",")).when(record.rlike(_WELL_FORMED_RECORD), unquoted)
+    return split_fields_by(record, CsvDialect())
+
+
+def split_fields_by(record: Column, dialect: CsvDialect) -> Column:
+    """`split_fields` with a dialect's delimiter and quote."""
+    comma, quote = literal_pattern(dialect.delimiter), literal_pattern(dialect.quote)
+    field = _field_pattern(comma, quote)
+    content = rf"{quote}?+((?<={quote})(?:[^{quote}]++|{quote}{quote})*+|[^{quote}{comma}]*+){quote}?+{comma}"
+    contents = F.regexp_extract_all(F.concat(record, F.lit(dialect.delimiter)), F.lit(content), 1)
+    unquoted = F.transform(contents, lambda text: F.replace(text, F.lit(dialect.quote * 2), F.lit(dialect.quote)))
+    is_plain = ~record.contains(dialect.quote) & ~record.contains("\r")
+    return F.when(is_plain, F.split(record, comma)).when(record.rlike(rf"\A{field}(?:{comma}{field})*+\z"), unquoted)
 
 
 def field_named(fields: Column | str, names: Column | str, name: str) -> Column:
@@ -66,19 +119,43 @@ def field_named(fields: Column | str, names: Column | str, name: str) -> Column:
     return F.get(fields, position - 1)
 
 
-def join_fields(fields: Sequence[Column], dialect: CsvDialect) -> Column:
-    """One record, without its line ending. Null and empty text are both written as nothing."""
+def join_fields(fields: Sequence[Column], dialect: CsvDialect, are_numbers: Sequence[bool]) -> Column:
+    """One record from text fields, without its line ending. Null is written as empty text."""
     quote, doubled = F.lit(dialect.quote), F.lit(dialect.quote * 2)
 
-    def written(field: Column) -> Column:
+    def written(field: Column, is_number: bool) -> Column:
         text = F.coalesce(field, F.lit(""))
+        if dialect.quoting == "none":
+            for sign in dialect.special_signs:
+                text = F.replace(text, F.lit(sign), F.lit(dialect.escape + sign))
+            return text
         enclosed = F.concat(quote, F.replace(text, quote, doubled), quote)
-        if dialect.quote_all:
+        if dialect.quoting == "all" or (dialect.quoting == "non_numbers" and not is_number):
             return enclosed
-        needs_quotes = any_of(text.contains(sign) for sign in (dialect.delimiter, dialect.quote, "\r", "\n"))
-        if len(fields) == 1:
-            # A lone empty field would make a blank line, which readers skip.
+        needs_quotes = any_of(text.contains(sign) for sign in dialect.special_signs)
+        # A missing number is no number, and a lone empty field would make a blank line, which readers skip.
+        if dialect.quoting == "non_numbers" or len(fields) == 1:
             needs_quotes |= text == ""
         return F.when(needs_quotes, enclosed).otherwise(text)
 
-    return F.concat_ws(dialect.delimiter, *map(written, fields))
+    return F.concat_ws(dialect.delimiter, *map(written, fields, are_numbers))
+
+
+def encoded(text: Column, dialect: CsvDialect) -> Column:
+    """The bytes of `text` in the dialect's encoding."""
+    lacking = _LACKING[dialect.encoding]
+    if lacking and dialect.replacement is not None:
+        text = F.regexp_replace(text, lacking, re.sub(r"[\\$]", r"\\\g<0>", dialect.replacement))
+    elif lacking:
+        complaint = F.raise_error(f"A value has a character that {dialect.encoding} lacks")
+        text = F.when(text.rlike(lacking), complaint).otherwise(text)
+    return text.cast("binary") if dialect.encoding == "UTF-8" else F.encode(text, dialect.encoding)
+
+
+def literal_pattern(sign: str) -> str:
+    """A regular expression for exactly this character, also inside a character class."""
+    return sign if sign.isalnum() else f"\\{sign}"
+
+
+def _field_pattern(comma: str, quote: str) -> str:
+    return rf"(?:{quote}(?:[^{quote}]++|{quote}{quote})*+{quote}|[^{quote}{comma}\r\n]*+)"

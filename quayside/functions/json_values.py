@@ -3,34 +3,70 @@
 Call `quayside.session.keep_json_exact` on the session that parses or stores the values.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from quayside.functions.columns import quoted
+from quayside.functions.columns import let, quoted
 
-_END_MARKER = "end_6f1d0c52b7e94a38"
+# A word that no input can know, and so none can hold.
+_MARKER = f"m{uuid.uuid4().hex}"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
     "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
 }
-_JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?\d[-+.\deE]*+|[^"\d-]++'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_JSON_TOKEN = rf'{_STRING}|-?\d[-+.\deE]*+|[^"\d-]++'
+# A VARIANT keeps a number with an exponent or with over 38 digits as a double.
+_INEXACT_NUMBER = r"(?=-?[\d.]*+[eE]|-?[\d.]{39})-?\d[-+.\deE]*+"
+_UP_TO_INEXACT_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++|(?!{_INEXACT_NUMBER})-?\d[\d.]*+)*+)({_INEXACT_NUMBER})'
 
 
-def parse_members(text: Column, *keys: str) -> Column:
-    """`members` of the JSON object in a text; null unless the whole text is exactly one object."""
-    return _parse_object(text, _struct_of(keys))
+def parse_members(text: Column, *keys: str, **typed_keys: str) -> Column:
+    """`members` of the JSON object in a text; null unless the whole text is exactly one object.
+
+    `typed_keys` are read as the given Spark types instead, which frees them from a VARIANT's size limit.
+    """
+    return _parse_object(text, {**dict.fromkeys(keys, "variant"), **typed_keys})
 
 
 def parse_elements(text: Column, key: str) -> Column:
-    """The elements of the array under `key` in a text that is exactly one JSON object; else null."""
+    """The elements of the array under `key` in a text that is exactly one JSON object; else null.
+
+    The array may have any size. An element too large for a VARIANT fails the job.
+    """
     # Each element becomes a variant of its own. That fails if the key is repeated and was first no array.
-    directly = _parse_object(text, f"struct<{quoted(key)}: array<variant>>").getField(key)
-    return F.coalesce(directly, elements(parse_members(text, key).getField(key)))
+    directly = _parse_object(text, {key: "array<variant>"})[key]
+    is_array = _parse_object(text, {key: "array<string>"})[key].isNotNull()
+    too_large = F.when(is_array, F.raise_error(f"An element of {key!r} is too large for a VARIANT"))
+    return F.coalesce(directly, too_large, elements(parse_members(text, key)[key]))
+
+
+def has_inexact_number(text: Column) -> Column:
+    """Whether a valid JSON text has a number that a VARIANT would round."""
+    return text.rlike(_UP_TO_INEXACT_NUMBER.replace(r"\G", r"\A"))
+
+
+def shield_numbers(text: Column) -> Column:
+    """A valid JSON text with those numbers turned into marked strings, which `exact_text` turns back."""
+    return F.regexp_replace(text, _UP_TO_INEXACT_NUMBER, f'$1"{_MARKER}$2"')
+
+
+def exact_text(value: Column) -> Column:
+    """The JSON text of a value that was parsed from `shield_numbers`, with its numbers as they were written."""
+    return F.regexp_replace(F.to_json(value), f'"{_MARKER}([^"]++)"', "$1")
+
+
+def without_members(text: Column, keys: Sequence[str]) -> Column:
+    """The JSON object in a text less some top-level keys, with all other values exact; null if it is no object."""
+    kept = F.map_filter(all_members(F.parse_json(shield_numbers(text))), lambda key, _: ~key.isin(list(keys)))
+    return F.when(parse_members(text).isNotNull(), exact_text(F.to_variant_object(kept)))
 
 
 def members(value: Column, *keys: str) -> Column:
@@ -89,20 +125,22 @@ def same_json(left: Column, right: Column) -> Column:
     return F.when(left.eqNullSafe(right), True).otherwise(_tokens(left).eqNullSafe(_tokens(right)))
 
 
-def _parse_object(text: Column, struct: str) -> Column:
+def _parse_object(text: Column, types: Mapping[str, str]) -> Column:
     """Spark's parser ignores whatever follows the first value in a text.
 
-    Parsing the text inside a document that must go on with a marker makes that an error.
+    Parsing the text as the first of two elements, the second being a marker, makes that an error. A text cannot
+    close the array and open another, since it does not know the array's name.
     """
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit(f'],"{_END_MARKER}":true}}'))
-    parsed = F.from_json(wrapped, f"values array<{struct}>, {_END_MARKER} boolean, damage string", _STRICT_JSON)
+    fields = ", ".join(f"{quoted(key)}: {data_type}" for key, data_type in {**types, _MARKER: "boolean"}.items())
+    wrapped = F.concat(F.lit(f'{{"{_MARKER}":['), text, F.lit(f',{{"{_MARKER}":true}}]}}'))
+    parsed = F.from_json(wrapped, f"{_MARKER} array<struct<{fields}>>, damage string", _STRICT_JSON)
 
     def only_value(document: Column) -> Column:
-        is_whole = document[_END_MARKER] & document["damage"].isNull() & (F.array_size(document["values"]) == 1)
-        return F.when(is_whole, F.get(document["values"], 0))
+        values = document[_MARKER]
+        is_whole = document["damage"].isNull() & (F.array_size(values) == 2) & F.get(values, 1)[_MARKER]
+        return F.when(is_whole, F.get(values, 0))
 
-    # As the argument of a lambda, the text is parsed once however often the result is looked at.
-    return F.get(F.transform(F.array(parsed), only_value), 0)
+    return let(parsed, only_value)
 
 
 def _struct_of(keys: Sequence[str]) -> str:

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions import json_values as J
-from quayside.jobs.warehouse import read_spread
-from quayside.sources.view_envelopes import open_envelopes
+from quayside.jobs.warehouse import read_source
+from quayside.sources.view_envelopes import open_envelopes, record_text
 
 VIEW = ["site_id", "view_name"]
 FETCH_ORDER = ["fetched_at", "response_id"]
@@ -13,7 +13,7 @@ FETCH_ORDER = ["fetched_at", "response_id"]
 
 def envelopes(spark: SparkSession, data_dir: str, view_name: str | None = None) -> DataFrame:
     """The opened envelopes of all responses, or of those for one view."""
-    responses = read_spread(spark, data_dir, "view_responses")
+    responses = read_source(spark, data_dir, "view_responses")
     return open_envelopes(responses if view_name is None else responses.where(F.col("view_name") == view_name))
 
 
@@ -28,4 +28,4 @@ def building() -> Column:
 
 
 def raw_text() -> Column:
-    return F.to_json("raw").alias("raw")
+    return record_text().alias("raw")

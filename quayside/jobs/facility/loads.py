@@ -8,12 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions import json_values as J
 from quayside.jobs.facility.inputs import FETCH_ORDER, VIEW, building, envelopes, raw_text, record_id
-from quayside.jobs.warehouse import prod_run, read_source, read_spread, target_in
+from quayside.jobs.warehouse import prod_run, read_source, target_in
 from quayside.operators.audit import JOB_NAME, LOAD_TIME, stamp
 from quayside.operators.joins import latest_per_key
 from quayside.plans.load import run_load
 from quayside.sinks.csv_files import CsvSink
-from quayside.sinks.merged_table import MergedTable
+from quayside.sinks.merged_table import MergedTable, MergeRule
 from quayside.sinks.tables import TableSink
 from quayside.sources.csv_folders import read_csv
 from quayside.sources.view_envelopes import explode_records, failed_responses, good_responses, open_envelopes
@@ -22,11 +22,16 @@ from quayside.storage import materialize, scratch_folder
 from quayside.streaming.batches import Progress, append_once, start_runs
 from quayside.streaming.replay import replay
 
+# Per record its last sighting, with the time of its first and how many there were.
+LAST_VERSIONS = MergeRule(
+    [*VIEW, "record_id"], latest_by=["last_seen", "response_id"], reduce={"first_seen": "min", "n_responses": "sum"}
+)
+
 
 def scan_json_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch every view and judge each envelope: unreadable, refused, miscounted or ok."""
     views = read_source(spark, data_dir, "view_responses").select("view_name").distinct()
-    fetched = fetch_views(RecordedViewService(read_spread(spark, data_dir, "view_responses")), views)
+    fetched = fetch_views(RecordedViewService(read_source(spark, data_dir, "view_responses")), views)
     return fetched.select("response_id", "view_name", "outcome", "message", "n_records", "n_announced")
 
 
@@ -58,7 +63,7 @@ def facility_view_snapshot(spark: SparkSession, data_dir: str, database: str | N
     """Publish the records of each site's newest good fetch of each view, even if it has none."""
     good = good_responses(envelopes(spark, data_dir)).select(*VIEW, *FETCH_ORDER)
     newest = materialize(latest_per_key(good, VIEW, FETCH_ORDER).select("response_id"), "newest-responses")
-    responses = read_spread(spark, data_dir, "view_responses").join(newest, "response_id")
+    responses = read_source(spark, data_dir, "view_responses").join(newest, "response_id")
     target = target_in(spark, database, "facility_current")
     run_load(explode_records(open_envelopes(responses)), TableSink(target, "snapshot"))
     return target.latest().select(*VIEW, "response_id", "record_no", raw_text(), record_id(), building())
@@ -66,7 +71,7 @@ def facility_view_snapshot(spark: SparkSession, data_dir: str, database: str | N
 
 def facility_view_to_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Deliver the work orders as CSV with one JSON record per row, and read each order's text back from it."""
-    records = explode_records(envelopes(spark, data_dir, "work_orders")).select("response_id", "raw")
+    records = explode_records(envelopes(spark, data_dir, "work_orders")).select("response_id", raw_text())
     report = run_load(records, CsvSink(folder or scratch_folder(spark, "work-orders-csv")))
     texts = read_csv(spark, report.result, report.columns)
     return texts.withColumn("order", J.members(F.parse_json("raw"), "Id", "Text")).select(
@@ -79,8 +84,8 @@ def facility_view_to_csv(spark: SparkSession, data_dir: str, folder: str | None
 
 def stream_facility_records(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Keep the last known version of every record while the stored responses are replayed as a stream."""
-    table = MergedTable(target_in(spark, database, "facility_records"), last_versions)
-    replay(partial(start_last_versions, table=table), read_spread(spark, data_dir, "view_responses"))
+    table = MergedTable(target_in(spark, database, "facility_records"), LAST_VERSIONS)
+    replay(partial(start_last_versions, table=table), read_source(spark, data_dir, "view_responses"))
     return table.read().select(
         *VIEW, "record_id", "response_id", raw_text(), building(), "first_seen", "last_seen", "n_responses"
     )
@@ -103,14 +108,3 @@ def sightings_in(opened: DataFrame) -> DataFrame:
     seen_once = {"first_seen": F.col("fetched_at"), "last_seen": F.col("fetched_at"), "n_responses": F.lit(1)}
     last_in_response = latest_per_key(records, ["response_id", "record_id"], ["record_no"])
     return last_in_response.withColumns(seen_once).drop("fetched_at")
-
-
-def last_versions(sightings: DataFrame) -> DataFrame:
-    """Per record its last sighting, with the time of its first and how many there were."""
-    return latest_per_key(
-        sightings,
-        [*VIEW, "record_id"],
-        ["last_seen", "response_id"],
-        first_seen=F.min("first_seen"),
-        n_responses=F.sum("n_responses"),
-    )

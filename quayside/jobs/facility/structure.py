@@ -1,7 +1,5 @@
 """Finding the structure of the raw facility records, and their changes."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType
@@ -10,18 +8,19 @@ from quayside.functions import json_values as J
 from quayside.functions.columns import or_zero
 from quayside.functions.text import parse_form, parse_strictly
 from quayside.jobs.facility.inputs import FETCH_ORDER, VIEW, envelopes, record_id
-from quayside.jobs.warehouse import JULY, before, read_source, target_in
+from quayside.jobs.warehouse import JULY, before, target_in
 from quayside.operators.records import profile_fields, record_changes
-from quayside.operators.small_tables import first_rows, from_records
+from quayside.operators.small_tables import concatenate, from_records, map_pages
 from quayside.plans.concurrency import map_concurrently
 from quayside.plans.load import run_load
-from quayside.plans.typed_records import append_typed, table_name, typed_columns
+from quayside.plans.typed_records import append_typed, observed_types, table_name, typed_columns
 from quayside.sinks.catalog import scratch_database
 from quayside.sinks.tables import TableSink
 from quayside.sinks.target import Target
 from quayside.sources.view_envelopes import explode_records, good_responses
 from quayside.storage import materialize
 
+VIEWS_PER_PAGE = 100
 MONEY = DecimalType(18, 2)
 LEASE_KEYS = ("Id", "CostCentre", "Landlord", "AnnualRent", "ValidFrom", "Active", "Charges")
 INFERRED_COLUMNS = """
@@ -78,30 +77,36 @@ def facility_auto_tables(spark: SparkSession, data_dir: str, database: str | Non
     The second load widens a table where it brings new keys or types. Returns one row per inferred column of
     the stored tables: its key, its type and how many rows have a value in it.
     """
-    views, are_few = first_rows(read_source(spark, data_dir, "view_responses").select("view_name").distinct())
-    if not are_few:
-        raise ValueError("There are too many views to give each a table")
     database = database or scratch_database(spark)
-    all_records = materialize(explode_records(envelopes(spark, data_dir)), "records")
+    view, is_early = F.col("_view"), F.col("_is_early")
+    # Folder names cannot hold every view name, so the records are laid out by a hash of it.
+    placed = {"_view": F.xxhash64("view_name"), "_is_early": before("fetched_at", JULY)}
+    records = materialize(explode_records(envelopes(spark, data_dir)).withColumns(placed), "records", *placed)
+    types = materialize(observed_types(records, "view_name", *placed), "observed-types")
+
+    def load_view(found: dict) -> DataFrame:
+        target = target_in(spark, database, table_name("view_", found["view_name"]))
+        for fetches in (is_early, ~is_early):
+            chosen = (view == found["_view"]) & fetches
+            append_typed(records.where(chosen).drop(*placed), target, types.where(chosen))
+        return _describe(target, found["view_name"])
 
-    def load_view(view_name: str) -> DataFrame:
-        target = target_in(spark, database, table_name("view_", view_name))
-        records, is_early = all_records.where(F.col("view_name") == view_name), before("fetched_at", JULY)
-        append_typed(records.where(is_early), target)
-        return _describe(target, view_name) if append_typed(records.where(~is_early), target) else no_columns
+    def load_views(views: list[dict]) -> DataFrame:
+        return concatenate([from_records(spark, [], INFERRED_COLUMNS), *map_concurrently(spark, load_view, views)])
 
-    no_columns = from_records(spark, [], INFERRED_COLUMNS)
-    return reduce(DataFrame.union, map_concurrently(spark, load_view, views["view_name"].to_pylist()), no_columns)
+    return map_pages(records.select("view_name", view).distinct(), load_views, VIEWS_PER_PAGE)
 
 
 def _describe(target: Target, view_name: str) -> DataFrame:
     table, name = target.history(), target.name.rpartition(".")[2]
-    columns = (
+    columns = [
         F.struct(
             *map(F.lit, (view_name, name, column_no, column.name, column.key, column.data_type.simpleString())),
             F.count(column.name).alias("n_values"),
             F.count("*").alias("n_rows"),
         )
         for column_no, column in enumerate(typed_columns(table), start=1)
-    )
+    ]
+    if not columns:
+        return from_records(target.spark, [], INFERRED_COLUMNS)
     return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))

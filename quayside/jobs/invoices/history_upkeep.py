@@ -1,4 +1,4 @@
-"""Rewriting the invoice history: shrinking it, undoing runs, and adding columns."""
+"""Rewriting the invoice history: shrinking it, undoing runs, erasing values and adding columns."""
 
 from datetime import timedelta
 
@@ -10,10 +10,10 @@ from quayside.functions import json_values as J
 from quayside.functions.columns import or_zero
 from quayside.functions.text import parse_strictly
 from quayside.jobs.invoices.inputs import history_target
-from quayside.jobs.warehouse import read_spread, target_in
+from quayside.jobs.warehouse import read_source, target_in
 from quayside.operators.audit import AUDIT_COLUMNS, LOAD_TIME, RAW, RUN_ID, SOURCE_ENV, raw_members
 from quayside.operators.joins import latest_per_key
-from quayside.plans.maintenance import compact_history, roll_back_runs
+from quayside.plans.maintenance import compact_history, erase_values, roll_back_runs
 
 
 def history_compaction(
@@ -40,9 +40,23 @@ def history_rollback(spark: SparkSession, data_dir: str, database: str | None =
     )
 
 
+def history_erasure(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Erase number, supplier and cost centre of the invoices that the source has deleted. Rows and amounts stay."""
+    target = history_target(spark, data_dir, database)
+    present = read_source(spark, data_dir, "invoices").select("invoice_id")
+    deleted = target.history().select("invoice_id").join(present, "invoice_id", "left_anti")
+    erase_values(target, deleted, ["invoice_no", "supplier_id"], ["invoice_no", "supplier_id", "cost_centre"])
+    history = target.history().join(present.withColumn("is_present", F.lit(True)), "invoice_id", "left")
+    return history.select(
+        "invoice_id", LOAD_TIME, RUN_ID, "invoice_no", "supplier_id", "amount", RAW,
+        F.isnull("is_present").alias("is_erased"),
+        J.as_string(raw_members(history, "cost_centre")["cost_centre"]).alias("raw_cost_centre"),
+    )
+
+
 def history_raw_replay(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Rebuild the history with columns that only its raw copies have, without going back to the source."""
-    history = read_spread(spark, data_dir, "invoice_history")
+    history = read_source(spark, data_dir, "invoice_history")
     copy = raw_members(history, "cost_centre", "is_credit_note", "terms_days", "amount")
     replayed = {
         "raw_state": F.when(F.isnull(RAW), "missing").when(F.isnull("copy"), "invalid").otherwise("ok"),

@@ -92,8 +92,5 @@ def invoices_to_csv(
     )
     report = run_load(invoices, CsvSink(folder or scratch_folder(spark, "invoices-csv"), dialect))
     invoice_id = F.regexp_extract("record", r"-?\d+", 0).cast("bigint")
-    return (
-        read_csv_records(spark, report.result, dialect)
-        .where(F.col("record_no") > 0)
-        .select(invoice_id.alias("invoice_id"), F.col("record").alias("csv_record"))
-    )
+    records = read_csv_records(spark, report.result, dialect)
+    return records.select(invoice_id.alias("invoice_id"), F.col("record").alias("csv_record"))

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from quayside.errors import SchemaMismatch
 from quayside.functions.columns import total
-from quayside.jobs.warehouse import JULY, LOAD_DAY, before, prod_run, read_source, target_in
+from quayside.jobs.warehouse import APRIL, JULY, LOAD_DAY, OCTOBER, before, prod_run, read_source, target_in
 from quayside.operators.audit import RUN_ID
 from quayside.operators.conform import fit_to_schema
 from quayside.operators.mappers import oracle_mapper
-from quayside.plans.incremental import load_incrementally
+from quayside.plans.incremental import load_incrementally, load_with_details
 from quayside.plans.load import run_load
 from quayside.sinks.csv_files import CsvSink
 from quayside.sinks.tables import TableSink
@@ -39,6 +39,26 @@ def incremental_load(spark: SparkSession, data_dir: str, database: str | None =
     )
 
 
+def journals_then_lines_load(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """In each of three runs, append the newly posted journals and then the lines of just those."""
+    journals = read_source(spark, data_dir, "ledger_journals").select("journal_id", "posted_at").dropna()
+    lines = read_source(spark, data_dir, "ledger_lines")
+    journal_target, line_target = (target_in(spark, database, name) for name in ("posted_journals", "posted_lines"))
+    line_columns = ("journal_id", "line_id", "revision", "debit", "credit")
+    for run_id, moment in (("r1", APRIL), ("r2", OCTOBER), ("r3", None)):
+        load_with_details(
+            journals.where(before("posted_at", moment)),
+            journal_target,
+            "posted_at",
+            lines.where(before("committed_at", moment)).select(*line_columns),
+            line_target,
+            ["journal_id"],
+            prod_run("posted_journals", run_id, moment or LOAD_DAY),
+        )
+    headers = journal_target.history().select(*journals.columns, RUN_ID)
+    return headers.join(line_target.history().select(*line_columns), "journal_id", "left")
+
+
 def append_history(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """The history after four loads: reordered columns are matched by name, another set of them is refused."""
     journals = read_source(spark, data_dir, "ledger_journals")

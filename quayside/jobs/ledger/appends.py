@@ -1,23 +1,15 @@
 """Ledger loads that append to a history, each with its own way of choosing the new rows."""
 
-from datetime import timedelta
+import logging
+from datetime import datetime, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.errors import SchemaMismatch
 from quayside.jobs.ledger.inputs import BACKFILL_WINDOW, mark_set, shapeless_amounts
-from quayside.jobs.warehouse import (
-    APRIL,
-    JULY,
-    LOAD_DAY,
-    OCTOBER,
-    before,
-    prod_run,
-    read_source,
-    read_spread,
-    target_in,
-)
+from quayside.jobs.warehouse import APRIL, JULY, LOAD_DAY, OCTOBER, before, prod_run, read_source, target_in
 from quayside.operators.audit import AUDIT_COLUMNS, RAW, RUN_ID
 from quayside.operators.marks import extract_per_mark
 from quayside.plans.incremental import catch_up, load_incrementally, load_with_lookback
@@ -25,6 +17,8 @@ from quayside.plans.load import run_load
 from quayside.sinks.tables import TableSink
 from quayside.storage import materialize
 
+logger = logging.getLogger(__name__)
+
 # Each run, and the moment up to which it sees committed rows.
 THREE_RUNS = (("r1", APRIL), ("r2", OCTOBER), ("r3", None))
 
@@ -34,7 +28,7 @@ def ledger_incremental_load(spark: SparkSession, data_dir: str, database: str |
 
     The mark is strict, so rows that commit late, tie with it or have no stamp are missed.
     """
-    lines, target = read_spread(spark, data_dir, "ledger_lines"), target_in(spark, database, "ledger_history")
+    lines, target = read_source(spark, data_dir, "ledger_lines"), target_in(spark, database, "ledger_history")
     runs = (
         ("r1", APRIL, APRIL),
         ("r2", OCTOBER, OCTOBER),
@@ -98,6 +92,27 @@ def ledger_catch_up_load(
     return target.history().drop(*AUDIT_COLUMNS)
 
 
+def history_schema_evolution(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """The history after the source has widened, added and dropped columns. A change to text is refused."""
+    lines, target = read_source(spark, data_dir, "ledger_lines"), target_in(spark, database, "ledger_evolving")
+    until_may, until_september = (before("committed_at", datetime(2024, month, 1)) for month in (5, 9))
+    debit, revision = F.col("debit"), F.col("revision")
+    extracts = {
+        "r1": lines.where(until_may).select("line_id", revision, "cost_centre", debit.cast("decimal(26,5)")),
+        "r2": lines.where(~until_may & until_september).select(
+            "line_id", revision.cast("bigint"), "cost_centre", debit, "currency"
+        ),
+        "r3": lines.where(~until_september).select("line_id", revision, debit, "currency"),
+        "r4": lines.select("line_id", revision, debit.cast("string"), "currency", "description"),
+    }
+    for run_id, extract in extracts.items():
+        try:
+            run_load(extract, TableSink(target, evolve=True), audit=prod_run("ledger_evolving", run_id))
+        except SchemaMismatch as refusal:
+            logger.info("Run %s was refused: %s", run_id, refusal)
+    return target.history().select("line_id", revision, "cost_centre", debit, "currency", RUN_ID)
+
+
 def publish_latest_load(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """What a consumer of the latest-load table finds after each of three runs; the last has nothing new."""
     lines = read_source(spark, data_dir, "ledger_lines").select("line_id", "revision", "committed_at")

@@ -1,15 +1,17 @@
 """Finding what loads of the ledger lose, repeat or distort."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import interval, or_zero, total
-from quayside.jobs.ledger.inputs import BACKFILL_WINDOW, PERIOD, current_lines, mark_set
-from quayside.jobs.warehouse import OCTOBER, before, read_source
+from quayside.jobs.ledger.inputs import BACKFILL_WINDOW, PERIOD, current_lines, mark_set, shapeless_amounts
+from quayside.jobs.warehouse import read_source, target_in
+from quayside.operators.audit import RUN_ID
 from quayside.operators.changes import differing_slices
+from quayside.operators.conform import conform
 from quayside.operators.mappers import DEFAULT_SCALE
 from quayside.operators.marks import MarkRule, count_covering_marks, extract_per_mark
 
@@ -39,11 +41,14 @@ def ledger_missed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookback_tradeoff(spark: SparkSession, data_dir: str, days: Sequence[int] = (0, 1, 3, 7, 30, 90)) -> DataFrame:
-    """Per ledger, how many of the rows that a strict mark misses each length of look-back would catch."""
-    late = ledger_missed_rows(spark, data_dir).where(F.col("updated_at").isNotNull())
+    """Per ledger, how many of the rows that a strict mark misses each length of look-back would catch.
+
+    A look-back load always reads the rows without a stamp, so every length catches those.
+    """
+    late, stamp = ledger_missed_rows(spark, data_dir), F.col("updated_at")
 
     def outcome(n_days: int) -> Column:
-        is_caught = F.col("updated_at") >= F.col("mark_ts") - interval(timedelta(days=n_days))
+        is_caught = stamp.isNull() | (stamp >= F.col("mark_ts") - interval(timedelta(days=n_days)))
         return F.struct(
             F.lit(n_days).alias("lookback_days"),
             F.count("*").alias("n_late"),
@@ -55,11 +60,19 @@ def lookback_tradeoff(spark: SparkSession, data_dir: str, days: Sequence[int] =
     return late.groupBy("ledger_code").agg(outcomes).select("ledger_code", F.inline("outcomes"))
 
 
-def ledger_stale_periods(spark: SparkSession, data_dir: str, loaded_at: datetime = OCTOBER) -> DataFrame:
-    """The periods that have changed since a load, found by checksum: the marks for reloading only those."""
-    lines = read_source(spark, data_dir, "ledger_lines")
-    loaded = current_lines(lines.where(before("committed_at", loaded_at)), *PERIOD)
-    return differing_slices(loaded, current_lines(lines, *PERIOD), PERIOD)
+def ledger_stale_periods(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """The periods in which the stored replica differs from the source: the marks for reloading only those.
+
+    Checksums cover every loaded column, with the source's amounts rounded as a load rounds them. A database that
+    lacks the replica gets the rows that earlier loads left.
+    """
+    target = target_in(spark, database, "ledger_replica", postfix="")
+    target.recover()
+    if target.latest() is None:
+        target.replace(read_source(spark, data_dir, "ledger_replica"))
+    loaded = target.latest().drop(RUN_ID)
+    source = conform(read_source(spark, data_dir, "ledger_lines").select(*loaded.columns), shapeless_amounts)
+    return differing_slices(loaded, source, PERIOD)
 
 
 def mark_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

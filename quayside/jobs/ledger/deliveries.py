@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.jobs.warehouse import prod_run, read_spread
+from quayside.jobs.warehouse import prod_run, read_source
 from quayside.operators.audit import RAW, stamp
 from quayside.operators.conform import fit_to_schema
 from quayside.plans.load import run_load
 from quayside.sinks.csv_files import CsvSink
-from quayside.sources.csv_folders import read_csv, with_file_numbers
+from quayside.sources.csv_folders import read_csv
 from quayside.storage import scratch_folder
 
 
 def ledger_to_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Deliver every column with the audit columns and a raw copy, which keeps null and empty text apart."""
-    lines, audit = read_spread(spark, data_dir, "ledger_lines"), prod_run("ledger_csv")
+    lines, audit = read_source(spark, data_dir, "ledger_lines"), prod_run("ledger_csv")
     report = run_load(lines, CsvSink(folder or scratch_folder(spark, "ledger-csv")), audit=audit, raw=True)
     texts = read_csv(spark, report.result, report.columns)
     returned = lines.select(
@@ -28,9 +28,11 @@ def write_bounded_files(
     spark: SparkSession, data_dir: str, folder: str | None = None, max_file_bytes: int = 1024**2
 ) -> DataFrame:
     """Split the ledger into CSV files of bounded size, and tell for each row its file's number and size."""
-    lines = read_spread(spark, data_dir, "ledger_lines")
+    lines = read_source(spark, data_dir, "ledger_lines")
     report = run_load(lines, CsvSink(folder or scratch_folder(spark, "ledger-parts"), max_file_bytes=max_file_bytes))
-    texts = with_file_numbers(read_csv(spark, report.result, report.columns))
+    file_no = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1)
+    in_file = {"file_no": file_no, "file_bytes": F.col("_metadata.file_size")}
+    texts = read_csv(spark, report.result, report.columns).withColumns(in_file)
     return fit_to_schema(
         texts, "line_id bigint, revision int, debit decimal(28,8), description string, file_no int, file_bytes bigint"
     )

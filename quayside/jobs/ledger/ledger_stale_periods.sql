@@ -1,16 +1,13 @@
--- The periods whose current lines are not exactly those that were current in October, compared row by row.
-WITH current_lines AS (
-    SELECT * FROM ledger_lines QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY revision DESC) = 1
-),
-october_lines AS (
-    SELECT * FROM ledger_lines
-    WHERE committed_at < TIMESTAMP '2024-10-01'
-    QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY revision DESC) = 1
-),
-sides AS (
-    SELECT line_id, revision, ledger_code, period_name,
+-- The periods whose loaded rows are not exactly the source's, compared row by row.
+WITH sides AS (
+    SELECT line_id, revision, ledger_code, period_name, account_id, cost_centre, debit, credit, currency, updated_at,
            count(*) FILTER (side = 'target') AS in_target, count(*) FILTER (side = 'source') AS in_source
-    FROM (SELECT *, 'target' AS side FROM october_lines UNION ALL SELECT *, 'source' FROM current_lines)
+    FROM (
+        SELECT *, 'target' AS side FROM ledger_replica
+        UNION ALL BY NAME
+        SELECT * REPLACE (round(debit, 5) AS debit, round(credit, 5) AS credit), 'source' AS side
+        FROM ledger_lines
+    )
     GROUP BY ALL
 )
 SELECT ledger_code, period_name, CAST(sum(in_target) AS BIGINT) AS target_rows,

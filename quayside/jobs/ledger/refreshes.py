@@ -1,6 +1,5 @@
 """Ledger loads that replace a table, or some slices of it."""
 
-from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,7 +11,6 @@ from quayside.operators.audit import RUN_ID, stamp
 from quayside.operators.conform import conform
 from quayside.operators.mappers import SourceType, declared, oracle_mapper
 from quayside.operators.marks import MarkRule, extract_per_mark
-from quayside.operators.small_tables import from_records
 from quayside.plans.load import run_load
 from quayside.sinks.sliced_table import SlicedTable
 from quayside.sinks.tables import TableSink
@@ -30,9 +28,6 @@ SOURCE_COLUMNS = {
     "updated_at": ("ENDRET", SourceType("DATE")),
     "committed_at": ("OVERFØRT", SourceType("TIMESTAMP")),
 }
-FILE_STATS_COLUMNS = """
-    load_name string, file_no int, n_rows bigint, size_bytes bigint, started_at timestamp_ntz,
-    stopped_at timestamp_ntz, load_rows bigint"""
 
 
 def ledger_full_refresh(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
@@ -114,10 +109,12 @@ def ledger_period_replace(spark: SparkSession, data_dir: str, database: str | No
 def load_file_stats(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """The file statistics in the run reports of a full and of an empty load, beside the rows each extracted."""
     lines, sink = read_source(spark, data_dir, "ledger_lines"), TableSink(target_in(spark, database, "ledger_copy"))
-    files = []
-    for load_name, extract in (("full", lines), ("empty", lines.where(F.lit(False)))):
+
+    def files_of(load_name: str, extract: DataFrame) -> DataFrame:
         extracted = Observation()
-        report = run_load(extract.observe(extracted, F.count("*").alias("load_rows")), sink)
-        about_load = extracted.get
-        files += [{"load_name": load_name, **asdict(file), **about_load} for file in report.result]
-    return from_records(spark, files, FILE_STATS_COLUMNS)
+        report = run_load(extract.observe(extracted, F.count("*").alias("n")), sink)
+        figures = ("file_no", "n_rows", "size_bytes", "started_at", "stopped_at")
+        load_rows = F.lit(extracted.get["n"]).cast("bigint").alias("load_rows")
+        return report.files.select(F.lit(load_name).alias("load_name"), *figures, load_rows)
+
+    return files_of("full", lines).union(files_of("empty", lines.where(F.lit(False))))

@@ -6,15 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.functions.columns import total
+from quayside.functions.columns import or_zero
 from quayside.jobs.ledger.inputs import account_codes, shapeless_amounts
 from quayside.jobs.warehouse import prod_run, read_source, target_in
-from quayside.operators.joins import latest_per_key
-from quayside.sinks.merged_table import MergedTable
-from quayside.streaming.batches import Progress, first_deliveries, start_runs, stream_append, stream_merge
+from quayside.sinks.merged_table import MergedTable, MergeRule
+from quayside.streaming.batches import Progress, start_runs, stream_append, stream_merge
+from quayside.streaming.memory import Memory, stretch_buckets
 from quayside.streaming.parent_join import stream_join_to_parents
 from quayside.streaming.replay import replay
 
+DAILY_TOTALS = MergeRule(
+    ["ledger_code", "commit_date"],
+    reduce={"n_rows": "sum", "debit": "sum", "credit": "sum", "n_late": "sum", "mark_ts": "max"},
+)
+
 
 def stream_ledger_append(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """The append load as a stream: every batch is typed, stamped and added to the history exactly once."""
@@ -29,8 +34,7 @@ def stream_ledger_append(spark: SparkSession, data_dir: str, database: str | Non
 def stream_ledger_upsert(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Keep each line's highest revision, from revisions that arrive out of order and more than once."""
     lines = read_source(spark, data_dir, "ledger_lines").drop("ledger_code", "currency", "description", "committed_at")
-    highest_revision = partial(latest_per_key, keys=["line_id"], order=["revision"])
-    table = MergedTable(target_in(spark, database, "ledger_current"), highest_revision)
+    table = MergedTable(target_in(spark, database, "ledger_current"), MergeRule(["line_id"], latest_by=["revision"]))
     replay(partial(stream_merge, table=table), lines)
     return table.read()
 
@@ -40,25 +44,26 @@ def stream_ledger_daily_totals(spark: SparkSession, data_dir: str, database: str
     lines = read_source(spark, data_dir, "ledger_lines").select(
         "line_id", "revision", "ledger_code", "debit", "credit", "updated_at", "committed_at"
     )
-    table = MergedTable(target_in(spark, database, "ledger_daily_totals"), add_up_days)
+    table = MergedTable(target_in(spark, database, "ledger_daily_totals"), DAILY_TOTALS)
     replay(partial(start_daily_totals, table=table), lines)
     return table.read()
 
 
 def start_daily_totals(lines: DataFrame, table: MergedTable, progress: Progress) -> StreamingQuery:
     """Add the rows of each batch to the totals, but for those that were delivered before."""
-    seen = table.target.beside("counted")
+    commit_date = F.col("committed_at").cast("date")
+    seen = Memory(table.target.beside("counted"), "committed_at", stretch_buckets(F.unix_date(commit_date), width=28))
     is_late = F.col("committed_at") > F.col("updated_at") + F.expr("INTERVAL 1 HOUR")
 
     def add_batch(batch: DataFrame, run_id: str) -> bool:
-        # Copies share their commit time, so only the rows counted for the batch's own stretch of time are compared.
-        contributions = first_deliveries(batch, run_id, seen, ["committed_at", "line_id", "revision"]).select(
+        # Copies share their commit time, so only the rows counted for the batch's own weeks are compared.
+        contributions = seen.first_deliveries(batch, run_id, ["committed_at", "line_id", "revision"]).select(
             "ledger_code",
-            F.col("committed_at").cast("date").alias("commit_date"),
+            commit_date.alias("commit_date"),
             F.lit(1).alias("n_rows"),
-            "debit",
-            "credit",
-            is_late.cast("int").alias("n_late"),
+            or_zero("debit").alias("debit"),
+            or_zero("credit").alias("credit"),
+            or_zero(is_late.cast("int")).alias("n_late"),
             F.col("updated_at").alias("mark_ts"),
         )
         return table.merge(contributions, run_id)
@@ -66,12 +71,6 @@ def start_daily_totals(lines: DataFrame, table: MergedTable, progress: Progress)
     return start_runs(lines, progress, add_batch)
 
 
-def add_up_days(totals: DataFrame) -> DataFrame:
-    """One row per ledger and day, from single contributions or from earlier totals alike."""
-    sums = (total(name).alias(name) for name in ("n_rows", "debit", "credit", "n_late"))
-    return totals.groupBy("ledger_code", "commit_date").agg(*sums, F.max("mark_ts").alias("mark_ts"))
-
-
 def stream_lines_with_journals(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Enrich each line committed from an hour before to 30 days after its journal, whichever arrives first."""
     lines = read_source(spark, data_dir, "ledger_lines").select(
@@ -87,5 +86,7 @@ def stream_lines_with_journals(spark: SparkSession, data_dir: str, database: str
         )
 
     target = target_in(spark, database, "ledger_enriched")
-    replay(partial(stream_join_to_parents, key="journal_id", finish=enrich, target=target), lines, journals)
+    bucket = stretch_buckets(F.col("journal_id"), width=2**16)
+    start = partial(stream_join_to_parents, key="journal_id", finish=enrich, target=target, bucket=bucket)
+    replay(start, lines, journals)
     return target.history()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import total
-from quayside.jobs.warehouse import read_source, read_spread, target_in
+from quayside.jobs.warehouse import read_source, target_in
 from quayside.plans.landed_files import load_whole_files, load_with_quarantine
 from quayside.sources.landed_csv import check_files
 from quayside.streaming.landed_files import stream_landed_files
@@ -21,14 +21,14 @@ PAYMENT_COLUMNS = """
 def payment_files_load(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Load the payment files by header name. A file with any fault adds nothing and is listed as rejected."""
     target = target_in(spark, database, "payments")
-    load_whole_files(read_spread(spark, data_dir, "payment_files"), PAYMENT_COLUMNS, ["file_id"], target)
+    load_whole_files(read_source(spark, data_dir, "payment_files"), PAYMENT_COLUMNS, ["file_id"], target)
     return target.history()
 
 
 def payment_rows_quarantine(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Load every good payment record, and return the quarantine of the bad ones with their reasons."""
     target = target_in(spark, database, "payment_records")
-    load_with_quarantine(read_spread(spark, data_dir, "payment_files"), PAYMENT_COLUMNS, ["file_id"], target)
+    load_with_quarantine(read_source(spark, data_dir, "payment_files"), PAYMENT_COLUMNS, ["file_id"], target)
     return target.beside("quarantine").history()
 
 
@@ -42,7 +42,7 @@ def stream_payment_files(spark: SparkSession, data_dir: str, database: str | Non
 
 def invoice_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per invoice number what was billed and what was paid. A payment delivered twice counts once."""
-    files = check_files(read_spread(spark, data_dir, "payment_files"), PAYMENT_COLUMNS, ["file_id"]).stored()
+    files = check_files(read_source(spark, data_dir, "payment_files"), PAYMENT_COLUMNS, ["file_id"]).stored()
     amount, is_payment = F.col("amount"), F.col("is_payment")
     payments = files.accepted_records().select("payment_ref", "invoice_no", amount, "is_reversal").distinct()
     signed = F.when(F.col("is_reversal"), -amount).otherwise(amount)

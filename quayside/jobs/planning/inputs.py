@@ -31,4 +31,4 @@ def current_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     exports = exports_named(spark, data_dir, "budget")
     newest = latest_per_key(exports.sound(), ["model_id"], ["requested_at", "task_id"])
     fields = (export_field(name).alias(alias) for name, alias in BUDGET_FIGURES.items())
-    return replace(exports, verdicts=newest).records().select("model_id", "task_id", *fields)
+    return replace(exports, verdicts=newest).records(numbered=False).select("model_id", "task_id", *fields)

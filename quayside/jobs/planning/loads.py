@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from quayside.functions.columns import named
 from quayside.jobs.planning.inputs import BUDGET_COLUMNS, STAFFING_COLUMNS, current_budget, exports_named
 from quayside.jobs.warehouse import prod_run, read_source, target_in
-from quayside.operators.audit import LOAD_TIME, stamp
+from quayside.operators.audit import AUDIT_COLUMNS, LOAD_TIME, stamp
 from quayside.plans.load import run_load
 from quayside.sinks.csv_files import CsvSink
+from quayside.sinks.staging import BATCH
 from quayside.sinks.tables import TableSink
 from quayside.sources.csv_folders import read_csv
-from quayside.sources.export_files import check_exports, export_field
+from quayside.sources.export_files import check_exports, export_field, export_fields
 from quayside.sources.export_service import RecordedExportService, fetch_exports
 from quayside.storage import scratch_folder
 from quayside.streaming.assembly import assembled_files, stream_assemble_files
@@ -39,12 +40,15 @@ def plan_export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_export_load(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Append every sound budget export to a history of text columns that keep the service's names.
 
+    Every column of any sound export is stored, and the history gains those that later exports bring.
     Each row's load time is when its export was requested. Rejected exports are listed beside the target.
     """
     exports, target = exports_named(spark, data_dir, "budget"), target_in(spark, database, "budget_history")
-    records = exports.records().select("task_id", *map(export_field, BUDGET_COLUMNS), "requested_at")
+    other_columns = ["task_id", "requested_at", *AUDIT_COLUMNS, BATCH]
+    fields = export_fields([*BUDGET_COLUMNS, *exports.field_names()], other_columns)
+    records = exports.records(numbered=False).select("task_id", *fields, "requested_at")
     target.beside("rejected").append(exports.rejected())
-    run_load(stamp(records, prod_run("budget"), load_time="requested_at"), TableSink(target))
+    run_load(stamp(records, prod_run("budget"), load_time="requested_at"), TableSink(target, evolve=True))
     columns = (named(name).alias(alias) for name, alias in BUDGET_COLUMNS.items())
     return target.history().select("task_id", *columns, LOAD_TIME)
 
@@ -58,7 +62,7 @@ def plan_export_snapshot(spark: SparkSession, data_dir: str, database: str | Non
 
 def plan_export_to_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Turn the sound staffing exports into ordinary CSV files, and return what those hold."""
-    records = exports_named(spark, data_dir, "staffing").records()
+    records = exports_named(spark, data_dir, "staffing").records(numbered=False)
     sink = CsvSink(folder or scratch_folder(spark, "staffing-csv"))
     report = run_load(records.select("task_id", *map(export_field, STAFFING_COLUMNS)), sink)
     texts = (F.coalesce(named(name), F.lit("")).alias(alias) for name, alias in STAFFING_COLUMNS.items())

@@ -10,13 +10,15 @@ from quayside.operators.audit import Audit
 from quayside.plans.run_log import RUN_LOG_COLUMNS
 from quayside.sinks.catalog import scratch_database
 from quayside.sinks.target import LATEST_POSTFIX, Target
-from quayside.storage import stored_bytes
 
 SOURCE_TABLES = {
     "ledger_lines": """
         line_id bigint, revision int, journal_id bigint, ledger_code string, period_name string,
         account_id bigint, cost_centre string, debit decimal(28,8), credit decimal(28,8), currency string,
         description string, updated_at timestamp_ntz, committed_at timestamp_ntz""",
+    "ledger_replica": """
+        line_id bigint, revision int, ledger_code string, period_name string, account_id bigint, cost_centre string,
+        debit decimal(38,5), credit decimal(38,5), currency string, updated_at timestamp_ntz, _load__run_id string""",
     "ledger_journals": """
         journal_id bigint, ledger_code string, period_name string, origin string, status string, title string,
         control_total decimal(18,2), corrects_id bigint, created_at timestamp_ntz, posted_at timestamp_ntz""",
@@ -49,10 +51,6 @@ SOURCE_TABLES = {
 APRIL, JULY, OCTOBER = (datetime(2024, month, 1) for month in (4, 7, 10))
 LOAD_DAY = datetime(2025, 3, 1)
 
-# The stored bytes per core below which a scan leaves cores idle. Tables of whole documents have few row groups.
-_SMALL_BYTES = 2 * 1024**2
-_SMALL_BYTES_OF = {"view_responses": 32 * 1024**2, "payment_files": 32 * 1024**2}
-
 
 def source_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -63,13 +61,6 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCE_TABLES[name]).parquet(source_path(data_dir, name))
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`read_source` for rows that are costly to process. A table too small to split is dealt over the cores."""
-    rows, cores = read_source(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    is_small = stored_bytes(spark, source_path(data_dir, name)) < cores * _SMALL_BYTES_OF.get(name, _SMALL_BYTES)
-    return rows.repartition(cores) if is_small else rows
-
-
 def before(column: str, moment: datetime | None) -> Column:
     """The rows that a run at `moment` could see; all of them for a run in the present."""
     return F.lit(True) if moment is None else F.col(column) < constant(moment)
@@ -80,5 +71,5 @@ def target_in(spark: SparkSession, database: str | None, table: str, postfix: st
 
 
 def prod_run(job_name: str, run_id: str = "r1", load_time: datetime = LOAD_DAY, version: str = "1") -> Audit:
-    """The audit stamp of a run against the production systems."""
+    """The audit stamp of a run against the production systems. A history takes each job's run only once."""
     return Audit("prod", run_id, job_name, version, load_time)

@@ -1,6 +1,6 @@
 """The columns that say where a row came from: its raw copy and the five audit columns."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -87,6 +87,13 @@ def raw_members(history: DataFrame, *keys: str) -> Column:
     return read(F.col(RAW), *keys)
 
 
+def raw_without(history: DataFrame, keys: Sequence[str]) -> Column:
+    """Each row's raw copy, be that VARIANT or text, less some top-level keys; null if it is no JSON object."""
+    if not isinstance(history.schema[RAW].dataType, T.VariantType):
+        return J.without_members(F.col(RAW), keys)
+    return F.to_variant_object(F.map_filter(J.all_members(F.col(RAW)), lambda key, _: ~key.isin(list(keys))))
+
+
 def _with_new_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     if taken := sorted({name.lower() for name in columns} & {name.lower() for name in rows.columns}):
         raise SchemaMismatch(f"The source already has the columns {taken}")

@@ -1,4 +1,4 @@
-"""Work on raw JSON records, held in a VARIANT column named `raw`."""
+"""Work on raw JSON records, held in a VARIANT column named `raw` with `raw_exact` beside it."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions import json_values as J
 from quayside.operators.changes import against_previous_snapshot
 from quayside.operators.joins import attach
+from quayside.sources.view_envelopes import record_text
 from quayside.storage import materialize
 
 
@@ -37,7 +38,7 @@ def record_changes(
     one the greatest record_no counts. An update lists its changed top-level keys. Values are compared as
     JSON, so key order, spacing, escapes and the spelling of numbers do not matter.
     """
-    items = records.select(*series, *order, "record_no", record_id.alias("record_id"), F.to_json("raw").alias("text"))
+    items = records.select(*series, *order, "record_no", record_id.alias("record_id"), record_text().alias("text"))
     items = items.where(F.col("record_id").isNotNull())
     old, new = F.col("old.text"), F.col("new.text")
     pairs = against_previous_snapshot(items, fetches, series, order, "record_id", "record_no")
@@ -47,12 +48,12 @@ def record_changes(
         *order,
         "record_id",
         F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update").alias("change_kind"),
-        F.when(new.isNotNull(), J.all_members(F.parse_json(old))).alias("_before"),
-        F.when(old.isNotNull(), J.all_members(F.parse_json(new))).alias("_after"),
+        F.when(new.isNotNull(), J.all_members(F.parse_json(J.shield_numbers(old)))).alias("_before"),
+        F.when(old.isNotNull(), J.all_members(F.parse_json(J.shield_numbers(new)))).alias("_after"),
     )
 
     def has_changed(key: Column) -> Column:
-        return ~J.same_json(*(F.to_json(F.try_element_at(side, key)) for side in ("_before", "_after")))
+        return ~J.same_json(*(J.exact_text(F.try_element_at(side, key)) for side in ("_before", "_after")))
 
     changed = F.array_sort(F.filter(F.array_union(F.map_keys("_before"), F.map_keys("_after")), has_changed))
     return (

@@ -4,11 +4,15 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.operators.audit import Audit
 from quayside.operators.mappers import MAPPERS
+from quayside.operators.marks import MarkRule, aggregate_per_mark, extract_per_mark, marks_from_query
+from quayside.operators.small_tables import scalars
 from quayside.plans.concurrency import map_concurrently
 from quayside.plans.incremental import load_incrementally
 from quayside.plans.load import LoadReport, run_load
@@ -19,6 +23,8 @@ from quayside.sources.sql_dialects import DIALECTS
 
 logger = logging.getLogger(__name__)
 
+SourceSpec = Mapping[str, str] | Callable[[], DataFrame]
+
 
 @dataclass(frozen=True)
 class LoadSpec:
@@ -28,10 +34,14 @@ class LoadSpec:
     optionally `slice_column` and `slices`, and JDBC options. It can also be a function, for instance one that fetches
     an export. `mapping` is a key of `MAPPERS`. With `mark_column` an append load is incremental, per `mark_keys` if
     there are any.
+
+    With `mark_query`, SQL on the warehouse, the source is extracted once per result row: a database query with the
+    mark bound into it, or any source by `mark_rule`, which holds the arguments of a `MarkRule`. `aggregates` then
+    reduces each mark's rows to one. `existing` and `evolve` are those of `Target` and `TableSink`.
     """
 
     name: str
-    source: Mapping[str, str] | Callable[[], DataFrame] = field(repr=False)
+    source: SourceSpec = field(repr=False)
     target: str
     mode: Mode = "snapshot"
     mapping: str | None = None
@@ -40,12 +50,21 @@ class LoadSpec:
     postfix: str = LATEST_POSTFIX
     mark_column: str | None = None
     mark_keys: Sequence[str] = ()
+    mark_query: str | None = None
+    mark_rule: Mapping[str, object] | None = None
+    aggregates: Mapping[str, str] | None = None
+    existing: bool = False
+    evolve: bool = False
 
     def __post_init__(self) -> None:
         if self.mapping is not None and self.mapping not in MAPPERS:
             raise ValueError(f"{self.name}: the mapping must be one of {sorted(MAPPERS)}")
         if self.mark_column and self.mode != "append":
             raise ValueError(f"{self.name}: only an append load can have a mark")
+        if self.mark_query and (self.mark_column or not (self.mark_rule or _is_database(self.source))):
+            raise ValueError(f"{self.name}: a mark query needs a mark rule or a database source, and no mark column")
+        if (self.mark_rule and not self.mark_query) or (self.aggregates and not self.mark_rule):
+            raise ValueError(f"{self.name}: aggregates need a mark rule, and a mark rule a mark query")
 
 
 @dataclass(frozen=True)
@@ -62,10 +81,21 @@ class LoadOutcome:
     def status(self) -> str:
         return "done" if self.report else "error"
 
+    @property
+    def files(self) -> DataFrame | None:
+        """The statistics of the files that the load published."""
+        return self.report.files if self.report else None
+
     @property
     def n_rows(self) -> int | None:
-        """The rows in the files that the load published."""
-        return sum(file.n_rows for file in self.report.result) if self.report else None
+        return None if self.files is None else scalars(self.files, F.sum("n_rows"))[0]
+
+    def summary(self) -> dict[str, object]:
+        """The outcome in plain values."""
+        summary = {"name": self.spec.name, "status": self.status, "start": self.started_at, "stop": self.stopped_at}
+        if self.report is None:
+            return {**summary, "error_message": self.error_message}
+        return {**summary, "columns": self.report.columns, "n_rows": self.n_rows}
 
 
 def run_spec(spark: SparkSession, spec: LoadSpec, audit: Audit) -> LoadReport:
@@ -74,11 +104,22 @@ def run_spec(spark: SparkSession, spec: LoadSpec, audit: Audit) -> LoadReport:
     def configured_source() -> DataFrame:
         return _open_source(spark, spec.source).drop(*spec.leave_out)
 
-    target = Target(spark, spec.target, spec.postfix)
+    def source_per_mark(marks: DataFrame) -> DataFrame:
+        if spec.mark_rule is None:
+            return _open_source(spark, spec.source, marks).drop(*spec.leave_out)
+        if spec.aggregates:
+            return aggregate_per_mark(configured_source(), marks, MarkRule(**spec.mark_rule), spec.aggregates)
+        return extract_per_mark(configured_source(), marks, MarkRule(**spec.mark_rule))
+
+    target = Target(spark, spec.target, spec.postfix, spec.existing)
+    sink = TableSink(target, spec.mode, evolve=spec.evolve)
     shape = {"mapper": MAPPERS.get(spec.mapping), "audit": replace(audit, job_name=spec.name), "raw": spec.raw}
     if spec.mark_column:
-        return load_incrementally(configured_source(), target, spec.mark_column, keys=spec.mark_keys, **shape)
-    return run_load(configured_source, TableSink(target, spec.mode), **shape)
+        rows = configured_source()
+        return load_incrementally(rows, target, spec.mark_column, keys=spec.mark_keys, evolve=spec.evolve, **shape)
+    if spec.mark_query:
+        return run_load(source_per_mark, sink, marks=partial(marks_from_query, spark, spec.mark_query), **shape)
+    return run_load(configured_source, sink, **shape)
 
 
 def run_batch(spark: SparkSession, specs: Sequence[LoadSpec], audit: Audit, at_once: int = 1) -> list[LoadOutcome]:
@@ -101,13 +142,17 @@ def run_batch(spark: SparkSession, specs: Sequence[LoadSpec], audit: Audit, at_o
     return map_concurrently(spark, attempt, specs, at_once)
 
 
-def _open_source(spark: SparkSession, source: Mapping[str, str] | Callable[[], DataFrame]) -> DataFrame:
+def _is_database(source: SourceSpec) -> bool:
+    return not callable(source) and "dialect" in source
+
+
+def _open_source(spark: SparkSession, source: SourceSpec, marks: DataFrame | None = None) -> DataFrame:
     if callable(source):
         return source()
     options = dict(source)
-    if "dialect" not in options:
+    if not _is_database(source):
         return spark.read.load(**options)
     dialect, url, query = (options.pop(name) for name in ("dialect", "url", "query"))
     column, count = options.pop("slice_column", None), int(options.pop("slices", Slices.count))
     slices = Slices(column, count) if column else None
-    return read_query(spark, Database(url, DIALECTS[dialect], options), query, slices=slices)
+    return read_query(spark, Database(url, DIALECTS[dialect], options), query, marks, slices=slices)

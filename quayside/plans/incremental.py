@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.functions.columns import constant, interval, named
-from quayside.operators.audit import Audit
+from quayside.functions.columns import constant, elapsed, interval, named, or_zero
+from quayside.operators.audit import AUDIT_FIELDS, Audit
+from quayside.operators.audit import stamp as stamp_run
 from quayside.operators.conform import fit_to_schema, map_schema
 from quayside.operators.joins import unseen_rows
 from quayside.operators.mappers import Mapper
@@ -20,27 +21,49 @@ from quayside.plans.load import LoadReport, run_load
 from quayside.sinks.staging import BATCH
 from quayside.sinks.tables import TableSink
 from quayside.sinks.target import Target
+from quayside.storage import materialize
 
 RECENT_LOADS = 7
+_SLOT = "_load__slot"
 
+View = Callable[[DataFrame], DataFrame]
 
-def history_mark(target: Target, column: str, view: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> object:
+
+def history_mark(target: Target, column: str, view: View = lambda rows: rows) -> object:
     """The greatest `column` in a `view` of the history's rows; None if there is none.
 
     It is nearly always in a recent load. Older ones are only asked for anything greater, which Parquet's statistics
     deny without a read, so finding the mark does not get dearer with every row ever loaded.
     """
+    recent, older = _recent_and_older(target, view)
+    mark = greatest_value(recent, column)
+    greater = None if older is None else greatest_value(extract_after_mark(older, column, mark), column)
+    return mark if greater is None else greater
+
+
+def history_marks_per_key(
+    source: DataFrame, target: Target, keys: Sequence[str], column: str, view: View = lambda rows: rows
+) -> DataFrame:
+    """`marks_per_key` on a `view` of the history. Older loads are only asked for what the recent ones cannot beat."""
+    recent, older = _recent_and_older(target, view)
+    marks = marks_per_key(source, recent, keys, column)
+    if older is None:
+        return marks
+    marks = materialize(marks, "recent-marks")
+    greater = extract_per_mark(older, marks, MarkRule(keys, column, after=MARK)).select(*map(named, [*keys, column]))
+    return marks.union(greater).groupBy(*map(named, keys)).agg(F.max(MARK).alias(MARK))
+
+
+def _recent_and_older(target: Target, view: View) -> tuple[DataFrame | None, DataFrame | None]:
     history = target.history(with_batch=True)
     if history is None:
-        return None
+        return None, None
     older_loads = target.batch_numbers()[:-RECENT_LOADS]
     if not older_loads:
-        return greatest_value(view(history), column)
+        return view(history), None
     # As arithmetic, the filter prunes in Spark; not every Hive metastore can compare integer partition values.
     is_recent = F.col(BATCH) - older_loads[-1] > 0
-    recent = greatest_value(view(history.where(is_recent)), column)
-    greater = greatest_value(extract_after_mark(view(history.where(~is_recent)), column, recent), column)
-    return recent if greater is None else greater
+    return view(history.where(is_recent)), view(history.where(~is_recent))
 
 
 def load_incrementally(
@@ -51,6 +74,7 @@ def load_incrementally(
     keys: Sequence[str] = (),
     trusted: Column | None = None,
     schema: StructType | str | None = None,
+    evolve: bool = False,
     mapper: Mapper | None = None,
     audit: Audit | None = None,
     raw: bool = False,
@@ -70,14 +94,14 @@ def load_incrementally(
     def marks() -> object:
         if not keys:
             return history_mark(target, column, as_in_source)
-        history = target.history()
-        return marks_per_key(marked, None if history is None else as_in_source(history), keys, column)
+        return history_marks_per_key(marked, target, keys, column, as_in_source)
 
     if keys:
         source = partial(extract_per_mark, rows, rule=MarkRule(keys, column, after=MARK))
     else:
         source = partial(extract_after_mark, rows, column)
-    return run_load(source, TableSink(target, schema=schema), marks=marks, mapper=mapper, audit=audit, raw=raw)
+    sink = TableSink(target, schema=schema, evolve=evolve)
+    return run_load(source, sink, marks=marks, mapper=mapper, audit=audit, raw=raw)
 
 
 def load_with_lookback(
@@ -115,22 +139,69 @@ def catch_up(
     A run starts at the first stamp above the history's greatest, so gaps cost no runs and equal stamps stay together.
     The first run also takes the rows without a stamp. Rows get `run_no` and `window_start`. All progress is read from
     the stored tables, so after a stop the same call simply goes on.
+
+    The backlog is read from the source once and laid out in slots of one window each, so a run reads two of them.
     """
     if window <= timedelta(0):
         raise ValueError("The window must be longer than zero")
     target.recover()
-    stamp, loaded, reports = named(column), target.history(), []
-    while True:
-        mark, last_run = (None, None) if loaded is None else scalars(loaded, F.max(stamp), F.max("run_no"))
-        run_no = (last_run or 0) + 1
-        left = rows if run_no == 1 else extract_after_mark(rows.where(stamp.isNotNull()), column, mark)
-        start, n_left = scalars(left, F.min(stamp), F.count("*"))
-        if not n_left and loaded is not None:
-            return reports
-        window_start = constant(start, rows.schema[column].dataType)
-        extract = left.where(stamp.isNull() | (stamp < window_start + interval(window)))
+    stamp, stamp_type, loaded = named(column), rows.schema[column].dataType, target.history()
+    mark, last_run = (None, 0) if loaded is None else scalars(loaded, F.max(stamp), or_zero(F.max("run_no")))
+
+    def slot_of(moment: Column) -> Column:
+        return elapsed(constant(datetime.min, stamp_type), moment, window)
+
+    backlog = extract_after_mark(rows.where(stamp.isNotNull()), column, mark) if last_run else rows
+    backlog = materialize(backlog.withColumn(_SLOT, slot_of(stamp)).hint("rebalance", _SLOT), "backlog", _SLOT)
+    slot, reports = F.col(_SLOT), []
+    slots = [row[0] for row in backlog.select(slot).distinct().collect()]
+
+    def run(start: datetime | None) -> None:
+        run_no, window_start = last_run + len(reports) + 1, constant(start, stamp_type)
+        window_end = window_start + interval(window)
+        in_reach = slot.between(slot_of(window_start), slot_of(window_start) + 1)
+        in_window = in_reach & (stamp >= window_start) & (stamp < window_end)
+        extract = backlog.where(in_window | slot.isNull() if run_no == 1 else in_window).drop(_SLOT)
         labelled = extract.withColumns({"run_no": F.lit(run_no), "window_start": window_start})
         run_audit = audit and replace(audit, run_id=f"{audit.run_id}-{run_no}")
-        reports.append(run_load(labelled, TableSink(target), audit=run_audit))
-        # Each run lies above all earlier ones, so from here on the latest load tells as much as the history.
-        loaded = target.latest()
+        reports.append(run_load(stamp_run(labelled, run_audit) if audit else labelled, TableSink(target)))
+
+    # A run that starts in a slot covers the rest of it, so each slot starts one run at most.
+    for number in sorted(number for number in slots if number is not None):
+        (start,) = scalars(extract_after_mark(backlog.where(slot == number), column, mark), F.min(stamp))
+        if start is not None:
+            run(start)
+            mark = greatest_value(target.latest(), column)
+    if not reports and (slots or loaded is None):
+        run(None)
+    return reports
+
+
+def load_with_details(
+    parents: DataFrame,
+    parent_target: Target,
+    column: str,
+    details: DataFrame,
+    detail_target: Target,
+    keys: Sequence[str],
+    audit: Audit,
+) -> tuple[LoadReport, LoadReport]:
+    """Append the parents above their history's mark, then every detail row whose `keys` are those of one just loaded.
+
+    The details' marks, and the audit columns that both loads share, are read from the parents' latest-load table.
+    So if an earlier run stopped between its two loads, its details are finished first, and only once.
+    """
+
+    def load_details(run: Audit) -> LoadReport:
+        extract = partial(extract_per_mark, details, rule=MarkRule(keys))
+        return run_load(extract, TableSink(detail_target), marks=parent_target.latest, audit=run)
+
+    def latest_run() -> Audit | None:
+        latest = parent_target.latest()
+        stamped = latest is not None and latest.select(*(audit.prefix + name for name in AUDIT_FIELDS)).first()
+        return Audit(*stamped, audit.prefix) if stamped else None
+
+    parent_target.recover()
+    if earlier := latest_run():
+        load_details(earlier)
+    return load_incrementally(parents, parent_target, column, audit=audit), load_details(latest_run() or audit)

@@ -21,7 +21,10 @@ Source = DataFrame | Callable[..., DataFrame]
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a run did. `start` is its load time, and `result` whatever its sink returned."""
+    """What a run did. `start` is its load time, and `result` whatever its sink returned.
+
+    From the built-in sinks, `files` has a row per file: file_no, started_at, stopped_at, n_rows, size_bytes, file_name.
+    """
 
     source: str
     sink: str
@@ -29,6 +32,7 @@ class LoadReport:
     stop: datetime
     columns: list[str]
     result: object
+    files: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -80,14 +84,14 @@ def run_load(
     if marks and isinstance(source, DataFrame):
         raise TypeError("A load with marks needs a source function that takes them")
     start = audit.load_time if audit else datetime.now()
-    run_id = audit.run_id if audit else None
+    run_id = f"{audit.job_name}/{audit.run_id}" if audit else None
     writer = sink if isinstance(sink, Sink) else _FunctionSink(sink)
     delivery = writer.resume(run_id)
     if delivery is None:
         extract = _extract(source, marks)
         rows = shape_rows(extract, mapper=mapper, audit=audit, raw=raw, raw_as_variant=writer.stores_variants)
         delivery = writer.write(rows, run_id)
-    report = LoadReport(_name(source), _name(sink), start, datetime.now(), delivery.columns, delivery.result)
+    report = LoadReport(_name(source), _name(sink), start, datetime.now(), **vars(delivery))
     logger.info("Run %s: %.4000s", run_id, report)
     return report
 

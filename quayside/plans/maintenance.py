@@ -1,12 +1,15 @@
 """Reworking a stored history, whole or not at all."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.audit import LOAD_TIME, RUN_ID
+from quayside.functions.columns import named
+from quayside.operators.audit import LOAD_TIME, RAW, RUN_ID, raw_without
 from quayside.operators.history import compacted
+from quayside.session import keep_json_exact
 from quayside.sinks import catalog
 from quayside.sinks.staging import BATCH
 from quayside.sinks.target import Target
@@ -48,3 +51,24 @@ def roll_back_runs(target: Target, is_bad: Column, key: str) -> DataFrame:
     else:
         target.rewrite_history(history.join(bad_runs, of_bad_run, "left_anti"))
     return removed
+
+
+def erase_values(target: Target, keys: DataFrame, columns: Sequence[str], raw_keys: Sequence[str] = ()) -> None:
+    """In every row that matches a row of `keys`, null the `columns` and remove `raw_keys` from the raw copy.
+
+    A raw copy that is no JSON object becomes null there, since it could hide anything. The latest load and then the
+    history are each replaced whole, and their old files are dropped. Erasing again changes nothing.
+    """
+    target.recover()
+    keep_json_exact(target.spark)
+    listed = materialize(keys.distinct().withColumn("_is_erased", F.lit(True)), "erased-keys")
+
+    def erased(rows: DataFrame) -> DataFrame:
+        blanks = dict.fromkeys(columns, F.lit(None)) | ({RAW: raw_without(rows, raw_keys)} if raw_keys else {})
+        changes = {name: F.when(F.col("_is_erased"), blank).otherwise(named(name)) for name, blank in blanks.items()}
+        return rows.join(listed, keys.columns, "left").withColumns(changes).select(*map(named, rows.columns))
+
+    if (latest := target.latest()) is not None:
+        target.replace(erased(latest), target.last_run_id())
+    if target.postfix and (history := target.history(with_batch=True)) is not None:
+        target.rewrite_history(erased(history))

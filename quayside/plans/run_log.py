@@ -1,13 +1,16 @@
 """Keeping the outcomes of a batch in a table, in the shape that the monitoring jobs read."""
 
 from collections.abc import Sequence
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quayside.functions.columns import constant
 from quayside.operators.audit import Audit
-from quayside.operators.small_tables import from_records
+from quayside.operators.conform import fit_to_schema
+from quayside.operators.small_tables import concatenate, from_records
 from quayside.plans.batch import LoadOutcome
+from quayside.sinks.base import FILE_STATS
 
 RUN_LOG_COLUMNS = """
     run_id string, job_name string, source_env string, source_kind string, sink_kind string, status string,
@@ -18,8 +21,9 @@ RUN_LOG_COLUMNS = """
 
 def run_log_rows(spark: SparkSession, outcomes: Sequence[LoadOutcome], audit: Audit) -> DataFrame:
     """One row per load, with its file statistics or its error. The kind of its source is that of its mapping."""
-    runs = [
-        {
+
+    def row_of(outcome: LoadOutcome) -> DataFrame:
+        run = {
             "run_id": f"{audit.run_id}/{outcome.spec.name}",
             "job_name": outcome.spec.name,
             "source_env": audit.source_env,
@@ -30,8 +34,10 @@ def run_log_rows(spark: SparkSession, outcomes: Sequence[LoadOutcome], audit: Au
             "started_at": outcome.started_at,
             "stopped_at": outcome.stopped_at,
             "error_message": outcome.error_message,
-            "batches": [asdict(file) for file in outcome.report.result] if outcome.report else None,
         }
-        for outcome in outcomes
-    ]
-    return from_records(spark, runs, RUN_LOG_COLUMNS)
+        if outcome.files is None:
+            return from_records(spark, [run], RUN_LOG_COLUMNS)
+        files = outcome.files.agg(F.sort_array(F.collect_list(F.struct(*FILE_STATS))).alias("batches"))
+        return fit_to_schema(files.withColumns({name: constant(value) for name, value in run.items()}), RUN_LOG_COLUMNS)
+
+    return concatenate([from_records(spark, [], RUN_LOG_COLUMNS), *map(row_of, outcomes)])

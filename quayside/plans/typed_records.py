@@ -4,7 +4,7 @@ import hashlib
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from itertools import chain, count
 from urllib.parse import quote, unquote
 
@@ -21,8 +21,6 @@ from quayside.sinks import catalog
 from quayside.sinks.staging import BATCH
 from quayside.sinks.target import Target
 
-MAX_TYPED_COLUMNS = 500
-
 _KEY_COMMENT = "json_key="
 _BIGINT_AS_DECIMAL = T.DecimalType(19, 0)
 
@@ -53,17 +51,17 @@ def typed_columns(table: DataFrame | None) -> list[TypedColumn]:
     ]
 
 
-def append_typed(records: DataFrame, target: Target, max_columns: int = MAX_TYPED_COLUMNS) -> list[TypedColumn]:
+def append_typed(records: DataFrame, target: Target, observed: DataFrame | None = None) -> list[TypedColumn]:
     """Append records with one typed column per top-level key, beside `raw` and their other columns.
 
     A column gets the narrowest type that holds every value seen so far. A new key only adds a column. When a value
-    needs a wider type, the stored rows are typed again from their `raw`, so nothing is converted twice. Keys that are
-    only ever null, or for which `max_columns` leaves no room, are found in `raw` alone.
+    needs a wider type, the stored rows are typed again from their `raw`, so nothing is converted twice. A key that is
+    only ever null is found in `raw` alone. `observed` spares a scan if the caller already has the `observed_types`.
     """
     target.recover()
     stored = target.history(with_batch=True)
     known = typed_columns(stored)
-    columns = _widened(known, _observed_types(records, known, max_columns), records.columns)
+    columns = _widened(known, _needed_types(observed_types(records) if observed is None else observed), records.columns)
 
     def typed(rows: DataFrame, *also: str) -> DataFrame:
         opened = rows.withColumn("_members", J.all_members(F.col("raw")))
@@ -101,8 +99,8 @@ def wider_type(left: T.DataType, right: T.DataType) -> T.DataType:
     return T.DecimalType(precision, scale) if precision <= MAX_PRECISION else T.DoubleType()
 
 
-def _observed_types(records: DataFrame, known: Sequence[TypedColumn], max_columns: int) -> dict[str, T.DataType]:
-    """The type that each key needs in these records: all known keys, and the commonest new ones that fit."""
+def observed_types(records: DataFrame, *groups: str) -> DataFrame:
+    """The distinct `key` and `type_name` of the non-null top-level members, per value of the `groups` columns."""
     value = F.col("value")
     text = J.as_string(value)
     type_name = (
@@ -111,23 +109,19 @@ def _observed_types(records: DataFrame, known: Sequence[TypedColumn], max_column
         .when(parse_strictly(text, T.TimestampNTZType()).isNotNull(), "TIMESTAMP_NTZ")
         .otherwise(F.schema_of_variant(value))
     )
-    known_keys = [column.key for column in known]
-    keys = (
-        records.select(F.explode(J.all_members(F.col("raw"))))
-        .where(~F.is_variant_null(value))
-        .groupBy("key", type_name.alias("type_name"))
-        .count()
-        .groupBy("key")
-        .agg(F.collect_set("type_name").alias("type_names"), F.sum("count").alias("n_values"))
-        .orderBy(F.col("key").isin(known_keys).desc(), F.desc("n_values"), "key")
-        .take(max_columns)
-    )
-    new_keys = [row.key for row in keys if row.key not in known_keys][: max(max_columns - len(known), 0)]
-    return {
-        row.key: reduce(wider_type, map(T.DataType.fromDDL, sorted(row.type_names)))
-        for row in keys
-        if row.key in known_keys or row.key in new_keys
-    }
+    members = records.select(*groups, F.explode(J.all_members(F.col("raw")))).where(~F.is_variant_null(value))
+    return members.select(*groups, "key", type_name.alias("type_name")).distinct()
+
+
+def _needed_types(observed: DataFrame) -> dict[str, T.DataType]:
+    """The type of each key. This has one entry per column of the table, like its schema."""
+    keys = observed.groupBy("key").agg(F.sort_array(F.collect_set("type_name")))
+    return {key: reduce(wider_type, map(_type_named, type_names)) for key, type_names in keys.collect()}
+
+
+@cache
+def _type_named(type_name: str) -> T.DataType:
+    return T.DataType.fromDDL(type_name)
 
 
 def _widened(known: Sequence[TypedColumn], observed: dict, reserved: Iterable[str]) -> list[TypedColumn]:

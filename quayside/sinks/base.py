@@ -4,15 +4,21 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from quayside.functions.columns import constant
+
+FILE_STATS = ("file_no", "started_at", "stopped_at", "n_rows", "size_bytes")
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """The columns that a sink stored, and whatever else it has to say."""
+    """The columns that a sink stored, whatever else it has to say, and the `file_stats` of its files."""
 
     columns: list[str]
     result: object
+    files: DataFrame | None = None
 
 
 class Sink(ABC):
@@ -30,22 +36,21 @@ class Sink(ABC):
         """Store the rows."""
 
 
-@dataclass(frozen=True)
-class FileStats:
-    """One file of a load. Files are written side by side, so the times are those of the whole write."""
-
-    file_no: int
-    started_at: datetime
-    stopped_at: datetime
-    n_rows: int
-    size_bytes: int
-
+def file_stats(files: DataFrame, started_at: datetime) -> DataFrame:
+    """Rows of file_name, n_rows and size_bytes with `FILE_STATS` added: their numbers from 0, and times.
 
-def file_stats(stored: DataFrame, started_at: datetime) -> list[FileStats]:
-    """Rows and size of each file behind a Parquet table, read from the footers. No rows give one zero entry."""
+    Files are written side by side, so the times are those of the whole write, which ends now.
+    """
     stopped_at = max(started_at, datetime.now())
-    files = sorted(stored.groupBy("_metadata.file_name", "_metadata.file_size").count().collect())
-    return [
-        FileStats(file_no, started_at, stopped_at, n_rows, size_bytes)
-        for file_no, (_, size_bytes, n_rows) in enumerate(files or [("", 0, 0)])
-    ]
+    file_no = F.row_number().over(Window.orderBy("file_name")) - 1
+    times = {"started_at": constant(started_at), "stopped_at": constant(stopped_at)}
+    return files.withColumns({"file_no": file_no, **times}).select(*FILE_STATS, "file_name")
+
+
+def parquet_files(stored: DataFrame) -> DataFrame:
+    """file_name, n_rows and size_bytes of a Parquet scan's files, from their footers. No rows give one zero entry."""
+    files = stored.groupBy("_metadata.file_name", F.col("_metadata.file_size").alias("size_bytes"))
+    nothing = stored.sparkSession.sql("VALUES (STRING(NULL), 0L, 0L)")
+    is_empty = F.max("n_rows").over(Window.partitionBy()) == 0
+    entries = files.agg(F.count("*").alias("n_rows")).union(nothing).withColumn("is_empty", is_empty)
+    return entries.where(F.col("is_empty") | (F.col("n_rows") > 0)).drop("is_empty")

@@ -3,7 +3,7 @@
 import json
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -20,7 +20,7 @@ OWNED = "quayside.owned"
 
 @dataclass(frozen=True)
 class TableInfo:
-    """What the catalog knows of a table."""
+    """What the catalog knows of a table. A view has an empty location."""
 
     location: str
     properties: Mapping[str, str]
@@ -54,8 +54,8 @@ def own_table(spark: SparkSession, table: str) -> TableInfo | None:
     description = json.loads(answer[0])
     properties = description.get("table_properties", {})
     if properties.get(OWNED) != "true":
-        raise ForeignTable(f"{table} was not created by a load; copy its rows into a new target instead")
-    return TableInfo(description["location"], properties)
+        raise ForeignTable(f"{table} was not created by a load; to append to it, use Target(..., existing=True)")
+    return TableInfo(description.get("location", ""), properties)
 
 
 def create_table(
@@ -63,20 +63,25 @@ def create_table(
     table: str,
     schema: StructType,
     *,
-    partition_by: str | None = None,
+    partition_by: Sequence[str] = (),
     location: str | None = None,
     properties: Mapping[str, str] | None = None,
 ) -> None:
     """Create an empty Parquet table. Overwriting a partitioned one touches only the partitions written."""
     clauses = [f"CREATE TABLE {checked_name(table)} ({schema.toNullable().toDDL()}) USING parquet"]
     if partition_by:
-        clauses.append(f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({quoted(partition_by)})")
+        columns = ", ".join(map(quoted, partition_by))
+        clauses.append(f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({columns})")
     if location:
         clauses.append(f"LOCATION {_text(location)}")
     clauses.append(_properties({OWNED: "true", **(properties or {})}))
     spark.sql(" ".join(clauses))
 
 
+def create_view(spark: SparkSession, view: str, query: str) -> None:
+    spark.sql(f"CREATE VIEW {checked_name(view)} {_properties({OWNED: 'true'})} AS {query}")
+
+
 def add_columns(spark: SparkSession, table: str, columns: StructType) -> None:
     """Add columns without touching a file; the stored rows read as null in them."""
     spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({columns.toNullable().toDDL()})")
@@ -99,7 +104,8 @@ def relocate_partitions(spark: SparkSession, table: str) -> None:
 
 
 def drop_table(spark: SparkSession, table: str) -> None:
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    """Drop a table for good: rows that were erased from its successor must not live on in a trash folder."""
+    spark.sql(f"DROP TABLE IF EXISTS {table} PURGE")
 
 
 def partition_values(spark: SparkSession, table: str) -> list[str]:

@@ -1,31 +1,39 @@
-"""Delivering rows as a folder of UTF-8 CSV files, each with the header."""
+"""Delivering rows as a folder of CSV files, each with the header."""
 
-import csv
-import io
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from quayside.functions.columns import named
-from quayside.functions.csv_text import CsvDialect, join_fields
+from quayside.functions.csv_text import CsvDialect, encoded, join_fields
+from quayside.functions.text import as_text
 from quayside.operators.conform import conform
 from quayside.operators.mappers import text_mapper
-from quayside.sinks.base import Delivery, Sink
-from quayside.storage import fill_empty_first_file, materialize
+from quayside.operators.small_tables import concatenate
+from quayside.plans.concurrency import map_concurrently
+from quayside.sinks.base import Delivery, Sink, file_stats
+from quayside.sinks.target import Target
+from quayside.sources.csv_folders import csv_files
+from quayside.storage import fill_empty_first_file, materialize, materialize_and_measure
 
 MAX_FILE_BYTES = 4 * 1024**3
 
 _FILL = 0.8
-_BLOCK_BITS = 12
-# The part of a monotonically increasing id that counts the rows within a task.
-_ROW_INDEX_MASK = (1 << 33) - 1
+# A monotonically increasing id has the task above these bits, and the row within the task in them.
+_ROW_INDEX_BITS = 33
 
 
 @dataclass(frozen=True)
 class CsvSink(Sink):
-    """Writes a load to a folder that must not exist yet. The result in the run report is that folder."""
+    """Writes a load to a folder that must not exist yet.
+
+    The result in the run report is that folder. Its file statistics are counted from the files when they are read.
+    """
 
     folder: str
     dialect: CsvDialect = CsvDialect()
@@ -34,19 +42,48 @@ class CsvSink(Sink):
     stores_variants = False
 
     def write(self, rows: DataFrame, run_id: str | None) -> Delivery:
+        started_at = datetime.now()
         if self.max_file_bytes is None:
             write_csv(rows, self.folder, self.dialect)
         else:
             write_bounded_csv(rows, self.folder, self.max_file_bytes, self.dialect)
-        return Delivery(rows.columns, self.folder)
+        files = csv_files(rows.sparkSession, self.folder, self.dialect)
+        return Delivery(rows.columns, self.folder, file_stats(files, started_at))
+
+
+@dataclass(frozen=True)
+class CsvReceivers(Sink):
+    """Delivers one reading of the source to several receivers, each through a sink of its own.
+
+    When all have their files, `manifest` is replaced by the statistics of these, with each file's receiver.
+    The result in the run report has each receiver's folder.
+    """
+
+    sinks: Mapping[str, CsvSink]
+    manifest: Target
+
+    stores_variants = False
+
+    def write(self, rows: DataFrame, run_id: str | None) -> Delivery:
+        extract = materialize(rows, "extract")
+
+        def deliver(receiver: str) -> DataFrame:
+            return self.sinks[receiver].write(extract, run_id).files.select(F.lit(receiver).alias("receiver"), "*")
+
+        self.manifest.replace(concatenate(map_concurrently(rows.sparkSession, deliver, self.sinks)), run_id)
+        folders = {receiver: sink.folder for receiver, sink in self.sinks.items()}
+        return Delivery(rows.columns, folders, self.manifest.latest())
 
 
 def write_csv(rows: DataFrame, folder: str, dialect: CsvDialect = CsvDialect()) -> None:
     """Write one file per task, without a shuffle. No rows give the header alone.
 
-    Values are spelled by `as_text` and never trimmed. Null and empty text are both written as nothing.
+    Values are spelled by `as_text` and never trimmed. Null and empty text are written alike.
     """
-    _write(conform(rows, text_mapper), folder, dialect)
+    if _suits_csv_writer(rows, dialect):
+        _write_as_csv(rows, folder, dialect)
+    else:
+        _write_as_lines(rows, folder, dialect)
 
 
 def write_bounded_csv(
@@ -54,91 +91,74 @@ def write_bounded_csv(
 ) -> None:
     """`write_csv` into well-filled files under a soft size limit. No file lacks records unless there are none.
 
-    Spark closes a file after a number of records, so a first pass measures how many fit. If they are about
-    as wide throughout the source, that is all it takes. If the wide ones cluster, the records are dealt out in
-    turn to mix them, the widest last, so that only its final records can take a file past the limit.
+    The source is read once, by all its tasks, and staged while its bytes are counted. Its records are then dealt
+    to the files in turn, which mixes wide and narrow ones. Each file has its widest last, so that only its final
+    records can take it past the limit.
     """
     if max_file_bytes <= 0:
         raise ValueError("The file size limit must be positive")
-    texts = conform(rows, text_mapper)
-    width = F.octet_length(join_fields([*map(named, texts.columns)], dialect)) + len(dialect.line_ending)
-    found = _measure(texts, width)
-    if not found.n_records:
-        return _write(texts.limit(0), folder, dialect)
-    room = max(max_file_bytes - len(_header(texts.columns, dialect).encode()), 1)
-    mean_width = found.n_bytes / found.n_records
-    if found.first_task_has_rows and found.densest <= 2 * mean_width and _suits_csv_writer(texts, dialect):
-        tasks = texts.coalesce(min(max(found.n_bytes // room, 1), found.n_tasks))
-        return _write(tasks, folder, dialect, max(int(room / max(found.densest, mean_width)), 1))
-    n_files = min(math.ceil(found.n_bytes / (_FILL * room)), found.n_records)
-    if n_files > found.n_records // found.n_tasks:
-        # Dealing only reaches every file if some task has a record for each.
-        texts = materialize(texts.coalesce(found.n_records // n_files), "csv-records")
-    _write(texts.repartition(n_files).sortWithinPartitions(width), folder, dialect)
-
-
-def _measure(texts: DataFrame, width: Column) -> Row:
-    """Totals, and the greatest mean width in any block of consecutive records."""
-    block = F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS).alias("block")
-    blocks = texts.select(block, width.alias("width")).groupBy("block").agg(
-        F.count("*").alias("n_records"), F.sum("width").alias("n_bytes")
-    )
-    starts_task = F.col("block").bitwiseAND(_ROW_INDEX_MASK >> _BLOCK_BITS) == 0
-    # A task's last block may be a single wide record, which says nothing about a whole file.
-    density = F.col("n_bytes") / F.when(starts_task, F.col("n_records")).otherwise(2**_BLOCK_BITS)
-    return blocks.agg(
-        F.sum("n_records").alias("n_records"),
-        F.sum("n_bytes").alias("n_bytes"),
-        F.max(density).alias("densest"),
-        F.count_if(starts_task).alias("n_tasks"),
-        (F.min("block") == 0).alias("first_task_has_rows"),
-    ).first()
-
-
-def _suits_csv_writer(texts: DataFrame, dialect: CsvDialect) -> bool:
-    """Whether Spark's CSV writer, which can start a new file with the header, is fit for the job.
-
-    With CRLF it would also rewrite the line feeds inside fields, and it skips a record of one empty field.
-    """
-    return dialect.line_ending == "\n" and len(texts.columns) > 1
+    width = F.octet_length(_record(rows, dialect)) + len(dialect.encode(dialect.line_ending))
+    packed = rows.select(F.struct("*").alias("row"), width.alias("width"), F.monotonically_increasing_id().alias("id"))
+    staged, found = materialize_and_measure(packed, "csv-records", n_records=F.count("*"), n_bytes=F.sum("width"))
+    if found["n_records"]:
+        room = max(max_file_bytes - len(dialect.header(rows.columns)), 1)
+        n_files = min(math.ceil(found["n_bytes"] / (_FILL * room)), found["n_records"])
+        dealt = _numbered(staged).repartitionById(n_files, (F.col("number") % n_files).cast("int"))
+        staged = dealt.sortWithinPartitions("width")
+    write_csv(staged.select("row.*"), folder, dialect)
 
 
-def _write(texts: DataFrame, folder: str, dialect: CsvDialect, records_per_file: int = 0) -> None:
-    if _suits_csv_writer(texts, dialect):
-        _write_as_csv(texts, folder, dialect, records_per_file)
-    else:
-        _write_as_lines(texts, folder, dialect)
+def _numbered(staged: DataFrame) -> DataFrame:
+    """Turn the stored `id` into a `number` without gaps, by way of one count per task."""
+    task, n_rows = F.shiftright("id", _ROW_INDEX_BITS).alias("task"), F.col("count")
+    first_number = F.sum(n_rows).over(Window.orderBy("task")) - n_rows
+    offsets = staged.groupBy(task).count().select("task", first_number.alias("first"))
+    placed = staged.select("*", task).join(F.broadcast(offsets), "task")
+    return placed.withColumn("number", F.col("first") + _row_index(F.col("id")))
+
+
+def _row_index(increasing_id: Column) -> Column:
+    return increasing_id.bitwiseAND((1 << _ROW_INDEX_BITS) - 1)
+
+
+def _record(rows: DataFrame, dialect: CsvDialect) -> Column:
+    """The bytes of each row's record, without its line ending."""
+    texts = [as_text(named(column.name), column.dataType) for column in rows.schema]
+    are_numbers = [isinstance(column.dataType, NumericType) for column in rows.schema]
+    return encoded(join_fields(texts, dialect, are_numbers), dialect)
+
+
+def _suits_csv_writer(rows: DataFrame, dialect: CsvDialect) -> bool:
+    """Whether Spark's CSV writer is fit for the job.
+
+    With CRLF it would also rewrite the line feeds inside fields, it skips a record of one empty field, and it
+    replaces what an encoding lacks without a word.
+    """
+    is_usual = dialect.line_ending == "\n" and dialect.quoting in ("minimal", "all") and dialect.encoding == "UTF-8"
+    return is_usual and len(rows.columns) > 1
 
 
-def _write_as_csv(texts: DataFrame, folder: str, dialect: CsvDialect, records_per_file: int) -> None:
-    texts.write.options(
+def _write_as_csv(rows: DataFrame, folder: str, dialect: CsvDialect) -> None:
+    conform(rows, text_mapper).write.options(
         header=True,
         sep=dialect.delimiter,
         quote=dialect.quote,
         escape=dialect.quote,
-        quoteAll=dialect.quote_all,
+        quoteAll=dialect.quoting == "all",
         lineSep=dialect.line_ending,
         emptyValue="",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
-        maxRecordsPerFile=records_per_file,
+        maxRecordsPerFile=0,
     ).csv(folder)
 
 
-def _write_as_lines(texts: DataFrame, folder: str, dialect: CsvDialect) -> None:
-    header = _header(texts.columns, dialect)
-    starts_file = F.monotonically_increasing_id().bitwiseAND(_ROW_INDEX_MASK) == 0
-    line = F.concat(F.when(starts_file, header).otherwise(""), join_fields([*map(named, texts.columns)], dialect))
+def _write_as_lines(rows: DataFrame, folder: str, dialect: CsvDialect) -> None:
+    header = dialect.header(rows.columns)
+    starts_file = _row_index(F.monotonically_increasing_id()) == 0
+    line = F.concat(F.when(starts_file, header).otherwise(b""), "record")
     # The coalesce merges nothing. It keeps Spark from numbering constant rows before it has split them over tasks.
-    lines = texts.coalesce(2**31 - 1).select(line)
-    lines.write.options(lineSep=dialect.line_ending, maxRecordsPerFile=0).text(folder)
-    fill_empty_first_file(texts.sparkSession, folder, header.encode())
-
-
-def _header(names: list[str], dialect: CsvDialect) -> str:
-    text = io.StringIO()
-    quoting = csv.QUOTE_ALL if dialect.quote_all else csv.QUOTE_MINIMAL
-    csv.writer(
-        text, delimiter=dialect.delimiter, quotechar=dialect.quote, lineterminator=dialect.line_ending, quoting=quoting
-    ).writerow(names)
-    return text.getvalue()
+    # The cast leaves the bytes as they are, and so does the text writer.
+    lines = rows.select(_record(rows, dialect).alias("record")).coalesce(2**31 - 1).select(line.cast("string"))
+    lines.write.options(lineSep=dialect.line_ending, encoding=dialect.encoding, maxRecordsPerFile=0).text(folder)
+    fill_empty_first_file(rows.sparkSession, folder, header)

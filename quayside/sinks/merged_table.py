@@ -1,10 +1,12 @@
 """A table with one row per key, kept up to date batch by batch."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import Literal
 
 from pyspark.sql import DataFrame
 
+from quayside.functions.columns import quoted
 from quayside.sinks import catalog, staging
 from quayside.sinks.target import Target
 from quayside.storage import stored_bytes
@@ -13,50 +15,79 @@ _PENDING_SHARE = 0.25
 
 
 @dataclass(frozen=True)
-class MergedTable:
-    """Merges each batch into a stored table, whole or not at all, and never twice.
+class MergeRule:
+    """How the rows of a key become one, whether or not some of them were merged before.
+
+    The columns in `reduce` are summed, or have their least or greatest value taken. All others come from the row
+    that is last in `latest_by`.
+    """
+
+    keys: Sequence[str]
+    latest_by: Sequence[str] = ()
+    reduce: Mapping[str, Literal["sum", "min", "max"]] = field(default_factory=dict)
+
+    def query(self, relation: str, columns: Sequence[str]) -> str:
+        """The SQL that merges the rows of `relation`."""
+        taken_along = [name for name in columns if name not in self.keys and name not in self.reduce]
+        latest = f"max_by(struct({_listed(taken_along)}), struct({_listed(self.latest_by)}))"
+
+        def merged(name: str) -> str:
+            if name in self.reduce:
+                return f"{self.reduce[name]}({quoted(name)})"
+            return f"{latest}.{quoted(name)}" if name in taken_along else quoted(name)
+
+        selected = ", ".join(f"{merged(name)} AS {quoted(name)}" for name in columns)
+        return f"SELECT {selected} FROM {relation} GROUP BY {_listed(self.keys)}"
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        escaped = self.query("\0", rows.columns).replace("{", "{{").replace("}", "}}")
+        return rows.sparkSession.sql(escaped.replace("\0", "{rows}"), rows=rows)
 
-    `combine` reduces rows to one per key, and must give the same whether or not some were combined before:
-    the highest revision, sums, least and greatest times.
 
-    Parquet files cannot be changed in place, so a merge rewrites the table. Once the table is larger than
-    `rewrite_bytes` that is too much for every batch: batches are then added as pending partitions, which
-    `read` merges on the fly, until they amount to a quarter of the table. A row is thus rewritten only a
-    few times, however many batches follow.
+@dataclass(frozen=True)
+class MergedTable:
+    """Merges each batch into the target, whole or not at all, and never twice.
+
+    Parquet files cannot be changed in place, so a batch is appended to a table of parts beside the target, and the
+    target's name is a view that merges the parts. Any reader of that name thus finds one row per key. Once the
+    later parts amount to a quarter of the first, all are rewritten as one, so a row is rewritten only a few times
+    however many batches follow.
     """
 
     target: Target
-    combine: Callable[[DataFrame], DataFrame]
-    rewrite_bytes: int = 1024**3
+    rule: MergeRule
+
+    @property
+    def parts(self) -> Target:
+        return self.target.beside("parts")
 
     def read(self) -> DataFrame | None:
         """One row per key; None before the first batch."""
-        rows = self.target.history()
-        return rows if rows is None or len(self.target.batch_numbers()) <= 1 else self.combine(rows)
+        return self.target.history()
 
     def has_merged(self, run_id: str) -> bool:
-        """Whether `run_id` was the last batch to be merged, which is the only one that a stream replays."""
-        self.target.recover()
-        rewritten_by = staging.published_run_id(self.target.spark, self.target.name)
-        return run_id in (rewritten_by, self.target.last_run_id())
+        return self.parts.has_published(run_id) or staging.has_published(self.target.spark, self.parts.name, run_id)
 
     def merge(self, batch: DataFrame, run_id: str) -> bool:
         """Merge a batch. False if it had been merged already."""
-        if self.has_merged(run_id):
-            return False
-        stored = self.target.history()
-        if stored is None:
-            self.target.rewrite_history(self.combine(batch), run_id)
-        elif self._is_rewrite_due():
-            self.target.rewrite_history(self.combine(batch.unionByName(stored)), run_id)
-        else:
-            self.target.append(self.combine(batch), run_id)
-        return True
+        spark, is_new = self.target.spark, not self.has_merged(run_id)
+        has_view = catalog.own_table(spark, self.target.name) is not None
+        if is_new and self._is_rewrite_due():
+            self.parts.rewrite_history(self.rule.apply(batch.unionByName(self.parts.history())), run_id)
+        elif is_new:
+            self.parts.append(self.rule.apply(batch), run_id)
+        if not has_view:
+            catalog.create_view(spark, self.target.name, self.rule.query(self.parts.name, batch.columns))
+        return is_new
 
     def _is_rewrite_due(self) -> bool:
         spark = self.target.spark
-        all_bytes = stored_bytes(spark, catalog.own_table(spark, self.target.name).location)
-        if all_bytes <= self.rewrite_bytes or not (batch_numbers := self.target.batch_numbers()):
-            return True
-        merged_bytes = stored_bytes(spark, self.target.batch_location(batch_numbers[0]))
-        return all_bytes - merged_bytes >= _PENDING_SHARE * merged_bytes
+        parts = catalog.own_table(spark, self.parts.name)
+        if parts is None or len(batch_numbers := self.parts.batch_numbers()) < 2:
+            return False
+        merged_bytes = stored_bytes(spark, self.parts.batch_location(batch_numbers[0]))
+        return stored_bytes(spark, parts.location) - merged_bytes >= _PENDING_SHARE * merged_bytes
+
+
+def _listed(names: Sequence[str]) -> str:
+    return ", ".join(map(quoted, names))

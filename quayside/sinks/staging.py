@@ -4,7 +4,7 @@ Rows go to `<table>__stage`, which is flagged as complete once they are all ther
 commands remain, and the tables that exist show how far they got:
 
     staged     the staging table is complete
-    appended   its files have also become a partition of the history, if the load is an append
+    appended   its rows have also joined the history, if the load is an append
     set_aside  the old table has become `<table>__backup`
     swapped    the staging table has become the table; the backup is dropped next
 
@@ -12,13 +12,19 @@ commands remain, and the tables that exist show how far they got:
 A table takes one writer at a time.
 """
 
+import hashlib
+import json
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import asdict, dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.errors import LoadError
+from quayside.operators.conform import fit_to_schema
 from quayside.sinks import catalog
 
 logger = logging.getLogger(__name__)
@@ -26,22 +32,56 @@ logger = logging.getLogger(__name__)
 STAGE_POSTFIX = "__stage"
 BACKUP_POSTFIX = "__backup"
 BATCH = "_load__batch"
+# As many digests as fit the 4,000 characters that a Hive metastore allows a table property.
+REMEMBERED_RUNS = 200
 
 _COMPLETE = "quayside.complete"
 _RUN_ID = "quayside.run_id"
-_HISTORY = "quayside.history"
-_BATCH_NO = "quayside.batch_no"
+_RECENT_RUNS = "quayside.recent_runs"
+_APPEND = "quayside.append"
 
 StepListener = Callable[[str, str], None]
 
 
 @dataclass(frozen=True)
-class HistoryBatch:
-    """The partition of a history table that a staged load is to become."""
+class PendingAppend:
+    """How a staged load is to join a history. It is kept with the staging table, and can be applied twice.
+
+    register  the load lies in the folder of partition `number`, and may bring new columns
+    rewrite   the load has wider types, so the history is written anew with it as partition `number`
+    insert    the history is somebody else's table, which had `number` rows before
+    """
 
     history: str
-    batch_no: int
-    location: str
+    method: Literal["register", "rewrite", "insert"]
+    number: int
+    adds_columns: bool = False
+
+    def apply(self, spark: SparkSession, stage: str) -> None:
+        {"register": self._register, "rewrite": self._rewrite, "insert": self._insert}[self.method](spark, stage)
+
+    def _register(self, spark: SparkSession, stage: str) -> None:
+        if self.adds_columns:
+            n_stored = len(catalog.read_table(spark, self.history).drop(BATCH).columns)
+            if new_columns := catalog.read_table(spark, stage).schema[n_stored:]:
+                catalog.add_columns(spark, self.history, new_columns)
+        catalog.add_partition(spark, self.history, BATCH, str(self.number))
+
+    def _rewrite(self, spark: SparkSession, stage: str) -> None:
+        recover(spark, self.history)
+        load = catalog.read_table(spark, stage).withColumn(BATCH, F.lit(self.number))
+        stored = catalog.read_table(spark, self.history)
+        if stored.dtypes != load.dtypes:
+            columns = load.schema.toNullable()
+            replace_table(fit_to_schema(stored, columns).union(load), self.history, schema=columns, partition_by=BATCH)
+
+    def _insert(self, spark: SparkSession, stage: str) -> None:
+        load = catalog.read_table(spark, stage)
+        n_gained = catalog.read_table(spark, self.history).count() - self.number
+        if n_gained == 0:
+            load.write.insertInto(self.history)
+        elif n_gained != load.count():
+            raise LoadError(f"{self.history} changed by {n_gained} rows while {stage} was being appended")
 
 
 def log_step(table: str, step: str) -> None:
@@ -55,7 +95,8 @@ def replace_table(
     run_id: str | None = None,
     schema: StructType | None = None,
     partition_by: str | None = None,
-    batch: HistoryBatch | None = None,
+    location: str | None = None,
+    append: PendingAppend | None = None,
     on_step: StepListener = log_step,
 ) -> None:
     """Stage `rows` and swap them in as `table`, which they may be read from.
@@ -64,24 +105,24 @@ def replace_table(
     """
     spark, stage = rows.sparkSession, table + STAGE_POSTFIX
     recover(spark, table)
-    is_replacing = catalog.own_table(spark, table) is not None
-    properties = {} if run_id is None else {_RUN_ID: run_id}
-    if batch:
-        properties |= {_HISTORY: batch.history, _BATCH_NO: str(batch.batch_no)}
+    replaced = catalog.own_table(spark, table)
+    recent_runs, properties = _recent_runs(replaced), {}
+    if run_id is not None:
+        recent_runs = list(dict.fromkeys([*recent_runs, _digest(run_id)]))
+        properties[_RUN_ID] = run_id
+    if append:
+        properties[_APPEND] = json.dumps(asdict(append))
+    properties[_RECENT_RUNS] = " ".join(recent_runs[-REMEMBERED_RUNS:])
+    partitions = [partition_by] if partition_by else []
     catalog.create_table(
-        spark,
-        stage,
-        schema or rows.schema,
-        partition_by=partition_by,
-        location=batch.location if batch else None,
-        properties=properties,
+        spark, stage, schema or rows.schema, partition_by=partitions, location=location, properties=properties
     )
-    # A batch's folder may hold files of a failed attempt. After a failure the staging table is left for the next
+    # A given folder may hold files of a failed attempt. After a failure the staging table is left for the next
     # run to drop, since the cancelled tasks may still be writing to it.
-    rows.write.insertInto(stage, overwrite=batch is not None)
+    rows.write.insertInto(stage, overwrite=location is not None)
     catalog.set_properties(spark, stage, {_COMPLETE: "true"})
     on_step(table, "staged")
-    _publish(spark, table, properties, is_replacing, on_step)
+    _publish(spark, table, properties, replaced is not None, on_step)
     if partition_by:
         catalog.relocate_partitions(spark, table)
 
@@ -108,9 +149,22 @@ def published_run_id(spark: SparkSession, table: str) -> str | None:
     return info.properties.get(_RUN_ID) if info else None
 
 
-def _publish(spark: SparkSession, table: str, properties: dict, is_replacing: bool, on_step: StepListener) -> None:
-    if _HISTORY in properties:
-        catalog.add_partition(spark, properties[_HISTORY], BATCH, properties[_BATCH_NO])
+def has_published(spark: SparkSession, table: str, run_id: str) -> bool:
+    """Whether `run_id` is among the last `REMEMBERED_RUNS` that replaced the table."""
+    return _digest(run_id) in _recent_runs(catalog.own_table(spark, table))
+
+
+def _recent_runs(table: catalog.TableInfo | None) -> list[str]:
+    return table.properties.get(_RECENT_RUNS, "").split() if table else []
+
+
+def _digest(run_id: str) -> str:
+    return hashlib.sha256(run_id.encode()).hexdigest()[:16]
+
+
+def _publish(spark: SparkSession, table: str, properties: Mapping, is_replacing: bool, on_step: StepListener) -> None:
+    if _APPEND in properties:
+        PendingAppend(**json.loads(properties[_APPEND])).apply(spark, table + STAGE_POSTFIX)
         on_step(table, "appended")
     if is_replacing:
         catalog.rename_table(spark, table, table + BACKUP_POSTFIX)

@@ -2,15 +2,18 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from quayside.operators.conform import as_schema, fit_to_schema
-from quayside.sinks.base import Delivery, Sink, file_stats
+from quayside.operators.schema_changes import SchemaChange
+from quayside.sinks.base import Delivery, Sink, file_stats, parquet_files
 from quayside.sinks.staging import StepListener, log_step
 from quayside.sinks.target import Target
+from quayside.storage import materialize
 
 Mode = Literal["append", "snapshot"]
 
@@ -19,15 +22,16 @@ Mode = Literal["append", "snapshot"]
 class TableSink(Sink):
     """Stages a load whole, then appends it to the target's history or swaps it in as its snapshot.
 
-    With `schema`, the declared names, order and types win over the source's. The result in the run report
-    is a list of `FileStats`. A run that stopped while publishing is finished, not repeated, when it is
-    started again under the same run id.
+    With `schema`, the declared names, order and types win over the source's. With `evolve`, the history follows
+    the source's columns; an append's result in the run report is its `SchemaChange`. A run that is started again
+    under the same job name and run id is finished if it had stopped, and never appended a second time.
     """
 
     target: Target
     mode: Mode = "append"
     schema: StructType | str | None = None
     on_step: StepListener = log_step
+    evolve: bool = False
 
     def __post_init__(self) -> None:
         if self.mode not in ("append", "snapshot"):
@@ -37,17 +41,27 @@ class TableSink(Sink):
 
     def resume(self, run_id: str | None) -> Delivery | None:
         started_at = datetime.now()
-        if self.target.recover() and run_id is not None and self.target.last_run_id() == run_id:
-            return self._delivery(started_at)
-        return None
+        if run_id is None or self.mode == "snapshot":
+            # Taking a finished snapshot again does no harm, and may be what the caller wants.
+            is_done = self.target.recover() and run_id is not None and self.target.last_run_id() == run_id
+        else:
+            is_done = self.target.has_published(run_id)
+        if not is_done:
+            return None
+        if self.target.last_run_id() == run_id:
+            return self._delivery(None, started_at)
+        return Delivery(self.target.latest().columns, None)
 
     def write(self, rows: DataFrame, run_id: str | None) -> Delivery:
         started_at = datetime.now()
         schema = as_schema(self.schema) if self.schema else None
-        publish = self.target.append if self.mode == "append" else self.target.replace
-        publish(fit_to_schema(rows, schema) if schema else rows, run_id, schema=schema, on_step=self.on_step)
-        return self._delivery(started_at)
+        publish = partial(self.target.append, evolve=self.evolve) if self.mode == "append" else self.target.replace
+        change = publish(fit_to_schema(rows, schema) if schema else rows, run_id, schema=schema, on_step=self.on_step)
+        return self._delivery(change, started_at)
 
-    def _delivery(self, started_at: datetime) -> Delivery:
+    def _delivery(self, change: SchemaChange | None, started_at: datetime) -> Delivery:
         published = self.target.latest()
-        return Delivery(published.columns, file_stats(published, started_at))
+        files = file_stats(parquet_files(published), started_at)
+        # A history keeps a load's files, so their footers can be read on demand. Other files go with the next run.
+        is_kept = self.mode == "append" and not self.target.existing and not (change and change.widened)
+        return Delivery(published.columns, change, files if is_kept else materialize(files, "file-stats"))

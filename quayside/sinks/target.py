@@ -11,22 +11,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from quayside.errors import SchemaMismatch
+from quayside.errors import ForeignTable, SchemaMismatch
 from quayside.functions.columns import named
 from quayside.operators.conform import fit_to_schema, require_same_columns
+from quayside.operators.schema_changes import SchemaChange, evolved_schema, require_lossless
 from quayside.sinks import catalog, staging
-from quayside.sinks.staging import BATCH, HistoryBatch, StepListener, log_step
+from quayside.sinks.staging import BATCH, PendingAppend, StepListener, log_step
 
 LATEST_POSTFIX = "__transient"
 
 
 @dataclass(frozen=True)
 class Target:
-    """The history table `name` and the latest-load or snapshot table `name + postfix`."""
+    """The history table `name` and the latest-load or snapshot table `name + postfix`.
+
+    With `existing`, the history is an ordinary table that the caller already has. Staged loads are inserted into
+    it, and its columns, location and stored rows are never touched.
+    """
 
     spark: SparkSession
     name: str
     postfix: str = LATEST_POSTFIX
+    existing: bool = False
 
     def __post_init__(self) -> None:
         catalog.checked_name(self.name)
@@ -56,8 +62,8 @@ class Target:
         return catalog.read_table(self.spark, self.latest_name)
 
     def batch_numbers(self) -> list[int]:
-        """The numbers of the history's partitions, in order."""
-        return sorted(map(int, catalog.partition_values(self.spark, self.name)))
+        """The numbers of the history's partitions, in order. An existing table has none."""
+        return [] if self.existing else sorted(map(int, catalog.partition_values(self.spark, self.name)))
 
     def batch_location(self, batch_no: int) -> str:
         return f"{catalog.own_table(self.spark, self.name).location}/{BATCH}={batch_no}"
@@ -71,33 +77,46 @@ class Target:
     def last_run_id(self) -> str | None:
         return staging.published_run_id(self.spark, self.latest_name)
 
+    def has_published(self, run_id: str) -> bool:
+        """Whether this run's load has been published, once any stopped publishing has been finished."""
+        self.recover()
+        return staging.has_published(self.spark, self.latest_name, run_id)
+
     def append(
         self,
         rows: DataFrame,
         run_id: str | None = None,
         *,
         schema: StructType | None = None,
+        evolve: bool = False,
         on_step: StepListener = log_step,
-    ) -> None:
+    ) -> SchemaChange:
         """Add `rows` to the history by column name, without deduplication, and make them the latest load.
 
-        The first load creates the history. A later one with another set of columns is refused.
+        The first load creates the history. A later one is refused if it has another set of columns, or a type whose
+        values the stored one cannot hold exactly. With `evolve` the history instead gains and widens columns, in
+        the step that publishes the rows; only widening rewrites it.
         """
         if not self.postfix:
             raise ValueError("Appending needs a postfix: the latest load would replace the history")
+        if evolve and self.existing:
+            raise ForeignTable(f"The columns of {self.name} are not a load's to change")
         self.recover()
-        if not self.spark.catalog.tableExists(self.name):
-            columns = StructType([*(schema or rows.schema), StructField(BATCH, IntegerType())])
-            catalog.create_table(self.spark, self.name, columns, partition_by=BATCH)
-        *stored_fields, last_field = self.history(with_batch=True).schema
-        if last_field.name != BATCH:
-            raise SchemaMismatch(f"{self.name} is no history table; append its rows to a new target first")
-        stored = StructType(stored_fields)
-        require_same_columns(rows, stored, self.name)
-        batch_no = max(self.batch_numbers(), default=0) + 1
-        batch = HistoryBatch(self.name, batch_no, self.batch_location(batch_no))
-        fitted = fit_to_schema(rows, stored)
-        staging.replace_table(fitted, self.latest_name, run_id=run_id, batch=batch, on_step=on_step)
+        columns = stored = self._stored_columns(schema or rows.schema)
+        if evolve:
+            columns = evolved_schema(rows.schema, stored, self.name)
+        else:
+            require_same_columns(rows, stored, self.name)
+            require_lossless(rows.schema, stored, self.name)
+        change = SchemaChange.between(stored, rows.schema, columns)
+        pending = self._plan_append(change)
+        location = self.batch_location(pending.number) if pending.method == "register" else None
+        fitted = fit_to_schema(rows, columns)
+        staging.replace_table(
+            fitted, self.latest_name, run_id=run_id, schema=columns, location=location, append=pending, on_step=on_step
+        )
+        self._refresh(rows, self.name, self.latest_name)
+        return change
 
     def replace(
         self,
@@ -109,15 +128,46 @@ class Target:
     ) -> None:
         """Make `rows` the snapshot, columns included, even if there are none. A history is left alone."""
         staging.replace_table(rows, self.latest_name, run_id=run_id, schema=schema, on_step=on_step)
+        self._refresh(rows, self.latest_name)
 
     def rewrite_history(self, rows: DataFrame, run_id: str | None = None) -> None:
         """Replace the whole history by `rows`, which stay in their partitions if they carry the number."""
         self.recover()
-        history, latest = (catalog.own_table(self.spark, name) for name in (self.name, self.latest_name))
-        if history and latest and latest.location.startswith(history.location + "/"):
-            # The latest load shares files that will go with the old history, so it needs its own copy.
-            self.replace(self.latest(), self.last_run_id())
+        self._detach_latest()
         batch_no = F.col(BATCH) if BATCH in rows.columns else F.lit(1)
         columns = [named(name) for name in rows.columns if name != BATCH]
         numbered = rows.select(*columns, batch_no.alias(BATCH))
         staging.replace_table(numbered, self.name, run_id=run_id, partition_by=BATCH)
+        self._refresh(rows, self.name)
+
+    def _stored_columns(self, if_new: StructType) -> StructType:
+        if self.existing:
+            return catalog.read_table(self.spark, self.name).schema
+        if not self.spark.catalog.tableExists(self.name):
+            columns = StructType([*if_new, StructField(BATCH, IntegerType())])
+            catalog.create_table(self.spark, self.name, columns, partition_by=[BATCH])
+        columns = catalog.read_table(self.spark, self.name).schema
+        if columns.names[-1] != BATCH:
+            raise SchemaMismatch(f"{self.name} is no history table; to append to it, use Target(..., existing=True)")
+        return columns[:-1]
+
+    def _plan_append(self, change: SchemaChange) -> PendingAppend:
+        if self.existing:
+            return PendingAppend(self.name, "insert", self.history().count())
+        batch_no = max(self.batch_numbers(), default=0) + 1
+        if change.widened:
+            self._detach_latest()
+            return PendingAppend(self.name, "rewrite", batch_no)
+        return PendingAppend(self.name, "register", batch_no, adds_columns=bool(change.added))
+
+    def _detach_latest(self) -> None:
+        """Give the latest load a copy of the files that it shares with a history which is about to be replaced."""
+        history, latest = (catalog.own_table(self.spark, name) for name in (self.name, self.latest_name))
+        if history and latest and latest.location.startswith(history.location + "/"):
+            self.replace(self.latest(), self.last_run_id())
+
+    def _refresh(self, written: DataFrame, *tables: str) -> None:
+        """A stream writes through a session of its own, which leaves this one with an outdated list of files."""
+        if written.sparkSession is not self.spark:
+            for table in tables:
+                self.spark.catalog.refreshTable(table)

@@ -1,19 +1,19 @@
 """Reading folders of CSV files of any size. Files are streamed, never held whole."""
 
 from dataclasses import replace
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from quayside.functions.csv_text import CsvDialect
+from quayside.errors import MalformedFile
+from quayside.functions.csv_text import BYTE_ORDER_MARK, CsvDialect, split_fields_by, without_byte_order_mark
 from quayside.operators.conform import as_schema, fit_to_schema
-from quayside.operators.small_tables import from_records
+from quayside.storage import literal_path, materialize
 
 
 def read_csv(
-    spark: SparkSession, path: str | list[str], names: list[str] | None = None, dialect: CsvDialect = CsvDialect()
+    spark: SparkSession, path: str, names: list[str] | None = None, dialect: CsvDialect = CsvDialect()
 ) -> DataFrame:
     """Files that share one header, as untrimmed text columns in which an empty field is null.
 
@@ -29,10 +29,11 @@ def read_csv(
         escape=dialect.quote,
         charToEscapeQuoteEscaping=dialect.quote,
         lineSep=dialect.line_ending,
+        encoding=dialect.encoding,
     )
     if names:
         reader = reader.schema(StructType([StructField(name, StringType()) for name in names]))
-    return reader.csv(path)
+    return reader.csv(literal_path(path))
 
 
 def read_csv_by_name(
@@ -40,53 +41,143 @@ def read_csv_by_name(
 ) -> DataFrame:
     """The rows of all files under a folder in the shape of `schema`, whatever the order and case of each header.
 
-    Files are grouped by their header line, whose ending also tells LF from CRLF, and each layout is read as
-    one scan. A value that does not fit its column fails the read.
+    Any record may end in LF or CRLF, blank lines are skipped, and of a repeated header name the first counts.
+    A quote that never closes is refused at once. Other broken quoting, a record of another width than its header,
+    and a value that does not fit its column fail the read.
+
+    Even one huge file is read by many tasks. A first pass counts the quotes in each split, which tells the next
+    whether it starts inside a field, and notes each header on its way.
     """
-    schema = as_schema(schema)
-    layouts = (
-        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-        .where(F.col("_metadata.file_block_start") == 0)
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line_no"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "line_no").alias("header"))
-        .groupBy("header")
-        .agg(F.collect_list(F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))).alias("paths"))
+    if dialect.quoting == "none":
+        raise ValueError("Only files with quoting can be read by name")
+    schema, lines = as_schema(schema), _lines(spark, folder, replace(dialect, line_ending="\n"))
+    splits = _measure_splits(lines)
+    if unclosed := splits.where("is_unclosed").select("file_path").first():
+        raise MalformedFile(f"A quote in {unclosed[0]} is never closed")
+    names = F.transform(split_fields_by(_trimmed(F.col("header")), dialect), F.lower)
+    positions = F.array(*(F.array_position("names", name.lower()).cast("int") - 1 for name in schema.names))
+    layouts = splits.where(F.col("header").isNotNull()).withColumn("names", names)
+    layouts = layouts.select("file", "file_path", F.array_size("names").alias("width"), positions.alias("positions"))
+
+    fields = F.col("fields")
+    records = _records(lines, splits).join(materialize(layouts, "csv-layouts"), "file")
+    records = records.withColumn("fields", F.explode(F.array(split_fields_by(_trimmed(F.col("record")), dialect))))
+    complaint = F.format_string("A record of %s is malformed or of the wrong width: %.200s", "file_path", "record")
+    sound = records.where(F.when(F.array_size(fields) == F.col("width"), True).otherwise(F.raise_error(complaint)))
+    texts = (
+        F.nullif(F.get(fields, F.get("positions", index)), F.lit("")).alias(name)
+        for index, name in enumerate(schema.names)
     )
-    scans = [fit_to_schema(spark.range(0).select(), schema)]
-    for header, paths in layouts.collect():
-        layout = replace(dialect, line_ending="\r\n" if header.endswith("\r") else "\n")
-        scans.append(fit_to_schema(read_csv(spark, paths, None, layout), schema))
-    return reduce(DataFrame.union, scans)
+    return fit_to_schema(sound.select(*texts), schema)
 
 
-def with_file_numbers(rows: DataFrame) -> DataFrame:
-    """Add to the rows of one folder their file's number from 0, in file_no, and its size, in file_bytes."""
-    names = sorted(path.rpartition("/")[2] for path in rows.inputFiles())
-    files = [{"_file": name, "file_no": file_no} for file_no, name in enumerate(names)]
-    located = rows.withColumns({"_file": F.col("_metadata.file_name"), "file_bytes": F.col("_metadata.file_size")})
-    return located.join(from_records(rows.sparkSession, files, "_file string, file_no int"), "_file").drop("_file")
+def read_csv_records(spark: SparkSession, folder: str, dialect: CsvDialect = CsvDialect()) -> DataFrame:
+    """Each `record` but the headers as it stands in the files, without its line ending, and its file_name."""
+    lines = _lines(spark, folder, dialect)
+    splits = _measure_splits(lines)
+    names = splits.where(F.col("header").isNotNull()).select("file", "file_name")
+    return _records(lines, splits).join(names, "file").select("file_name", "record")
 
 
-def read_csv_records(spark: SparkSession, folder: str, dialect: CsvDialect = CsvDialect()) -> DataFrame:
-    """Each `record` as it stands in the files, with its file_name and its record_no; 0 is the header.
+def csv_files(spark: SparkSession, folder: str, dialect: CsvDialect = CsvDialect()) -> DataFrame:
+    """file_name, size_bytes and n_rows, the records after the header, of each file. Nothing is read until asked."""
+    lines = _lines(spark, folder, dialect).drop("text")
+    ends_record = ~F.col("runs_on")
+    is_odd = F.sum("n_quotes").over(_lines_so_far()) % 2 == 1
+    by_split = lines.withColumn("is_odd", is_odd).groupBy("file_name", "size_bytes", "split")
+    splits = by_split.agg(
+        F.sum("n_quotes").alias("n_quotes"),
+        F.count_if(ends_record & ~F.col("is_odd")).alias("n_if_outside"),
+        F.count_if(ends_record & F.col("is_odd")).alias("n_if_inside"),
+    )
+    quotes_before = F.sum("n_quotes").over(Window.partitionBy("file_name").orderBy("split")) - F.col("n_quotes")
+    n_records = F.when(quotes_before % 2 == 1, F.col("n_if_inside")).otherwise(F.col("n_if_outside"))
+    counted = splits.withColumn("n_records", n_records)
+    return counted.groupBy("file_name", "size_bytes").agg((F.sum("n_records") - 1).alias("n_rows"))
 
-    Lines are read in parallel, and those of one record rejoined by counting the quotes before each.
-    """
-    line = F.col("value")
-    n_quotes = F.length(line) - F.length(F.replace(line, F.lit(dialect.quote)))
-    lines = spark.read.text(folder, lineSep=dialect.line_ending).select(
+
+def _lines(spark: SparkSession, folder: str, dialect: CsvDialect) -> DataFrame:
+    """Each line's `text` and place, its `n_quotes`, and whether it `runs_on` because its ending is escaped."""
+    reader = spark.read.options(lineSep=dialect.line_ending, encoding=dialect.encoding, recursiveFileLookup=True)
+    value, text, is_utf8 = F.col("value"), F.col("text"), dialect.encoding == "UTF-8"
+    decoded = F.validate_utf8(value) if is_utf8 else F.decode(value.cast("binary"), dialect.encoding)
+    lines = reader.text(literal_path(folder)).select(
+        F.xxhash64("_metadata.file_path").alias("file"),
+        "_metadata.file_path",
         "_metadata.file_name",
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        n_quotes.alias("n_quotes"),
-        line,
+        F.col("_metadata.file_size").alias("size_bytes"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+        F.lit(dialect.line_ending).alias("ending"),
+        decoded.alias("text"),
+    )
+    if dialect.quoting != "none":
+        n_quotes = F.length(text) - F.length(F.replace(text, F.lit(dialect.quote)))
+        n_quotes = F.when(text.contains(dialect.quote), n_quotes).otherwise(0)
+        return lines.withColumns({"n_quotes": n_quotes, "runs_on": F.lit(False)})
+    n_escapes = F.length(text) - F.length(F.rtrim(text, F.lit(dialect.escape)))
+    return lines.withColumns({"n_quotes": F.lit(0), "runs_on": n_escapes % 2 == 1})
+
+
+def _measure_splits(lines: DataFrame) -> DataFrame:
+    """One row per split with what its task must know of the earlier ones. A file's first text is its `header`."""
+    has_text, n_quotes = ~_is_blank(F.col("text")), F.col("n_quotes")
+    splits = lines.groupBy("file", "file_path", "file_name", "split").agg(
+        F.sum("n_quotes").alias("n_quotes"),
+        F.max_by("runs_on", "line").alias("runs_on"),
+        F.min_by("text", F.when(has_text, F.col("line"))).alias("first_text"),
     )
-    so_far = Window.partitionBy("file_name").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    starts_record = (F.sum("n_quotes").over(so_far) - F.col("n_quotes")).bitwiseAND(1) == 0
-    in_order = F.array_sort(F.collect_list(F.struct("place", "value"))).getField("value")
-    return (
-        lines.withColumn("starts_record", starts_record)
-        .withColumn("record_no", F.count_if("starts_record").over(so_far) - 1)
-        .groupBy("file_name", "record_no")
-        .agg(F.array_join(in_order, dialect.line_ending).alias("record"))
+    in_order = Window.partitionBy("file").orderBy("split")
+    header = F.when(F.count("first_text").over(in_order) == 1, without_byte_order_mark(F.col("first_text")))
+    measured = splits.select(
+        "file", "file_path", "file_name", "split",
+        header.alias("header"),
+        (F.sum(n_quotes).over(in_order) - n_quotes).alias("quotes_before"),
+        F.lag("runs_on", 1, False).over(in_order).alias("is_run_into"),
+        (F.sum(n_quotes).over(Window.partitionBy("file")) % 2 == 1).alias("is_unclosed"),
     )
+    return materialize(measured, "csv-splits")
+
+
+def _records(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """`file` and `record`, but for headers and blank lines. Only records of several lines are regrouped."""
+    text, opens, closes = F.col("text"), F.col("opens"), F.col("closes")
+    has_header = F.col("header").isNotNull().alias("has_header")
+    known = splits.select("file", "split", "quotes_before", "is_run_into", has_header)
+    quotes_so_far = F.col("quotes_before") + F.sum("n_quotes").over(_lines_so_far())
+    is_run_into = F.coalesce(F.lag("runs_on").over(Window.partitionBy("file", "split").orderBy("line")), "is_run_into")
+    placed = lines.drop("file_path", "file_name").join(known, ["file", "split"]).withColumns({
+        "opens": ((quotes_so_far - F.col("n_quotes")) % 2 == 0) & ~is_run_into,
+        "closes": (quotes_so_far % 2 == 0) & ~F.col("runs_on"),
+        "is_header": F.col("has_header") & (F.count_if(~_is_blank(text)).over(_lines_so_far()) == 1),
+    })
+    whole = placed.where(opens & closes & ~F.col("is_header") & ~_is_blank(text)).select("file", text.alias("record"))
+
+    def joined(order: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))["text"], "").alias("text")
+
+    # The lines of a record are joined within each split, and then across the splits that it spans.
+    parts = placed.where(~(opens & closes)).withColumns({
+        "text": F.when(closes, text).otherwise(F.concat(text, "ending")),
+        "number": F.count_if(opens).over(_lines_so_far()),
+    })
+    flags = [F.max(name).alias(name) for name in ("opens", "closes", "is_header")]
+    pieces = parts.groupBy("file", "split", "number").agg(joined("line"), *flags)
+    is_done = opens & closes
+    earlier = Window.partitionBy("file", F.when(is_done, F.col("split"))).orderBy("split", "number")
+    pieces = pieces.withColumn("start", F.max(F.when(opens, F.struct("split", "number"))).over(earlier))
+    spanning = pieces.groupBy("file", "start").agg(joined("split"), *flags).where(~F.col("is_header"))
+    return whole.union(spanning.select("file", text))
+
+
+def _lines_so_far() -> WindowSpec:
+    return Window.partitionBy("file", "split").orderBy("line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _is_blank(text: Column) -> Column:
+    return text.isin("", "\r", BYTE_ORDER_MARK, f"{BYTE_ORDER_MARK}\r")
+
+
+def _trimmed(record: Column) -> Column:
+    """A record without the CR of its CRLF."""
+    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)

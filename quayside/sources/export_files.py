@@ -9,7 +9,9 @@ first record boundary in each. Moving the bytes before that boundary to the prev
 whole records, about a chunk in size, which are checked and parsed side by side however large the file is.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,26 +48,40 @@ class Exports:
         """The other tasks, each with its reason."""
         return self.verdicts.where(F.col("outcome") != OK).select("task_id", F.col("outcome").alias("reason"))
 
-    def records(self) -> DataFrame:
+    def records(self, *, numbered: bool = True) -> DataFrame:
         """One row per record of a sound task: the task's columns, `record_no` from 1 and the array `fields`.
 
-        The first record of a file is its header and is dropped: names come from the task's metadata.
+        The first record of a file is its header and is dropped: names come from the task's metadata. Unless the
+        records are `numbered`, which takes a fact about every segment, only one row per task is joined to the texts.
         """
-        earlier = Window.partitionBy("task_id").orderBy("segment_no").rowsBetween(Window.unboundedPreceding, -1)
         tasks = self.sound().drop("chunk_ids", "outcome", "n_bytes", "n_records")
-        wanted = self.segments.select(
-            "task_id", "segment_no", or_zero(F.sum("n_records").over(earlier)).alias("_records_before")
-        ).join(tasks, "task_id")
-        # The hint keeps Spark from broadcasting text that compresses well, and then parsing all of it in one task.
+        if numbered:
+            earlier = Window.partitionBy("task_id").orderBy("segment_no").rowsBetween(Window.unboundedPreceding, -1)
+            keys, before = ["task_id", "segment_no"], F.col("_before")
+            facts = self.segments.select(*keys, or_zero(F.sum("n_records").over(earlier)).alias("_before"))
+        else:
+            keys, before = ["task_id"], F.col("segment_no") - F.col("_header_in")
+            with_records = self.segments.where(F.col("n_records") > 0)
+            facts = with_records.groupBy(*keys).agg(F.min("segment_no").alias("_header_in"))
+        # Lacking a hint or a true size, Spark might broadcast the texts, and then parse all of them in one task.
+        wanted = facts.join(tasks, "task_id")
+        wanted = wanted.hint("shuffle_hash") if numbered else materialize(wanted, "sound-exports")
         return (
             self.segments.select("task_id", "segment_no", "text")
-            .join(wanted.hint("shuffle_hash"), ["task_id", "segment_no"])
+            .join(wanted, keys)
             .select("*", F.posexplode(split_records(F.col("text"))).alias("_position", "_record"))
-            .withColumn("record_no", F.col("_records_before") + F.col("_position"))
+            .withColumn("record_no", before + F.col("_position"))
             .where(F.col("record_no") > 0)
             .select(*tasks.columns, "record_no", split_fields(F.col("_record")).alias("fields"))
+            .drop(*([] if numbered else ["record_no"]))
         )
 
+    def field_names(self) -> list[str]:
+        """Every name that a sound export gives a column, in the order in which they usually come."""
+        names = self.sound().select(F.posexplode("header_names").alias("position", "name")).dropna()
+        ordered = names.groupBy("name").agg(F.min("position").alias("position")).sort("position", "name")
+        return [row.name for row in ordered.collect()]
+
     def fields(self) -> DataFrame:
         """One row per field of those records: field_no from 1, field_name, declared_type and field_value."""
         records = self.records()
@@ -84,6 +100,17 @@ def export_field(name: str) -> Column:
     return field_named("fields", "header_names", name).alias(name)
 
 
+def export_fields(names: Sequence[str], taken: Sequence[str] = ()) -> list[Column]:
+    """`export_field` for each name. A table cannot tell names apart by case, so one already in use gets a number."""
+    in_use, columns = {"", *(name.lower() for name in taken)}, []
+    for name in dict.fromkeys(names):
+        spellings = chain([name], (f"{name} ({number})" for number in count(2)))
+        free = next(spelling for spelling in spellings if spelling.lower() not in in_use)
+        in_use.add(free.lower())
+        columns.append(export_field(name).alias(free))
+    return columns
+
+
 def listed_chunks(tasks: DataFrame) -> DataFrame:
     """The chunks that complete tasks consist of: task_id, n_chunks, chunk_no from 0, chunk_id."""
     chunk_ids = F.when(F.array_size("chunk_ids") > 0, F.col("chunk_ids")).otherwise(F.lit([DEFAULT_CHUNK]))
@@ -106,7 +133,7 @@ def check_exports(tasks: DataFrame, chunks: DataFrame) -> DataFrame:
 def read_exports(tasks: DataFrame, chunks: DataFrame) -> Exports:
     """Realign and check the exports once, for both their verdicts and their records."""
     segments = materialize(_checked(_segments(tasks, chunks)), "export-segments")
-    return Exports(_verdicts(tasks, segments), segments)
+    return Exports(materialize(_verdicts(tasks, segments), "export-verdicts"), segments)
 
 
 def _has_metadata() -> Column:

@@ -102,6 +102,6 @@ def export_as_table(exports: Exports) -> DataFrame:
     if outcome != OK:
         raise ServiceError(f"The export cannot be loaded: {outcome}")
     columns = zip_longest(names, types[: len(names)], fillvalue="TEXT")
-    return exports.records().select(
+    return exports.records(numbered=False).select(
         *(declared(F.get("fields", index), name, SourceType(kind)) for index, (name, kind) in enumerate(columns))
     )

@@ -18,11 +18,10 @@ from quayside.functions.csv_text import is_well_formed, split_fields, split_reco
 from quayside.functions.text import parse_strictly
 from quayside.operators.conform import as_schema
 from quayside.operators.joins import attach
-from quayside.storage import materialize
+from quayside.storage import literal_path, materialize
 
 BAD_CSV = "bad_csv"
 RAGGED = "ragged"
-LARGE_FILE_BYTES = 1024**2
 
 
 @dataclass(frozen=True)
@@ -64,8 +63,8 @@ class CheckedFiles:
 
 
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file of a landing folder: file_name, landed_at and content. See `read_csv` for large files."""
-    return spark.read.text(folder, wholetext=True).select(
+    """One row per file of a landing folder: file_name, landed_at and content. See `read_csv_by_name` for huge files."""
+    return spark.read.text(literal_path(folder), wholetext=True).select(
         "_metadata.file_name",
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
         F.col("value").alias("content"),
@@ -73,12 +72,11 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_files(files: DataFrame, schema: StructType | str, keys: Sequence[str]) -> CheckedFiles:
-    """Split, type and judge every record. Only those of large files are shuffled, to share out the work on them."""
-    schema, is_large = as_schema(schema), F.octet_length("content") > LARGE_FILE_BYTES
+    """Split, type and judge every record. They are dealt out after splitting, so a large file keeps no task busy."""
+    schema = as_schema(schema)
     if taken := sorted({name.lower() for name in schema.names} & {*keys, "record_no", "reason", "bad_value"}):
         raise SchemaMismatch(f"The column names {taken} are needed for the verdicts")
-    of_small, of_large = (_split(files.where(condition), schema, keys) for condition in (~is_large, is_large))
-    records = of_small.union(of_large.hint("rebalance")).withColumn("_fields", split_fields(F.col("_record")))
+    records = _split(files, schema, keys).hint("rebalance").withColumn("_fields", split_fields(F.col("_record")))
     fields = F.col("_fields")
     texts = {
         column.name: F.nullif(F.get(fields, F.get("_positions", index)), F.lit(""))

@@ -20,11 +20,14 @@ def open_envelopes(responses: DataFrame) -> DataFrame:
     """
     keep_json_exact(responses.sparkSession)
     passed_on = [name for name in responses.columns if name != "body"]
-    envelope = J.parse_members(F.col("body"), "Success", "Message", "TotalNumberOfRecords", "DataTable")
+    envelope = J.parse_members(F.col("body"), "Success", "Message", "TotalNumberOfRecords", DataTable="string")
     succeeded = J.as_boolean(F.col("_envelope.Success")).eqNullSafe(True)
-    records = J.parse_elements(F.when(succeeded, J.as_string(F.col("_envelope.DataTable"))), "table")
-    opened = _once(_once(responses, "_envelope", envelope), "records", records)
-    n_records = F.array_size("records")
+    table, n_records = F.col("_table"), F.array_size("records")
+    opened = _once(responses, "_envelope", envelope)
+    opened = _once(opened, "_table", F.when(succeeded & ~_has_unquoted_table(), F.col("_envelope.DataTable")))
+    opened = opened.withColumn("_envelope", F.col("_envelope").dropFields("DataTable"))
+    opened = _once(opened, "records", J.parse_elements(table, "table"))
+    exact_texts = F.transform(J.parse_elements(J.shield_numbers(table), "table"), J.exact_text)
     n_announced = F.when(n_records.isNotNull(), J.as_integer(F.col("_envelope.TotalNumberOfRecords")))
     outcome = (
         F.when(F.col("_envelope").isNull(), "bad_body")
@@ -40,6 +43,7 @@ def open_envelopes(responses: DataFrame) -> DataFrame:
         n_records.cast("bigint").alias("n_records"),
         n_announced.alias("n_announced"),
         "records",
+        F.when(n_records.isNotNull() & J.has_inexact_number(table), exact_texts).alias("exact_texts"),
     )
 
 
@@ -50,15 +54,38 @@ def good_responses(envelopes: DataFrame) -> DataFrame:
 
 def failed_responses(envelopes: DataFrame) -> DataFrame:
     """The other envelopes, with their outcome and the service's message if it gave one."""
-    return envelopes.where(F.col("n_records").isNull()).drop("n_records", "n_announced", "records")
+    return envelopes.where(F.col("n_records").isNull()).drop("n_records", "n_announced", "records", "exact_texts")
 
 
 def explode_records(envelopes: DataFrame) -> DataFrame:
-    """One row per record of the opened envelopes: `record_no` from 1, and the record as the VARIANT `raw`."""
-    about_envelope = ("outcome", "message", "n_records", "n_announced", "records")
+    """One row per record of the opened envelopes: `record_no` from 1, and the record as the VARIANT `raw`.
+
+    A VARIANT rounds numbers that have an exponent or over 38 digits. A record with such a number also has its exact
+    text in `raw_exact`, which is null for all others; `record_text` gives the right one.
+    """
+    about_envelope = ("outcome", "message", "n_records", "n_announced", "records", "exact_texts")
     passed_on = [name for name in envelopes.columns if name not in about_envelope]
-    records = envelopes.select(*passed_on, F.posexplode("records").alias("record_no", "raw"))
-    return records.withColumn("record_no", F.col("record_no") + 1)
+    both = F.arrays_zip("records", F.coalesce("exact_texts", F.array()).alias("text"))
+    records = envelopes.select(*passed_on, F.posexplode(both).alias("_position", "_record"))
+    text = F.col("_record.text")
+    return records.select(
+        *passed_on,
+        (F.col("_position") + 1).alias("record_no"),
+        F.col("_record.records").alias("raw"),
+        F.when(J.has_inexact_number(text), text).alias("raw_exact"),
+    )
+
+
+def record_text() -> Column:
+    """The JSON text of a record from `explode_records`, with every number exact."""
+    return F.coalesce("raw_exact", F.to_json("raw"))
+
+
+def _has_unquoted_table() -> Column:
+    """Whether DataTable is an object, which read as text looks just like a string that holds one."""
+    body = F.col("body")
+    is_object = J.parse_members(body, DataTable="struct<table: string>")["DataTable"].isNotNull()
+    return F.when(body.rlike(r'"(?<!\\")\s*+:\s*+\{'), is_object).otherwise(False)
 
 
 def _once(rows: DataFrame, name: str, value: Column) -> DataFrame:

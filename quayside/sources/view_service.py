@@ -40,11 +40,11 @@ def fetch_views(service: ViewService, views: DataFrame) -> DataFrame:
 
 
 def view_as_table(envelopes: DataFrame) -> DataFrame:
-    """Fetched views as the source of a load: the single VARIANT column `raw`.
+    """Fetched views as the source of a load: the VARIANT column `raw`, and `raw_exact` as in `explode_records`.
 
     Raises `ServiceError` with the service's message if a response failed, so that a refused request is never
     published as an empty snapshot.
     """
     if failure := failed_responses(envelopes).select("view_name", F.coalesce("message", "outcome")).first():
         raise ServiceError(f"The view {failure[0]!r} cannot be loaded: {failure[1]}")
-    return explode_records(envelopes).select("raw")
+    return explode_records(envelopes).select("raw", "raw_exact")

@@ -12,39 +12,38 @@ from pyspark.sql.types import StructType
 
 from quayside.sinks.target import Target
 from quayside.sources.export_files import CHUNK_KEY, listed_chunks
-from quayside.streaming.batches import Progress, append_once, has_published, start_runs
+from quayside.streaming.batches import Progress, start_runs
+from quayside.streaming.memory import Memory, stretch_buckets
 
 PART_BYTES = 32 * 1024**2
 FILE_PARTS = "task_id bigint, part_no int, content binary, n_chunks int, n_bytes bigint, sha256 string"
 
 
 def stream_assemble_files(
-    chunks: DataFrame, tasks: DataFrame, target: Target, progress: Progress, part_bytes: int = PART_BYTES
+    chunks: DataFrame,
+    tasks: DataFrame,
+    target: Target,
+    progress: Progress,
+    part_bytes: int = PART_BYTES,
+    tasks_per_bucket: int = 1024,
 ) -> StreamingQuery:
     """Append each complete task's file to the target once, in the batch that brings its last chunk.
 
     A file is stored as rows of about `part_bytes`, usually a single one. Its last part carries n_chunks,
-    n_bytes and sha256. Chunks of unfinished files wait in a table beside the target; repeated and unlisted
-    chunks are ignored.
+    n_bytes and sha256. Repeated and unlisted chunks are ignored; every other is stored once beside the target.
+    A batch counts the chunks of the tasks that it adds to, and reads the bytes of only those that it completes.
     """
-    waiting, listed = target.beside("waiting"), listed_chunks(tasks)
-
-    def unreleased(rows: DataFrame) -> DataFrame:
-        files = assembled_files(target)
-        return rows if files is None else rows.join(files, "task_id", "left_anti")
+    arrived = Memory(target.beside("chunks"), "task_id", stretch_buckets(F.col("task_id"), tasks_per_bucket))
+    listed = listed_chunks(tasks)
 
     def assemble_batch(batch: DataFrame, run_id: str) -> bool:
-        # The waiting chunks are replaced last, so a replayed batch either is done or still sees the old ones.
-        if has_published(waiting, run_id):
+        if target.has_published(run_id):
             return False
-        pool = batch.join(listed, CHUNK_KEY).select("task_id", "n_chunks", "chunk_no", "content")
-        if (earlier := waiting.latest()) is not None:
-            pool = pool.union(earlier)
-        arrived = pool.groupBy("task_id", "n_chunks").agg(F.count_distinct("chunk_no").alias("n_arrived"))
-        due = unreleased(arrived.where(F.col("n_arrived") == F.col("n_chunks")))
-        pool = pool.dropDuplicates(["task_id", "chunk_no"])
-        append_once(target, _file_parts(pool.join(due, "task_id", "left_semi"), part_bytes), run_id)
-        waiting.replace(unreleased(pool), run_id)
+        wanted = batch.join(listed, CHUNK_KEY).select("task_id", "n_chunks", "chunk_no", "content")
+        advanced = arrived.first_deliveries(wanted, run_id, ["task_id", "chunk_no"], whole=True).select("task_id")
+        counts = arrived.near(advanced).join(advanced, "task_id", "left_semi").groupBy("task_id", "n_chunks").count()
+        due = counts.where(F.col("count") == F.col("n_chunks"))
+        target.append(_file_parts(arrived.near(due).join(due, "task_id", "left_semi"), part_bytes), run_id)
         return True
 
     return start_runs(chunks, progress, assemble_batch)

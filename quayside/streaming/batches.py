@@ -1,6 +1,6 @@
 """Treating each micro-batch as one run of a load."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 
@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.operators.audit import Audit
-from quayside.operators.joins import unseen_rows, within_range_of
 from quayside.operators.mappers import Mapper
 from quayside.plans.load import shape_rows
 from quayside.sinks.merged_table import MergedTable
@@ -39,33 +38,14 @@ def start_runs(stream: DataFrame, progress: Progress, run: Callable[[DataFrame,
     return writer.trigger(**progress.trigger).start()
 
 
-def has_published(target: Target, run_id: str) -> bool:
-    """Whether the target's latest load is this run, once any stopped publishing has been finished."""
-    target.recover()
-    return target.last_run_id() == run_id
-
-
 def append_once(target: Target, rows: DataFrame, run_id: str) -> bool:
     """Append a batch's rows. False if an earlier attempt at the batch has done so."""
-    if has_published(target, run_id):
+    if target.has_published(run_id):
         return False
     target.append(rows, run_id)
     return True
 
 
-def first_deliveries(batch: DataFrame, run_id: str, seen: Target, identity: Sequence[str]) -> DataFrame:
-    """The rows of a batch whose `identity` no earlier row had, which are also appended to `seen`.
-
-    A copy may follow at any time, so no watermark could bound the state of `dropDuplicates`. A table can grow,
-    and only the part within the batch's range of the first identity column is read. A replay gets the same rows.
-    """
-    if not has_published(seen, run_id):
-        earlier = seen.history()
-        nearby = None if earlier is None else within_range_of(earlier, batch, identity[0])
-        seen.append(unseen_rows(batch, nearby, identity), run_id)
-    return seen.latest()
-
-
 def stream_append(
     stream: DataFrame,
     target: Target,

@@ -1,5 +1,7 @@
 """Loading CSV files as they land."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,24 +9,31 @@ from pyspark.sql.types import StructType
 
 from quayside.sinks.target import Target
 from quayside.sources.landed_csv import check_files
-from quayside.streaming.batches import Progress, append_once, first_deliveries, start_runs
+from quayside.streaming.batches import Progress, append_once, start_runs
+from quayside.streaming.memory import Memory, hash_buckets
 
 _FILE_KEY = ["file_name", "content_sha256"]
 
 
 def stream_landed_files(
-    files: DataFrame, schema: StructType | str, target: Target, progress: Progress
+    files: DataFrame, schema: StructType | str, target: Target, progress: Progress, n_buckets: int = 16
 ) -> StreamingQuery:
     """Append the records of each faultless file, unless the same name and content was delivered before.
 
-    Every file is archived once in `target.beside("files")`. Those with a fault are listed in
-    `target.beside("rejected")`.
+    Only names and digests are remembered. A batch's files are parsed once, into `target.beside("checked")`, and
+    those with a fault are listed in `target.beside("rejected")`.
     """
-    archive, rejected = target.beside("files"), target.beside("rejected")
+    seen = Memory(target.beside("files"), "file_name", hash_buckets("file_name", n_buckets))
+    checked, rejected = target.beside("checked"), target.beside("rejected")
 
     def load_batch(batch: DataFrame, run_id: str) -> bool:
-        checked = check_files(first_deliveries(batch, run_id, archive, _FILE_KEY), schema, _FILE_KEY)
-        append_once(rejected, checked.rejected_files(), run_id)
-        return append_once(target, checked.good_records().join(rejected.latest(), _FILE_KEY, "left_anti"), run_id)
+        if target.has_published(run_id):
+            return False
+        verdicts = check_files(seen.first_deliveries(batch, run_id, _FILE_KEY), schema, _FILE_KEY)
+        checked.replace(verdicts.records)
+        verdicts = replace(verdicts, records=checked.latest())
+        append_once(rejected, verdicts.rejected_files(), run_id)
+        target.append(verdicts.good_records().join(rejected.latest(), _FILE_KEY, "left_anti"), run_id)
+        return True
 
     return start_runs(files.withColumn("content_sha256", F.sha2("content", 256)), progress, load_batch)

@@ -2,13 +2,13 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.operators.joins import within_range_of
 from quayside.sinks.target import Target
-from quayside.streaming.batches import Progress, append_once, has_published, start_runs
+from quayside.streaming.batches import Progress, start_runs
+from quayside.streaming.memory import BUCKET, RUN, Memory, hash_buckets
 
 
 def stream_join_to_parents(
@@ -18,32 +18,38 @@ def stream_join_to_parents(
     finish: Callable[[DataFrame], DataFrame],
     target: Target,
     progress: Progress,
+    bucket: Column | None = None,
 ) -> StreamingQuery:
     """Append each detail row once, as soon as its parent is known, after passing the pair through `finish`.
 
-    A parent's `key` is unique, and the only column name that the streams share.
+    `key` is the only column name that the streams share. Of parents with the same key, the first counts.
 
     Spark's stream-stream join can only forget rows behind a watermark, which would drop late ones; without
-    one it keeps every detail row for ever, those of a hot key in one task. Here the state is two tables
-    beside the target: the parents, and the details still waiting for theirs. They are joined as batches,
-    which adaptive execution broadcasts or splits as their sizes demand.
+    one it keeps every detail row for ever, those of a hot key in one task. Here two tables beside the target
+    remember the parents, and the details that came before theirs, in the given `bucket`s of the key. New details
+    meet all parents, and early details only new parents, so nothing is joined twice or ever rewritten.
     """
-    known, waiting = target.beside("parents"), target.beside("waiting")
+    bucket = hash_buckets(key) if bucket is None else bucket
+    known, early = (Memory(target.beside(role), key, bucket) for role in ("parents", "early"))
     arrivals = details.select(F.struct("*").alias("detail")).unionByName(
         parents.select(F.struct("*").alias("parent")), allowMissingColumns=True
     )
 
     def join_batch(batch: DataFrame, run_id: str) -> bool:
-        # The waiting rows are replaced last, so a replayed batch either is done or still sees the old ones.
-        if has_published(waiting, run_id):
+        if target.has_published(run_id):
             return False
-        append_once(known, batch.where(F.col("parent").isNotNull()).select("parent.*"), run_id)
-        unmatched = batch.where(F.col("detail").isNotNull()).select("detail.*")
-        if (earlier := waiting.latest()) is not None:
-            unmatched = unmatched.unionByName(earlier)
-        candidates = within_range_of(known.history(), unmatched, key)
-        append_once(target, finish(unmatched.join(candidates, key)), run_id)
-        waiting.replace(unmatched.join(candidates, key, "left_anti"), run_id)
+        new_details, new_parents = (batch.where(F.col(side).isNotNull()).select(f"{side}.*") for side in batch.columns)
+        new_parents = known.first_deliveries(new_parents, run_id, [key], whole=True)
+        candidates = known.near(new_details)
+        early.add(new_details.join(candidates, key, "left_anti"), run_id)
+        released = early.near(new_parents, before_run=run_id).join(new_parents, key)
+        target.append(finish(new_details.join(candidates, key).unionByName(released)), run_id)
         return True
 
     return start_runs(arrivals, progress, join_batch)
+
+
+def waiting_details(target: Target, key: str) -> DataFrame:
+    """The detail rows of `stream_join_to_parents` whose parent has not arrived."""
+    known, early = (target.beside(role).history().drop(RUN, BUCKET) for role in ("parents", "early"))
+    return early.join(known, key, "left_anti")

@@ -21,8 +21,13 @@ def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, deliveries:
     landings = {f"{folder}/table-{number}": table for number, table in enumerate(tables)}
     # A row's hash, scaled from the 32-bit range to the number of deliveries.
     delivery_of_row = F.shiftright((F.hash("*").cast("bigint") + 2**31) * deliveries, 32)
-    for delivery in range(deliveries):
-        for landing, table in landings.items():
-            table.where(delivery_of_row == delivery).write.mode("append").parquet(landing)
-        streams = [spark.readStream.schema(table.schema).parquet(landing) for landing, table in landings.items()]
+    for landing, table in landings.items():
+        table.withColumn("_delivery", delivery_of_row).write.partitionBy("_delivery").parquet(landing)
+        # A file without rows makes sure of a first batch, in which the job creates its tables.
+        table.limit(0).write.mode("append").parquet(f"{landing}/_delivery=0")
+    for n_landed in range(1, deliveries + 1):
+        landed = f"_delivery={{{','.join(map(str, range(n_landed)))}}}"
+        streams = [
+            spark.readStream.schema(table.schema).parquet(f"{landing}/{landed}") for landing, table in landings.items()
+        ]
         start(*streams, progress=Progress(f"{folder}/progress")).awaitTermination()

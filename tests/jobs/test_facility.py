@@ -1,12 +1,14 @@
 """The facility jobs, against responses that are parsed one by one in plain Python."""
 
+import json
 import re
 from collections import Counter, defaultdict
+from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 from quayside.jobs.facility import loads, structure
 from tests.support.plain_parsers import of_type, opened_responses, parse_time
-from tests.support.tables import assert_same_rows, canonical_json, dicts
+from tests.support.tables import assert_same_rows, canonical_json, dicts, write_tables
 
 JSON_TYPES = {type(None): "null", bool: "boolean", str: "string", list: "array", dict: "object"}
 
@@ -186,3 +188,19 @@ def test_inferred_tables_lose_no_record_and_no_value(spark, data_dir):
     ]
     described = structure.facility_auto_tables(spark, data_dir)
     assert_same_rows(dicts(described.select("view_name", "json_key", "n_values", "n_rows")), expected)
+
+
+def test_numbers_that_no_double_holds_survive_and_their_last_digit_counts(spark, tmp_path):
+    records = [f'{{"Id":1,"long":{"1234567890" * 4}{digit},"huge":[1e400],"text":"1e5 \\"2e3"}}' for digit in (1, 2)]
+    responses = [
+        {"response_id": number, "site_id": 1, "view_name": "work_orders", "fetched_at": datetime(2024, 1, 1 + number)}
+        | {"body": json.dumps({"Success": True, "DataTable": f'{{"table":[{record}]}}'})}
+        for number, record in enumerate(records)
+    ]
+    data_dir, exact = write_tables(tmp_path, view_responses=responses), [{"raw": record} for record in records]
+    for job in (loads.facility_view_load, loads.facility_view_to_csv):
+        assert_same_rows(dicts(job(spark, data_dir).select("raw")), exact)
+    for job in (loads.facility_view_snapshot, loads.stream_facility_records):
+        assert_same_rows(dicts(job(spark, data_dir).select("raw")), exact[1:])
+    changes = structure.facility_snapshot_changes(spark, data_dir).select("change_kind", "changed_keys")
+    assert dict(changes.collect()) == {"insert": None, "update": "long"}

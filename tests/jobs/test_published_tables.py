@@ -23,7 +23,8 @@ def test_only_the_published_tables_are_left(spark, sample_dir, database, name, t
 
 
 @pytest.mark.parametrize(
-    "name", ["invoice_incremental_load", "invoice_upsert", "history_compaction", "ledger_lookback_load"]
+    "name",
+    ["invoice_incremental_load", "invoice_upsert", "history_compaction", "history_erasure", "ledger_lookback_load"],
 )
 def test_a_second_run_changes_nothing(spark, sample_dir, database, name):
     first = dicts(JOBS[name](spark, sample_dir, database))

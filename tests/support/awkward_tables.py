@@ -3,7 +3,7 @@
 import json
 import random
 from datetime import date, datetime, timedelta
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 TEXTS = [
     "", " ", "plain", " padded ", "NULL", "None", "a,b", "a;b", '"', '""', 'say "hi"', '"quoted"', '",', "back\\slash",
@@ -104,12 +104,26 @@ def _ledger(pick):
          "after_ts": pick.maybe(pick.time(), 0.3), "until_ts": pick.maybe(pick.time(), 0.3)}
         for i in range(60)
     ]
+    lines = pick.with_copies(lines)
     return {
-        "ledger_accounts": accounts, "ledger_journals": journals, "ledger_lines": pick.with_copies(lines),
-        "load_marks": marks,
+        "ledger_accounts": accounts, "ledger_journals": journals, "ledger_lines": lines, "load_marks": marks,
+        "ledger_replica": _replica(lines),
     }
 
 
+def _replica(lines):
+    """The lines as a load rounds them, with one lost, one doubled, one moved and one with another account."""
+
+    def rounded(amount):
+        return amount if amount is None else amount.quantize(Decimal("0.00001"), ROUND_HALF_UP)
+
+    _, doubled, moved, altered, *rest = (
+        line | {"debit": rounded(line["debit"]), "credit": rounded(line["credit"]), "_load__run_id": "r"}
+        for line in lines
+    )
+    return [*rest, doubled, doubled, moved | {"period_name": "2023-11"}, altered | {"account_id": -1}]
+
+
 def _invoices(pick):
     def state():
         return {

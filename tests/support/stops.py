@@ -6,7 +6,10 @@ from unittest.mock import patch
 
 from quayside.sinks import catalog
 
-CHANGES = ("create_table", "set_properties", "add_partition", "drop_partitions", "rename_table", "drop_table")
+CHANGES = (
+    "create_table", "create_view", "set_properties", "add_columns", "add_partition", "drop_partitions", "rename_table",
+    "drop_table",
+)
 
 
 class Killed(Exception):

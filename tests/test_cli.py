@@ -32,9 +32,19 @@ def test_a_batch_carries_on_after_a_failure_and_reports_each_load(spark, target,
         assert cli.main(["batch", f"{tmp_path}/loads.json", "--run-log", f"{target.name}_runs"]) == 1
         lost, numbers = map(json.loads, capsys.readouterr().out.splitlines())
         assert lost["status"] == "error" and "absent" in lost["error_message"]
-        assert numbers["status"] == "done" and sum(file["n_rows"] for file in numbers["result"]) == n_new
+        assert numbers["status"] == "done" and numbers["n_rows"] == n_new
     assert values(target.history()) == [0, 1, 2]
     assert values(spark.table(f"{target.name}_runs").select("status")) == ["done", "done", "error", "error"]
+    assert sum(values(spark.sql(f"SELECT explode(batches.n_rows) FROM {target.name}_runs"))) == 3
+
+
+def test_a_batch_repeated_under_its_run_id_appends_nothing_again(spark, target, tmp_path):
+    spark.range(2).write.parquet(f"{tmp_path}/numbers")
+    load = {"source": {"format": "parquet", "path": f"{tmp_path}/numbers"}, "target": target.name, "mode": "append"}
+    (tmp_path / "loads.json").write_text(json.dumps([{"name": name, **load} for name in ("north", "south")]))
+    for run_id, n_copies in (("monday", 2), ("monday", 2), ("tuesday", 4), ("monday", 4)):
+        assert cli.main(["batch", f"{tmp_path}/loads.json", "--run-id", run_id]) == 0
+        assert values(target.history()) == [0] * n_copies + [1] * n_copies
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):

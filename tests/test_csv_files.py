@@ -9,7 +9,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from quayside import CsvDialect
+from quayside import CsvDialect, CsvReceivers, CsvSink, Target, run_load
+from quayside.errors import MalformedFile
 from quayside.functions.csv_text import is_well_formed, split_fields, split_records
 from quayside.sinks.csv_files import write_bounded_csv, write_csv
 from quayside.sources.csv_folders import read_csv, read_csv_by_name, read_csv_records
@@ -17,7 +18,7 @@ from quayside.sources.landed_csv import check_files, read_landed_files
 from tests.support.plain_parsers import parse_csv
 from tests.support.tables import frame, tuples, values
 
-DIALECTS = [CsvDialect(), CsvDialect(";", line_ending="\r\n"), CsvDialect("\t", "'", quote_all=True)]
+DIALECTS = [CsvDialect(), CsvDialect(";", line_ending="\r\n"), CsvDialect("\t", "'", quoting="all")]
 
 
 def every_text(signs, max_length):
@@ -67,7 +68,7 @@ def test_quoting_is_minimal_and_records_are_read_back_verbatim(spark, tmp_path,
 
     rows, dialect = [row for row in hard_rows() if row[0] == "x"], CsvDialect(";", line_ending=line_ending)
     write_csv(frame(spark, "a string, b string, c string", rows), f"{tmp_path}/out", dialect)
-    written = read_csv_records(spark, f"{tmp_path}/out", dialect).where("record_no > 0").select("record")
+    written = read_csv_records(spark, f"{tmp_path}/out", dialect).select("record")
     assert values(written) == sorted(map(record, rows))
 
 
@@ -116,3 +117,82 @@ def test_a_folder_of_mixed_layouts_is_read_by_name(spark, tmp_path):
     assert set(tuples(read_csv_by_name(spark, str(tmp_path), schema))) == expected
     checked = check_files(read_landed_files(spark, str(tmp_path)), schema, ["file_name"])
     assert set(tuples(checked.accepted_records().drop("file_name"))) == expected
+
+
+def write_files(folder, contents):
+    folder.mkdir()
+    for name, content in contents.items():
+        (folder / name).write_bytes(content.encode())
+    return str(folder)
+
+
+def test_awkward_file_names_line_endings_and_headers_lose_and_double_nothing(spark, tmp_path):
+    contents = {
+        "a[1].csv": "id,name\n1,bracket\n",
+        "a1.csv": "id,name\n2,plain\r\n\r\n3,mixed\n",
+        "{b}*.csv": '\ufeff\r\n"Name",id,NAME\r\nfirst,4,second',
+    }
+    rows = read_csv_by_name(spark, write_files(tmp_path / "in [2]", contents), "id int, name string")
+    assert tuples(rows) == Counter([(1, "bracket"), (2, "plain"), (3, "mixed"), (4, "first")])
+
+
+def test_broken_files_are_refused_by_name(spark, tmp_path):
+    with pytest.raises(MalformedFile, match="open.csv"):
+        read_csv_by_name(spark, write_files(tmp_path / "open", {"open.csv": 'a,b\n1,"x\n2,y\n3,z\n'}), "a int")
+    for name, record in {"ragged": "1,2,3", "stray": '1,a"b"c', "return": "1,a\rb"}.items():
+        with pytest.raises(Exception, match=f"{name}.csv is malformed"):
+            read_csv_by_name(spark, write_files(tmp_path / name, {f"{name}.csv": f"a,b\n{record}\n"}), "a int").count()
+
+
+@pytest.mark.parametrize("dialect", DIALECTS)
+def test_one_file_is_read_by_name_in_many_splits_that_cut_through_its_fields(spark, tmp_path, settings, dialect):
+    rows, text = [*hard_rows()[::5], ("long", "line\n" * 900, "end")], io.StringIO()
+    csv.writer(text, delimiter=dialect.delimiter, quotechar=dialect.quote).writerows([("c", "b", "a"), *rows])
+    settings({"spark.sql.files.maxPartitionBytes": "1000"})
+    folder = write_files(tmp_path / "in", {"big.csv": text.getvalue()})
+    found = read_csv_by_name(spark, folder, "c string, b string, a string", dialect)
+    assert tuples(found) == Counter(tuple(field or None for field in row) for row in rows)
+
+
+@pytest.mark.parametrize(
+    "dialect, options",
+    [
+        (CsvDialect(line_ending="\r\n", quoting="non_numbers", encoding="UTF-16LE"), {"quoting": csv.QUOTE_NONNUMERIC}),
+        (
+            CsvDialect(quoting="none", escape="\\", encoding="US-ASCII", replacement="?"),
+            {"quoting": csv.QUOTE_NONE, "escapechar": "\\"},
+        ),
+    ],
+)
+def test_other_quoting_and_encodings_are_exact_to_the_byte_and_counted(spark, tmp_path, settings, dialect, options):
+    rows = [(number or None, row[0]) for number, row in enumerate([*hard_rows()[::9], (None,), ("🙂\n" * 700,)])]
+    text = io.StringIO()
+    csv.writer(text, lineterminator=dialect.line_ending, **options).writerows([("n", "ø"), *rows])
+    expected = text.getvalue().encode(dialect.encoding, "replace")
+    report = run_load(frame(spark, "n int, `ø` string", rows).coalesce(1), CsvSink(f"{tmp_path}/out", dialect))
+    assert [path.read_bytes() for path in tmp_path.glob("out/part-*")] == [expected]
+    settings({"spark.sql.files.maxPartitionBytes": "701"})
+    assert tuples(report.files.select("file_no", "n_rows", "size_bytes")) == {(0, len(rows), len(expected)): 1}
+    records = values(read_csv_records(spark, report.result, dialect).select("record"))
+    assert len(records) == len(rows)
+    assert all(dialect.encode(record + dialect.line_ending) in expected for record in records)
+
+
+def test_a_character_that_the_encoding_lacks_fails_the_write(spark, tmp_path):
+    with pytest.raises(Exception, match="ISO-8859-1 lacks"):
+        write_csv(frame(spark, "text string", ["€"]), f"{tmp_path}/out", CsvDialect(encoding="ISO-8859-1"))
+
+
+def test_a_load_far_below_the_limit_is_still_scanned_by_all_tasks(spark, tmp_path):
+    write_bounded_csv(spark.range(0, 80, numPartitions=8).select("id", F.spark_partition_id()), f"{tmp_path}/out")
+    (text,) = files_in(tmp_path / "out")
+    assert {task for _, task in records_in(text)[1:]} == set("01234567")
+
+
+def test_all_receivers_get_the_same_reading_of_the_source(spark, tmp_path, database):
+    sinks = {"one": CsvSink(f"{tmp_path}/one"), "many": CsvSink(f"{tmp_path}/many", max_file_bytes=200)}
+    ever_new = spark.range(20).select("id", F.expr("reflect('java.util.UUID', 'randomUUID')").alias("token"))
+    report = run_load(ever_new, CsvReceivers(sinks, Target(spark, f"{database}.manifest", "")))
+    assert tuples(read_csv(spark, report.result["one"])) == tuples(read_csv(spark, report.result["many"]))
+    manifest = spark.table(f"{database}.manifest")
+    assert dict(manifest.groupBy("receiver").sum("n_rows").collect()) == {"one": 20, "many": 20}

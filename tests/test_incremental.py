@@ -2,7 +2,10 @@
 
 from datetime import datetime, timedelta
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from quayside import Audit, TableSink, catch_up, load_incrementally, load_with_l
 from quayside.operators.changes import differing_slices, merge_full_extract
 from quayside.operators.mappers import SourceType, declared
 from quayside.plans import incremental
-from quayside.plans.maintenance import compact_history, roll_back_runs
+from quayside.plans.maintenance import compact_history, erase_values, roll_back_runs
 from quayside.sinks.sliced_table import SlicedTable
 from tests.support.stops import Killed, killed_at
 from tests.support.tables import frame, tuples, values
@@ -35,6 +38,44 @@ def test_the_mark_is_found_in_whichever_load_holds_it(spark, target, monkeypatch
     assert marks == [5, 5, 5, 8]
 
 
+def test_marks_per_key_are_found_in_whichever_load_holds_them(spark, target, monkeypatch):
+    monkeypatch.setattr(incremental, "RECENT_LOADS", 1)
+    for load in ([("closed", 1), ("back", 9), ("busy", 2)], [("back", 3), ("busy", 4)]):
+        target.append(frame(spark, "k string, n int", load))
+    source = frame(spark, "k string, n int", [(key, 0) for key in ("closed", "back", "busy", "new")])
+    marks = incremental.history_marks_per_key(source, target, ["k"], "n")
+    assert dict(marks.collect()) == {"closed": 1, "back": 9, "busy": 4, "new": None}
+
+
+@pytest.mark.parametrize("command_no", [4, 6, 8, 11])
+def test_a_run_stopped_between_parents_and_details_is_finished_by_the_next(spark, target, command_no):
+    def run(n_parents):
+        parents, details = spark.range(n_parents), spark.range(20).selectExpr("id AS n", "id % 10 AS id")
+        audit = Audit("test", f"run-{n_parents}", "job")
+        incremental.load_with_details(parents, target, "id", details, target.beside("lines"), ["id"], audit)
+
+    run(1)
+    with killed_at(command_no), pytest.raises(Killed):
+        run(2)
+    run(3)
+    lines = target.beside("lines").history().select("n", "_load__run_id")
+    assert tuples(lines) == {(n, f"run-{n % 10 + 1}"): 1 for n in (0, 1, 2, 10, 11, 12)}
+
+
+def test_erasure_reaches_the_latest_load_and_leaves_no_file_behind(spark, target):
+    for run_id in ("r1", "r2"):
+        rows = frame(spark, "id int, name string, n int", [(1, "forget me", 5), (2, "kept", 6)])
+        run_load(rows, TableSink(target), audit=Audit("test", run_id, "job"), raw=True)
+    for _ in range(2):
+        erase_values(target, frame(spark, "id int", [1, 1, 7]), ["name"], ["name"])
+        erased = {(None, '{"id":1,"n":5}'), ("kept", '{"id":2,"n":6,"name":"kept"}')}
+        for table, n_loads in ((target.history(), 2), (target.latest(), 1)):
+            assert tuples(table.select("name", F.to_json("_load__raw"))) == dict.fromkeys(erased, n_loads)
+    folder = Path(urlparse(spark.catalog.getDatabase(target.name.partition(".")[0]).locationUri).path)
+    on_disk = (pq.ParquetFile(path).read(["name"])["name"].to_pylist() for path in folder.rglob("*.parquet"))
+    assert set().union(*on_disk) == {None, "kept"}
+
+
 def test_a_mark_that_is_an_instant_is_not_shifted_by_the_sessions_zone(spark, target):
     for visible in (3, 5):
         load_incrementally(spark.range(visible).select(F.timestamp_seconds("id").alias("at")), target, "at")
@@ -113,7 +154,8 @@ def test_merging_the_same_extract_again_changes_nothing(spark):
 
 def test_compacting_twice_is_compacting_once(spark, target):
     for number in (0, 1, 8, 10):
-        run_load(frame(spark, "id int", [1, 1]), TableSink(target), audit=Audit("prod", "r", "job", "1", day(number)))
+        audit = Audit("prod", f"run-{number}", "job", "1", day(number))
+        run_load(frame(spark, "id int", [1, 1]), TableSink(target), audit=audit)
     for _ in range(2):
         compact_history(target, "id", timedelta(days=2))
         assert values(target.history().select("_load__load_time")) == [day(1), day(8), day(10)]

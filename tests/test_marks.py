@@ -4,9 +4,11 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from quayside import MarkRule, extract_after_mark, extract_per_mark, marks_from_query
+from quayside import Audit, LoadSpec, MarkRule, extract_after_mark, extract_per_mark, marks_from_query, run_batch
 from quayside.errors import MarkError
+from quayside.operators import range_bins
 from quayside.operators.marks import count_covering_marks, greatest_value, marks_per_key
 from tests.support.tables import dicts, frame, tuples, values
 
@@ -17,6 +19,7 @@ RULES = {
     "keyed after": MarkRule(["k"], "n", "lo"),
     "keyed until": MarkRule(["k"], "n", until="hi"),
     "keyed window": MarkRule(["k"], "n", "lo", "hi"),
+    "inclusive window": MarkRule(["k"], "n", "lo", "hi", inclusive=True),
 }
 
 
@@ -30,7 +33,7 @@ def selects(rule, mark, row):
     (_, mark_key, low, high), (key, number) = mark, row
     return (
         (not rule.keys or (key is not None and key == mark_key))
-        and (not rule.after or low is None or (number is not None and number > low))
+        and (not rule.after or low is None or (number is not None and number + rule.inclusive > low))
         and (not rule.until or high is None or (number is not None and number <= high))
     )
 
@@ -49,6 +52,39 @@ def test_extract_is_one_filter_per_mark_concatenated(spark, rule, n_marks, max_b
     assert tuples(extract) == Counter((*row, mark[0]) for mark in marks for row in rows if selects(rule, mark, row))
 
 
+@pytest.mark.parametrize("rule", ["window", "keyed until", "inclusive window"])
+def test_bins_on_several_levels_of_hot_keys_lose_no_row(spark, monkeypatch, small_groups_are_hot, rule):
+    monkeypatch.setattr(range_bins, "BOUNDS_PER_BIN", 2)
+    monkeypatch.setattr(range_bins, "LEVEL_BITS", 3)
+    (rows, marks), rule = random_rows_and_marks(30), RULES[rule]
+    marks += [(number, "a", number, number + 1) for number in range(90)]
+    mark_table = frame(spark, "id int, k string, lo int, hi int", marks)
+    extract = extract_per_mark(frame(spark, "k string, n int", rows), mark_table, rule)
+    assert tuples(extract) == Counter(row for mark in marks for row in rows if selects(rule, mark, row))
+
+
+@pytest.mark.parametrize("width, most_per_bin, most_copies", [(1, 20, 1.2), (20_000, 24_000, 9)])
+def test_bins_are_cut_from_all_marks_and_copy_few(spark, width, most_per_bin, most_copies):
+    windows, key, low, high = spark.range(80_000), F.lit("one key"), F.col("id"), F.col("id") + width
+    bins = range_bins.RangeBins.of(windows, key, low, high, 80_000)
+    per_bin = values(bins.with_bins_between(windows, "bin", key, low, high).groupBy("bin").count().select("count"))
+    assert max(per_bin) <= most_per_bin and sum(per_bin) <= most_copies * 80_000
+
+
+def test_a_configured_load_runs_the_callers_condition_and_aggregates_per_mark(spark, target):
+    spec = LoadSpec(
+        "totals",
+        lambda: frame(spark, "k string, n bigint", [("a", 1), ("a", 2), ("a", 4), ("b", 4)]),
+        target.name,
+        mark_query="SELECT * FROM VALUES ('a', 2), ('a', 2), ('a', 1), ('c', 1) AS marks(k, step)",
+        mark_rule={"keys": ["k"], "condition": "n % mark.STEP = 0"},
+        aggregates={"n_rows": "count(*)", "total": "sum(n)"},
+    )
+    assert run_batch(spark, [spec], Audit("test", "run", "job"))[0].error_message is None
+    totals = tuples(target.latest().select("k", "step", "n_rows", "total"))
+    assert totals == {("a", 2, 2, 6): 2, ("a", 1, 3, 7): 1, ("c", 1, 0, None): 1}
+
+
 def test_coverage_counts_the_marks_that_would_extract_a_row(spark):
     (rows, marks), rule = random_rows_and_marks(200), RULES["keyed window"]
     counted = count_covering_marks(
@@ -86,5 +122,7 @@ def test_incomplete_or_absent_marks_can_be_refused(spark):
     rows = frame(spark, "k string, n int", [])
     with pytest.raises(MarkError, match="'hi', 'lo'"):
         extract_per_mark(rows, frame(spark, "k string", ["a"]), RULES["keyed window"])
+    with pytest.raises(MarkError, match="least"):
+        extract_per_mark(rows, frame(spark, "k string", ["a"]), MarkRule(condition="n > mark.least"))
     with pytest.raises(MarkError, match="no marks"):
         extract_per_mark(rows, frame(spark, "k string", []), RULES["keys"], require_marks=True)

@@ -14,7 +14,7 @@ from quayside.plans.load import shape_rows
 from quayside.sources.landed_csv import check_files
 from quayside.sources.view_envelopes import explode_records, open_envelopes
 from tests.support.plans import plan_of
-from tests.support.tables import frame
+from tests.support.tables import frame, values
 
 
 def test_a_whole_extract_is_one_filtered_scan(spark, sample_dir):
@@ -31,6 +31,14 @@ def test_few_marks_reach_the_scan_as_a_filter(spark, sample_dir):
     assert "And(EqualTo(ledger_code,MAIN),GreaterThan(updated_at,2024-05-01T00:00)),EqualTo(ledger_code,NEW)" in plan
 
 
+def test_a_new_key_among_many_marks_does_not_void_the_others_bound(spark, sample_dir):
+    known = [(f"L{number}", datetime(2024, 5, 1 + number)) for number in range(30)]
+    marks = frame(spark, "ledger_code string, since timestamp_ntz", [*known, ("NEW", None)])
+    rule = MarkRule(["ledger_code"], "updated_at", "since")
+    plan = plan_of(extract_per_mark(read_source(spark, sample_dir, "ledger_lines"), marks, rule))
+    assert re.search(r"Or\(EqualTo\(ledger_code,NEW\),.*GreaterThan\(updated_at,2024-05-01T00:00\)", plan)
+
+
 def test_marks_without_keys_are_still_joined_by_hash(spark):
     plan = plan_of(extract_per_mark(spark.range(9), frame(spark, "lo int", [1, 5]), MarkRule([], "id", "lo")))
     assert "BroadcastHashJoin" in plan
@@ -42,13 +50,12 @@ def test_envelopes_are_parsed_without_shuffle_or_python(spark, sample_dir):
     assert "EqualTo(site_id,3)" in plan_of(records)
 
 
-def test_only_a_large_landed_file_is_shared_out_over_tasks(spark, settings):
+def test_landed_files_are_scanned_once_and_a_large_one_is_shared_out(spark, settings, tmp_path):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    files = frame(spark, "name string, content string", [("small", "n" + "\n1" * 99), ("large", "n" + "\n1" * 600_000)])
-    records = check_files(files, "n int", ["name"]).good_records()
-    tasks = records.select("name", F.spark_partition_id()).distinct().groupBy("name").count()
-    assert dict(tasks.collect()) == {"small": 1, "large": 3} and records.count() == 600_099
-    assert not re.search("Python|Arrow", plan_of(records))
+    frame(spark, "name string, content string", [("large", "n" + "\n1" * 600_000)]).write.parquet(f"{tmp_path}/files")
+    records = check_files(spark.read.parquet(f"{tmp_path}/files"), "n int", ["name"]).good_records()
+    assert values(records.groupBy(F.spark_partition_id()).count().select("count")) == [200_000] * 3
+    assert plan_of(records).count("ReadSchema") == 1 and not re.search("Python|Arrow", plan_of(records))
 
 
 def test_the_latest_row_is_found_before_the_shuffle(spark):

@@ -1,5 +1,6 @@
 """Appending and replacing tables, and what is left when that fails or stops."""
 
+from contextlib import suppress
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -9,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside import Audit, TableSink, Target, run_load
-from quayside.errors import ForeignTable, SchemaMismatch
+from quayside.errors import ForeignTable, LoadError, SchemaMismatch
+from quayside.operators.schema_changes import SchemaChange
 from quayside.sinks import catalog
 from tests.support.stops import Killed, killed_at
 from tests.support.tables import frame, tuples, values
@@ -88,10 +90,10 @@ def test_names_and_run_ids_cannot_inject_sql(spark, target):
 
 
 def test_statistics_are_those_of_the_staged_files(spark, target):
-    files = run_load(spark.range(0, 100, numPartitions=4), TableSink(target)).result
+    files = run_load(spark.range(0, 100, numPartitions=4), TableSink(target)).files.collect()
     sizes = [Path(urlparse(name).path).stat().st_size for name in sorted(target.latest().inputFiles())]
     assert [(file.file_no, file.n_rows, file.size_bytes) for file in files] == [(i, 25, sizes[i]) for i in range(4)]
-    (nothing,) = run_load(spark.range(0), TableSink(target)).result
+    (nothing,) = run_load(spark.range(0), TableSink(target)).files.collect()
     assert (nothing.file_no, nothing.n_rows, nothing.size_bytes) == (0, 0, 0)
 
 
@@ -118,11 +120,89 @@ def test_a_run_killed_before_any_catalog_command_ends_the_same_when_restarted(sp
         with killed_at(command_no), pytest.raises(Killed):
             run_load(rows, sink, audit=Audit("test", run_id, "job"))
         report = run_load(rows, sink, audit=Audit("test", run_id, "job"))
-        assert sum(file.n_rows for file in report.result) == 1 and values(target.latest()) == [command_no]
+        assert values(report.files.select("n_rows")) == [1] and values(target.latest()) == [command_no]
         assert tables_beside(target) == ["loaded", "loaded__transient"][mode == "snapshot" :]
     assert mode == "snapshot" or values(target.history()) == list(range(-1, n_commands))
 
 
+@pytest.mark.parametrize("command_no", range(6))
+def test_a_first_load_killed_at_any_point_is_appended_once(spark, target, command_no):
+    audit = Audit("test", "first", "job")
+    with killed_at(command_no), pytest.raises(Killed):
+        run_load(numbers(spark, 1, 2), TableSink(target), audit=audit)
+    run_load(numbers(spark, 1, 2), TableSink(target), audit=audit)
+    assert values(target.history()) == values(target.latest()) == [1, 2]
+
+
+def test_the_statistics_of_a_snapshot_outlive_it(spark, target):
+    first, _ = (run_load(spark.range(n_rows), TableSink(target, "snapshot")) for n_rows in (7, 1))
+    assert sum(values(first.files.select("n_rows"))) == 7
+
+
+def test_an_append_refuses_types_that_would_lose_values_unless_they_are_declared(spark, target):
+    stored = "n bigint, amount decimal(9,2), day date"
+    target.append(frame(spark, stored, []))
+    target.append(frame(spark, "n int, amount decimal(5,1), day date", [(1, Decimal("0.5"), None)]))
+    drifted = frame(spark, "n double, amount decimal(9,4), day timestamp_ntz", [(2.6, Decimal("1.2549"), None)])
+    with pytest.raises(SchemaMismatch, match="'n' is double.*'amount' is decimal.*'day' is timestamp_ntz"):
+        target.append(drifted)
+    run_load(drifted, TableSink(target, schema=stored))
+    assert set(tuples(target.history())) == {(1, Decimal("0.50"), None), (3, Decimal("1.25"), None)}
+
+
+def test_an_evolving_history_reports_its_changes_and_is_rewritten_only_to_widen(spark, target):
+    def load(columns, *row):
+        return run_load(frame(spark, columns, [row]), TableSink(target, evolve=True)).result
+
+    assert load("n int, a decimal(5,1)", 1, Decimal("1000.5")) == SchemaChange([], [], {})
+    files = set(target.history().inputFiles())
+    assert load("b string, N smallint", "x", 2) == SchemaChange(["b"], ["a"], {})
+    assert files < set(target.history().inputFiles())
+    widened = {"n": "bigint", "a": "decimal(7,3)"}
+    assert load("n bigint, a decimal(4,3)", 2**40, Decimal("0.125")) == SchemaChange([], ["b"], widened)
+    with pytest.raises(SchemaMismatch, match="'a' is decimal.38,0.* 'b' is int"):
+        load("a decimal(38,0), b int, c int", Decimal(1), 1, 1)
+    expected = {(1, Decimal("1000.5"), None), (2, None, "x"), (2**40, Decimal("0.125"), None)}
+    assert set(tuples(target.history())) == expected
+
+
+@pytest.mark.parametrize("n_type, command_no", [("int", 1), ("int", 3), *(("bigint", n) for n in (3, 6, 8, 10, 12))])
+def test_a_schema_change_and_its_rows_are_published_together(spark, target, n_type, command_no):
+    target.append(numbers(spark, 1))
+    with killed_at(command_no), pytest.raises(Killed):
+        target.append(frame(spark, f"n {n_type}, added string", [(2, "x")]), evolve=True)
+    was_staged = target.recover() and "added" in target.latest().columns
+    assert set(tuples(target.history())) == ({(1, None), (2, "x")} if was_staged else {(1,)})
+    assert values(target.latest()) == [2 if was_staged else 1]
+    assert tables_beside(target) == ["loaded", "loaded__transient"]
+
+
+def test_a_callers_table_is_extended_exactly_once_and_never_replaced(spark, database):
+    target = Target(spark, f"{database}.plain", existing=True)
+    frame(spark, "n int, part string", [(-1, "a")]).write.partitionBy("part").saveAsTable(target.name)
+    files = set(spark.table(target.name).inputFiles())
+    for command_no in range(5):
+        rows, run_id = frame(spark, "PART string, N int", [("b", command_no)]), f"run-{command_no}"
+        with killed_at(command_no), suppress(Killed):
+            target.append(rows, run_id)
+        if not target.has_published(run_id):
+            target.append(rows, run_id)
+    table = spark.table(target.name)
+    assert values(table) == [-1, 0, 1, 2, 3, 4] and table.columns == ["n", "part"] and files < set(table.inputFiles())
+    with pytest.raises(ForeignTable):
+        target.rewrite_history(table)
+
+
+def test_a_stopped_append_is_not_guessed_at_if_somebody_else_has_written_meanwhile(spark, database):
+    target = Target(spark, f"{database}.plain", existing=True)
+    numbers(spark, 1).write.saveAsTable(target.name)
+    with killed_at(2), pytest.raises(Killed):
+        target.append(numbers(spark, 2))
+    numbers(spark, 3).write.insertInto(target.name)
+    with pytest.raises(LoadError, match="changed by 2 rows"):
+        target.recover()
+
+
 def test_the_next_run_first_finishes_a_stopped_one(spark, target):
     target.append(numbers(spark, 1), "r1")
     with killed_at(2), pytest.raises(Killed):

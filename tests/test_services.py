@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quayside import TableSink, run_load, text_mapper
 from quayside.errors import LoginRefused, ServiceError
+from quayside.sources import http_services
 from quayside.sources.export_files import read_exports
 from quayside.sources.export_service import export_as_table, fetch_exports
 from quayside.sources.http_services import HttpExportService, HttpViewService
@@ -112,14 +113,28 @@ def test_a_refused_login_fails_with_the_services_text(exports, views):
 def test_a_view_becomes_one_raw_record_per_element(views):
     body = {"Success": True, "DataTable": json.dumps({"table": [{"a": "x"}, {"b": "ø"}]})}
     table = view_as_table(views({"rooms": body}, ["rooms"]))
-    assert table.dtypes == [("raw", "variant")]
+    assert table.dtypes == [("raw", "variant"), ("raw_exact", "string")]
     assert values(table.select(F.to_json("raw"))) == ['{"a":"x"}', '{"b":"ø"}']
 
 
-def test_a_table_of_over_twenty_million_characters_is_read_whole(spark):
-    table = json.dumps({"table": [{"Text": "x" * 1000}] * 25_000})
-    envelopes = open_envelopes(frame(spark, "body string", [json.dumps({"Success": True, "DataTable": table})]))
-    assert tuples(envelopes.select("outcome", "n_records")) == {("ok", 25_000): 1}
+def test_a_table_larger_than_a_variant_can_hold_is_read_whole(spark):
+    table = '{"table":[|{"Text":"' + "x" * 1000 + '"},|1]}'
+    head, record, tail = json.dumps({"Success": True, "DataTable": table}).split("|")
+    body = F.concat(F.lit(head), F.repeat(F.lit(record), F.col("id").cast("int") + 140_000), F.lit(tail))
+    envelopes = open_envelopes(spark.range(1).select(body.alias("body")))
+    assert tuples(envelopes.select("outcome", "n_records")) == {("ok", 140_001): 1}
+
+
+def test_a_table_must_be_a_string_holding_exactly_one_document(spark):
+    tables = [{"table": [1]}, '{"table":[{"Id":1}]}],"x":[1', '{"table":[1]},{"table":[2]}', '{"table":[1]}]}']
+    bodies = [json.dumps({"Success": True, "DataTable": table}) for table in tables]
+    assert tuples(open_envelopes(frame(spark, "body string", bodies)).select("outcome")) == {("bad_table",): 4}
+
+
+def test_any_number_of_exports_is_worked_through_in_pages(exports, monkeypatch):
+    monkeypatch.setattr(http_services, "EXPORTS_PER_PAGE", 2)
+    fetched = exports({name: {"names": ["a"], "chunks": {"0": f"a\n{name}".encode()}} for name in "xyz"})
+    assert values(fetched.records().select("fields")) == [["x"], ["y"], ["z"]]
 
 
 def test_each_view_is_requested_once_and_judged_on_its_own(views, log):

@@ -2,20 +2,25 @@
 
 import hashlib
 from functools import partial
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from quayside import Audit
-from quayside.sinks.merged_table import MergedTable
+from quayside.sinks.merged_table import MergedTable, MergeRule
 from quayside.streaming.assembly import assembled_files, stream_assemble_files
-from quayside.streaming.batches import Progress, first_deliveries, stream_append, stream_merge
+from quayside.streaming.batches import Progress, stream_append, stream_merge
 from quayside.streaming.landed_files import stream_landed_files
-from quayside.streaming.parent_join import stream_join_to_parents
+from quayside.streaming.memory import Memory, stretch_buckets
+from quayside.streaming.parent_join import stream_join_to_parents, waiting_details
 from tests.support.stops import killed_at
 from tests.support.tables import frame, tuples, values
 
+ADD_UP = MergeRule(["k"], reduce={"n": "sum"})
+
 
 @pytest.fixture
 def deliver(spark, tmp_path):
@@ -35,8 +40,12 @@ def deliver(spark, tmp_path):
     return run
 
 
-def add_up(rows):
-    return rows.groupBy("k").agg(F.sum("n").alias("n"))
+def spoil_files(rows):
+    """Make the files behind `rows` unreadable, so that whatever reads them again fails."""
+    paths = [Path(unquote(urlparse(path).path)) for path in values(rows.select("_metadata.file_path").distinct())]
+    assert paths
+    for path in paths:
+        path.write_bytes(b"?" * path.stat().st_size)
 
 
 @pytest.mark.parametrize("killed", [1, 3, 5])
@@ -48,14 +57,13 @@ def test_a_replayed_batch_is_appended_once(spark, target, deliver, killed):
     assert target.history().select("_load__run_id").distinct().count() == 2
 
 
-@pytest.mark.parametrize("rewrite_bytes", [0, 10**9])
-def test_a_replayed_batch_is_merged_once_and_its_rows_remembered(spark, target, deliver, rewrite_bytes):
-    table, columns = MergedTable(target, add_up, rewrite_bytes), "id int, k string, n bigint"
+def test_a_replayed_batch_is_merged_once_and_its_rows_remembered(spark, target, deliver):
+    table, columns = MergedTable(target, ADD_UP), "id int, k string, n bigint"
 
     def job(stream, progress):
         return stream_merge(stream.dropDuplicates(["id"]).drop("id"), table, progress)
 
-    deliver(job, frame(spark, columns, [(1, "a", 1)]))
+    deliver(job, frame(spark, columns, [(1, "a", 1)]), killed=6)
     deliver(job, frame(spark, columns, [(1, "a", 1), (2, "a", 10)]), killed=3)
     assert tuples(table.read()) == {("a", 11): 1}
     deliver(job, frame(spark, columns, [(2, "a", 10), (3, None, 100)]), killed=1)
@@ -63,38 +71,43 @@ def test_a_replayed_batch_is_merged_once_and_its_rows_remembered(spark, target,
 
 
 def test_a_row_is_a_first_delivery_once_and_again_on_a_replay(spark, target):
+    memory = Memory(target, "a", stretch_buckets(F.col("a"), 5))
+
     def first(run_id, *rows):
-        return tuples(first_deliveries(frame(spark, "a int, b int", rows), run_id, target, ["a", "b"]))
+        return tuples(memory.first_deliveries(frame(spark, "a int, b int", rows), run_id, ["a", "b"]))
 
     assert first("batch-0", (1, 1), (1, 1), (None, 2), (9, None)) == {(1, 1): 1, (None, 2): 1, (9, None): 1}
     for _ in range(2):
         assert first("batch-1", (1, 1), (1, 2), (None, 2), (9, None)) == {(1, 2): 1}
     assert first("batch-2", (None, 2)) == {}
+    spoil_files(spark.table(target.name).where("a = 9"))
+    assert first("batch-3", (1, 2), (20, 1)) == {(20, 1): 1}
 
 
-def test_a_large_table_is_rewritten_only_when_enough_is_pending(spark, target):
+def test_a_merged_table_has_one_row_per_key_and_is_rewritten_only_when_enough_is_pending(spark, target):
     def ones(n_keys):
         return spark.range(n_keys).select(F.xxhash64("id").alias("k"), F.lit(1).cast("bigint").alias("n"))
 
-    table, partitions = MergedTable(target, add_up, rewrite_bytes=0), []
+    table, partitions = MergedTable(target, ADD_UP), []
     for number, n_keys in enumerate([20_000, 10, 10, 8_000, 10, 10]):
         assert table.merge(ones(n_keys), f"batch-{number}") and not table.merge(ones(n_keys), f"batch-{number}")
-        partitions.append(len(target.batch_numbers()))
+        partitions.append(len(table.parts.batch_numbers()))
+        assert spark.table(target.name).count() == 20_000
     assert partitions == [1, 2, 3, 4, 1, 2]
     assert tuples(table.read().select("n")) == {(6,): 10, (2,): 7_990, (1,): 12_000}
 
 
-@pytest.mark.parametrize("killed", [4, 10, 13, 16])
+@pytest.mark.parametrize("killed", [0, 2, 5])
 def test_details_wait_for_their_parent(spark, target, deliver, killed):
     job = partial(stream_join_to_parents, key="k", finish=lambda pairs: pairs.select("n", "name"), target=target)
     details, parents = partial(frame, spark, "k int, n int"), partial(frame, spark, "k int, name string")
     deliver(job, details([(1, 10), (2, 20), (2, 20), (9, 90)]), parents([(1, "a")]))
     deliver(job, details([(1, 11), (8, 80)]), parents([(2, "b"), (3, "c")]), killed=killed)
     assert tuples(target.history()) == {(10, "a"): 1, (11, "a"): 1, (20, "b"): 2}
-    assert values(target.beside("waiting").latest()) == [8, 9]
+    assert values(waiting_details(target, "k")) == [8, 9]
 
 
-@pytest.mark.parametrize("killed", [1, 7])
+@pytest.mark.parametrize("killed", [1, 4])
 def test_a_file_is_released_once_when_its_last_chunk_is_in(spark, target, deliver, killed):
     tasks = frame(
         spark,
@@ -109,10 +122,35 @@ def test_a_file_is_released_once_when_its_last_chunk_is_in(spark, target, delive
     digests = [hashlib.sha256(content).hexdigest() for content in (b"abcde", b"")]
     assert sorted(assembled_files(target).collect()) == [(1, 3, 5, digests[0]), (2, 1, 0, digests[1])]
     assert set(tuples(target.history().where("task_id = 1").select("part_no", "content"))) == {(0, b"abcd"), (1, b"e")}
-    assert values(target.beside("waiting").latest()) == [4]
+    deliver(job, chunks([(4, "0", b"w"), (1, "b", b"ab")]))
+    assert values(assembled_files(target)) == [1, 2, 4]
+
+
+def test_a_late_parent_touches_no_unrelated_file_and_plain_readers_see_its_rows(spark, target, deliver):
+    bucket = stretch_buckets(F.col("k"), 10)
+    job = partial(stream_join_to_parents, key="k", finish=lambda pairs: pairs, target=target, bucket=bucket)
+    details, parents = partial(frame, spark, "k int, n int"), partial(frame, spark, "k int, name string")
+    deliver(job, details([(1, 10), (50, 500), (51, 510)]), parents([(50, "middle")]))
+    assert values(spark.table(target.name)) == values(spark.table(target.latest_name)) == [50]
+    for role in ("parents", "early"):
+        spoil_files(target.beside(role).history().where("k >= 50"))
+    deliver(job, details([(99, 990)]), parents([(1, "late"), (99, "new")]))
+    assert (values(spark.table(target.name)), values(spark.table(target.latest_name))) == ([1, 50, 99], [1, 99])
+
+
+def test_a_late_chunk_touches_no_unrelated_file(spark, target, deliver):
+    complete = [(task_id, "COMPLETE", ["a", "b"]) for task_id in range(4)]
+    tasks = frame(spark, "task_id bigint, task_state string, chunk_ids array<string>", complete)
+    job = partial(stream_assemble_files, tasks=tasks, target=target, tasks_per_bucket=1)
+    chunks = partial(frame, spark, "task_id bigint, chunk_id string, content binary")
+    deliver(job, chunks([*((n, "a", b"x") for n in range(4)), (2, "b", b"y")]))
+    spoil_files(target.beside("chunks").history().where("task_id IN (1, 2)"))
+    spoil_files(target.history())
+    deliver(job, chunks([(0, "b", b"y"), (3, "b", b"y")]))
+    assert values(target.latest()) == [0, 3]
 
 
-@pytest.mark.parametrize("killed", [3, 10, 16])
+@pytest.mark.parametrize("killed", [3, 9, 15])
 def test_loaded_files_are_remembered_across_a_crash(spark, target, deliver, killed):
     job = partial(stream_landed_files, schema="n int", target=target)
     files = partial(frame, spark, "file_name string, content string")

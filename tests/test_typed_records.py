@@ -1,5 +1,6 @@
 """Tables whose columns are inferred from raw JSON records."""
 
+import json
 from datetime import date
 from decimal import Decimal
 
@@ -46,10 +47,9 @@ def test_fitting_values_and_new_keys_leave_the_stored_files_alone(spark, target)
     assert values(target.history().select("it_s_new")) == [None, None, False, True]
 
 
-def test_keys_beyond_the_column_limit_stay_in_raw(spark, target):
-    append_typed(records(spark, '{"common": 1, "rare": 2}', '{"common": 3}'), target, max_columns=1)
-    assert target.history().columns == ["raw", "common"]
-    assert values(target.history().select(F.variant_get("raw", "$.rare", "int"))) == [None, 2]
+def test_every_one_of_many_keys_gets_a_column(spark, target):
+    append_typed(records(spark, json.dumps({f"k{number}": number for number in range(600)})), target)
+    assert len(target.history().columns) == 601 and values(target.history().select("k599")) == [599]
 
 
 def test_different_labels_never_share_a_table():
