@@ -132,7 +132,8 @@ def train_language_model(
         weights = fit_svm(features, table["sign"].to_pylist(), 1 << feature_bits, cost)
         return pa.table({"machine": table["machine"][:1], "weights": [weights.tobytes()]})
 
-    fitted = dealt.where(F.col("number") <= F.col("quota")).groupBy("machine").applyInArrow(fit, "machine int, weights binary")
+    per_machine = dealt.where(F.col("number") <= F.col("quota")).groupBy("machine")
+    fitted = per_machine.applyInArrow(fit, "machine int, weights binary")
     machines = {contests[row.machine]: np.frombuffer(row.weights, np.float32) for row in fitted.collect()}
     return LanguageModel(grouped, machines, feature_bits)
 

@@ -23,7 +23,11 @@ _NAMES = (
     ("BSD-3-Clause", "permissive", ("the BSD 3-Clause License",)),
     ("CC-BY-4.0", "permissive", ("CC BY 4.0", "a Creative Commons Attribution 4.0")),
     ("CC-BY-NC-4.0", "non-commercial", ("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0")),
-    ("CC-BY-NC-SA-4.0", "non-commercial", ("CC BY-NC-SA 4.0", "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0")),
+    (
+        "CC-BY-NC-SA-4.0",
+        "non-commercial",
+        ("CC BY-NC-SA 4.0", "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0"),
+    ),
     ("CC-BY-ND-4.0", "no-derivatives", ("CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0")),
     ("CC-BY-SA-4.0", "copyleft", ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0")),
     ("CC0-1.0", "public-domain", ("CC0 1.0",)),

@@ -55,7 +55,8 @@ def _normalised(text: Column) -> Column:
 
 
 def _shingles(words: Column, length: Column) -> Column:
-    return F.transform(F.sequence(F.lit(1), F.size(words) - length + 1), lambda at: F.array_join(F.slice(words, at, length), " "))
+    starts = F.sequence(F.lit(1), F.size(words) - length + 1)
+    return F.transform(starts, lambda start: F.array_join(F.slice(words, start, length), " "))
 
 
 def _wordings(spark: SparkSession, templates: Sequence[Template], shingle_words: int) -> DataFrame:
@@ -76,7 +77,8 @@ def _candidate_windows(docs: DataFrame, index: WindowIndex) -> DataFrame:
 
     def windows(text: bytes) -> list[tuple[int, int, bytes]]:
         words = text.split()
-        return [(template, start, b" ".join(words[start:end])) for template, start, end in shared.value.candidates(words)]
+        proposed = shared.value.candidates(words)
+        return [(template, start, b" ".join(words[start:end])) for template, start, end in proposed]
 
     propose = value_function(docs.sparkSession, windows, "array<struct<template: int, start: long, passage: string>>")
     return docs.select(document_key().alias("document"), F.inline(propose(_normalised(document_text()).cast("binary"))))
@@ -89,12 +91,12 @@ def _verified(windows: DataFrame, min_containment: float) -> DataFrame:
     shingled = shingled.withColumn("present", _shingles(F.col("words"), F.col("length")))
     compared = shingled.withColumns({
         "n_shared": F.size(F.array_intersect(present, wanted)),
-        "places": F.transform(present, lambda shingle, at: F.when(F.array_contains(wanted, shingle), F.col("start") + at)),
+        "places": F.transform(present, lambda shingle, place: F.when(F.array_contains(wanted, shingle), place)),
     })
     measured = compared.withColumns({
         "containment": F.col("n_shared") / F.size(wanted),
-        "first_word": F.array_min(places),
-        "end_word": F.array_max(places) + F.col("length"),
+        "first_word": F.col("start") + F.array_min(places),
+        "end_word": F.col("start") + F.array_max(places) + F.col("length"),
     })
     return measured.where(F.col("containment") >= min_containment)
 
@@ -112,4 +114,5 @@ def _best_matches(found: DataFrame) -> DataFrame:
         return overlap & (by["strength"] > match["strength"])
 
     standing = F.filter("rivals", lambda match: ~F.exists("rivals", lambda other: is_outdone(match, other)))
-    return rivals.select("document", F.transform(standing, lambda match: match.dropFields("strength")).alias("licenses"))
+    listed = F.transform(standing, lambda match: match.dropFields("strength"))
+    return rivals.select("document", listed.alias("licenses"))

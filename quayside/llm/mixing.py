@@ -42,7 +42,13 @@ def cyclic_weights(cycle: Sequence[float]) -> Weights:
 
 
 def plan_mix(
-    docs: DataFrame, weights: Weights, *, volume: float = 1.0, max_epochs: float = 2.0, seed: int = 0, lane_bits: int = 12
+    docs: DataFrame,
+    weights: Weights,
+    *,
+    volume: float = 1.0,
+    max_epochs: float = 2.0,
+    seed: int = 0,
+    lane_bits: int = 12,
 ) -> DataFrame:
     """One row per source with its `source_size`, `weight` and `target` in words, and how to sample that target.
 
@@ -89,7 +95,8 @@ def fill_targets(sources: DataFrame, volume: float, max_epochs: float) -> DataFr
 def _last_draws(drawn: DataFrame, targets: DataFrame) -> DataFrame:
     """Per source, the greatest draw that the fractional epoch takes. Only the lane where it ends is sorted."""
     size, wanted, before = F.col("size"), F.col("wanted"), F.col("before")
-    remainders = targets.select("source", (F.col("target") - F.col("whole_epochs") * F.col("source_size")).alias("wanted"))
+    remainder = F.col("target") - F.col("whole_epochs") * F.col("source_size")
+    remainders = targets.select("source", remainder.alias("wanted"))
     lanes = drawn.groupBy("source", "lane").agg(F.sum(size).alias("size"))
     lanes = lanes.withColumn("before", F.sum(size).over(Window.partitionBy("source").orderBy("lane")) - size)
     last_lanes = attach(lanes, remainders, ["source"]).where((before < wanted) & (wanted <= before + size))
@@ -97,7 +104,8 @@ def _last_draws(drawn: DataFrame, targets: DataFrame) -> DataFrame:
     middle = before + F.sum(size).over(Window.partitionBy("source", "lane").orderBy("draw")) - size / 2
     last_taken = F.max(F.when(F.col("taken"), F.col("draw")))
     decided = in_last_lane.withColumn("taken", middle <= wanted)
-    return decided.groupBy("source").agg(F.coalesce(last_taken, F.try_subtract(F.min("draw"), F.lit(1))).alias("last_draw"))
+    before_lane = F.try_subtract(F.min("draw"), F.lit(1))
+    return decided.groupBy("source").agg(F.coalesce(last_taken, before_lane).alias("last_draw"))
 
 
 def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:

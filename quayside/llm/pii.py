@@ -40,7 +40,9 @@ class Bootstrap:
         return (score_sum + z_squared / 2 - spread) / (n_values + z_squared)
 
 
-def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), seeds: DataFrame | None = None) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), seeds: DataFrame | None = None
+) -> DataFrame:
     """`docs` with `spans`: structs of `kind`, `start`, `end` and `score`, by start and then in the order of `KINDS`.
 
     Offsets are in code points, and `end` is exclusive. Discovered spans have the kind `identifier` and overlap
@@ -91,7 +93,8 @@ def spread_trust(graph: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> Da
         confidence = _as_score(bootstrap.confidence(total("score").cast("double"), F.count("*")))
         patterns = graph.join(scores, "instance", "left").groupBy("pattern").agg(confidence.alias("confidence"))
         vouched = attach(graph, patterns.where(F.col("confidence") >= bootstrap.min_confidence), ["pattern"], "inner")
-        found = vouched.groupBy("instance").agg(F.max("confidence").alias("score")).join(scores, "instance", "left_anti")
+        best = vouched.groupBy("instance").agg(F.max("confidence").alias("score"))
+        found = best.join(scores, "instance", "left_anti")
         found, measured = materialize_and_measure(found, "found-scores", n=F.count("*"))
         if not measured["n"]:
             break
@@ -109,7 +112,8 @@ def redact(found: DataFrame) -> DataFrame:
     def replace(done: Column, span: Column) -> Column:
         plain = F.substring(text, done["end"] + 1, span["start"] - done["end"])
         addition = F.when(span["start"] >= done["end"], F.concat(plain, F.lit("<"), span["kind"], F.lit(">")))
-        return F.struct(F.concat_ws("", done["text"], addition).alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
+        end = F.greatest(done["end"], span["end"])
+        return F.struct(F.concat_ws("", done["text"], addition).alias("text"), end.alias("end"))
 
     def finish(done: Column) -> Column:
         return F.concat(done["text"], F.substr(text, done["end"] + 1))

@@ -47,7 +47,7 @@ def _is_phone(value: Column) -> Column:
 
 def _could_identify(value: Column) -> Column:
     """Long and varied enough to single somebody out, and not a decimal number, a span of years or a date."""
-    is_quantity = value.rlike(r"^(?:[0-9]+\.[0-9]+|[12][0-9]{3}[-/][12][0-9]{3}|[0-9]{1,4}[-/.][0-9]{1,2}[-/.][0-9]{1,2})$")
+    is_quantity = value.rlike(r"^(?:\d+\.\d+|[12]\d{3}[-/][12]\d{3}|\d{1,4}[-/.]\d\d?[-/.]\d\d?)$")
     return (F.length(value) >= 7) & (F.length(_digits(value)) >= 2) & ~is_quantity
 
 

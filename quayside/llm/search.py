@@ -64,7 +64,8 @@ def top_k(
             hits.append((np.full(len(ids), query_id), ids, scores))
         return pa.table([np.concatenate(column) for column in zip(*hits)], _HITS)
 
-    tiles = _dealt(queries, "row", n_rows, "column", n_columns).cogroup(_dealt(candidates, "column", n_columns, "row", n_rows))
+    asking = _dealt(queries, "row", n_rows, "column", n_columns)
+    tiles = asking.cogroup(_dealt(candidates, "column", n_columns, "row", n_rows))
     hits = tiles.applyInArrow(search_tile, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
