@@ -1,4 +1,4 @@
-"""Encoding batches of texts with the `tokenizers` library, which is asked about each distinct word only once."""
+"""Encoding batches of texts with the `tokenizers` library."""
 
 import json
 from functools import cached_property
@@ -7,25 +7,21 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from quayside.llm.workers import id_lists
+from quayside.llm.pieces import CUTTING_SIGNS, SPECIAL_STARTS, PieceMemo
+from quayside.llm.workers import offsets_of
 
-_MEMO_ENTRIES = 600_000
-_MEMO_CHARS = 32
-# The bytes that a white-space character can start with in UTF-8.
-_STARTS_SPACE = np.isin(np.arange(256), [*b"\t\n\v\f\r ", 0xC2, 0xE1, 0xE2, 0xE3])
+_WORDS_PER_CALL = 256
 
 
 class PiecewiseTokenizer:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never truncated or padded.
 
-    A plain byte-level tokenizer starts a new pre-token at every space that something other than white space
-    follows, so texts can be cut there and the pieces remembered. Any other tokenizer is given whole texts.
+    A plain byte-level tokenizer is asked only about pieces that it has not seen. Any other is given whole texts.
     """
 
     def __init__(self, definition: str):
         self.definition = definition
-        self.cuts_at_spaces = _is_plain_byte_level(json.loads(definition))
-        self.memo: dict[str, bytes] = {}
+        self.memo = PieceMemo() if _is_plain_byte_level(json.loads(definition)) else None
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -34,52 +30,44 @@ class PiecewiseTokenizer:
         tokenizer.no_padding()
         return tokenizer
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, which must not be null, and the offsets of each text's ids among them."""
-        if self.cuts_at_spaces:
-            pieces, first_pieces = _cut_before_words(texts)
-            distinct = pieces.dictionary_encode()
-            lists = id_lists(self._packed_ids(distinct.dictionary.to_numpy(False).tolist())).take(distinct.indices)
-        else:
-            encodings = (self.tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-            lists, first_pieces = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())), slice(None)
-        return lists.values.to_numpy(), lists.offsets.to_numpy()[first_pieces]
-
-    def _packed_ids(self, pieces: list[str]) -> list[bytes]:
-        if len(self.memo) >= _MEMO_ENTRIES:
-            self.memo.clear()
-        packed = list(map(self.memo.get, pieces))
-        new = [number for number, ids in enumerate(packed) if ids is None]
-        encoding = self.tokenizer.encode([pieces[number] for number in new], is_pretokenized=True, add_special_tokens=False)
-        content = np.array(encoding.ids, np.int32).tobytes()
-        edges = (4 * np.searchsorted(encoding.word_ids, np.arange(len(new) + 1))).tolist()
-        for number, start, end in zip(new, edges, edges[1:]):
-            packed[number] = content[start:end]
-            if len(pieces[number]) <= _MEMO_CHARS:
-                self.memo[pieces[number]] = packed[number]
-        return packed
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text, none of which may be null."""
+        if self.memo:
+            return self.memo.encode(texts, self._encode_pieces)
+        return pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.int32()))
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    @cached_property
+    def _starts_word(self) -> np.ndarray:
+        """For each id, whether its token starts with a space."""
+        space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" ")[0][0]
+        vocabulary = self.tokenizer.get_vocab()
+        flags = np.zeros(max(vocabulary.values()) + 1, bool)
+        flags[[token_id for token, token_id in vocabulary.items() if token.startswith(space)]] = True
+        return flags
+
+    def _encode_pieces(self, pieces: list[str]) -> pa.ListArray:
+        """Plain words are encoded many to a call, which halves the cost, and told apart again by their spaces."""
+        is_word = np.array([piece[0] == " " and piece[1:].isalpha() for piece in pieces], bool)
+        words, others = (np.array(pieces, object)[chosen].tolist() for chosen in (is_word, ~is_word))
+        runs = ("".join(words[start : start + _WORDS_PER_CALL]) for start in range(0, len(words), _WORDS_PER_CALL))
+        ids = np.array([token_id for run in runs for token_id in self._ids(run)], np.int32)
+        of_words = pa.ListArray.from_arrays(np.append(np.flatnonzero(self._starts_word[ids]), len(ids)), ids)
+        lists = pa.concat_arrays([of_words, pa.array(map(self._ids, others), of_words.type)])
+        return lists.take(np.where(is_word, offsets_of(is_word)[:-1], len(words) + offsets_of(~is_word)[:-1]))
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
+    def could_be_cut(token: dict) -> bool:
+        text, takes_blanks = token["content"], token["lstrip"] or token["rstrip"]
+        return takes_blanks or text[0] not in SPECIAL_STARTS or any(sign in text for sign in CUTTING_SIGNS)
+
     splitter = definition["pre_tokenizer"] or {}
-    spans_words = (" " in token["content"] or token["lstrip"] or token["rstrip"] for token in definition["added_tokens"])
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not (splitter["add_prefix_space"] or definition["normalizer"] or definition["model"].get("dropout"))
-        and not any(spans_words)
+        and not any(map(could_be_cut, definition["added_tokens"]))
     )
-
-
-def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts' own bytes as an array of pieces, and the offsets of each text's pieces in it."""
-    texts = texts.cast(pa.large_string())
-    _, offsets, content = texts.buffers()
-    edges = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    used = np.frombuffer(content, np.uint8)[edges[0] : edges[-1]]
-    is_cut = np.zeros(len(used) + 1, bool)
-    spaces = np.flatnonzero(used[:-1] == ord(" "))
-    is_cut[spaces] = ~_STARTS_SPACE[used[spaces + 1]]
-    is_cut[edges - edges[0]] = True
-    cuts = np.flatnonzero(is_cut) + edges[0]
-    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content), cuts.searchsorted(edges)

@@ -142,7 +142,8 @@ def _fill_shards(
 ) -> Iterator[Shard]:
     doc_ids, documents, size = [], [], 0
     for batch in batches:
-        ids, offsets = tokenizer.encode(batch["text"])
+        encoded = tokenizer.encode(batch["text"])
+        ids, offsets = encoded.values.to_numpy(), encoded.offsets.to_numpy()
         ended = np.split(np.insert(ids, offsets[1:], end_id), offsets[1:] + np.arange(1, len(offsets)))
         for doc_id, document in zip(batch["doc_id"].to_pylist(), ended):
             doc_ids.append(doc_id)

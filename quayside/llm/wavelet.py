@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 
 BLOCK_BITS = 512
+_PART_SIZE = 1 << 15
 _WORD_STARTS = np.arange(0, BLOCK_BITS, 64)
 
 
@@ -75,7 +77,8 @@ class WaveletMatrix:
         for shift in reversed(range(greatest.bit_length())):
             bits = (ids & (1 << shift)) != 0
             planes.append(BitPlane.of(bits))
-            ids = np.concatenate([ids.compress(~bits), ids.compress(bits)])
+            in_order = product((~bits, bits), _parts(len(ids)))
+            ids = np.concatenate([ids[part].compress(side[part]) for side, part in in_order])
         return cls(len(ids), planes)
 
     def access(self, positions: np.ndarray) -> np.ndarray:
@@ -102,9 +105,12 @@ class WaveletMatrix:
         """All ids, by undoing the sorts from the bottom up."""
         ids = np.zeros(self.size, np.min_scalar_type((1 << len(self.planes)) - 1))
         for shift, plane in enumerate(reversed(self.planes)):
-            bits, above = _unpacked(plane.blocks)[: self.size], np.empty_like(ids)
-            above[np.flatnonzero(~bits)] = ids[: plane.n_zeros]
-            above[np.flatnonzero(bits)] = ids[plane.n_zeros :] | (1 << shift)
+            bits, above, done = _unpacked(plane.blocks)[: self.size], np.empty_like(ids), 0
+            ids[plane.n_zeros :] |= 1 << shift
+            for side, part in product((~bits, bits), _parts(self.size)):
+                places = np.flatnonzero(side[part])
+                above[part][places] = ids[done : done + len(places)]
+                done += len(places)
             ids = above
         return ids
 
@@ -117,5 +123,10 @@ class WaveletMatrix:
         return edges.tolist()
 
 
+def _parts(size: int) -> list[slice]:
+    """Slices short enough for their index arrays to stay in the processor's cache."""
+    return [slice(start, start + _PART_SIZE) for start in range(0, max(size, 1), _PART_SIZE)]
+
+
 def _unpacked(blocks: np.ndarray) -> np.ndarray:
     return np.unpackbits(blocks.view(np.uint8).ravel(), bitorder="little").view(bool)
