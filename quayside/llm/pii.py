@@ -26,12 +26,14 @@ class Bootstrap:
 
     A pattern's confidence is the mean score of its distinct values, less `caution` standard errors, so it takes
     several values to reach `min_confidence`. A seed scores 1 and a discovered value as much as its best pattern,
-    which is always less, so confidence fades with the distance from the seeds.
+    which is always less, so confidence fades with the distance from the seeds. An identifier that directly follows
+    one of the `labels` is a seed too.
     """
 
     iterations: int = 3
     min_confidence: float = 0.6
     caution: float = 1.64
+    labels: tuple[str, ...] = ("iban", "passport", "password", "secret", "ssn", "token")
 
     def confidence(self, score_sum: Column, n_values: Column) -> Column:
         """The lower end of the Wilson interval for the share of personal values."""
@@ -50,7 +52,8 @@ def find_personal_data(
     row is returned; a null or empty text has no spans, and repeated rows get the same spans and count once.
     """
     mentions = materialize(find_mentions(docs).withColumn("instance", _instance()), "mentions")
-    known = mentions.where(F.col("kind") != CANDIDATE.kind).select("instance")
+    label = F.lower(F.regexp_extract("before", rf"(?<!\p{{L}})({_WORD}){_GAP}\z", 1))
+    known = mentions.where((F.col("kind") != CANDIDATE.kind) | label.isin(list(bootstrap.labels))).select("instance")
     if seeds is not None:
         known = known.union(seeds.select(_instance().alias("instance")))
     scores = spread_trust(pattern_graph(mentions), known, bootstrap)

@@ -93,11 +93,12 @@ def test_trust_spreads_from_seeds_through_patterns_one_iteration_at_a_time(spark
     assert not re.search("Python|Arrow|NestedLoop", plan_of(result))
 
 
-def test_a_callers_seeds_teach_new_patterns_but_one_repeated_seed_does_not(spark):
+def test_labels_and_a_callers_list_are_seeds_but_one_repeated_seed_teaches_nothing(spark):
     texts = [*(f"Patient no. P{n}00991" for n in range(21)), *["Mail me@here.example"] * 50, "Mail X1234567"]
+    texts.append('PASSWORD = "hunter2024"')
     seeds = frame(spark, "value string", [f"p{n}00991" for n in range(20)])
     found = found_values(pii.find_personal_data(documents(spark, texts), seeds=seeds))
-    assert (found[20], found[71]) == (["P2000991"], [])
+    assert (found[20], found[71], found[72]) == (["P2000991"], [], ["hunter2024"])
 
 
 def test_untidy_rows_are_redacted_and_keep_their_columns(spark):
