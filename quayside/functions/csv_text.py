@@ -97,6 +97,11 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def first_record(text: Column) -> Column:
+    """The first of `split_records`; null if there is none."""
+    return F.regexp_substr(text, F.lit(_RECORD))
+
+
 def split_fields(record: Column) -> Column:
     """The unquoted, untrimmed fields of one comma-separated record; null if its quoting is broken."""
     return split_fields_by(record, CsvDialect())

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from quayside.functions.columns import total
 from quayside.jobs.warehouse import read_source, target_in
 from quayside.plans.landed_files import load_whole_files, load_with_quarantine
-from quayside.sources.landed_csv import check_files
+from quayside.sources.block_files import check_block_files
+from quayside.sources.landed_csv import CheckedFiles, check_files
 from quayside.streaming.landed_files import stream_landed_files
 from quayside.streaming.replay import replay
 
@@ -21,17 +22,24 @@ PAYMENT_COLUMNS = """
 def payment_files_load(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Load the payment files by header name. A file with any fault adds nothing and is listed as rejected."""
     target = target_in(spark, database, "payments")
-    load_whole_files(read_source(spark, data_dir, "payment_files"), PAYMENT_COLUMNS, ["file_id"], target)
+    load_whole_files(_landed_files(spark, data_dir), target)
     return target.history()
 
 
 def payment_rows_quarantine(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Load every good payment record, and return the quarantine of the bad ones with their reasons."""
     target = target_in(spark, database, "payment_records")
-    load_with_quarantine(read_source(spark, data_dir, "payment_files"), PAYMENT_COLUMNS, ["file_id"], target)
+    load_with_quarantine(_landed_files(spark, data_dir), target)
     return target.beside("quarantine").history()
 
 
+def payment_archive_load(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Load the archive's bulk files from their stored blocks, however large one is, and quarantine bad records."""
+    target = target_in(spark, database, "payment_archive")
+    load_with_quarantine(check_block_files(read_source(spark, data_dir, "payment_blocks"), PAYMENT_COLUMNS), target)
+    return target.history()
+
+
 def stream_payment_files(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Load the payment files as a stream, skipping any file that was delivered before."""
     files = read_source(spark, data_dir, "payment_files")
@@ -42,7 +50,7 @@ def stream_payment_files(spark: SparkSession, data_dir: str, database: str | Non
 
 def invoice_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per invoice number what was billed and what was paid. A payment delivered twice counts once."""
-    files = check_files(read_source(spark, data_dir, "payment_files"), PAYMENT_COLUMNS, ["file_id"]).stored()
+    files = _landed_files(spark, data_dir).stored()
     amount, is_payment = F.col("amount"), F.col("is_payment")
     payments = files.accepted_records().select("payment_ref", "invoice_no", amount, "is_reversal").distinct()
     signed = F.when(F.col("is_reversal"), -amount).otherwise(amount)
@@ -67,3 +75,7 @@ def invoice_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .withColumn("finding", finding)
     )
+
+
+def _landed_files(spark: SparkSession, data_dir: str) -> CheckedFiles:
+    return check_files(read_source(spark, data_dir, "payment_files"), PAYMENT_COLUMNS, ["file_id"])

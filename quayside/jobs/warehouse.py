@@ -36,6 +36,7 @@ SOURCE_TABLES = {
         modified_at timestamp_ntz, _load__raw string, _load__source_env string, _load__run_id string,
         _load__job_name string, _load__version string, _load__load_time timestamp_ntz""",
     "payment_files": "file_id bigint, file_name string, landed_at timestamp_ntz, content string",
+    "payment_blocks": "file_id bigint, block_no int, content binary",
     "export_tasks": """
         task_id bigint, model_id bigint, export_name string, requested_at timestamp_ntz, task_state string,
         header_names array<string>, data_types array<string>, chunk_ids array<string>""",

@@ -1,26 +1,23 @@
 """Bulk-loading landed CSV files into a declared table."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from quayside.plans.load import LoadReport, run_load
 from quayside.sinks.tables import TableSink
 from quayside.sinks.target import Target
-from quayside.sources.landed_csv import CheckedFiles, check_files
+from quayside.sources.landed_csv import CheckedFiles
 
 
-def load_whole_files(files: DataFrame, schema: StructType | str, keys: Sequence[str], target: Target) -> LoadReport:
+def load_whole_files(files: CheckedFiles, target: Target) -> LoadReport:
     """Append the records of every faultless file. The others are listed in `target.beside("rejected")`."""
-    checked = check_files(files, schema, keys).stored()
+    checked = files.stored()
     target.beside("rejected").append(checked.rejected_files())
     return run_load(checked.accepted_records, _declared_sink(checked, target))
 
 
-def load_with_quarantine(files: DataFrame, schema: StructType | str, keys: Sequence[str], target: Target) -> LoadReport:
+def load_with_quarantine(files: CheckedFiles, target: Target) -> LoadReport:
     """Append every good record, and put each bad one with its reason in `target.beside("quarantine")`."""
-    checked = check_files(files, schema, keys).stored()
+    checked = files.stored()
     target.beside("quarantine").append(checked.bad_records())
     return run_load(checked.good_records, _declared_sink(checked, target))
 

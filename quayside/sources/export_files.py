@@ -132,10 +132,15 @@ def check_exports(tasks: DataFrame, chunks: DataFrame) -> DataFrame:
 
 def read_exports(tasks: DataFrame, chunks: DataFrame) -> Exports:
     """Realign and check the exports once, for both their verdicts and their records."""
-    segments = materialize(_checked(_segments(tasks, chunks)), "export-segments")
+    segments = realign_chunks(tasks, chunks)
     return Exports(materialize(_verdicts(tasks, segments), "export-verdicts"), segments)
 
 
+def realign_chunks(tasks: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The stored segments of all whole files: task_id, segment_no, text, n_records, bad_encoding and bad_csv."""
+    return materialize(_checked(_segments(tasks, chunks)), "export-segments")
+
+
 def _has_metadata() -> Column:
     return F.col("header_names").isNotNull() & F.col("data_types").isNotNull()
 

@@ -38,6 +38,21 @@ def test_every_record_is_either_loaded_or_quarantined(spark, data_dir, database)
     assert_same_rows(dicts(spark.table(f"{database}.payment_records__transient")), loaded)
 
 
+def test_files_in_blocks_load_as_if_they_were_whole(spark, data_dir, database):
+    blocks, loaded, quarantined = defaultdict(dict), [], []
+    for block in read_rows(data_dir, "payment_blocks"):
+        blocks[block["file_id"]][block["block_no"]] = block["content"]
+    for file_id, parts in blocks.items():
+        try:
+            good, bad = check_payment_file(b"".join(parts[number] for number in sorted(parts)).decode())
+        except UnicodeDecodeError:
+            good, bad = [], [(0, "bad_csv", None)]
+        loaded += [{"file_id": file_id, **record} for record in good]
+        quarantined += [dict(zip(("file_id", "record_no", "reason", "bad_value"), (file_id, *fault))) for fault in bad]
+    assert_same_rows(dicts(loads.payment_archive_load(spark, data_dir, database)), loaded)
+    assert_same_rows(dicts(spark.table(f"{database}.payment_archive__quarantine__transient")), quarantined)
+
+
 def test_the_stream_loads_a_redelivered_file_once(spark, data_dir):
     files = {(file["file_name"], file["content"]) for file in read_rows(data_dir, "payment_files")}
     expected = [{"file_name": name, **record} for name, content in files for record in accepted(content)]

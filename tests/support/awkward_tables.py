@@ -65,7 +65,19 @@ class Picker(random.Random):
 def awkward_tables(seed):
     pick = Picker(seed)
     makers = (_ledger, _invoices, _payments, _exports, _views, _source_columns, _runs)
-    return {name: rows for make in makers for name, rows in make(pick).items()}
+    tables = {name: rows for make in makers for name, rows in make(pick).items()}
+    return tables | {"payment_blocks": _blocks(pick, tables["payment_files"])}
+
+
+def _blocks(pick, files):
+    """The files cut into blocks anywhere, a few of them in Latin-1."""
+    blocks = []
+    for file in files:
+        content = (file["content"] or "").encode(pick.mostly("utf-8", ["latin-1"]), "replace")
+        cuts = [0, *sorted(pick.choices(range(len(content) + 1), k=pick.choice([0, 3, 12]))), len(content)]
+        for number, (start, end) in enumerate(zip(cuts, cuts[1:])):
+            blocks.append({"file_id": file["file_id"], "block_no": number, "content": content[start:end]})
+    return pick.with_copies(blocks)
 
 
 def _ledger(pick):
