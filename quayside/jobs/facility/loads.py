@@ -16,7 +16,13 @@ from quayside.sinks.csv_files import CsvSink
 from quayside.sinks.merged_table import MergedTable, MergeRule
 from quayside.sinks.tables import TableSink
 from quayside.sources.csv_folders import read_csv
-from quayside.sources.view_envelopes import explode_records, failed_responses, good_responses, open_envelopes
+from quayside.sources.view_envelopes import (
+    explode_records,
+    failed_responses,
+    good_responses,
+    open_envelopes,
+    without_records,
+)
 from quayside.sources.view_service import RecordedViewService, fetch_views
 from quayside.storage import materialize, scratch_folder
 from quayside.streaming.batches import Progress, append_once, start_runs
@@ -51,11 +57,10 @@ def facility_view_load(spark: SparkSession, data_dir: str, database: str | None
 
     Failed responses are listed beside the target, with the service's message.
     """
-    opened, target = envelopes(spark, data_dir), target_in(spark, database, "facility_history")
-    records = stamp(explode_records(opened), prod_run("facility"), job_name="view_name", load_time="fetched_at")
-    # Both writes parse the responses; caching the parsed records would cost as much.
-    target.beside("failed").append(failed_responses(opened))
-    run_load(records, TableSink(target))
+    responses, target = read_source(spark, data_dir, "view_responses"), target_in(spark, database, "facility_history")
+    records = explode_records(open_envelopes(responses))
+    run_load(stamp(records, prod_run("facility"), job_name="view_name", load_time="fetched_at"), TableSink(target))
+    target.beside("failed").append(failed_responses(without_records(responses, target.latest(), "response_id")))
     return target.history().select("response_id", "record_no", raw_text(), record_id(), building(), JOB_NAME, LOAD_TIME)
 
 
@@ -95,9 +100,12 @@ def start_last_versions(responses: DataFrame, table: MergedTable, progress: Prog
     """Merge the records of each batch of responses into `table`, and set failed responses aside."""
 
     def merge_batch(batch: DataFrame, run_id: str) -> bool:
-        opened = open_envelopes(batch)
-        append_once(table.target.beside("failed"), failed_responses(opened), run_id)
-        return table.merge(sightings_in(opened), run_id)
+        opened = open_envelopes(batch).persist()
+        try:
+            append_once(table.target.beside("failed"), failed_responses(opened), run_id)
+            return table.merge(sightings_in(opened), run_id)
+        finally:
+            opened.unpersist()
 
     return start_runs(responses, progress, merge_batch)
 

@@ -8,7 +8,7 @@ from quayside.functions import json_values as J
 from quayside.functions.columns import or_zero
 from quayside.functions.text import parse_form, parse_strictly
 from quayside.jobs.facility.inputs import FETCH_ORDER, VIEW, envelopes, record_id
-from quayside.jobs.warehouse import JULY, before, target_in
+from quayside.jobs.warehouse import JULY, before, read_source, target_in
 from quayside.operators.records import profile_fields, record_changes
 from quayside.operators.small_tables import concatenate, from_records, map_pages
 from quayside.plans.concurrency import map_concurrently
@@ -17,7 +17,7 @@ from quayside.plans.typed_records import append_typed, observed_types, table_nam
 from quayside.sinks.catalog import scratch_database
 from quayside.sinks.tables import TableSink
 from quayside.sinks.target import Target
-from quayside.sources.view_envelopes import explode_records, good_responses
+from quayside.sources.view_envelopes import explode_records, good_responses, without_records
 from quayside.storage import materialize
 
 VIEWS_PER_PAGE = 100
@@ -38,9 +38,10 @@ def facility_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facility_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A change feed for views that offer none, from each good fetch compared with the one before."""
-    opened = envelopes(spark, data_dir)
-    fetches = materialize(good_responses(opened).select(*VIEW, *FETCH_ORDER), "good-responses")
-    return record_changes(explode_records(opened), fetches, VIEW, FETCH_ORDER, record_id()).drop("fetched_at")
+    records, fetch = materialize(explode_records(envelopes(spark, data_dir)), "records"), [*VIEW, *FETCH_ORDER]
+    empty = good_responses(without_records(read_source(spark, data_dir, "view_responses"), records, "response_id"))
+    fetches = materialize(records.select(fetch).distinct().union(empty.select(fetch)), "good-responses")
+    return record_changes(records, fetches, VIEW, FETCH_ORDER, record_id()).drop("fetched_at")
 
 
 def facility_leases_typed(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:

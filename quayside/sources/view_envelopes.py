@@ -2,7 +2,7 @@
 
 An envelope is an object with Success, Message, TotalNumberOfRecords and DataTable. The last is a string that
 holds a second JSON document, whose `table` array has the records. `responses` is any DataFrame with the
-envelope's text in `body`; its other columns are passed on. Nothing here shuffles.
+envelope's text in `body`; its other columns are passed on. Unpacking does not shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions import json_values as J
 from quayside.session import keep_json_exact
+from quayside.storage import materialize
 
 
 def open_envelopes(responses: DataFrame) -> DataFrame:
@@ -76,6 +77,15 @@ def explode_records(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def without_records(responses: DataFrame, records: DataFrame, key: str) -> DataFrame:
+    """The opened envelopes of the responses that none of some stored `records` came from.
+
+    Every failed or empty response is among these few, so finding them does not parse the others a second time.
+    """
+    barren = materialize(responses.select(key).subtract(records.select(key)), "barren-responses")
+    return open_envelopes(responses.join(barren, key))
+
+
 def record_text() -> Column:
     """The JSON text of a record from `explode_records`, with every number exact."""
     return F.coalesce("raw_exact", F.to_json("raw"))
