@@ -2,26 +2,27 @@
 
 import base64
 from array import array
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.llm.frames import with_fields
+from quayside.llm.pieces import PieceMemo
 from quayside.llm.rank_queue import RankQueue, merge_pairs
 from quayside.llm.text import valid_text
-from quayside.llm.workers import batch_function, id_lists, offsets_of
+from quayside.llm.workers import batch_function, offsets_of
 
 # The pre-tokens of the public GPT-2 vocabulary: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 MAX_TOKENS = 1 << 21
-_MEMO_ENTRIES = 400_000
-_MEMO_CHARS = 32
 
 
 @dataclass(frozen=True)
@@ -48,28 +49,37 @@ class Vocabulary:
         return max(self.ranks.values()) + 1
 
 
-class _Encoder(dict):
-    """Maps pre-tokens to their packed ids, merging on demand. A worker remembers a bounded number of short ones."""
+class _Codec:
+    """What a worker keeps from task to task: the vocabulary's lookup structures and the pieces it has encoded."""
 
     def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
-        self.ranks = vocabulary.ranks
+        self.vocabulary = vocabulary
         self.pattern = regex.compile(vocabulary.split_pattern)
         self.queue = RankQueue(vocabulary.size)
-
-    def __missing__(self, pre_token: str) -> bytes:
-        piece = pre_token.encode()
-        ids = [self.ranks[piece]] if piece in self.ranks else merge_pairs(piece, self.ranks, self.queue)
-        packed = array("i", ids).tobytes()
-        if len(pre_token) <= _MEMO_CHARS:
-            if len(self) >= _MEMO_ENTRIES:
-                self.clear()
-            self[pre_token] = packed
-        return packed
+        self.memo = PieceMemo() if vocabulary.split_pattern == SPLIT_PATTERN else None
+        by_id = {rank: token for token, rank in vocabulary.ranks.items()}
+        self.tokens = pa.array([by_id.get(rank) for rank in range(vocabulary.size)], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        pre_tokens = (self.pattern.findall(text, concurrent=False) for text in texts.to_pylist())
-        return id_lists([b"".join(map(self.__getitem__, pieces)) for pieces in pre_tokens])
+        return self.memo.encode(texts, self._encode_each) if self.memo else self._encode_each(texts.to_pylist())
+
+    def decode(self, lists: pa.ListArray) -> pa.BinaryArray:
+        ids = lists.flatten()
+        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self.tokens))), ids, None)
+        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, self.tokens.take(known), mask=lists.is_null()), b"")
+
+    def round_trip(self, texts: pa.Array) -> pa.StructArray:
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["token_ids", "decoded"])
+
+    def _encode_each(self, texts: list[str]) -> pa.ListArray:
+        ranks, ids, offsets = self.vocabulary.ranks, array("i"), [0]
+        for text in texts:
+            for pre_token in map(str.encode, self.pattern.findall(text)):
+                ids.extend([ranks[pre_token]] if pre_token in ranks else merge_pairs(pre_token, ranks, self.queue))
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(ids, np.int32))
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -77,10 +87,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null or empty text has no ids. Every row is encoded by itself, so ids may be null or repeat.
     """
-    spark = docs.sparkSession
-    encoder = spark.sparkContext.broadcast(_Encoder(vocabulary))
-    to_ids = batch_function(spark, lambda texts: encoder.value.encode(texts), "array<int>")
-    return docs.withColumn("token_ids", to_ids(valid_text()))
+    return docs.withColumn("token_ids", _on_workers(docs, vocabulary, _Codec.encode, "array<int>")(valid_text()))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -88,15 +95,15 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     No ids give no bytes. The result is null if the list is null, or holds a null or an id outside the vocabulary.
     """
-    spark = rows.sparkSession
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    tokens = spark.sparkContext.broadcast(pa.array([by_id.get(rank) for rank in range(vocabulary.size)], pa.binary()))
-    to_bytes = batch_function(spark, lambda lists: _spelled_out(lists, tokens.value), "binary")
-    return rows.withColumn("decoded", to_bytes(F.col("token_ids")))
-
-
-def _spelled_out(lists: pa.ListArray, tokens: pa.BinaryArray) -> pa.BinaryArray:
-    ids = lists.flatten()
-    known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
-    offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-    return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(known), mask=lists.is_null()), b"")
+    return rows.withColumn("decoded", _on_workers(rows, vocabulary, _Codec.decode, "binary")(F.col("token_ids")))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`decode` applied to the result of `encode`, with one visit to Python instead of two."""
+    both = _on_workers(docs, vocabulary, _Codec.round_trip, "struct<token_ids: array<int>, decoded: binary>")
+    return with_fields(docs, both(valid_text()))
+
+
+def _on_workers(rows: DataFrame, vocabulary: Vocabulary, method: Callable, result_type: str) -> Callable:
+    codec = rows.sparkSession.sparkContext.broadcast(_Codec(vocabulary))
+    return batch_function(rows.sparkSession, lambda batch: method(codec.value, batch), result_type)

@@ -46,7 +46,7 @@ def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every text and decode its ids again, with digests of both for comparing runs."""
     vocabulary = bpe.Vocabulary.from_file(tokenizer_path(RANK_FILE, tokenizer_dir))
-    return bpe.decode(bpe.encode(read_documents(spark, data_dir), vocabulary), vocabulary).select(
+    return bpe.encode_and_decode(read_documents(spark, data_dir), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
@@ -58,7 +58,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many words the training mix takes from every document."""
     docs = read_documents(spark, data_dir)
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    return mixing.with_copies(docs, training_mix(docs)).select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+    mixed = mixing.with_copies(docs, training_mix(docs))
+    return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,9 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stored_tokens(spark: SparkSession, data_dir: str, folder: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+def stored_tokens(
+    spark: SparkSession, data_dir: str, folder: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Write the corpus as token shards, and read back each document's place, length and checksum."""
     docs, folder = read_documents(spark, data_dir), folder or scratch_folder(spark, "tokens")
     store = token_store.write_tokens(docs, folder, tokenizer_path(TOKENIZER_FILE, tokenizer_dir), end_id=0)
@@ -107,7 +110,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(spelled, ",")
 
     return pii.find_personal_data(read_documents(spark, data_dir)).select(
         "doc_id",

@@ -1,54 +1,44 @@
 """Byte-pair merging driven by a hierarchical bitmap of ranks, in nearly linear time however long the input."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from heapq import heappop, heappush
 
+_WORD_BITS = 256
+
 
 class RankQueue:
-    """Positions in one bucket per rank. `pop` gives the leftmost position of the lowest rank.
+    """Positions in one bucket per rank, handed out by rank and then from left to right.
 
-    The bottom level of the bitmap has a bit for each bucket that holds something, and every level above has a
-    bit for each non-zero 64-bit word below. Three find-first-set steps thus search 262,144 ranks.
+    The lower level of the bitmap has a bit for each bucket that holds something, and the upper level one for each
+    lower word that is not zero. Low ranks have the high bits, so `bit_length` is the find-first-set step.
     """
 
     def __init__(self, n_ranks: int):
-        self._buckets: dict[int, list[int]] = {}
-        self._levels = [[0] * (n_ranks // 64 + 1)]
-        while len(self._levels[-1]) > 1:
-            self._levels.append([0] * -(-len(self._levels[-1]) // 64))
-
-    def __bool__(self) -> bool:
-        return bool(self._buckets)
+        self._last_rank = n_ranks - 1
+        self._buckets: list[list[int]] = [[] for _ in range(n_ranks)]
+        self._words = [0] * (n_ranks // _WORD_BITS + 1)
+        self._summary = 0
+        self._bits = [1 << shift for shift in range(max(_WORD_BITS, len(self._words)))]
 
     def push(self, rank: int, position: int) -> None:
-        if rank in self._buckets:
-            heappush(self._buckets[rank], position)
-            return
-        self._buckets[rank] = [position]
-        index = rank
-        for words in self._levels:
-            word = words[index >> 6]
-            words[index >> 6] = word | 1 << (index & 63)
-            if word:
-                break
-            index >>= 6
+        index, shift = divmod(self._last_rank - rank, _WORD_BITS)
+        self._words[index] |= self._bits[shift]
+        self._summary |= self._bits[index]
+        heappush(self._buckets[rank], position)
 
-    def pop(self) -> tuple[int, int]:
-        rank = 0
-        for words in reversed(self._levels):
-            word = words[rank]
-            rank = (rank << 6) + (word & -word).bit_length() - 1
-        bucket = self._buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self._buckets[rank]
-            index = rank
-            for words in self._levels:
-                words[index >> 6] ^= 1 << (index & 63)
-                index >>= 6
-                if words[index]:
-                    break
-        return rank, position
+    def drain(self) -> Iterator[tuple[int, int]]:
+        """Take out (rank, position) until nothing is left, including whatever is pushed meanwhile."""
+        buckets, words, bits, last_rank = self._buckets, self._words, self._bits, self._last_rank
+        while self._summary:
+            index = self._summary.bit_length() - 1
+            shift = words[index].bit_length() - 1
+            rank = last_rank - index * _WORD_BITS - shift
+            position = heappop(buckets[rank])
+            if not buckets[rank]:
+                words[index] ^= bits[shift]
+                if not words[index]:
+                    self._summary ^= bits[index]
+            yield rank, position
 
 
 def merge_pairs(piece: bytes, ranks: Mapping[bytes, int], queue: RankQueue) -> list[int]:
@@ -58,24 +48,27 @@ def merge_pairs(piece: bytes, ranks: Mapping[bytes, int], queue: RankQueue) -> l
     destroyed; they are skipped when their rank is no longer their position's. `queue` starts and ends empty.
     """
     size = len(piece)
-    following, preceding = list(range(1, size + 2)), list(range(-1, size))
+    following, preceding = list(range(1, size + 1)), list(range(-1, size - 1))
     pair_ranks = [ranks.get(piece[start : start + 2]) for start in range(size - 1)] + [None]
     for start, rank in enumerate(pair_ranks):
         if rank is not None:
             queue.push(rank, start)
-    while queue:
-        rank, start = queue.pop()
+    for rank, start in queue.drain():
         if pair_ranks[start] != rank:
             continue
-        absorbed, before = following[start], preceding[start]
+        absorbed = following[start]
         end = following[start] = following[absorbed]
-        preceding[end] = start
         pair_ranks[absorbed] = pair_ranks[start] = None
-        for left, right in ((before, end), (start, following[end])):
-            if left >= 0 and right <= size:
-                rank = pair_ranks[left] = ranks.get(piece[left:right])
-                if rank is not None:
-                    queue.push(rank, left)
+        if start:
+            before = preceding[start]
+            rank = pair_ranks[before] = ranks.get(piece[before:end])
+            if rank is not None:
+                queue.push(rank, before)
+        if end < size:
+            preceding[end] = start
+            rank = pair_ranks[start] = ranks.get(piece[start : following[end]])
+            if rank is not None:
+                queue.push(rank, start)
     tokens, start = [], 0
     while start < size:
         tokens.append(ranks[piece[start : following[start]]])

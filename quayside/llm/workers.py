@@ -52,15 +52,13 @@ def batch_function(
 def value_function(spark: SparkSession, function: Callable, result_type: str) -> Callable[[Column], Column]:
     """A column function from a Python function of one value. The values travel in Arrow batches."""
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
-    return batch_function(spark, lambda batch: pa.array(list(map(function, batch.to_pylist())), arrow_type), result_type)
+
+    def on_each(batch: pa.Array) -> pa.Array:
+        return pa.array([function(value) for value in batch.to_pylist()], arrow_type)
+
+    return batch_function(spark, on_each, result_type)
 
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
-def id_lists(packed: Sequence[bytes]) -> pa.ListArray:
-    """Lists of ids from strings of native 32-bit integers."""
-    offsets = offsets_of(np.fromiter(map(len, packed), np.int64, len(packed))) // 4
-    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
