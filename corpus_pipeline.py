@@ -39,8 +39,13 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Turn each row into token ids, and record whether they decode to its text again. A null text has no ids."""
     vocabulary = bpe.Vocabulary.from_file(jobs.tokenizer_path(jobs.RANK_FILE))
     round_trips = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
-        "doc_id", "lang", "source", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), round_trips.alias("round_trips")
+    return bpe.encode_and_decode(docs, vocabulary).select(
+        "doc_id",
+        "lang",
+        "source",
+        "token_ids",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        round_trips.alias("round_trips"),
     )
 
 
