@@ -1,6 +1,7 @@
 """Running Python on the executors with bounded memory."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -17,16 +18,18 @@ from quayside.storage import shared_folder, write_file
 BATCH_BYTES = 4 * 1024**2
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "quayside-code.zip"
+_SHIPPING = threading.Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
     """Send the library to the executors, and limit Arrow batches to `BATCH_BYTES` unless the session has a limit."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
-    if not any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
-        archive = f"{shared_folder(spark)}/{_ARCHIVE}"
-        write_file(spark, archive, _zipped(Path(__file__).parents[1]))
-        spark.sparkContext.addPyFile(archive)
+    with _SHIPPING:
+        if not any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
+            archive = f"{shared_folder(spark)}/{_ARCHIVE}"
+            write_file(spark, archive, _zipped(Path(__file__).parents[1]))
+            spark.sparkContext.addPyFile(archive)
 
 
 def _zipped(package: Path) -> bytes:
