@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.functions.columns import let
 from quayside.llm.frames import document_key
 from quayside.llm.text import matches
 
@@ -75,7 +76,7 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     formats = (*KNOWN_FORMATS, CANDIDATE)
     searched = docs.where(text.rlike("[0-9@]")).select(document_key().alias("document"), "text")
     found = searched.select("document", F.inline(F.concat(*(_matches_in(text, entry) for entry in formats))))
-    found = found.repartition("document").dropDuplicates(["document", "kind", "number"])
+    found = found.dropDuplicates(["document", "kind", "number"]).repartition("document").select("*", "match.*")
     placed = found.withColumn("end", F.sum("advance").over(Window.partitionBy("document", "kind").orderBy("number")))
     valid = placed.withColumn("start", end - F.length("value")).where(F.col("value").isNotNull())
 
@@ -88,22 +89,31 @@ def find_mentions(docs: DataFrame) -> DataFrame:
 
 
 def _matches_in(text: Column, entry: Format) -> Column:
-    """A struct per match. `advance` is how far its end lies beyond the previous match's; an invalid `value` is null."""
+    """A struct per match, or none at all if none is valid.
 
-    def describe(match: Column, number: Column) -> Column:
-        value, before, after = (match[field] for field in "012")
+    `advance` is how far its end lies beyond the previous one's, which is all that is kept of an invalid `match`.
+    """
+
+    def describe(flanked: Column, number: Column) -> Column:
+        value, before, after = (flanked[field] for field in "012")
+        match = F.struct(
+            value.alias("value"),
+            F.right(before, F.lit(CONTEXT_CHARS)).alias("before"),
+            F.left(after, F.lit(CONTEXT_CHARS)).alias("after"),
+        )
         return F.struct(
             F.lit(entry.kind).alias("kind"),
             number.alias("number"),
             (F.length(before) + F.length(value)).alias("advance"),
-            F.when(entry.is_valid(value), value).alias("value"),
-            F.right(before, F.lit(CONTEXT_CHARS)).alias("before"),
-            F.left(after, F.lit(CONTEXT_CHARS)).alias("after"),
+            F.when(entry.is_valid(value), match).alias("match"),
         )
 
     def between(gaps: Column) -> Column:
         n_matches = F.size(gaps) - 1
         flanked = F.arrays_zip(matches(text, entry.pattern), F.slice(gaps, 1, n_matches), F.slice(gaps, 2, n_matches))
-        return F.when(n_matches > 0, F.transform(flanked, describe)).otherwise(F.array())
+        return F.when(n_matches > 0, F.transform(flanked, describe))
+
+    def if_any_valid(found: Column) -> Column:
+        return F.when(F.exists(found["match"], F.isnotnull), found).otherwise(F.array())
 
-    return F.transform(F.array(F.split(text, entry.pattern)), between)[0]
+    return let(let(F.split(text, entry.pattern), between), if_any_valid)
