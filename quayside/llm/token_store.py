@@ -1,9 +1,9 @@
 """A tokenised corpus on disk, in shards that can be read, indexed into and searched without unpacking them.
 
 `<folder>/shards` has one zstd-compressed Parquet file per shard, with a single row of `SHARD_COLUMNS`: whole
-documents in ascending `doc_id` order, their ids as the bit-planes of a wavelet matrix. `<folder>/manifest` is
-written last and gives each shard's place in the stream of all ids. Both go through Spark's commit protocol, so a
-lost or repeated task leaves no stray shard.
+documents in ascending `doc_id` order, their ids as the bit-planes of a wavelet matrix. A shard knows its
+offset within the `part` that one task wrote. `<folder>/manifest` is written last and gives each part's place in the
+stream of all ids. Both go through Spark's commit protocol, so a lost or repeated task leaves no stray shard.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -14,12 +14,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quayside.llm.frames import with_total_before
 from quayside.llm.piecewise_tokenizer import PiecewiseTokenizer
 from quayside.llm.text import valid_text
 from quayside.llm.wavelet import BitPlane, WaveletMatrix
@@ -27,11 +26,11 @@ from quayside.llm.workers import offsets_of, prepare_workers
 from quayside.operators.small_tables import scalars
 from quayside.storage import literal_path
 
-SHARD_TOKENS = 1 << 21
+SHARD_TOKENS = 1 << 23
 SHARD_COLUMNS = """
-    shard long, shard_size long, doc_ids array<long>, doc_offsets array<long>,
+    part int, shard_offset long, shard_size long, doc_ids array<long>, doc_offsets array<long>,
     planes array<struct<bits: binary, ones_before: binary, n_zeros: long>>"""
-_MANIFEST_COLUMNS = "shard long, shard_size long, shard_start long"
+_MANIFEST_COLUMNS = "part int, part_size long, part_start long"
 
 
 @dataclass(frozen=True)
@@ -76,11 +75,14 @@ class TokenStore:
         return self._scan(_documents, "doc_id long, start long, n_tokens long, ids binary")
 
     def tokens_between(self, start: int, end: int) -> DataFrame:
-        """`position` and `token_id` from `start` up to `end`. Only the shards that hold them are opened."""
-        first = F.col("shard_start")
-        touched = self.manifest().where((first < end) & (first + F.col("shard_size") > start))
-        shards = scalars(touched, F.min("shard"), F.max("shard"))
-        return self._scan(partial(_tokens_between, start, end), "position long, token_id long", shards)
+        """`position` and `token_id` from `start` up to `end`. Only the parts that hold them are read."""
+
+        def overlaps(first: str, size: str) -> Column:
+            return (F.col(first) < end) & (F.col(first) + F.col(size) > start)
+
+        parts = scalars(self.manifest().where(overlaps("part_start", "part_size")), F.min("part"), F.max("part"))
+        wanted = F.col("part").between(*parts) & overlaps("shard_start", "shard_size")
+        return self._scan(partial(_tokens_between, start, end), "position long, token_id long", wanted)
 
     def counts(self, token_ids: Sequence[int]) -> DataFrame:
         """`token_id` and `n_occurrences` for each of some ids, from ranks alone. An empty store gives no rows."""
@@ -91,11 +93,11 @@ class TokenStore:
         """`position`, `doc_id` and `offset` within that document of every occurrence of an id."""
         return self._scan(partial(_occurrences, token_id), "position long, doc_id long, offset long")
 
-    def _read(self, part: str, columns: str) -> DataFrame:
-        return self.spark.read.schema(columns).parquet(literal_path(f"{self.folder}/{part}"))
+    def _read(self, table: str, columns: str) -> DataFrame:
+        return self.spark.read.schema(columns).parquet(literal_path(f"{self.folder}/{table}"))
 
-    def _scan(self, read: Callable[[Shard, int], list], columns: str, between: Sequence[int] = ()) -> DataFrame:
-        """The columns that `read` makes of each shard and its start."""
+    def _scan(self, read: Callable[[Shard, int], list], columns: str, wanted: Column | str = "true") -> DataFrame:
+        """The columns that `read` makes of each wanted shard and its start."""
         prepare_workers(self.spark)
         schema = to_arrow_schema(StructType.fromDDL(columns))
 
@@ -104,8 +106,10 @@ class TokenStore:
                 for record in batch.to_pylist():
                     yield pa.record_batch(read(Shard.from_record(record), record["shard_start"]), schema)
 
-        shards = self._read("shards", SHARD_COLUMNS).join(self.manifest().drop("shard_size"), "shard")
-        return (shards.where(F.col("shard").between(*between)) if between else shards).mapInArrow(read_shards, columns)
+        # The manifest has one row per task of the write, so shards are never shuffled.
+        shards = self._read("shards", SHARD_COLUMNS).join(F.broadcast(self.manifest()), "part")
+        placed = shards.withColumn("shard_start", F.col("part_start") + F.col("shard_offset"))
+        return placed.where(wanted).mapInArrow(read_shards, columns)
 
 
 def write_tokens(
@@ -123,17 +127,20 @@ def write_tokens(
     schema = to_arrow_schema(StructType.fromDDL(SHARD_COLUMNS))
 
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards = _fill_shards(batches, tokenizer.value, end_id, shard_tokens)
-        for number, shard in enumerate(shards, start=TaskContext.get().partitionId() << 32):
-            yield pa.RecordBatch.from_pylist([{"shard": number, **shard.to_record()}], schema)
+        part, offset = TaskContext.get().partitionId(), 0
+        for shard in _fill_shards(batches, tokenizer.value, end_id, shard_tokens):
+            yield pa.RecordBatch.from_pylist([{"part": part, "shard_offset": offset, **shard.to_record()}], schema)
+            offset += shard.tokens.size
 
     order = [F.col("doc_id"), F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
     shards = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write_shards, SHARD_COLUMNS)
     options = {"compression": "zstd", "maxRecordsPerFile": 1, "parquet.enable.dictionary": False}
     shards.write.options(**options).parquet(f"{folder}/shards")
-    sizes = spark.read.schema("shard long, shard_size long").parquet(literal_path(f"{folder}/shards"))
-    with_total_before(sizes, [F.col("shard")], F.col("shard_size"), "shard_start").write.parquet(f"{folder}/manifest")
+    stored = spark.read.schema(SHARD_COLUMNS).parquet(literal_path(f"{folder}/shards"))
+    parts = stored.groupBy("part").agg(F.sum("shard_size").alias("part_size"))
+    part_start = F.sum("part_size").over(Window.orderBy("part")) - F.col("part_size")
+    parts.withColumn("part_start", part_start).write.parquet(f"{folder}/manifest")
     return TokenStore(spark, folder)
 
 
