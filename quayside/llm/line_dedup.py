@@ -3,7 +3,8 @@
 Lines are parsed as log lines are by Drain (He et al., 2017). Numbers and addresses are masked, and a tree of
 fixed depth sends a line to a leaf by its token count and leading tokens. Within a leaf, a position whose token is
 much rarer than the rest of its line is a variable field. Counting replaces Drain's pass over the lines in
-order, so the result does not depend on row order and no leaf is ever gathered in one task.
+order, so the result does not depend on row order and no leaf is ever gathered in one task. Tables that grow
+with the corpus are joined by shuffle at every size, where adaptive execution splits the hot lines.
 """
 
 from dataclasses import dataclass
@@ -11,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.columns import let
 from quayside.llm.frames import document_key, with_findings
 from quayside.llm.text import WORD, count_matches, lines_of, matches
 from quayside.operators.joins import attach
@@ -65,7 +67,8 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> tup
     """
     lines = _candidate_lines(docs, tree)
     forms = materialize(_with_templates(_distinct_forms(docs, lines), tree), "line-templates")
-    lines = materialize(lines.join(forms.select("form", "template_id"), "form").drop("form"), "templated-lines")
+    lines = lines.join(forms.select("form", "template_id").hint("merge"), "form").drop("form")
+    lines = materialize(lines, "templated-lines")
     spread = lines.select("template_id", "document").distinct().groupBy("template_id")
     spread = spread.agg(F.count("*").alias("n_documents"), F.min("document").alias("first_document"))
     wordings = forms.select("template_id", "template").dropDuplicates(["template_id"])
@@ -88,7 +91,7 @@ def drop_recurring_lines(
     if keep_first:
         lines = lines.join(templates, "template_id").where(F.col("document") != F.col("first_document"))
     dropped = lines.groupBy("document").agg(F.sort_array(F.collect_list("line_no")).alias(report_as))
-    marked = with_findings(docs, materialize(dropped, "dropped-lines"), report_as)
+    marked = with_findings(docs, materialize(dropped, "dropped-lines").hint("merge"), report_as)
     text, numbers = F.col("text"), F.col(report_as)
     return marked.withColumn("text", F.when(F.size(numbers) > 0, _without_lines(text, numbers)).otherwise(text))
 
@@ -97,7 +100,8 @@ def _tokens(line: Column) -> Column:
     """A line's words with values masked. A line that is nearly all values, such as a table row, is left verbatim."""
     has_wording = 3 * count_matches(line, _VALUE_TOKEN) <= 2 * count_matches(line, WORD)
     masked = F.when(line.rlike(_VALUE_SIGN) & has_wording, F.regexp_replace(line, _VALUE_TOKEN, WILDCARD))
-    return matches(masked.otherwise(line), WORD)
+    is_plain = ~line.rlike(r"[0-9@/\x09-\x0D]")
+    return F.when(is_plain, F.array_remove(F.split(line, " "), "")).otherwise(matches(masked.otherwise(line), WORD))
 
 
 def _numbered_lines(docs: DataFrame) -> DataFrame:
@@ -109,16 +113,19 @@ def _candidate_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """`document`, `line_no` and `form`, the hash of the masked tokens, of the lines with a frequent stretch."""
     tokens = F.col("tokens")
     parsed = _numbered_lines(docs).where(F.col("line").rlike(r"\S")).withColumn("tokens", _tokens(F.col("line")))
-    hashed = parsed.select("document", "line_no", F.xxhash64(tokens).alias("form"), tree.stretches(tokens).alias("hashes"))
+    hashed = parsed.select(
+        "document", "line_no", F.xxhash64(tokens).alias("form"), tree.stretches(tokens).alias("hashes")
+    )
     stretches = materialize(hashed, "lines").withColumn("stretch", F.explode("hashes"))
     frequent = stretches.groupBy("stretch").count().where(F.col("count") >= tree.min_documents).select("stretch")
-    candidates = stretches.join(materialize(frequent, "stretches"), "stretch", "left_semi")
+    candidates = stretches.join(materialize(frequent, "stretches").hint("merge"), "stretch", "left_semi")
     return materialize(candidates.select("document", "line_no", "form").distinct(), "candidate-lines")
 
 
 def _distinct_forms(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Each `form` among `lines` with its `n_lines`, and its `tokens` as read from one example in `docs`."""
-    examples = lines.groupBy("form").agg(F.count("*").alias("n_lines"), F.min(F.struct("document", "line_no")).alias("at"))
+    first_place = F.min(F.struct("document", "line_no")).alias("at")
+    examples = lines.groupBy("form").agg(F.count("*").alias("n_lines"), first_place)
     examples, measured = materialize_and_measure(examples.select("form", "n_lines", "at.*"), "examples", n=F.count("*"))
     if measured["n"] <= _BROADCAST_EXAMPLES:
         examples = F.broadcast(examples)
@@ -156,5 +163,4 @@ def _without_lines(text: Column, numbers: Column) -> Column:
         after, until = F.array_prepend(numbers, -1), F.array_append(numbers, F.size(lines))
         return F.flatten(F.zip_with(after, until, lambda low, high: F.slice(lines, low + 2, high - low - 1)))
 
-    # As the argument of a lambda, the text is split once rather than once per run.
-    return F.array_join(F.transform(F.array(lines_of(text)), runs_between)[0], "\n")
+    return F.array_join(let(lines_of(text), runs_between), "\n")
