@@ -56,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("data_dir", help="the folder with the source tables")
     job.add_argument("--database", help="where a job that publishes tables puts them")
     job.add_argument("--folder", help="the new folder that a delivery is written to")
+    job.add_argument("--run-id", help="names the run of a job that appends one load; a repeated id adds nothing")
     job.add_argument("--output", help="a new folder for the result as Parquet; without it the first rows are shown")
     job.set_defaults(run=_run_job)
     return parser
@@ -80,9 +81,9 @@ def _list_jobs(arguments: argparse.Namespace) -> int:
 
 def _run_job(arguments: argparse.Namespace) -> int:
     job = all_jobs()[arguments.name]
-    options = {name: value for name in ("database", "folder") if (value := getattr(arguments, name))}
+    options = {name: value for name in ("database", "folder", "run_id") if (value := getattr(arguments, name))}
     if unknown := options.keys() - inspect.signature(job).parameters.keys():
-        raise SystemExit(f"{arguments.name} takes no --{min(unknown)}")
+        raise SystemExit(f"{arguments.name} takes no --{min(unknown).replace('_', '-')}")
     result = job(build_session(), arguments.data_dir, **options)
     if arguments.output:
         result.write.parquet(arguments.output)

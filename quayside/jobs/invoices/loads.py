@@ -45,10 +45,13 @@ def invoice_full_refresh(spark: SparkSession, data_dir: str, database: str | Non
     return target.latest()
 
 
-def invoice_incremental_load(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+def invoice_incremental_load(
+    spark: SparkSession, data_dir: str, database: str | None = None, run_id: str = "next"
+) -> DataFrame:
     """The history after the next nightly run, which appends the invoices changed since production's mark.
 
-    As in earlier runs, the raw copy holds three more of the source's columns than the table does.
+    As in earlier runs, the raw copy holds three more of the source's columns than the table does. Every
+    night needs a `run_id` of its own, since a repeated one adds nothing.
     """
     target = history_target(spark, data_dir, database)
     load_incrementally(
@@ -57,7 +60,7 @@ def invoice_incremental_load(spark: SparkSession, data_dir: str, database: str |
         "modified_at",
         trusted=from_production(),
         schema=target.history().schema,
-        audit=prod_run("invoices", "next", version="2"),
+        audit=prod_run("invoices", run_id, version="2"),
         raw=True,
     )
     return target.history().drop(RAW)

@@ -68,7 +68,9 @@ def ledger_lookback_load(
     return target.history().select(*columns, RUN_ID, "was_late")
 
 
-def ledger_backfill_load(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+def ledger_backfill_load(
+    spark: SparkSession, data_dir: str, database: str | None = None, run_id: str = "backfill"
+) -> DataFrame:
     """Append the extracts of all backfill windows as one load. Overlapping windows repeat their rows."""
     columns = ("line_id", "revision", "ledger_code", "account_id", "updated_at")
     lines = read_source(spark, data_dir, "ledger_lines").select(*columns)
@@ -77,7 +79,7 @@ def ledger_backfill_load(spark: SparkSession, data_dir: str, database: str | Non
         partial(extract_per_mark, lines, rule=BACKFILL_WINDOW, carry=["mark_id"]),
         TableSink(target),
         marks=partial(mark_set, spark, data_dir, "backfill"),
-        audit=prod_run("ledger_backfill", "backfill"),
+        audit=prod_run("ledger_backfill", run_id),
     )
     return target.history().select("mark_id", *columns, RUN_ID)
 

@@ -11,13 +11,12 @@ from pyspark.sql.types import StructType
 
 from quayside.functions.columns import constant, elapsed, interval, named, or_zero
 from quayside.operators.audit import AUDIT_FIELDS, Audit
-from quayside.operators.audit import stamp as stamp_run
 from quayside.operators.conform import fit_to_schema, map_schema
 from quayside.operators.joins import unseen_rows
 from quayside.operators.mappers import Mapper
 from quayside.operators.marks import MARK, MarkRule, extract_after_mark, extract_per_mark, greatest_value, marks_per_key
 from quayside.operators.small_tables import scalars
-from quayside.plans.load import LoadReport, run_load
+from quayside.plans.load import LoadReport, run_load, shape_rows
 from quayside.sinks.staging import BATCH
 from quayside.sinks.tables import TableSink
 from quayside.sinks.target import Target
@@ -164,7 +163,8 @@ def catch_up(
         extract = backlog.where(in_window | slot.isNull() if run_no == 1 else in_window).drop(_SLOT)
         labelled = extract.withColumns({"run_no": F.lit(run_no), "window_start": window_start})
         run_audit = audit and replace(audit, run_id=f"{audit.run_id}-{run_no}")
-        reports.append(run_load(stamp_run(labelled, run_audit) if audit else labelled, TableSink(target)))
+        # The sink is not told the run's id: whether a run is done follows from the mark alone.
+        reports.append(run_load(shape_rows(labelled, audit=run_audit), TableSink(target)))
 
     # A run that starts in a slot covers the rest of it, so each slot starts one run at most.
     for number in sorted(number for number in slots if number is not None):

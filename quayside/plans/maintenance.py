@@ -27,6 +27,7 @@ def roll_back_runs(target: Target, is_bad: Column, key: str) -> DataFrame:
 
     Where those runs have partitions of their own, as appended loads do, one catalog command drops them. Otherwise the
     history is rewritten. Returns, per `key` that lost rows, n_removed and their last load time in last_removed_at.
+    A removed run stays known as published, so its rows are loaded again under a new run id.
     """
     target.recover()
     history = target.history(with_batch=True)
