@@ -7,7 +7,7 @@ a signature; an equality join brings them together and the true distance is chec
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise, repeat
+from itertools import pairwise, repeat, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 BLOCK_SIZE = 1024
 _HASH_SEED = 42
-_SMALL_TILE = 64
+_SMALL_TILE = 1024
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -89,43 +89,63 @@ def close_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE, block_siz
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must lie between 0 and 63")
     prepare_workers(distinct.sparkSession)
-    signed = distinct.select("fingerprint", F.posexplode(F.lit(_variant_masks(max_distance))).alias("bit", "mask"))
-    variant = F.col("fingerprint").bitwiseAND(F.col("mask"))
-    tiles = _tiles(signed.select("fingerprint", F.xxhash64("bit", variant).alias("signature")), block_size)
+    blocks, crowded = _blocks(_segments(distinct, max_distance // 2 + 1), block_size)
+    variants, has_bit = _variants(blocks, crowded), F.col("value").bitwiseAND(F.col("wildcard"))
+    signature = ["start", "wildcard", "rest"]
+
+    def side(chosen: Column, name: str, row: str, column: str) -> DataFrame:
+        return variants.where(chosen).select(*signature, row, column, "members").toDF(*signature, "row", "column", name)
 
     def is_close(one: Column, other: Column) -> Column:
         return F.bit_count(one.bitwiseXOR(other)).between(1, max_distance)
 
-    # Most buckets are chance meetings of a few fingerprints, which need not leave the JVM to be dismissed.
+    theirs = side(has_bit == F.col("wildcard"), "theirs", "partner", "block")
+    ours = side(has_bit == 0, "ours", "block", "partner")
+    ours = ours.where((F.col("wildcard") != 0) | (F.col("row") <= F.col("column")))
+    tiles = ours.join(theirs.hint("merge"), [*signature, "row", "column"]).select("ours", "theirs")
+    # Most tiles are chance meetings of a few fingerprints, which the join itself can dismiss.
+    is_large = F.size("ours") * F.size("theirs") > _SMALL_TILE
     has_link = F.exists("ours", lambda one: F.exists("theirs", lambda other: is_close(one, other)))
-    promising = tiles.where((F.size("ours") > _SMALL_TILE) | has_link)
+    promising = tiles.where(is_large | has_link)
     return promising.mapInArrow(partial(_verify_tiles, max_distance=max_distance), "high long, low long")
 
 
-def _variant_masks(max_distance: int) -> np.ndarray:
-    """For each of the 64 bits, the mask of the other bits of its segment."""
-    n_segments = max_distance // 2 + 1
-    segments = pairwise(64 * number // n_segments for number in range(n_segments + 1))
-    masks = [(1 << end) - (1 << start) - (1 << bit) for start, end in segments for bit in range(start, end)]
-    return np.array(masks, np.uint64).view(np.int64)
+def _segments(distinct: DataFrame, n_segments: int) -> DataFrame:
+    """Each fingerprint once per segment, with the segment's `start` bit, `width` and `value`."""
+
+    def segment(start: int, end: int) -> Column:
+        value = F.shiftrightunsigned(F.shiftleft("fingerprint", 64 - end), 64 - end + start)
+        return F.struct(F.lit(start).alias("start"), F.lit(end - start).alias("width"), value.alias("value"))
+
+    edges = pairwise(64 * number // n_segments for number in range(n_segments + 1))
+    return distinct.select("fingerprint", F.inline(F.array(*starmap(segment, edges))))
+
+
+def _blocks(segments: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame]:
+    """The `members` of each segment value, salted into blocks of about `block_size`; and the values with several."""
+    sizes = segments.groupBy("start", "value").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
+    crowded = materialize(sizes.where(F.col("n_blocks") > 1), "crowded-segments")
+    block = F.pmod(F.xxhash64("fingerprint"), F.coalesce("n_blocks", F.lit(1))).cast("int")
+    salted = segments.join(crowded, ["start", "value"], "left").withColumn("block", block)
+    keys = ["start", "width", "value", "block"]
+    # With a stated count, Spark does not merge these small partitions just before each row becomes twenty.
+    spread = salted.repartition(int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return spread.groupBy(*keys).agg(F.collect_list("fingerprint").alias("members")), crowded
 
 
-def _tiles(signed: DataFrame, block_size: int) -> DataFrame:
-    """The equality join on `signature`, as pairs of fingerprint arrays `ours` and `theirs`.
+def _variants(blocks: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each block under every signature of its value: a `wildcard` bit, or none, and the `rest`.
 
-    A crowded bucket is salted into blocks of about `block_size`, and each pair of its blocks is a join key of
-    its own, so the bucket is spread over the cluster.
+    A signature is shared by just two values, or by one with itself. A block is repeated for each `partner` block of
+    the other value, so every pair of blocks is a join key of its own and a crowded value is spread over the cluster.
     """
-    sizes = signed.groupBy("signature").agg(F.ceil(F.count("*") / block_size).cast("int").alias("n_blocks"))
-    crowded = materialize(sizes.where(F.col("n_blocks") > 1), "crowded-signatures")
-    block, n_blocks, members = F.col("block"), F.col("n_blocks"), F.col("members")
-    salted = signed.join(crowded, "signature", "left").fillna({"n_blocks": 1})
-    blocks = salted.groupBy("signature", "n_blocks", F.pmod(F.xxhash64("fingerprint"), n_blocks).alias("block"))
-    blocks = blocks.agg(F.collect_list("fingerprint").alias("members")).where((n_blocks > 1) | (F.size(members) > 1))
-    later, earlier = F.explode(F.sequence(block, n_blocks - 1)), F.explode(F.sequence(F.lit(0), block))
-    ours = blocks.select("signature", block.alias("row"), later.alias("column"), members.alias("ours"))
-    theirs = blocks.select("signature", earlier.alias("row"), block.alias("column"), members.alias("theirs"))
-    return ours.join(theirs.hint("merge"), ["signature", "row", "column"]).select("ours", "theirs")
+    value, wildcard = F.col("value"), F.col("wildcard")
+    bits = np.array([0, *(1 << bit for bit in range(64))], np.uint64).view(np.int64)
+    variants = blocks.withColumn("wildcard", F.explode(F.slice(F.lit(bits), 1, F.col("width") + 1)))
+    variants = variants.withColumns({"rest": value.bitwiseOR(wildcard), "other": value.bitwiseXOR(wildcard)})
+    sized = variants.join(crowded.withColumnRenamed("value", "other"), ["start", "other"], "left")
+    n_partners = F.coalesce("n_blocks", F.lit(1)).cast("int")
+    return sized.withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
 
 
 def _verify_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
