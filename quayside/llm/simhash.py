@@ -149,6 +149,7 @@ def _variants(blocks: DataFrame, crowded: DataFrame) -> DataFrame:
 
 
 def _verify_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
+    """Measure every distance in each tile. The close pairs are thinned out per tile, and again per batch."""
     for batch in batches:
         links = []
         for tile in zip(batch["ours"], batch["theirs"]):
@@ -157,4 +158,5 @@ def _verify_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Itera
             nodes = np.union1d(ours, theirs)
             links.append(spanning_stars(nodes, nodes.searchsorted(ours)[rows], nodes.searchsorted(theirs)[columns]))
         if links:
-            yield pa.record_batch([np.concatenate(ends) for ends in zip(*links)], names=["high", "low"])
+            nodes, ends = np.unique(np.concatenate(links, axis=1), return_inverse=True)
+            yield pa.record_batch(list(spanning_stars(nodes, *ends.reshape(2, -1))), names=["high", "low"])
