@@ -11,7 +11,7 @@ MEMO_BYTES = 64 * 1024**2
 CUTTING_SIGNS = "!\"#$%&'()*+,-./:;=?@\t\n\v\f\r "
 SPECIAL_STARTS = "<["
 
-_ID_LISTS = pa.list_(pa.int32())
+_MEMO_COLUMNS = pa.schema({"piece": pa.large_string(), "ids": pa.list_(pa.int32())})
 _LETTER, _STOP, _BLANK, _MAY_BE_BLANK = 1, 2, 4, 8
 _BYTE_KINDS = np.zeros(256, np.uint8)
 _BYTE_KINDS[[byte for byte in range(128) if chr(byte).isalpha()]] = _LETTER
@@ -43,11 +43,11 @@ def cut_into_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class PieceMemo:
-    """The ids of the pieces seen so far, in two Arrow arrays. Beyond `max_bytes` the later, rarer half goes."""
+    """The ids of the pieces seen so far, as an Arrow table. Beyond `max_bytes` the later, rarer half goes."""
 
     def __init__(self, max_bytes: int = MEMO_BYTES):
         self.max_bytes = max_bytes
-        self.pieces, self.ids = pa.array([], pa.large_string()), pa.array([], _ID_LISTS)
+        self.known = _MEMO_COLUMNS.empty_table()
 
     def encode(self, texts: pa.Array, encode_new: Callable[[list[str]], Sequence[Sequence[int]]]) -> pa.ListArray:
         """The ids of each text. `encode_new` gives those of the pieces that are not remembered."""
@@ -57,14 +57,12 @@ class PieceMemo:
         return pa.ListArray.from_arrays(lists.offsets.take(first_pieces), lists.values)
 
     def _ids_of(self, distinct: pa.Array, encode_new: Callable) -> pa.ListArray:
-        wanted_at = pc.index_in(self.pieces, distinct).fill_null(len(distinct)).to_numpy()
-        places = np.full(len(distinct) + 1, -1)
-        places[wanted_at] = np.arange(len(self.pieces))
-        new = np.flatnonzero(places[:-1] < 0)
-        places[new] = len(self.pieces) + np.arange(len(new))
-        pieces = pa.concat_arrays([self.pieces, distinct.take(new)])
-        new_ids = pa.array(encode_new(pieces[len(self.pieces) :].to_numpy(False).tolist()), _ID_LISTS)
-        ids = pa.concat_arrays([self.ids, new_ids])
-        n_kept = len(pieces) if pieces.nbytes + ids.nbytes <= self.max_bytes else len(self.pieces) // 2
-        self.pieces, self.ids = pieces[:n_kept], ids[:n_kept]
-        return ids.take(places[:-1])
+        wanted_at = pc.index_in(self.known["piece"], distinct)
+        old, old_ids = wanted_at.drop_null().to_numpy(), self.known["ids"].filter(wanted_at.is_valid())
+        new = np.delete(np.arange(len(distinct)), old)
+        new_pieces = distinct.take(new)
+        new_ids = pa.array(encode_new(new_pieces.to_numpy(False).tolist()), _MEMO_COLUMNS.field("ids").type)
+        if len(new):
+            grown = pa.concat_tables([self.known, pa.table([new_pieces, new_ids], _MEMO_COLUMNS)])
+            self.known = grown if grown.nbytes <= self.max_bytes else self.known[: len(self.known) // 2]
+        return pa.concat_arrays([*old_ids.chunks, new_ids]).take(np.argsort(np.concatenate([old, new])))

@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType
 
 from quayside.storage import shared_folder, write_file
 
-BATCH_BYTES = 4 * 1024**2
+BATCH_BYTES = 2 * 1024**2
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "quayside-code.zip"
 _SHIPPING = threading.Lock()
@@ -47,7 +47,10 @@ def batch_function(
     prepare_workers(spark)
 
     def on_batch(values: pa.Array) -> pa.Array:
-        return function(values)
+        result = function(values)
+        # Workers outlive their tasks, and Arrow's allocator would hold on to each one's high-water mark.
+        pa.default_memory_pool().release_unused()
+        return result
 
     return F.arrow_udf(on_batch, result_type)
 

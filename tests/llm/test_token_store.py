@@ -45,7 +45,7 @@ def test_the_memo_stays_bounded_and_right():
     for seed in range(20):
         text = f"{prose(0, 20)} {prose(seed, 50)}"
         encoded = memo.encode(pa.array([text]), lambda pieces: [list(piece.encode()) for piece in pieces])
-        assert encoded.to_pylist() == [list(text.encode())] and memo.pieces.nbytes + memo.ids.nbytes <= 5000
+        assert encoded.to_pylist() == [list(text.encode())] and memo.known.nbytes <= 5000
 
 
 @pytest.mark.parametrize("size", [0, 1, 511, 512, 513, 5000])
