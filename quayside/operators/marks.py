@@ -22,6 +22,7 @@ MARK = "mark"
 
 _MARKS_SPELLED_OUT = 16
 _MAX_IN_LIST = 250
+_WINDOWS_WITHOUT_BINS = 64
 
 
 @dataclass(frozen=True)
@@ -104,7 +105,7 @@ def extract_per_mark(
     `max_broadcast_marks` marks are broadcast and also pushed into the scan as a filter. More are stored
     and joined by shuffle, where adaptive execution splits hot keys.
     """
-    marks = _standard_marks(marks, rule, carry)
+    marks = _standard_marks(rows, marks, rule, carry)
     seen, is_small = first_rows(marks, max_broadcast_marks)
     if require_marks and not seen.num_rows:
         raise MarkError("There are no marks to extract by")
@@ -135,7 +136,7 @@ def count_covering_marks(rows: DataFrame, marks: DataFrame, rule: MarkRule, name
         raise MarkError("Coverage is counted for marks with just keys and both bounds")
     keys = _key_fields(rule)
     after, until = F.col("_after"), F.col("_until")
-    windows = _standard_marks(marks, rule, ()).where(after.isNull() | until.isNull() | (after < until))
+    windows = _standard_marks(rows, marks, rule, ()).where(after.isNull() | until.isNull() | (after < until))
     is_unbounded = (after.isNull() & until.isNull()).cast("int")
     opening = windows.select(*keys, after, F.lit(1).alias("_step"), is_unbounded.alias("_unbounded"))
     closing = windows.where(until.isNotNull()).select(*keys, until, F.lit(-1), F.lit(0))
@@ -158,7 +159,7 @@ def _key_fields(rule: MarkRule) -> list[str]:
     return [f"_key_{position}" for position in range(len(rule.keys))]
 
 
-def _standard_marks(marks: DataFrame, rule: MarkRule, carry: Sequence[str]) -> DataFrame:
+def _standard_marks(rows: DataFrame, marks: DataFrame, rule: MarkRule, carry: Sequence[str]) -> DataFrame:
     """The fields that the rule needs, under names that cannot collide with the source's."""
     wanted = [*zip(_key_fields(rule), rule.keys), ("_after", rule.after), ("_until", rule.until)]
     wanted = [(alias, field) for alias, field in [*wanted, *zip(carry, carry)] if field]
@@ -166,7 +167,12 @@ def _standard_marks(marks: DataFrame, rule: MarkRule, carry: Sequence[str]) -> D
     if missing := sorted({field for _, field in wanted if field.lower() not in present}):
         raise MarkError(f"The marks lack the fields {missing}")
     whole = [F.struct("*").alias(MARK)] if rule.condition else []
-    return marks.select(*(named(present[field.lower()]).alias(alias) for alias, field in wanted), *whole)
+    marks = marks.select(*(named(present[field.lower()]).alias(alias) for alias, field in wanted), *whole)
+    # Text is compared as a value of the rows' type, so it has to be grouped and sorted as one too.
+    for field, column in [*zip(_key_fields(rule), rule.keys), ("_after", rule.column), ("_until", rule.column)]:
+        if (field, "string") in marks.dtypes:
+            marks = marks.withColumn(field, F.col(field).cast(rows.select(named(column)).schema[0].dataType))
+    return marks
 
 
 def _scan_filter(marks: pa.Table, rule: MarkRule) -> Column:
@@ -218,7 +224,8 @@ def _join_marks(
         within &= F.col("_until").isNull() | (named(rule.column) <= F.col("_until"))
     if also_within is not None:
         within |= also_within
-    if rule.until or (rule.after and not rule.keys):
+    keys_suffice = rule.keys and (not rule.until or (is_small and _most_per_key(seen, rule) <= _WINDOWS_WITHOUT_BINS))
+    if rule.column and not keys_suffice:
         rows, marks = _binned(rows, marks, n_marks, rule)
         equal.append(F.col("_row_bin") == F.col("_mark_bin"))
     try:
@@ -228,15 +235,16 @@ def _join_marks(
         raise MarkError(f"The rule does not fit the rows and marks: {error.getMessage()}") from error
 
 
+def _most_per_key(marks: pa.Table, rule: MarkRule) -> int:
+    return pc.max(marks.group_by(_key_fields(rule)).aggregate([([], "count_all")])["count_all"]).as_py() or 0
+
+
 def _binned(rows: DataFrame, marks: DataFrame, n_marks: int, rule: MarkRule) -> tuple[DataFrame, DataFrame]:
     """Give rows their bin, and repeat marks for each bin that their window reaches."""
+    mark_keys = _key_fields(rule)
     no_bound = F.lit(None).cast(marks.schema["_after" if rule.after else "_until"].dataType)
     low, high = F.col("_after") if rule.after else no_bound, F.col("_until") if rule.until else no_bound
     marks = marks.where(~(low > high).eqNullSafe(True))
-    mark_key, row_key = (
-        F.struct(F.lit(0), *(named(name).alias(field) for name, field in zip(names, _key_fields(rule))))
-        for names in (_key_fields(rule), rule.keys)
-    )
-    bins = RangeBins.of(marks, mark_key, low, high, n_marks)
-    binned_rows = bins.with_bin(rows, "_row_bin", row_key, named(rule.column))
-    return binned_rows, bins.with_bins_between(marks, "_mark_bin", mark_key, low, high)
+    bins = RangeBins.of(marks, mark_keys, low, high, n_marks)
+    binned_rows = bins.with_bin(rows, "_row_bin", rule.keys, named(rule.column))
+    return binned_rows, bins.with_bins_between(marks, "_mark_bin", mark_keys, low, high)

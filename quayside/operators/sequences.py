@@ -34,7 +34,7 @@ class GroupOrder:
     ) -> "GroupOrder":
         """Count the groups of `rows` to find the hot ones. The result also serves for rows derived from them."""
         sizes = rows.groupBy(*keys).count().where(F.col("count") > (hot_rows or HOT_GROUP_ROWS))
-        hot, measured = materialize_and_measure(sizes.drop("count"), "hot-groups", n_groups=F.count("*"))
+        hot, measured = materialize_and_measure(sizes.toDF(*keys, "_size"), "hot-groups", n_groups=F.count("*"))
         if not measured["n_groups"]:
             return cls(keys, order)
         fractions = [block / _BLOCKS for block in range(1, _BLOCKS)]

@@ -55,7 +55,7 @@ def test_extract_is_one_filter_per_mark_concatenated(spark, rule, n_marks, max_b
 @pytest.mark.parametrize("rule", ["window", "keyed until", "inclusive window"])
 def test_bins_on_several_levels_of_hot_keys_lose_no_row(spark, monkeypatch, small_groups_are_hot, rule):
     monkeypatch.setattr(range_bins, "BOUNDS_PER_BIN", 2)
-    monkeypatch.setattr(range_bins, "LEVEL_BITS", 3)
+    monkeypatch.setattr(range_bins, "LEVEL_BITS", 4)
     (rows, marks), rule = random_rows_and_marks(30), RULES[rule]
     marks += [(number, "a", number, number + 1) for number in range(90)]
     mark_table = frame(spark, "id int, k string, lo int, hi int", marks)
@@ -65,12 +65,18 @@ def test_bins_on_several_levels_of_hot_keys_lose_no_row(spark, monkeypatch, smal
 
 @pytest.mark.parametrize("width, most_per_bin, most_copies", [(1, 20, 1.2), (20_000, 24_000, 9)])
 def test_bins_are_cut_from_all_marks_and_copy_few(spark, width, most_per_bin, most_copies):
-    windows, key, low, high = spark.range(80_000), F.lit("one key"), F.col("id"), F.col("id") + width
-    bins = range_bins.RangeBins.of(windows, key, low, high, 80_000)
-    per_bin = values(bins.with_bins_between(windows, "bin", key, low, high).groupBy("bin").count().select("count"))
+    windows, low, high = spark.range(80_000).withColumn("k", F.col("id") * 0), F.col("id"), F.col("id") + width
+    bins = range_bins.RangeBins.of(windows, ["k"], low, high, 80_000)
+    per_bin = values(bins.with_bins_between(windows, "bin", ["k"], low, high).groupBy("bin").count().select("count"))
     assert max(per_bin) <= most_per_bin and sum(per_bin) <= most_copies * 80_000
 
 
+def test_marks_written_as_text_select_by_value(spark):
+    marks = spark.range(200).selectExpr("'07' AS k", "string(id * 5) AS lo", "string(id * 5 + 5) AS hi")
+    rows = spark.range(1, 1001).selectExpr("id AS n", "7 + id * 0 AS k")
+    assert values(extract_per_mark(rows, marks, RULES["keyed window"])) == list(range(1, 1001))
+
+
 def test_a_configured_load_runs_the_callers_condition_and_aggregates_per_mark(spark, target):
     spec = LoadSpec(
         "totals",
@@ -85,8 +91,9 @@ def test_a_configured_load_runs_the_callers_condition_and_aggregates_per_mark(sp
     assert totals == {("a", 2, 2, 6): 2, ("a", 1, 3, 7): 1, ("c", 1, 0, None): 1}
 
 
-def test_coverage_counts_the_marks_that_would_extract_a_row(spark):
-    (rows, marks), rule = random_rows_and_marks(200), RULES["keyed window"]
+@pytest.mark.parametrize("n_marks", [200, 3000])
+def test_coverage_counts_the_marks_that_would_extract_a_row(spark, n_marks):
+    (rows, marks), rule = random_rows_and_marks(n_marks), RULES["keyed window"]
     counted = count_covering_marks(
         frame(spark, "k string, n int", rows), frame(spark, "id int, k string, lo int, hi int", marks), rule, "n_marks"
     )
