@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
 
@@ -21,10 +21,7 @@ Source = DataFrame | Callable[..., DataFrame]
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a run did. `start` is its load time, and `result` whatever its sink returned.
-
-    From the built-in sinks, `files` has a row per file: file_no, started_at, stopped_at, n_rows, size_bytes, file_name.
-    """
+    """What a run did. `start` is its load time, and `result` whatever its sink returned."""
 
     source: str
     sink: str
@@ -32,7 +29,12 @@ class LoadReport:
     stop: datetime
     columns: list[str]
     result: object
-    files: DataFrame | None = None
+    list_files: Callable[[], DataFrame] | None = field(default=None, repr=False)
+
+    @property
+    def files(self) -> DataFrame | None:
+        """From a built-in sink, each file's file_no, started_at, stopped_at, n_rows, size_bytes and file_name."""
+        return self.list_files() if self.list_files else None
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,7 @@
 """What a load expects of a sink, and the statistics that the built-in sinks return."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -14,11 +15,11 @@ FILE_STATS = ("file_no", "started_at", "stopped_at", "n_rows", "size_bytes")
 
 @dataclass(frozen=True)
 class Delivery:
-    """The columns that a sink stored, whatever else it has to say, and the `file_stats` of its files."""
+    """The columns that a sink stored, whatever else it has to say, and how to get the `file_stats` of its files."""
 
     columns: list[str]
     result: object
-    files: DataFrame | None = None
+    list_files: Callable[[], DataFrame] | None = None
 
 
 class Sink(ABC):
@@ -36,12 +37,12 @@ class Sink(ABC):
         """Store the rows."""
 
 
-def file_stats(files: DataFrame, started_at: datetime) -> DataFrame:
+def file_stats(files: DataFrame, started_at: datetime, stopped_at: datetime) -> DataFrame:
     """Rows of file_name, n_rows and size_bytes with `FILE_STATS` added: their numbers from 0, and times.
 
-    Files are written side by side, so the times are those of the whole write, which ends now.
+    Files are written side by side, so the times are those of the whole write.
     """
-    stopped_at = max(started_at, datetime.now())
+    stopped_at = max(started_at, stopped_at)
     file_no = F.row_number().over(Window.orderBy("file_name")) - 1
     times = {"started_at": constant(started_at), "stopped_at": constant(stopped_at)}
     return files.withColumns({"file_no": file_no, **times}).select(*FILE_STATS, "file_name")

@@ -47,8 +47,12 @@ class CsvSink(Sink):
             write_csv(rows, self.folder, self.dialect)
         else:
             write_bounded_csv(rows, self.folder, self.max_file_bytes, self.dialect)
-        files = csv_files(rows.sparkSession, self.folder, self.dialect)
-        return Delivery(rows.columns, self.folder, file_stats(files, started_at))
+        stopped_at = datetime.now()
+
+        def count_files() -> DataFrame:
+            return file_stats(csv_files(rows.sparkSession, self.folder, self.dialect), started_at, stopped_at)
+
+        return Delivery(rows.columns, self.folder, count_files)
 
 
 @dataclass(frozen=True)
@@ -68,11 +72,12 @@ class CsvReceivers(Sink):
         extract = materialize(rows, "extract")
 
         def deliver(receiver: str) -> DataFrame:
-            return self.sinks[receiver].write(extract, run_id).files.select(F.lit(receiver).alias("receiver"), "*")
+            files = self.sinks[receiver].write(extract, run_id).list_files()
+            return files.select(F.lit(receiver).alias("receiver"), "*")
 
         self.manifest.replace(concatenate(map_concurrently(rows.sparkSession, deliver, self.sinks)), run_id)
         folders = {receiver: sink.folder for receiver, sink in self.sinks.items()}
-        return Delivery(rows.columns, folders, self.manifest.latest())
+        return Delivery(rows.columns, folders, self.manifest.latest)
 
 
 def write_csv(rows: DataFrame, folder: str, dialect: CsvDialect = CsvDialect()) -> None:

@@ -60,8 +60,13 @@ class TableSink(Sink):
         return self._delivery(change, started_at)
 
     def _delivery(self, change: SchemaChange | None, started_at: datetime) -> Delivery:
-        published = self.target.latest()
-        files = file_stats(parquet_files(published), started_at)
+        published, stopped_at = self.target.latest(), datetime.now()
+
+        def read_footers() -> DataFrame:
+            return file_stats(parquet_files(published), started_at, stopped_at)
+
         # A history keeps a load's files, so their footers can be read on demand. Other files go with the next run.
-        is_kept = self.mode == "append" and not self.target.existing and not (change and change.widened)
-        return Delivery(published.columns, change, files if is_kept else materialize(files, "file-stats"))
+        if self.mode == "append" and not self.target.existing and not (change and change.widened):
+            return Delivery(published.columns, change, read_footers)
+        stored = materialize(read_footers(), "file-stats")
+        return Delivery(published.columns, change, lambda: stored)
