@@ -2,7 +2,9 @@
 
 from collections import Counter
 
-from quayside.llm import jobs
+import pytest
+
+from quayside.llm import jobs, line_dedup
 from quayside.llm.line_dedup import TemplateTree, drop_recurring_lines, recurring_lines
 from tests.llm.corpus import by_id, documents, prose, untidy, words_of
 from tests.support.plans import plan_of
@@ -20,7 +22,10 @@ def boilerplate(number):
     ]
 
 
-def test_masked_and_learned_fields_are_generalised(spark):
+@pytest.mark.parametrize("most_broadcast", [0, 100])
+def test_masked_and_learned_fields_are_generalised(spark, monkeypatch, settings, most_broadcast):
+    monkeypatch.setattr(line_dedup, "_BROADCAST_EXAMPLES", most_broadcast)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     docs = documents(spark, ["\n".join([prose(n), *boilerplate(n), "", prose(-n - 1, 8)]) for n in range(6)])
     templates, lines = recurring_lines(docs)
     assert set(tuples(templates.select("template", "n_documents"))) == {
