@@ -137,6 +137,7 @@ def test_awkward_file_names_line_endings_and_headers_lose_and_double_nothing(spa
 
 
 def test_broken_files_are_refused_by_name(spark, tmp_path):
+    # These files are made up, and broken on purpose.
     with pytest.raises(MalformedFile, match="open.csv"):
         read_csv_by_name(spark, write_files(tmp_path / "open", {"open.csv": 'a,b\n1,"x\n2,y\n3,z\n'}), "a int")
     for name, record in {"ragged": "1,2,3", "stray": '1,a"b"c', "return": "1,a\rb"}.items():

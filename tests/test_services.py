@@ -126,6 +126,7 @@ def test_a_table_larger_than_a_variant_can_hold_is_read_whole(spark):
 
 
 def test_a_table_must_be_a_string_holding_exactly_one_document(spark):
+    # These tables are made up, and broken on purpose.
     tables = [{"table": [1]}, '{"table":[{"Id":1}]}],"x":[1', '{"table":[1]},{"table":[2]}', '{"table":[1]}]}']
     bodies = [json.dumps({"Success": True, "DataTable": table}) for table in tables]
     assert tuples(open_envelopes(frame(spark, "body string", bodies)).select("outcome")) == {("bad_table",): 4}
