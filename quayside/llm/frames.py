@@ -27,7 +27,7 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 
 def document_key() -> Column:
     """What findings about a text are filed under. It tells apart different texts whose ids are equal or null."""
-    return F.struct(F.col("doc_id"), F.hash("text").alias("text_hash"))
+    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:

@@ -4,7 +4,8 @@ Lines are parsed as log lines are by Drain (He et al., 2017). Numbers and addres
 fixed depth sends a line to a leaf by its token count and leading tokens. Within a leaf, a position whose token is
 much rarer than the rest of its line is a variable field. Counting replaces Drain's pass over the lines in
 order, so the result does not depend on row order and no leaf is ever gathered in one task. Tables that grow
-with the corpus are joined by shuffle at every size, where adaptive execution splits the hot lines.
+with the corpus are joined by shuffle, where adaptive execution splits the hot lines. The places of example lines
+are counted first, and broadcast if they are few.
 """
 
 from dataclasses import dataclass

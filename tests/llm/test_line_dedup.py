@@ -3,12 +3,13 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.llm import jobs, line_dedup
 from quayside.llm.line_dedup import TemplateTree, drop_recurring_lines, recurring_lines
 from tests.llm.corpus import by_id, documents, prose, untidy, words_of
 from tests.support.plans import plan_of
-from tests.support.tables import dicts, tuples
+from tests.support.tables import dicts, frame, tuples
 
 # Made-up names for made-up boilerplate.
 NAMES = ["ada", "bo", "cy", "dag", "eli", "fay"]
@@ -55,6 +56,17 @@ def test_untidy_rows_count_once_and_keep_their_columns(spark):
     assert all((row["document"], row["_document"]) == ("document", "_document") for row in rows)
 
 
+def test_texts_without_ids_are_told_apart_where_a_short_hash_collides(spark):
+    def texts(pattern, name):
+        return spark.range(200_000).select(F.format_string(pattern, F.hex(F.xxhash64("id"))).alias(name))
+
+    pairs = texts("menu\n%s", "framed").join(texts("story\n%s", "clean"), F.hash("framed") == F.hash("clean"))
+    framed, clean = pairs.first()
+    docs = frame(spark, "doc_id long, text string", [(1, "menu"), (None, framed), (None, clean)])
+    cleaned = drop_recurring_lines(docs, TemplateTree(min_documents=2), keep_first=False)
+    assert {row["text"] for row in dicts(cleaned)} == {"", framed.removeprefix("menu\n"), clean}
+
+
 def test_widespread_lines_stay_only_in_their_first_document(spark, corpus_dir, texts):
     found, holders = by_id(jobs.texts_without_boilerplate(spark, corpus_dir)), {}
     for doc_id, text in texts.items():
