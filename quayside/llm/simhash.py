@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from quayside.llm.components import component_roots, spanning_stars
-from quayside.llm.frames import unused_name
+from quayside.llm.frames import document_key, unused_name
 from quayside.llm.text import document_text
 from quayside.llm.workers import prepare_workers, value_function
 from quayside.operators.joins import attach
@@ -58,16 +58,21 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The document with the smallest id of each group, with all its columns.
+    """Exactly one row of each group, with all its columns: the one with the smallest id.
 
-    Rows equal in id and text stay once. Otherwise rows are dropped by id, so those without one stay.
+    A null id comes last, and between texts that share an id their hashes decide. Of rows equal in id and text any
+    one stays. Only such rows are regrouped; all others just pass a join with the keys of those that must go.
     """
-    groups = near_duplicate_groups(docs, shingle_words=shingle_words, max_distance=max_distance)
-    leads = groups.groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("component_id")).alias("leads"))
-    surplus = materialize(leads.where(~F.col("leads")).select("doc_id"), "near-duplicates")
-    digest = unused_name(docs, "digest")
-    kept = docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti").withColumn(digest, F.xxhash64("text"))
-    return kept.dropDuplicates(["doc_id", digest]).drop(digest)
+    key = unused_name(docs, "document")
+    keyed = docs.withColumn(key, F.struct(F.isnull("doc_id").alias("lacks_id"), document_key().alias("document")))
+    texts = keyed.select(F.col(key).alias("doc_id"), "text")
+    groups = near_duplicate_groups(texts, shingle_words=shingle_words, max_distance=max_distance)
+    leads = (F.col("doc_id") == F.col("component_id")).alias("leads")
+    counted = groups.groupBy(F.col("doc_id").alias(key), leads).count()
+    surplus = materialize(counted.where(~F.col("leads") | (F.col("count") > 1)), "near-duplicates")
+    repeated = materialize(surplus.where("leads").select(key), "repeated-leaders")
+    once = attach(keyed, repeated, [key], "left_semi").dropDuplicates([key])
+    return attach(keyed, surplus.select(key), [key], "left_anti").union(once).drop(key)
 
 
 def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE) -> DataFrame:

@@ -9,7 +9,8 @@ from xxhash import xxh64_intdigest
 
 from quayside.llm import jobs, simhash
 from quayside.llm.components import component_roots
-from tests.llm.corpus import prose, untidy, words_of
+from tests.llm.corpus import documents, prose, untidy, words_of
+from tests.support.plans import plan_of
 from tests.support.tables import frame, tuples, values
 
 
@@ -77,4 +78,18 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
     texts = [long_text, long_text.upper(), f"{long_text} more", None, " ", prose(2), prose(3)]
     docs = untidy(spark, texts, "fingerprint", "_digest", "leads")
     kept = simhash.drop_near_duplicates(docs)
-    assert kept.columns == docs.columns and values(kept) == [None, 0, 3, 5, 6]
+    assert kept.columns == docs.columns and values(kept) == [0, 3, 5, 6]
+
+
+def test_null_and_shared_ids_neither_save_a_copy_nor_cost_an_original(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    a, b, c, d = map(prose, range(4))
+    rows = [(1, a), (2, a), (2, b), (None, b), (None, c), (None, c.upper()), (3, d.upper()), *[(3, d)] * 50]
+    kept = simhash.drop_near_duplicates(frame(spark, "doc_id long, text string", rows))
+    assert tuples(kept.select("doc_id", F.lower("text"))) == {(1, a): 1, (2, b): 1, (None, c): 1, (3, d): 1}
+
+
+def test_texts_are_not_shuffled_to_drop_a_few(spark):
+    kept = simhash.drop_near_duplicates(documents(spark, [prose(1), prose(2), prose(1)]))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1]
+    assert "ShuffleQueryStage" not in plan_of(kept)
