@@ -9,9 +9,9 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from quayside.llm.frames import with_fields
 from quayside.llm.pieces import PieceMemo
@@ -54,7 +54,8 @@ class _Codec:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.pattern = regex.compile(vocabulary.split_pattern)
+        # This engine agrees with tiktoken on what is a letter or a digit; the `regex` module has newer Unicode tables.
+        self.splitter = pre_tokenizers.Split(Regex(vocabulary.split_pattern), "removed", invert=True)
         self.queue = RankQueue(vocabulary.size)
         self.memo = PieceMemo() if vocabulary.split_pattern == SPLIT_PATTERN else None
         by_id = {rank: token for token, rank in vocabulary.ranks.items()}
@@ -76,7 +77,7 @@ class _Codec:
     def _encode_each(self, texts: list[str]) -> pa.ListArray:
         ranks, ids, offsets = self.vocabulary.ranks, array("i"), [0]
         for text in texts:
-            for pre_token in map(str.encode, self.pattern.findall(text)):
+            for pre_token in (match.encode() for match, _ in self.splitter.pre_tokenize_str(text)):
                 ids.extend([ranks[pre_token]] if pre_token in ranks else merge_pairs(pre_token, ranks, self.queue))
             offsets.append(len(ids))
         return pa.ListArray.from_arrays(offsets, np.frombuffer(ids, np.int32))

@@ -43,6 +43,12 @@ def test_another_vocabulary_and_random_scripts(spark):
     assert [found[number]["token_ids"] for number in range(100)] == list(map(library_encoder(vocabulary), texts))
 
 
+def test_letters_and_digits_are_the_librarys_in_every_unicode_plane(spark, vocabulary):
+    codes = [*range(0x80, 0xD800, 7), *range(0xE000, 0x40000, 7), *range(0x40000, 0x110000, 997)]
+    text = "".join(f"{chr(code)}'s " for code in codes)
+    assert by_id(bpe.encode(documents(spark, [text]), vocabulary))[0]["token_ids"] == library_encoder(vocabulary)(text)
+
+
 def test_another_split_pattern_is_followed(spark, vocabulary):
     by_line = bpe.Vocabulary(vocabulary.ranks, r"[^\n]+|\n")
     text = "Hello,  world.\n\nIt's 12345!"
