@@ -19,7 +19,7 @@ from quayside.sources.csv_folders import read_csv
 from quayside.sources.view_envelopes import (
     explode_records,
     failed_responses,
-    good_responses,
+    newest_good_responses,
     open_envelopes,
     without_records,
 )
@@ -66,11 +66,9 @@ def facility_view_load(spark: SparkSession, data_dir: str, database: str | None
 
 def facility_view_snapshot(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Publish the records of each site's newest good fetch of each view, even if it has none."""
-    good = good_responses(envelopes(spark, data_dir)).select(*VIEW, *FETCH_ORDER)
-    newest = materialize(latest_per_key(good, VIEW, FETCH_ORDER).select("response_id"), "newest-responses")
-    responses = read_source(spark, data_dir, "view_responses").join(newest, "response_id")
+    newest = newest_good_responses(read_source(spark, data_dir, "view_responses"), VIEW, FETCH_ORDER)
     target = target_in(spark, database, "facility_current")
-    run_load(explode_records(open_envelopes(responses)), TableSink(target, "snapshot"))
+    run_load(explode_records(newest), TableSink(target, "snapshot"))
     return target.latest().select(*VIEW, "response_id", "record_no", raw_text(), record_id(), building())
 
 

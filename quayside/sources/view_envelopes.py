@@ -5,10 +5,13 @@ holds a second JSON document, whose `table` array has the records. `responses` i
 envelope's text in `body`; its other columns are passed on. Unpacking does not shuffle.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import json_values as J
+from quayside.operators.joins import attach, latest_per_key
 from quayside.session import keep_json_exact
 from quayside.storage import materialize
 
@@ -58,6 +61,18 @@ def failed_responses(envelopes: DataFrame) -> DataFrame:
     return envelopes.where(F.col("n_records").isNull()).drop("n_records", "n_announced", "records", "exact_texts")
 
 
+def newest_good_responses(responses: DataFrame, view: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per `view`, the opened envelope of the good response that is last in `order`, which must have no ties.
+
+    Only each view's last response is parsed, and its earlier ones only if that one failed. None is parsed twice.
+    """
+    last = materialize(latest_per_key(responses.select(*view, *order), view, order), "last-responses")
+    opened = materialize(open_envelopes(attach(responses, last, last.columns, "left_semi")), "last-envelopes")
+    failed = materialize(failed_responses(opened).select(*view, F.struct(*order).alias("_failed")), "failed-views")
+    earlier = attach(responses, failed, view, "inner").where(F.struct(*order) < F.col("_failed")).drop("_failed")
+    return good_responses(opened).unionByName(latest_per_key(good_responses(open_envelopes(earlier)), view, order))
+
+
 def explode_records(envelopes: DataFrame) -> DataFrame:
     """One row per record of the opened envelopes: `record_no` from 1, and the record as the VARIANT `raw`.
 

@@ -1,5 +1,6 @@
 """Properties of physical plans that only matter at scale, and that no result would show."""
 
+import json
 import re
 from datetime import datetime
 
@@ -12,9 +13,9 @@ from quayside.jobs.warehouse import read_source
 from quayside.operators.joins import attach, latest_per_key
 from quayside.plans.load import shape_rows
 from quayside.sources.landed_csv import check_files
-from quayside.sources.view_envelopes import explode_records, open_envelopes
+from quayside.sources.view_envelopes import explode_records, newest_good_responses, open_envelopes, record_text
 from tests.support.plans import plan_of
-from tests.support.tables import frame, values
+from tests.support.tables import frame, tuples, values
 
 
 def test_a_whole_extract_is_one_filtered_scan(spark, sample_dir):
@@ -50,6 +51,23 @@ def test_envelopes_are_parsed_without_shuffle_or_python(spark, sample_dir):
     assert "EqualTo(site_id,3)" in plan_of(records)
 
 
+def test_earlier_responses_are_opened_only_where_the_last_one_failed(spark, monkeypatch):
+    def good(number):
+        return json.dumps({"Success": True, "DataTable": json.dumps({"table": [number]})})
+
+    def open_and_note(responses):
+        opened.extend(values(responses.select("n")))
+        return open_envelopes(responses)
+
+    # Made-up responses, some of them broken on purpose.
+    bodies = [("a", good(0)), ("a", good(1)), (None, good(2)), (None, good(3)), (None, "{"), ("c", None)]
+    responses, opened = frame(spark, "n int, name string, body string", [(n, *row) for n, row in enumerate(bodies)]), []
+    monkeypatch.setattr("quayside.sources.view_envelopes.open_envelopes", open_and_note)
+    records = explode_records(newest_good_responses(responses, ["name"], ["n"]))
+    assert tuples(records.select("name", record_text())) == {("a", "1"): 1, (None, "3"): 1}
+    assert sorted(opened) == [1, 2, 3, 4, 5]
+
+
 def test_landed_files_are_scanned_once_and_a_large_one_is_shared_out(spark, settings, tmp_path):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     frame(spark, "name string, content string", [("large", "n" + "\n1" * 600_000)]).write.parquet(f"{tmp_path}/files")
