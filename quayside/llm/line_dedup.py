@@ -2,12 +2,14 @@
 
 Lines are parsed as log lines are by Drain (He et al., 2017). Numbers and addresses are masked, and a tree of
 fixed depth sends a line to a leaf by its token count and leading tokens. Within a leaf, a position whose token is
-much rarer than the rest of its line is a variable field. Counting replaces Drain's pass over the lines in
-order, so the result does not depend on row order and no leaf is ever gathered in one task. Tables that grow
-with the corpus are joined by shuffle, where adaptive execution splits the hot lines. The places of example lines
+much rarer than the rest of its line is a variable field. Templates that are variants of a more common one are merged
+into it, and a line left over joins the closest recurring template that it fits. Counting replaces Drain's pass over
+the lines in order, so the result does not depend on row order and no leaf is ever gathered in one task. Tables that
+grow with the corpus are joined by shuffle, where adaptive execution splits the hot lines. The places of example lines
 are counted first, and broadcast if they are few.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -30,11 +32,11 @@ class TemplateTree:
     """How lines are generalised, and when a template counts as recurring.
 
     The first `leading_tokens` of a line are part of its path and stay as they are. Besides masked values, a
-    template has at most `max_fields` variable fields, and at most one per `tokens_per_field` tokens.
+    template has at most one variable field per `tokens_per_field` tokens. A line fits a template if its words in
+    those fields and its other differences together stay within that allowance.
     """
 
     leading_tokens: int = 2
-    max_fields: int = 3
     tokens_per_field: int = 4
     min_documents: int = 5
 
@@ -42,7 +44,10 @@ class TemplateTree:
         return F.xxhash64(F.size(tokens), F.slice(tokens, 1, self.leading_tokens))
 
     def fields_allowed(self, tokens: Column) -> Column:
-        return F.least(F.lit(self.max_fields), (F.size(tokens) / self.tokens_per_field).cast("int"))
+        return (F.size(tokens) / self.tokens_per_field).cast("int")
+
+    def documents_needed(self, tokens: Column) -> Column:
+        return F.lit(self.min_documents)
 
     def stretches(self, tokens: Column) -> Column:
         """Hashes of a line's leaf with each of its stretches, of which there is one more than it may have fields.
@@ -53,11 +58,12 @@ class TemplateTree:
         count = self.fields_allowed(tokens) + 1
         rest = F.greatest(F.size(tokens) - self.leading_tokens, F.lit(0))
 
-        def stretch(number: Column) -> Column:
-            start, end = ((edge * rest / count).cast("int") for edge in (number, number + 1))
-            return F.xxhash64(self.leaf(tokens), number, F.slice(tokens, self.leading_tokens + start + 1, end - start))
+        def stretch(leaf: Column, number: Column) -> Column:
+            start, end = ((edge.cast("long") * rest / count).cast("int") for edge in (number, number + 1))
+            return F.xxhash64(leaf, number, F.slice(tokens, self.leading_tokens + start + 1, end - start))
 
-        return F.transform(F.sequence(F.lit(0), count - 1), stretch)
+        numbers = F.sequence(F.lit(0), count - 1)
+        return let(self.leaf(tokens), lambda leaf: F.transform(numbers, lambda number: stretch(leaf, number)))
 
 
 def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> tuple[DataFrame, DataFrame]:
@@ -67,15 +73,12 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> tup
     have `template_id`, the `document` key and `line_no`, from 0. Blank lines have no template.
     """
     lines = _candidate_lines(docs, tree)
-    forms = materialize(_with_templates(_distinct_forms(docs, lines), tree), "line-templates")
-    lines = lines.join(forms.select("form", "template_id").hint("merge"), "form").drop("form")
-    lines = materialize(lines, "templated-lines")
-    spread = lines.select("template_id", "document").distinct().groupBy("template_id")
-    spread = spread.agg(F.count("*").alias("n_documents"), F.min("document").alias("first_document"))
-    wordings = forms.select("template_id", "template").dropDuplicates(["template_id"])
-    templates = wordings.join(spread.where(F.col("n_documents") >= tree.min_documents), "template_id")
-    templates = materialize(templates, "recurring-templates")
-    return templates, lines.join(templates, "template_id", "left_semi")
+    forms = materialize(_with_wordings(_distinct_forms(docs, lines), tree), "worded-forms")
+    wordings = _merged_wordings(forms, tree)
+    placed = _recurring_forms(lines, forms, wordings, tree)
+    lines = materialize(lines.join(placed.hint("merge"), "form").drop("form"), "templated-lines")
+    spelled = wordings.select(F.col("wording_id").alias("template_id"), F.array_join("wording", " ").alias("template"))
+    return materialize(spelled.join(_spread(lines, "template_id"), "template_id"), "recurring-templates"), lines
 
 
 def drop_recurring_lines(
@@ -115,14 +118,24 @@ def _candidate_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     tokens = F.col("tokens")
     parsed = _numbered_lines(docs).where(F.col("line").rlike(r"\S")).withColumn("tokens", _tokens(F.col("line")))
     hashed = parsed.select(
-        "document", "line_no", F.xxhash64(tokens).alias("form"), tree.stretches(tokens).alias("hashes")
+        "document",
+        "line_no",
+        F.xxhash64(tokens).alias("form"),
+        tree.leaf(tokens).alias("leaf"),
+        tree.documents_needed(tokens).alias("needed"),
+        tree.stretches(tokens).alias("hashes"),
     )
-    stretches = materialize(hashed, "lines").withColumn("stretch", F.explode("hashes"))
-    frequent = stretches.groupBy("stretch").count().where(F.col("count") >= tree.min_documents).select("stretch")
-    candidates = stretches.join(materialize(frequent, "stretches").hint("merge"), "stretch", "left_semi")
+    crowded = materialize(_sharing(materialize(hashed, "lines"), "leaf").drop("leaf"), "crowded-lines")
+    candidates = _sharing(crowded.withColumn("stretch", F.explode("hashes")), "stretch")
     return materialize(candidates.select("document", "line_no", "form").distinct(), "candidate-lines")
 
 
+def _sharing(lines: DataFrame, key: str) -> DataFrame:
+    """The `lines` whose `key` is found in at least as many as are `needed`."""
+    frequent = lines.groupBy(key, "needed").count().where(F.col("count") >= F.col("needed")).select(key)
+    return lines.join(materialize(frequent, f"frequent-{key}").hint("merge"), key, "left_semi")
+
+
 def _distinct_forms(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Each `form` among `lines` with its `n_lines`, and its `tokens` as read from one example in `docs`."""
     first_place = F.min(F.struct("document", "line_no")).alias("at")
@@ -134,27 +147,94 @@ def _distinct_forms(docs: DataFrame, lines: DataFrame) -> DataFrame:
     return materialize(found.select("form", "n_lines", _tokens(F.col("line")).alias("tokens")), "line-forms")
 
 
-def _with_templates(forms: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each `form` with its `template` and `template_id`.
+def _with_wordings(forms: DataFrame, tree: TemplateTree) -> DataFrame:
+    """`forms` with a `wording`, which is their tokens with a wildcard for each field, and its `wording_id`.
 
     A token's support is the number of candidate lines in its leaf that have it at that position. The few least
     supported tokens of a line become fields if they have at most half the support of every other one.
     """
     tokens, cells = F.col("tokens"), F.col("cells")
-    routed = forms.withColumns({"leaf": tree.leaf(tokens), "allowed": tree.fields_allowed(tokens)})
-    placed = routed.select("form", "n_lines", "leaf", "allowed", F.posexplode(tokens).alias("position", "token"))
+    routed = forms.withColumn("leaf", tree.leaf(tokens))
+    placed = routed.select("form", "n_lines", "leaf", F.posexplode(tokens).alias("position", "token"))
     placed = placed.withColumn("slot", F.xxhash64("leaf", "position", "token"))
     supports = placed.groupBy("slot").agg(F.sum("n_lines").alias("support"))
-    regrouped = attach(placed, materialize(supports, "token-supports"), ["slot"]).groupBy("form", "allowed")
-    regrouped = regrouped.agg(F.sort_array(F.collect_list(F.struct("position", "token", "support"))).alias("cells"))
-    fixed_support = F.get(F.sort_array(cells["support"]), F.col("allowed"))
-    generalised = F.zip_with(
-        cells,
-        F.array_repeat(fixed_support, F.size(cells)),
-        lambda cell, fixed: F.when(2 * cell["support"] <= fixed, WILDCARD).otherwise(cell["token"]),
+    regrouped = attach(placed, materialize(supports, "token-supports"), ["slot"]).groupBy("form")
+    regrouped = regrouped.agg(F.sort_array(F.collect_list(F.struct("position", "support"))).alias("cells"))
+
+    def generalise(fixed: Column) -> Column:
+        return F.zip_with(tokens, cells, lambda word, at: F.when(2 * at["support"] <= fixed, WILDCARD).otherwise(word))
+
+    fixed_support = F.get(F.sort_array(cells["support"]), tree.fields_allowed(tokens))
+    worded = forms.join(regrouped, "form").withColumn("wording", let(fixed_support, generalise))
+    return worded.drop("cells").withColumn("wording_id", F.xxhash64(F.array_join("wording", " ")))
+
+
+def _merged_wordings(forms: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each `wording_id` with its `wording`, and as `template_id` the wording that it is a variant of, or itself.
+
+    The most common wording with a stretch takes in the others whose lines all fit it. A crowd of near copies thus
+    becomes one template without being compared in pairs. A wording that takes in others is itself never merged.
+    """
+    own, wording, leading = F.col("wording_id"), F.col("wording"), F.col("leading")
+    wordings = forms.groupBy("wording_id").agg(
+        F.first("wording").alias("wording"),
+        F.sum("n_lines").alias("n_lines"),
+        F.max(_differences(F.col("tokens"), wording)).alias("n_fields"),
     )
-    templates = regrouped.select("form", F.array_join(generalised, " ").alias("template"))
-    return templates.withColumn("template_id", F.xxhash64("template"))
+    wordings = materialize(wordings, "wordings")
+    rank = F.struct((-F.col("n_lines")).alias("rarity"), "n_fields", own.alias("template_id"))
+    stretches = wordings.select(own, rank.alias("rank"), F.explode(tree.stretches(wording)).alias("stretch"))
+    leaders = stretches.groupBy("stretch").agg(F.min("rank").alias("leader"), F.count("*").alias("n_wordings"))
+    pairs = stretches.join(materialize(leaders.where(F.col("n_wordings") > 1), "stretch-leaders"), "stretch")
+    pairs = pairs.select(own, "leader", "leader.template_id").where(F.col("template_id") != own).distinct()
+    pairs = pairs.join(wordings, "wording_id")
+    pairs = pairs.join(wordings.select(own.alias("template_id"), wording.alias("leading")), "template_id")
+    open_in_both = _count_positions(wording, leading, lambda one, other: (one == WILDCARD) & (other == WILDCARD))
+    farthest = _differences(wording, leading) + F.least("n_fields", open_in_both)
+    merges = pairs.where(farthest <= tree.fields_allowed(wording)).groupBy("wording_id")
+    merges = materialize(merges.agg(F.min("leader")["template_id"].alias("template_id")), "wording-merges")
+    merges = merges.join(merges.select(F.col("template_id").alias("wording_id")).distinct(), "wording_id", "left_anti")
+    merged = wordings.join(merges, "wording_id", "left")
+    return materialize(merged.select(own, wording, F.coalesce("template_id", own).alias("template_id")), "templates")
+
+
+def _recurring_forms(lines: DataFrame, forms: DataFrame, wordings: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each `form` that belongs to a recurring template, with the `template_id`.
+
+    A form whose own template is rare is compared with every recurring wording that shares a stretch with it.
+    """
+    tokens, wording = F.col("tokens"), F.col("wording")
+    ids = forms.join(wordings, "wording_id").select("form", "wording_id", "template_id")
+    ids = materialize(ids, "form-templates")
+    counted_for = F.explode(F.array_distinct(F.array("wording_id", "template_id"))).alias("wording_id")
+    spread = _spread(lines.join(ids.hint("merge"), "form").select("document", counted_for), "wording_id")
+    recurring = wordings.join(spread, "wording_id").where(F.col("n_documents") >= tree.documents_needed(wording))
+    recurring = materialize(recurring.select(*wordings.columns), "recurring-wordings")
+    templates = recurring.where(F.col("wording_id") == F.col("template_id")).select("template_id")
+
+    strays = forms.select("form", tokens).join(ids.join(templates, "template_id", "left_anti"), "form", "left_semi")
+    strays = materialize(strays, "stray-forms")
+    offered = recurring.select("wording_id", F.explode(tree.stretches(wording)).alias("stretch"))
+    pairs = strays.select("form", F.explode(tree.stretches(tokens)).alias("stretch")).join(offered, "stretch")
+    pairs = pairs.select("form", "wording_id").distinct().join(strays, "form").join(recurring, "wording_id")
+    distance = _differences(tokens, wording)
+    closest = F.min(F.struct(distance, "template_id"))["template_id"].alias("template_id")
+    attached = pairs.where(distance <= tree.fields_allowed(tokens)).groupBy("form").agg(closest)
+    members = ids.join(templates, "template_id", "left_semi").select("form", "template_id")
+    return materialize(members.union(attached), "recurring-forms")
+
+
+def _spread(lines: DataFrame, key: str) -> DataFrame:
+    holders = lines.select(key, "document").distinct().groupBy(key)
+    return holders.agg(F.count("*").alias("n_documents"), F.min("document").alias("first_document"))
+
+
+def _count_positions(left: Column, right: Column, holds: Callable[[Column, Column], Column]) -> Column:
+    return F.size(F.array_remove(F.zip_with(left, right, holds), False))
+
+
+def _differences(left: Column, right: Column) -> Column:
+    return _count_positions(left, right, lambda one, other: one != other)
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

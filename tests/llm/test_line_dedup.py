@@ -23,6 +23,14 @@ def boilerplate(number):
     ]
 
 
+def reworded(line, positions, seed):
+    return " ".join(prose(f"{seed}/{at}", 1) if at in positions else word for at, word in enumerate(line.split()))
+
+
+def cleaned_texts(spark, texts):
+    return [row["text"] for _, row in sorted(by_id(drop_recurring_lines(documents(spark, texts))).items())]
+
+
 @pytest.mark.parametrize("most_broadcast", [0, 100])
 def test_masked_and_learned_fields_are_generalised(spark, monkeypatch, settings, most_broadcast):
     monkeypatch.setattr(line_dedup, "_BROADCAST_EXAMPLES", most_broadcast)
@@ -41,6 +49,31 @@ def test_masked_and_learned_fields_are_generalised(spark, monkeypatch, settings,
     assert not any(word in plan_of(cleaned) for word in ("Python", "Arrow", "NestedLoop"))
 
 
+def test_a_line_may_have_one_word_field_in_four_tokens(spark):
+    fields = [range(3, 40, 10), range(3, 40, 4), [2, *range(3, 40, 4)]]
+    texts = [reworded(prose(kind, 40), positions, n) for kind, positions in enumerate(fields) for n in range(6)]
+    assert cleaned_texts(spark, texts) == [texts[0], *[""] * 5, texts[6], *[""] * 5, *texts[12:]]
+
+
+def test_variants_within_the_allowance_join_the_recurring_template(spark):
+    line = prose(1, 48)
+    texts = [line] * 20 + [reworded(line, [7], n) for n in range(5)]
+    texts += [reworded(line, range(2 + n, 2 + 2 * n), n) for n in (1, 4, 12, 13)]
+    assert cleaned_texts(spark, texts) == [line, *[""] * 27, texts[-1]]
+
+
+def test_a_variant_finds_its_template_where_more_common_lines_share_every_stretch(spark):
+    line = prose(1, 40)
+    same_start, same_end = reworded(line, range(24, 40), 1), reworded(line, range(2, 18), 2)
+    texts = [same_start] * 7 + [same_end] * 7 + [line] * 5 + [reworded(line, range(3, 40, 8), 3)]
+    assert cleaned_texts(spark, texts) == [same_start, *[""] * 6, same_end, *[""] * 6, line, *[""] * 5]
+
+
+def test_a_line_of_very_many_words(spark):
+    texts = [prose(1, 100_000)]
+    assert cleaned_texts(spark, texts) == texts
+
+
 def test_lines_that_only_start_alike_or_repeat_in_few_documents_stay(spark):
     texts = [f"I think {prose(n, 6)}\n{n} {n + 1} {n * 7}.5\nWe all know {prose(-n - 1, 5)}" for n in range(30)]
     texts += [f"{prose(n)}\n" + "chorus line here\n" * 50 for n in range(4)]
