@@ -34,11 +34,16 @@ class TemplateTree:
     The first `leading_tokens` of a line are part of its path and stay as they are. Besides masked values, a
     template has at most one variable field per `tokens_per_field` tokens. A line fits a template if its words in
     those fields and its other differences together stay within that allowance.
+
+    Short lines can coincide by chance, so their templates recur from `min_documents` documents on. One of more than
+    `short_tokens` tokens already does from `min_documents_long`.
     """
 
     leading_tokens: int = 2
     tokens_per_field: int = 4
     min_documents: int = 5
+    short_tokens: int = 50
+    min_documents_long: int = 2
 
     def leaf(self, tokens: Column) -> Column:
         return F.xxhash64(F.size(tokens), F.slice(tokens, 1, self.leading_tokens))
@@ -47,7 +52,8 @@ class TemplateTree:
         return (F.size(tokens) / self.tokens_per_field).cast("int")
 
     def documents_needed(self, tokens: Column) -> Column:
-        return F.lit(self.min_documents)
+        is_long = F.size(tokens) > self.short_tokens
+        return F.when(is_long, min(self.min_documents_long, self.min_documents)).otherwise(self.min_documents)
 
     def stretches(self, tokens: Column) -> Column:
         """Hashes of a line's leaf with each of its stretches, of which there is one more than it may have fields.
@@ -67,7 +73,7 @@ class TemplateTree:
 
 
 def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> tuple[DataFrame, DataFrame]:
-    """The templates found in at least `tree.min_documents` documents, and their lines.
+    """The templates found in as many documents as `tree` asks of their length, and their lines.
 
     Templates have `template_id`, `template`, `n_documents` and the key of their `first_document` by id. Lines
     have `template_id`, the `document` key and `line_no`, from 0. Blank lines have no template.

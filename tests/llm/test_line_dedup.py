@@ -1,6 +1,7 @@
 """Dropping lines by their templates."""
 
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,6 +70,13 @@ def test_a_variant_finds_its_template_where_more_common_lines_share_every_stretc
     assert cleaned_texts(spark, texts) == [same_start, *[""] * 6, same_end, *[""] * 6, line, *[""] * 5]
 
 
+def test_a_line_of_over_fifty_words_recurs_from_two_documents(spark):
+    short, twice, four_times, chorus = prose(1, 50), prose(2, 51), prose(3, 120), prose(4, 60)
+    passages = [short] * 4 + [twice] * 2 + [four_times] * 4 + [f"{chorus}\n{chorus}"]
+    texts = [f"{prose(100 + n)}\n{passage}" for n, passage in enumerate(passages)]
+    assert cleaned_texts(spark, texts) == [prose(100 + n) if n in (5, 7, 8, 9) else texts[n] for n in range(11)]
+
+
 def test_a_line_of_very_many_words(spark):
     texts = [prose(1, 100_000)]
     assert cleaned_texts(spark, texts) == texts
@@ -106,8 +114,17 @@ def test_widespread_lines_stay_only_in_their_first_document(spark, corpus_dir, t
         for line in filter(words_of, (text or "").split("\n")):
             holders.setdefault(line, set()).add(doc_id)
 
+    leaves = {}
+    for line in holders:
+        leaves.setdefault((len(words_of(line)), *words_of(line)[:2]), []).append(line)
+    for (n_words, *_), lines in leaves.items():
+        for one, other in combinations(lines, 2):
+            if sum(a != b for a, b in zip(words_of(one), words_of(other))) <= n_words // 4:
+                holders[one] = holders[other] = holders[one] | holders[other]
+
     def stays(line, doc_id):
-        return len(holders.get(line, ())) < 5 or doc_id == min(holders[line])
+        needed = 2 if len(words_of(line)) > 50 else 5
+        return len(holders.get(line, ())) < needed or doc_id == min(holders[line])
 
     expected = {n: text and "\n".join(line for line in text.split("\n") if stays(line, n)) for n, text in texts.items()}
     assert {doc_id: row["text"] for doc_id, row in found.items()} == expected
