@@ -13,7 +13,16 @@ from pyspark.sql import functions as F
 
 from quayside.functions.columns import total
 from quayside.llm.frames import with_findings
-from quayside.llm.pii_mentions import CANDIDATE, KINDS, find_mentions
+from quayside.llm.pii_mentions import (
+    CANDIDATE,
+    KINDS,
+    STATED,
+    find_mentions,
+    giving_way_to,
+    is_distinctive,
+    is_quantity,
+    is_unlike_a_word,
+)
 from quayside.operators.joins import attach
 from quayside.storage import materialize, materialize_and_measure
 
@@ -27,7 +36,10 @@ class Bootstrap:
     A pattern's confidence is the mean score of its distinct values, less `caution` standard errors, so it takes
     several values to reach `min_confidence`. A seed scores 1 and a discovered value as much as its best pattern,
     which is always less, so confidence fades with the distance from the seeds. An identifier that directly follows
-    one of the `labels` is a seed too.
+    one of the `labels` is a seed too, and so is any value that is assigned to one.
+
+    Weak values, such as names and short codes, look like much harmless text. A pattern discovers them only if it is
+    still trusted with all of them counted, and they do not count against it when it vouches for distinctive ones.
     """
 
     iterations: int = 3
@@ -51,24 +63,33 @@ def find_personal_data(
     no other. `seeds` may list more known identifiers in a column `value`, such as some customer numbers. Every
     row is returned; a null or empty text has no spans, and repeated rows get the same spans and count once.
     """
-    mentions = materialize(find_mentions(docs).withColumn("instance", _instance()), "mentions")
+    kind, value = F.col("kind"), F.col("value")
     label = F.lower(F.regexp_extract("before", rf"(?<!\p{{L}})({_WORD}){_GAP}\z", 1))
-    known = mentions.where((F.col("kind") != CANDIDATE.kind) | label.isin(list(bootstrap.labels))).select("instance")
+    has_format = ~kind.isin(CANDIDATE.kind, STATED.kind)
+    # A plain word that is a secret under one label is just a word under another.
+    same_anywhere = has_format | is_unlike_a_word(value) | value.startswith("@")
+    instance = F.when(same_anywhere, _instance()).otherwise(F.xxhash64(_instance(), label))
+    mentions = find_mentions(docs).withColumns({"instance": instance, "weak": ~(has_format | is_distinctive(value))})
+    mentions = materialize(mentions, "mentions")
+    known = mentions.where(has_format | label.isin(list(bootstrap.labels))).select("instance")
     if seeds is not None:
-        known = known.union(seeds.select(_instance().alias("instance")))
-    scores = spread_trust(pattern_graph(mentions), known, bootstrap)
-    order = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("order")
+        listed = seeds.select(_instance().alias("listed"))
+        known = known.union(mentions.join(listed, _instance() == F.col("listed"), "left_semi").select("instance"))
+    scores = spread_trust(pattern_graph(mentions.where(~is_quantity(value))), known, bootstrap)
+    scored = mentions.join(scores, "instance").select("document", "kind", "start", "end", "score")
+    scored = giving_way_to(scored, kind != CANDIDATE.kind).replace(STATED.kind, CANDIDATE.kind, "kind")
+    order = F.array_position(F.lit(list(KINDS)), kind).alias("order")
     span = F.struct("start", order, "end", "kind", F.col("score").cast("double").alias("score"))
     spans = F.transform(
         F.sort_array(F.collect_list(span)),
         lambda found: F.struct(*(found[field].alias(field) for field in ("kind", "start", "end", "score"))),
     )
-    findings = mentions.join(scores, "instance").groupBy("document").agg(spans.alias("spans"))
+    findings = scored.groupBy("document").agg(spans.alias("spans"))
     return with_findings(docs, materialize(findings, "personal-spans"), "spans")
 
 
 def pattern_graph(mentions: DataFrame) -> DataFrame:
-    """The distinct edges between a `pattern` and an `instance`.
+    """The distinct edges between a `pattern` and an `instance`, which may be `weak`.
 
     A mention has up to three patterns: the word before it, the two before it, and the word on either side, each
     with the punctuation in between. A pattern never reaches across a line break or a number.
@@ -82,7 +103,7 @@ def pattern_graph(mentions: DataFrame) -> DataFrame:
     two_before = context("before", rf"(?<!\p{{L}}){_WORD}{_GAP}{_WORD}{_GAP}\z")
     one_after, slot = context("after", rf"^{_GAP}{_WORD}"), F.lit("<*>")
     patterns = F.array(F.concat(one_before, slot), F.concat(two_before, slot), F.concat(one_before, slot, one_after))
-    return mentions.select(F.explode(F.array_compact(patterns)).alias("pattern"), "instance").distinct()
+    return mentions.select(F.explode(F.array_compact(patterns)).alias("pattern"), "instance", "weak").distinct()
 
 
 def spread_trust(graph: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> DataFrame:
@@ -92,11 +113,21 @@ def spread_trust(graph: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> Da
     """
     graph = materialize(graph, "pattern-graph")
     scores = materialize(seeds.distinct().withColumn("score", _as_score(F.lit(1))), "seed-scores")
+    weak = F.col("weak")
+
+    def confidence_among(counted: Column) -> Column:
+        n_values = F.count_if(counted)
+        return F.when(n_values > 0, _as_score(bootstrap.confidence(total("score").cast("double"), n_values)))
+
     for _ in range(bootstrap.iterations):
-        confidence = _as_score(bootstrap.confidence(total("score").cast("double"), F.count("*")))
-        patterns = graph.join(scores, "instance", "left").groupBy("pattern").agg(confidence.alias("confidence"))
+        patterns = graph.join(scores, "instance", "left").groupBy("pattern")
+        patterns = patterns.agg(
+            confidence_among(~weak | F.col("score").isNotNull()).alias("confidence"),
+            confidence_among(F.lit(True)).alias("weak_confidence"),
+        )
         vouched = attach(graph, patterns.where(F.col("confidence") >= bootstrap.min_confidence), ["pattern"], "inner")
-        best = vouched.groupBy("instance").agg(F.max("confidence").alias("score"))
+        score = F.when(weak, F.col("weak_confidence")).otherwise(F.col("confidence"))
+        best = vouched.where(score >= bootstrap.min_confidence).groupBy("instance").agg(F.max(score).alias("score"))
         found = best.join(scores, "instance", "left_anti")
         found, measured = materialize_and_measure(found, "found-scores", n=F.count("*"))
         if not measured["n"]:

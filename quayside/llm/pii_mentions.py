@@ -15,14 +15,25 @@ from quayside.llm.text import matches
 
 CONTEXT_CHARS = 48
 
+_CODE = r"(?<![\w./-])[A-Za-z_./-]*+[0-9][\w./-]*(?<=[A-Za-z0-9])"
+_HANDLE = r"@(?<![\w@]@)\w++(?:[./-]++\w++)*+"
+_SIGN = r"[:=](?<![:=]{2})[:=]*+>?+(?!//)[\x20\t]*+"
+_KEY = r"""["']?+[\w-]++["']?+[\x20\t]*+(?::[\x20\t"']|=[\x20\t]*+[^\s="'])"""
+_QUOTED = r"""'[^'\n:=]++(?=')|"[^"\n:=]++(?=")"""
+_BARE = r"""["']?+(?:(?![?&;,]\w++=)[.,;:)\]}]*+[^\s"'.,;:)\]}])++"""
+
 
 @dataclass(frozen=True)
 class Format:
-    """The leftmost non-overlapping matches of `pattern` that are valid. A failing match is not retried shorter."""
+    """The leftmost non-overlapping matches of `pattern` that are valid. A failing match is not retried shorter.
+
+    What `lead` matches at the start of a match announces the value, and counts as text before it.
+    """
 
     kind: str
     pattern: str
     is_valid: Callable[[Column], Column]
+    lead: str | None = None
 
 
 def _digits(value: Column) -> Column:
@@ -46,10 +57,20 @@ def _is_phone(value: Column) -> Column:
     return F.length(_digits(value)).between(10, 15)
 
 
-def _could_identify(value: Column) -> Column:
-    """Long and varied enough to single somebody out, and not a decimal number, a span of years or a date."""
-    is_quantity = value.rlike(r"^(?:\d+\.\d+|[12]\d{3}[-/][12]\d{3}|\d{1,4}[-/.]\d\d?[-/.]\d\d?)$")
-    return (F.length(value) >= 7) & (F.length(_digits(value)) >= 2) & ~is_quantity
+def is_quantity(value: Column) -> Column:
+    """A decimal number, a span of years or a date."""
+    return value.rlike(r"^(?:\d+\.\d+|[12]\d{3}[-/][12]\d{3}|\d{1,4}[-/.]\d\d?[-/.]\d\d?)$")
+
+
+def is_distinctive(value: Column) -> Column:
+    """One code that is no quantity, and is long and varied enough to single somebody out."""
+    is_code = value.rlike(rf"^{_CODE}\z") & ~is_quantity(value)
+    return (F.length(value) >= 7) & (F.length(_digits(value)) >= 2) & is_code
+
+
+def is_unlike_a_word(value: Column) -> Column:
+    """Distinctive, or a mix of letters and digits of any length."""
+    return (value.rlike("[A-Za-z]") & value.rlike("[0-9]")) | is_distinctive(value)
 
 
 KNOWN_FORMATS = (
@@ -62,30 +83,41 @@ KNOWN_FORMATS = (
     Format("card", r"[0-9](?:[\x20-]?[0-9])++", _is_card),
     Format("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone),
 )
-CANDIDATE = Format("identifier", r"(?<![\w./-])[A-Za-z_./-]*+[0-9][\w./-]*(?<=[A-Za-z0-9])", _could_identify)
+CANDIDATE = Format("identifier", _CODE, is_unlike_a_word)
+# Whatever the text itself presents as a value: a handle, or what follows a colon or equals sign and is not the next key.
+STATED = Format(
+    "stated",
+    rf"{_SIGN}(?!{_KEY})(?:{_QUOTED}|{_BARE})|{_HANDLE}",
+    lambda value: F.lit(True),
+    lead=rf"""^{_SIGN}["']?""",
+)
 KINDS = tuple(entry.kind for entry in (*KNOWN_FORMATS, CANDIDATE))
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
     """One row per valid match: `document`, `kind`, `start`, `end`, `value` and the text `before` and `after` it.
 
-    Offsets are in code points, and `end` is exclusive. Known kinds may overlap each other; a candidate
-    identifier that overlaps one of them is left out. Rows equal in id and text count once.
+    Offsets are in code points, and `end` is exclusive. Known kinds may overlap each other, and so may a candidate
+    identifier and a stated value; either is left out if it overlaps a known kind. Rows equal in id and text count once.
     """
     text, kind, start, end = F.col("text"), F.col("kind"), F.col("start"), F.col("end")
-    formats = (*KNOWN_FORMATS, CANDIDATE)
-    searched = docs.where(text.rlike("[0-9@]")).select(document_key().alias("document"), "text")
+    formats = (*KNOWN_FORMATS, CANDIDATE, STATED)
+    searched = docs.where(text.rlike("[0-9@:=]")).select(document_key().alias("document"), "text")
     found = searched.select("document", F.inline(F.concat(*(_matches_in(text, entry) for entry in formats))))
     found = found.dropDuplicates(["document", "kind", "number"]).repartition("document").select("*", "match.*")
     placed = found.withColumn("end", F.sum("advance").over(Window.partitionBy("document", "kind").orderBy("number")))
     valid = placed.withColumn("start", end - F.length("value")).where(F.col("value").isNotNull())
+    apart = giving_way_to(valid, ~kind.isin(CANDIDATE.kind, STATED.kind))
+    return apart.select("document", "kind", "start", "end", "value", "before", "after")
 
-    is_known, in_document = kind != CANDIDATE.kind, Window.partitionBy("document")
-    reach = F.max(F.when(is_known, end)).over(in_document.orderBy(start))
-    next_start = F.min(F.when(is_known, start)).over(in_document.orderBy(start.desc()))
+
+def giving_way_to(mentions: DataFrame, prevails: Column) -> DataFrame:
+    """The `mentions` that prevail, and the others that overlap none of those."""
+    start, end, in_document = F.col("start"), F.col("end"), Window.partitionBy("document")
+    reach = F.max(F.when(prevails, end)).over(in_document.orderBy(start))
+    next_start = F.min(F.when(prevails, start)).over(in_document.orderBy(start.desc()))
     overlapped = F.coalesce((reach > start) | (next_start < end), F.lit(False))
-    apart = valid.withColumn("overlapped", overlapped).where(is_known | ~F.col("overlapped"))
-    return apart.select("document", "kind", "start", "end", "value", "before", "after")
+    return mentions.withColumn("overlapped", overlapped).where(prevails | ~F.col("overlapped")).drop("overlapped")
 
 
 def _matches_in(text: Column, entry: Format) -> Column:
@@ -96,6 +128,9 @@ def _matches_in(text: Column, entry: Format) -> Column:
 
     def describe(flanked: Column, number: Column) -> Column:
         value, before, after = (flanked[field] for field in "012")
+        if entry.lead:
+            before = F.concat(before, F.regexp_extract(value, entry.lead, 0))
+            value = F.regexp_replace(value, entry.lead, "")
         match = F.struct(
             value.alias("value"),
             F.right(before, F.lit(CONTEXT_CHARS)).alias("before"),

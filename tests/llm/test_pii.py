@@ -101,6 +101,28 @@ def test_labels_and_a_callers_list_are_seeds_but_one_repeated_seed_teaches_nothi
     assert (found[20], found[71], found[72]) == (["P2000991"], [], ["hunter2024"])
 
 
+def test_labelled_values_are_found_whatever_their_digits(spark):
+    # Made-up credentials.
+    cases = {
+        '😀 password = "hunter2"': ["hunter2"],
+        "Note: password: correcthorse.": ["correcthorse"],
+        '{"user": "ada", "secret": "blå horse staple"}': ["blå horse staple"],
+        "url=https://site.example/?token=p!ng&page=two": ["p!ng"],
+        "Try hunter2 or password abc1": ["hunter2", "abc1"],
+        "password: dragon, animal: dragon": ["dragon"],
+        "A secret garden is a token of love": [],
+    }
+    assert found_values(pii.find_personal_data(documents(spark, list(cases)))) == dict(enumerate(cases.values()))
+
+
+def test_names_and_handles_are_discovered_unless_ordinary_words_share_the_pattern(spark):
+    texts = ["Contact: Ada", "Contact: @bo_b", "Ask @bo_b", "Note: KX-10417"]
+    texts += [f"Note: {prose(n, 1)}" for n in range(30)]
+    texts += [f"{label}: user{n}@mail.example" for n in range(30) for label in ("Contact", "Note")]
+    found = found_values(pii.find_personal_data(documents(spark, texts)))
+    assert [found[n] for n in range(34)] == [["Ada"], ["@bo_b"], ["@bo_b"], ["KX-10417"], *[[]] * 30]
+
+
 def test_untidy_rows_are_redacted_and_keep_their_columns(spark):
     texts = ["😀 a@b.c, 1.2.3.4@d.e!", None, "", "call +4 111 111 111 now"]
     found = pii.find_personal_data(untidy(spark, texts, "spans", "kind", "start"))
