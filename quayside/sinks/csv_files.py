@@ -22,6 +22,7 @@ from quayside.sources.csv_folders import csv_files
 from quayside.storage import fill_empty_first_file, materialize, materialize_and_measure
 
 MAX_FILE_BYTES = 4 * 1024**3
+RECORDS_PER_FILE = 100_000
 
 _FILL = 0.8
 # A monotonically increasing id has the task above these bits, and the row within the task in them.
@@ -80,15 +81,20 @@ class CsvReceivers(Sink):
         return Delivery(rows.columns, folders, self.manifest.latest)
 
 
-def write_csv(rows: DataFrame, folder: str, dialect: CsvDialect = CsvDialect()) -> None:
-    """Write one file per task, without a shuffle. No rows give the header alone.
+def write_csv(
+    rows: DataFrame, folder: str, dialect: CsvDialect = CsvDialect(), records_per_file: int = RECORDS_PER_FILE
+) -> None:
+    """Write each task's rows to files of its own, without a shuffle. No rows give the header alone.
+
+    A field may hold a line break, so ordinary readers give a whole file to one task. A new file is therefore begun
+    after every `records_per_file` records; 0 gives one file per task.
 
     Values are spelled by `as_text` and never trimmed. Null and empty text are written alike.
     """
     if _suits_csv_writer(rows, dialect):
-        _write_as_csv(rows, folder, dialect)
+        _write_as_csv(rows, folder, dialect, records_per_file)
     else:
-        _write_as_lines(rows, folder, dialect)
+        _write_as_lines(rows, folder, dialect, records_per_file)
 
 
 def write_bounded_csv(
@@ -110,7 +116,7 @@ def write_bounded_csv(
         n_files = min(math.ceil(found["n_bytes"] / (_FILL * room)), found["n_records"])
         dealt = _numbered(staged).repartitionById(n_files, (F.col("number") % n_files).cast("int"))
         staged = dealt.sortWithinPartitions("width")
-    write_csv(staged.select("row.*"), folder, dialect)
+    write_csv(staged.select("row.*"), folder, dialect, records_per_file=0)
 
 
 def _numbered(staged: DataFrame) -> DataFrame:
@@ -143,7 +149,7 @@ def _suits_csv_writer(rows: DataFrame, dialect: CsvDialect) -> bool:
     return is_usual and len(rows.columns) > 1
 
 
-def _write_as_csv(rows: DataFrame, folder: str, dialect: CsvDialect) -> None:
+def _write_as_csv(rows: DataFrame, folder: str, dialect: CsvDialect, records_per_file: int) -> None:
     conform(rows, text_mapper).write.options(
         header=True,
         sep=dialect.delimiter,
@@ -154,16 +160,18 @@ def _write_as_csv(rows: DataFrame, folder: str, dialect: CsvDialect) -> None:
         emptyValue="",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
-        maxRecordsPerFile=0,
+        maxRecordsPerFile=records_per_file,
     ).csv(folder)
 
 
-def _write_as_lines(rows: DataFrame, folder: str, dialect: CsvDialect) -> None:
+def _write_as_lines(rows: DataFrame, folder: str, dialect: CsvDialect, records_per_file: int) -> None:
     header = dialect.header(rows.columns)
-    starts_file = _row_index(F.monotonically_increasing_id()) == 0
+    index = _row_index(F.monotonically_increasing_id())
+    starts_file = (index % records_per_file if records_per_file > 0 else index) == 0
     line = F.concat(F.when(starts_file, header).otherwise(b""), "record")
     # The coalesce merges nothing. It keeps Spark from numbering constant rows before it has split them over tasks.
     # The cast leaves the bytes as they are, and so does the text writer.
     lines = rows.select(_record(rows, dialect).alias("record")).coalesce(2**31 - 1).select(line.cast("string"))
-    lines.write.options(lineSep=dialect.line_ending, encoding=dialect.encoding, maxRecordsPerFile=0).text(folder)
+    writer = lines.write.options(lineSep=dialect.line_ending, encoding=dialect.encoding)
+    writer.options(maxRecordsPerFile=records_per_file).text(folder)
     fill_empty_first_file(rows.sparkSession, folder, header)

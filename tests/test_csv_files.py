@@ -85,6 +85,23 @@ def test_no_rows_give_the_header_alone(spark, tmp_path, write, line_ending):
     assert files_in(tmp_path / "out [1]") == ["a,b" + line_ending]
 
 
+@pytest.mark.parametrize("dialect", DIALECTS[:2])
+def test_a_large_task_gives_files_that_several_tasks_read_back(spark, tmp_path, dialect):
+    rows = spark.range(0, 230_000, numPartitions=1).withColumn("text", F.lit("a\nb"))
+    report = run_load(rows, CsvSink(f"{tmp_path}/out", dialect))
+    files = [records_in(text, dialect) for text in files_in(tmp_path / "out")]
+    assert [len(records) - 1 for records in files] == [100_000, 100_000, 30_000]
+    assert all(records[0] == ("id", "text") for records in files)
+    assert [record for records in files for record in records[1:]] == [(str(n), "a\nb") for n in range(230_000)]
+    tasks = tuples(read_csv(spark, report.result, report.columns, dialect).groupBy(F.spark_partition_id()).count())
+    assert len(tasks) > 1 and sum(n_rows for _, n_rows in tasks) == 230_000
+
+
+def test_a_byte_limit_alone_decides_how_many_records_a_file_holds(spark, tmp_path):
+    write_bounded_csv(spark.range(100_001), f"{tmp_path}/out")
+    assert [len(records_in(text)) - 1 for text in files_in(tmp_path / "out")] == [100_001]
+
+
 def test_an_existing_folder_is_never_written_over(spark, tmp_path):
     with pytest.raises(Exception, match="already exists"):
         write_csv(spark.range(1), str(tmp_path))
