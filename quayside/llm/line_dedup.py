@@ -5,8 +5,11 @@ fixed depth sends a line to a leaf by its token count and leading tokens. Within
 much rarer than the rest of its line is a variable field. Templates that are variants of a more common one are merged
 into it, and a line left over joins the closest recurring template that it fits. Counting replaces Drain's pass over
 the lines in order, so the result does not depend on row order and no leaf is ever gathered in one task. Tables that
-grow with the corpus are joined by shuffle, where adaptive execution splits the hot lines. The places of example lines
-are counted first, and broadcast if they are few.
+grow with the corpus are joined by shuffle, where adaptive execution splits the hot lines. The frequent leaves are
+counted first, and broadcast if they are few.
+
+Lines meet only within their leaf. They are therefore kept as text, and cut into tokens only by the steps that have
+another line of that leaf to compare them with.
 """
 
 from collections.abc import Callable
@@ -15,15 +18,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.columns import let
+from quayside.functions.columns import any_of, let
 from quayside.llm.frames import document_key, with_findings
-from quayside.llm.text import WORD, count_matches, lines_of, matches
+from quayside.llm.text import count_matches, lines_of
 from quayside.operators.joins import attach
 from quayside.storage import materialize, materialize_and_measure
 
 WILDCARD = "<*>"
 _VALUE_SIGN = r"[0-9@:](?:(?<!:)|//)"
 _VALUE_TOKEN = rf"(?<!\S)\S*?{_VALUE_SIGN}\S*+"
+_OTHER_BLANKS = "\t\v\f\r"
+# The most leaves whose example lines are picked from the texts by a broadcast instead of a shuffle.
 _BROADCAST_EXAMPLES = 500_000
 
 
@@ -45,31 +50,33 @@ class TemplateTree:
     short_tokens: int = 50
     min_documents_long: int = 2
 
-    def leaf(self, tokens: Column) -> Column:
-        return F.xxhash64(F.size(tokens), F.slice(tokens, 1, self.leading_tokens))
+    def leaf(self, line: Column, n_tokens: Column) -> Column:
+        """The leaf of a single-spaced line, which has to be masked for it only if a leading token is a value."""
+        head, masked_head = (F.substring_index(text, " ", self.leading_tokens) for text in (line, _masked(line)))
+        return F.xxhash64(n_tokens, F.when(head.rlike(_VALUE_SIGN), masked_head).otherwise(head))
 
-    def fields_allowed(self, tokens: Column) -> Column:
-        return (F.size(tokens) / self.tokens_per_field).cast("int")
+    def fields_allowed(self, n_tokens: Column) -> Column:
+        return (n_tokens / self.tokens_per_field).cast("int")
 
-    def documents_needed(self, tokens: Column) -> Column:
-        is_long = F.size(tokens) > self.short_tokens
+    def documents_needed(self, n_tokens: Column) -> Column:
+        is_long = n_tokens > self.short_tokens
         return F.when(is_long, min(self.min_documents_long, self.min_documents)).otherwise(self.min_documents)
 
-    def stretches(self, tokens: Column) -> Column:
-        """Hashes of a line's leaf with each of its stretches, of which there is one more than it may have fields.
+    def stretches(self, lines: DataFrame, text: str) -> DataFrame:
+        """`lines` once for each stretch of their column `text`, which gives way to the `stretch` hashed with the leaf.
 
-        All lines of a template agree in a stretch without a field, so a line whose stretches are all rare has no
-        recurring template. That spares ordinary prose from being counted token by token.
+        A line has one more stretch than it may have fields. All lines of a template agree in a stretch without a
+        field, so a line whose stretches are all rare has no recurring template. That spares ordinary prose from
+        being counted token by token.
         """
-        count = self.fields_allowed(tokens) + 1
-        rest = F.greatest(F.size(tokens) - self.leading_tokens, F.lit(0))
-
-        def stretch(leaf: Column, number: Column) -> Column:
-            start, end = ((edge.cast("long") * rest / count).cast("int") for edge in (number, number + 1))
-            return F.xxhash64(leaf, number, F.slice(tokens, self.leading_tokens + start + 1, end - start))
-
-        numbers = F.sequence(F.lit(0), count - 1)
-        return let(self.leaf(tokens), lambda leaf: F.transform(numbers, lambda number: stretch(leaf, number)))
+        n_tokens, number = F.col("n_tokens"), F.col("number")
+        count = self.fields_allowed(n_tokens) + 1
+        rest = F.greatest(n_tokens - self.leading_tokens, F.lit(0))
+        start, end = ((edge.cast("long") * rest / count).cast("int") for edge in (number, number + 1))
+        stretch = F.xxhash64("leaf", number, F.slice("tokens", self.leading_tokens + start + 1, end - start))
+        parsed = lines.withColumn("tokens", _tokens(F.col(text)))
+        numbered = parsed.withColumn("number", F.explode(F.sequence(F.lit(0), count - 1)))
+        return numbered.withColumn("stretch", stretch).drop(text, "tokens", "number")
 
 
 def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> tuple[DataFrame, DataFrame]:
@@ -78,12 +85,12 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> tup
     Templates have `template_id`, `template`, `n_documents` and the key of their `first_document` by id. Lines
     have `template_id`, the `document` key and `line_no`, from 0. Blank lines have no template.
     """
-    lines = _candidate_lines(docs, tree)
-    forms = materialize(_with_wordings(_distinct_forms(docs, lines), tree), "worded-forms")
+    lines, forms = _lines_and_forms(_crowded_lines(docs, tree))
+    forms = materialize(_with_wordings(_candidate_forms(forms, tree), tree), "worded-forms")
     wordings = _merged_wordings(forms, tree)
     placed = _recurring_forms(lines, forms, wordings, tree)
     lines = materialize(lines.join(placed.hint("merge"), "form").drop("form"), "templated-lines")
-    spelled = wordings.select(F.col("wording_id").alias("template_id"), F.array_join("wording", " ").alias("template"))
+    spelled = wordings.select(F.col("wording_id").alias("template_id"), F.col("wording").alias("template"))
     return materialize(spelled.join(_spread(lines, "template_id"), "template_id"), "recurring-templates"), lines
 
 
@@ -106,73 +113,113 @@ def drop_recurring_lines(
     return marked.withColumn("text", F.when(F.size(numbers) > 0, _without_lines(text, numbers)).otherwise(text))
 
 
+def _single_spaced(line: Column) -> Column:
+    """A line's words with one space between each two."""
+    is_uneven = any_of(line.contains(blank) for blank in ("  ", *_OTHER_BLANKS))
+    return F.trim(F.when(is_uneven, F.regexp_replace(line, r"\s+", " ")).otherwise(line))
+
+
 def _tokens(line: Column) -> Column:
-    """A line's words with values masked. A line that is nearly all values, such as a table row, is left verbatim."""
-    has_wording = 3 * count_matches(line, _VALUE_TOKEN) <= 2 * count_matches(line, WORD)
-    masked = F.when(line.rlike(_VALUE_SIGN) & has_wording, F.regexp_replace(line, _VALUE_TOKEN, WILDCARD))
-    is_plain = ~line.rlike(r"[0-9@/\x09-\x0D]")
-    return F.when(is_plain, F.array_remove(F.split(line, " "), "")).otherwise(matches(masked.otherwise(line), WORD))
+    return F.split(line, " ")
+
+
+def _count_tokens(line: Column) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1
+
 
+def _masked(line: Column) -> Column:
+    """A single-spaced line with values masked. One that is nearly all values, such as a table row, is left verbatim."""
+    n_values = count_matches(line, rf"{_VALUE_SIGN}\S*+")
+    has_wording = 3 * n_values <= 2 * _count_tokens(line).cast("long")
+    is_plain = line.rlike(r"\A[^0-9@/]*+\z")
+    return F.when(~is_plain & has_wording, F.regexp_replace(line, _VALUE_TOKEN, WILDCARD)).otherwise(line)
 
-def _numbered_lines(docs: DataFrame) -> DataFrame:
+
+def _routed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each `line` that has a word, single-spaced, with its `document`, `line_no`, `n_tokens` and `leaf`."""
+    line = F.col("line")
     keyed = docs.select(document_key().alias("document"), "text")
-    return keyed.select("document", F.posexplode(lines_of(F.col("text"))).alias("line_no", "line"))
-
-
-def _candidate_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """`document`, `line_no` and `form`, the hash of the masked tokens, of the lines with a frequent stretch."""
-    tokens = F.col("tokens")
-    parsed = _numbered_lines(docs).where(F.col("line").rlike(r"\S")).withColumn("tokens", _tokens(F.col("line")))
-    hashed = parsed.select(
-        "document",
-        "line_no",
-        F.xxhash64(tokens).alias("form"),
-        tree.leaf(tokens).alias("leaf"),
-        tree.documents_needed(tokens).alias("needed"),
-        tree.stretches(tokens).alias("hashes"),
-    )
-    crowded = materialize(_sharing(materialize(hashed, "lines"), "leaf").drop("leaf"), "crowded-lines")
-    candidates = _sharing(crowded.withColumn("stretch", F.explode("hashes")), "stretch")
-    return materialize(candidates.select("document", "line_no", "form").distinct(), "candidate-lines")
+    lines = keyed.select("document", F.posexplode(lines_of(F.col("text"))).alias("line_no", "line"))
+    lines = lines.where(F.ltrim(line, F.lit(f" {_OTHER_BLANKS}")) != "").withColumn("line", _single_spaced(line))
+    return lines.withColumn("n_tokens", _count_tokens(line)).withColumn("leaf", tree.leaf(line, F.col("n_tokens")))
+
+
+def _crowded_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The routed lines whose leaf has enough of them for a recurring template, masked and hashed to their `form`."""
+    lines = _routed_lines(docs, tree)
+    leaves = lines.groupBy("leaf", tree.documents_needed(F.col("n_tokens")).alias("needed")).count()
+    frequent = leaves.where(F.col("count") >= F.col("needed")).select("leaf")
+    frequent, measured = materialize_and_measure(frequent, "frequent-leaves", n=F.count("*"))
+    crowded = lines.join(frequent.hint("broadcast" if measured["n"] <= _BROADCAST_EXAMPLES else "merge"), "leaf")
+    masked = crowded.withColumn("line", _masked(F.col("line")))
+    return materialize(masked.withColumn("form", F.xxhash64("line")), "crowded-lines")
+
+
+def _lines_and_forms(crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct places of each form, and each form once with its `n_lines`. `n_rows` counts repeated rows too."""
+    lines = materialize(crowded.groupBy("document", "line_no", "form").count(), "line-places")
+    counts = lines.groupBy("form").agg(F.count("*").alias("n_lines"), F.sum("count").alias("n_rows"))
+    forms = crowded.select("form", "leaf", "n_tokens", "line").distinct()
+    return lines.drop("count"), materialize(forms.join(counts.hint("merge"), "form"), "line-forms")
+
 
+def _candidate_forms(forms: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The `forms` with a frequent stretch. Only those that are not frequent as a whole have to look for one."""
+    is_frequent = F.col("n_rows") >= tree.documents_needed(F.col("n_tokens"))
+    rare = forms.where(~is_frequent)
+    stretches = tree.stretches(_in_leaves_of(forms, rare), "line").groupBy("stretch", "n_tokens")
+    frequent = stretches.agg(F.sum("n_rows").alias("n_rows")).where(is_frequent).select("stretch")
+    sharing = tree.stretches(rare, "line").join(materialize(frequent, "frequent-stretches").hint("merge"), "stretch")
+    sharing = rare.join(sharing.select("form").distinct(), "form", "left_semi")
+    return materialize(forms.where(is_frequent).unionByName(sharing).drop("n_rows"), "candidate-forms")
 
-def _sharing(lines: DataFrame, key: str) -> DataFrame:
-    """The `lines` whose `key` is found in at least as many as are `needed`."""
-    frequent = lines.groupBy(key, "needed").count().where(F.col("count") >= F.col("needed")).select(key)
-    return lines.join(materialize(frequent, f"frequent-{key}").hint("merge"), key, "left_semi")
 
+def _in_leaves_of(lines: DataFrame, others: DataFrame) -> DataFrame:
+    return lines.join(materialize(others.select("leaf").distinct(), "leaves"), "leaf", "left_semi")
 
-def _distinct_forms(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each `form` among `lines` with its `n_lines`, and its `tokens` as read from one example in `docs`."""
-    first_place = F.min(F.struct("document", "line_no")).alias("at")
-    examples = lines.groupBy("form").agg(F.count("*").alias("n_lines"), first_place)
-    examples, measured = materialize_and_measure(examples.select("form", "n_lines", "at.*"), "examples", n=F.count("*"))
-    if measured["n"] <= _BROADCAST_EXAMPLES:
-        examples = F.broadcast(examples)
-    found = _numbered_lines(docs).join(examples, ["document", "line_no"]).dropDuplicates(["form"])
-    return materialize(found.select("form", "n_lines", _tokens(F.col("line")).alias("tokens")), "line-forms")
+
+def _disputed_cells(forms: DataFrame) -> DataFrame:
+    """A row for each form and `position` at which the forms of its leaf do not all agree, with its token's `slot`.
+
+    At every other position a token has the `full_support` of all lines in the leaf.
+    """
+    line, position = F.col("line"), F.col("position")
+    leaves = forms.groupBy("leaf").agg(
+        F.count("*").alias("n_forms"), F.sum("n_lines").alias("full_support"), F.min(line).alias("example")
+    )
+    compared = forms.join(materialize(leaves.where(F.col("n_forms") > 1), "leaf-examples").hint("merge"), "leaf")
+    compared = compared.withColumn("example", _tokens(F.col("example")))
+    compared = compared.select("*", F.posexplode(_tokens(line)).alias("position", "token"))
+    disputed = compared.where(F.col("token") != F.get("example", position)).select("leaf", "full_support", position)
+    disputed = disputed.distinct().groupBy("leaf", "full_support").agg(F.collect_list(position).alias("positions"))
+    cells = forms.join(materialize(disputed, "disputed-positions").hint("merge"), "leaf")
+    cells = cells.withColumn("tokens", _tokens(line)).withColumn("position", F.explode("positions"))
+    slot = F.xxhash64("leaf", position, F.get("tokens", position)).alias("slot")
+    return materialize(cells.select("form", "n_lines", "full_support", position, slot), "disputed-cells")
 
 
 def _with_wordings(forms: DataFrame, tree: TemplateTree) -> DataFrame:
-    """`forms` with a `wording`, which is their tokens with a wildcard for each field, and its `wording_id`.
+    """`forms` with a `wording`, which has wildcards for `n_fields` of their tokens, and its `wording_id`.
 
     A token's support is the number of candidate lines in its leaf that have it at that position. The few least
     supported tokens of a line become fields if they have at most half the support of every other one.
     """
-    tokens, cells = F.col("tokens"), F.col("cells")
-    routed = forms.withColumn("leaf", tree.leaf(tokens))
-    placed = routed.select("form", "n_lines", "leaf", F.posexplode(tokens).alias("position", "token"))
-    placed = placed.withColumn("slot", F.xxhash64("leaf", "position", "token"))
+    line, wording, cells, n_tokens = F.col("line"), F.col("wording"), F.col("cells"), F.col("n_tokens")
+    placed = _disputed_cells(forms)
     supports = placed.groupBy("slot").agg(F.sum("n_lines").alias("support"))
-    regrouped = attach(placed, materialize(supports, "token-supports"), ["slot"]).groupBy("form")
-    regrouped = regrouped.agg(F.sort_array(F.collect_list(F.struct("position", "support"))).alias("cells"))
+    regrouped = attach(placed, materialize(supports, "token-supports"), ["slot"]).repartition("form")
+    regrouped = regrouped.groupBy("form", "full_support")
+    regrouped = regrouped.agg(F.collect_list(F.struct("position", "support")).alias("cells"))
 
-    def generalise(fixed: Column) -> Column:
-        return F.zip_with(tokens, cells, lambda word, at: F.when(2 * at["support"] <= fixed, WILDCARD).otherwise(word))
-
-    fixed_support = F.get(F.sort_array(cells["support"]), tree.fields_allowed(tokens))
-    worded = forms.join(regrouped, "form").withColumn("wording", let(fixed_support, generalise))
-    return worded.drop("cells").withColumn("wording_id", F.xxhash64(F.array_join("wording", " ")))
+    allowed = tree.fields_allowed(n_tokens)
+    undisputed = F.when(allowed < n_tokens, F.col("full_support"))
+    fixed_support = F.coalesce(F.get(F.sort_array(cells["support"]), allowed), undisputed)
+    fields = let(fixed_support, lambda fixed: F.filter(cells, lambda at: 2 * at["support"] <= fixed))["position"]
+    generalised = let(F.sort_array(fields), lambda positions: _with_wildcards(line, positions))
+    worded = forms.join(regrouped.hint("merge"), "form", "left")
+    worded = worded.select(*forms.columns, F.when(cells.isNull(), line).otherwise(generalised).alias("wording"))
+    n_fields = F.when(wording == line, 0).otherwise(_differences(line, wording))
+    return worded.withColumns({"wording_id": F.xxhash64(wording), "n_fields": n_fields})
 
 
 def _merged_wordings(forms: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -182,26 +229,25 @@ def _merged_wordings(forms: DataFrame, tree: TemplateTree) -> DataFrame:
     becomes one template without being compared in pairs. A wording that takes in others is itself never merged.
     """
     own, wording, leading = F.col("wording_id"), F.col("wording"), F.col("leading")
-    wordings = forms.groupBy("wording_id").agg(
-        F.first("wording").alias("wording"),
-        F.sum("n_lines").alias("n_lines"),
-        F.max(_differences(F.col("tokens"), wording)).alias("n_fields"),
-    )
+    wordings = forms.groupBy(own, "leaf", "n_tokens", wording)
+    wordings = wordings.agg(F.sum("n_lines").alias("n_lines"), F.max("n_fields").alias("n_fields"))
     wordings = materialize(wordings, "wordings")
+    rivals = _in_leaves_of(wordings, wordings.groupBy("leaf").count().where(F.col("count") > 1))
+    rivals = materialize(rivals, "rival-wordings")
     rank = F.struct((-F.col("n_lines")).alias("rarity"), "n_fields", own.alias("template_id"))
-    stretches = wordings.select(own, rank.alias("rank"), F.explode(tree.stretches(wording)).alias("stretch"))
+    stretches = tree.stretches(rivals, "wording").select(own, rank.alias("rank"), "stretch")
     leaders = stretches.groupBy("stretch").agg(F.min("rank").alias("leader"), F.count("*").alias("n_wordings"))
     pairs = stretches.join(materialize(leaders.where(F.col("n_wordings") > 1), "stretch-leaders"), "stretch")
     pairs = pairs.select(own, "leader", "leader.template_id").where(F.col("template_id") != own).distinct()
-    pairs = pairs.join(wordings, "wording_id")
-    pairs = pairs.join(wordings.select(own.alias("template_id"), wording.alias("leading")), "template_id")
+    pairs = pairs.join(rivals, "wording_id")
+    pairs = pairs.join(rivals.select(own.alias("template_id"), wording.alias("leading")), "template_id")
     open_in_both = _count_positions(wording, leading, lambda one, other: (one == WILDCARD) & (other == WILDCARD))
     farthest = _differences(wording, leading) + F.least("n_fields", open_in_both)
-    merges = pairs.where(farthest <= tree.fields_allowed(wording)).groupBy("wording_id")
+    merges = pairs.where(farthest <= tree.fields_allowed(F.col("n_tokens"))).groupBy("wording_id")
     merges = materialize(merges.agg(F.min("leader")["template_id"].alias("template_id")), "wording-merges")
     merges = merges.join(merges.select(F.col("template_id").alias("wording_id")).distinct(), "wording_id", "left_anti")
-    merged = wordings.join(merges, "wording_id", "left")
-    return materialize(merged.select(own, wording, F.coalesce("template_id", own).alias("template_id")), "templates")
+    merged = wordings.drop("n_lines", "n_fields").join(merges, "wording_id", "left")
+    return materialize(merged.withColumn("template_id", F.coalesce("template_id", own)), "templates")
 
 
 def _recurring_forms(lines: DataFrame, forms: DataFrame, wordings: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -209,23 +255,23 @@ def _recurring_forms(lines: DataFrame, forms: DataFrame, wordings: DataFrame, tr
 
     A form whose own template is rare is compared with every recurring wording that shares a stretch with it.
     """
-    tokens, wording = F.col("tokens"), F.col("wording")
+    line, wording, n_tokens = F.col("line"), F.col("wording"), F.col("n_tokens")
     ids = forms.join(wordings, "wording_id").select("form", "wording_id", "template_id")
     ids = materialize(ids, "form-templates")
     counted_for = F.explode(F.array_distinct(F.array("wording_id", "template_id"))).alias("wording_id")
     spread = _spread(lines.join(ids.hint("merge"), "form").select("document", counted_for), "wording_id")
-    recurring = wordings.join(spread, "wording_id").where(F.col("n_documents") >= tree.documents_needed(wording))
+    recurring = wordings.join(spread, "wording_id").where(F.col("n_documents") >= tree.documents_needed(n_tokens))
     recurring = materialize(recurring.select(*wordings.columns), "recurring-wordings")
     templates = recurring.where(F.col("wording_id") == F.col("template_id")).select("template_id")
 
-    strays = forms.select("form", tokens).join(ids.join(templates, "template_id", "left_anti"), "form", "left_semi")
-    strays = materialize(strays, "stray-forms")
-    offered = recurring.select("wording_id", F.explode(tree.stretches(wording)).alias("stretch"))
-    pairs = strays.select("form", F.explode(tree.stretches(tokens)).alias("stretch")).join(offered, "stretch")
-    pairs = pairs.select("form", "wording_id").distinct().join(strays, "form").join(recurring, "wording_id")
-    distance = _differences(tokens, wording)
+    strays = forms.join(ids.join(templates, "template_id", "left_anti"), "form", "left_semi")
+    strays = materialize(strays.select("form", "leaf", n_tokens, line), "stray-forms")
+    offered = tree.stretches(_in_leaves_of(recurring, strays), "wording").select("wording_id", "stretch")
+    pairs = tree.stretches(strays, "line").join(offered, "stretch").select("form", "wording_id").distinct()
+    pairs = pairs.join(strays.select("form", line), "form").join(recurring, "wording_id")
+    distance = _differences(line, wording)
     closest = F.min(F.struct(distance, "template_id"))["template_id"].alias("template_id")
-    attached = pairs.where(distance <= tree.fields_allowed(tokens)).groupBy("form").agg(closest)
+    attached = pairs.where(distance <= tree.fields_allowed(n_tokens)).groupBy("form").agg(closest)
     members = ids.join(templates, "template_id", "left_semi").select("form", "template_id")
     return materialize(members.union(attached), "recurring-forms")
 
@@ -236,18 +282,30 @@ def _spread(lines: DataFrame, key: str) -> DataFrame:
 
 
 def _count_positions(left: Column, right: Column, holds: Callable[[Column, Column], Column]) -> Column:
-    return F.size(F.array_remove(F.zip_with(left, right, holds), False))
+    return F.size(F.array_remove(F.zip_with(_tokens(left), _tokens(right), holds), False))
 
 
 def _differences(left: Column, right: Column) -> Column:
     return _count_positions(left, right, lambda one, other: one != other)
 
 
-def _without_lines(text: Column, numbers: Column) -> Column:
-    """`text` without the lines at the sorted `numbers`, in time linear in its length."""
+def _runs_between(items: Column, positions: Column) -> Column:
+    """The runs of `items` before, between and after the sorted `positions`, in time linear in their number."""
+
+    def runs(whole: Column) -> Column:
+        after, until = F.array_prepend(positions, -1), F.array_append(positions, F.size(whole))
+        return F.zip_with(after, until, lambda low, high: F.slice(whole, low + 2, high - low - 1))
+
+    return let(items, runs)
+
 
-    def runs_between(lines: Column) -> Column:
-        after, until = F.array_prepend(numbers, -1), F.array_append(numbers, F.size(lines))
-        return F.flatten(F.zip_with(after, until, lambda low, high: F.slice(lines, low + 2, high - low - 1)))
+def _with_wildcards(line: Column, positions: Column) -> Column:
+    """A single-spaced line with a wildcard for the token at each of the sorted `positions`."""
+    runs = _runs_between(_tokens(line), positions)
+    opened = F.transform(runs, lambda run, number: F.when(number > 0, F.array_prepend(run, WILDCARD)).otherwise(run))
+    return F.array_join(F.flatten(opened), " ")
 
-    return F.array_join(let(lines_of(text), runs_between), "\n")
+
+def _without_lines(text: Column, numbers: Column) -> Column:
+    """`text` without the lines at the sorted `numbers`, in time linear in its length."""
+    return F.array_join(F.flatten(_runs_between(lines_of(text), numbers)), "\n")

@@ -77,6 +77,26 @@ def test_a_line_of_over_fifty_words_recurs_from_two_documents(spark):
     assert cleaned_texts(spark, texts) == [prose(100 + n) if n in (5, 7, 8, 9) else texts[n] for n in range(11)]
 
 
+def test_tokens_in_which_a_whole_leaf_agrees_are_not_counted_one_by_one(spark, monkeypatch):
+    sizes, store = [], line_dedup.materialize
+
+    def counting(rows, label):
+        stored = store(rows, label)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(line_dedup, "materialize", counting)
+    copied, varied = prose(1, 400), prose(2, 400)
+    assert cleaned_texts(spark, [copied, copied, varied, reworded(varied, [399], 1)]) == [copied, "", varied, ""]
+    assert max(sizes) < 400
+
+
+def test_blanks_and_leading_values_do_not_part_the_lines_of_a_template(spark):
+    texts = ["1 new posts", " 22 new posts ", "3\tnew  posts\r", "a@b\vnew\fposts", "x://y new posts", " \t\r"]
+    texts += ["6 new\N{NO-BREAK SPACE}posts"]
+    assert cleaned_texts(spark, texts) == [texts[0], *[""] * 4, *texts[5:]]
+
+
 def test_a_line_of_very_many_words(spark):
     texts = [prose(1, 100_000)]
     assert cleaned_texts(spark, texts) == texts
